@@ -77,10 +77,12 @@ def monthly_metrics_incremental_refresh(spark: SparkSession, source: str, target
 
     The table ``monthly_metrics_with_feed`` starts as the summary of the stored facts. Each loadable
     line then counts as a new fact of its sale month, however late it came, and the stored facts of
-    all other months are not read again. ``refreshed`` marks the recomputed months.
+    all other months are not read again. ``refreshed`` marks the recomputed months. Stored facts whose
+    day has no year or no month are left out.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
-    facts, dates, keys = warehouse.read(FACTS), warehouse.read(DATES), ("year", "month")
+    keys = ("year", "month")
+    facts, dates = warehouse.read(FACTS), warehouse.read(DATES).dropna(subset=keys)
     built_from = f"{RUNNING_METRICS}.built_from"
 
     def write_starting_table() -> None:
