@@ -14,6 +14,7 @@ HEADER = ",".join(CSV_HEADER).encode()
 
 _COUNTRIES = ["Norland", "Norland", "Norland", "NORLAND", "Île Basse", "Sudmark", None]
 _NAMES = ["tin jug", "TIN JUG", "Oak Tray", "crème pot", "straße sign", "😀 mug", "ﬀ", "～ fan"]
+_PRICES = ["2.50"] * 12 + ["2.55", "3.00", "12.50", "12.51", "0.50", "0.49", "0", "-9"]
 _ODD_FIELDS = {
     "invoice_no": [None, "", "c5", " C5", "C", "9" * 50, "9" * 51, "😀" * 50],
     "stock_code": [None, "", "s1", "S1 ", "S" * 50, "S" * 51],
@@ -38,7 +39,7 @@ def tables() -> dict[str, list[dict]]:
     return {
         "invoice_lines": _lines(chance, facts),
         "invoice_files": [
-            {"file_id": 10 * n, "file_name": f"export-{n % 7}.csv", "received_at": datetime(2024, 4, 1), "content": data}
+            {"file_id": 10 * n, "file_name": f"day-{n % 7}.csv", "received_at": datetime(2024, 4, 1), "content": data}
             for n, data in enumerate(exports(), start=1)
         ],
         "fact_transactions": facts,
@@ -46,7 +47,8 @@ def tables() -> dict[str, list[dict]]:
         "dim_products": _with_nulls(chance, [_product(chance, n) for n in range(1, 41)], keep=2),
         "dim_dates": _with_nulls(chance, [_day(day) for day in days], keep=2),
         "categories": [
-            {"category_id": n, "category_name": name} for n, name in enumerate(["Bath", "Art", "Bath", None, "Unused"], 1)
+            {"category_id": n, "category_name": name}
+            for n, name in enumerate(["Bath", "Art", "Bath", None, "Unused"], start=1)
         ],
         "query_performance_log": _with_nulls(chance, [_timing(chance, n) for n in range(1, 200)], keep=1),
     }
@@ -58,16 +60,17 @@ def exports() -> list[bytes]:
     quoted = b'2,S2,"jug, ""big""\r\n\r\nand\nwide","3",4/10/2024 9:00,0.0049,007," Sudmark "'
     latin = "3,S3,crème £3,1,5/1/2024 0:00,2.005,8,Île Basse"
     missing = b'4,NA,"N/A",-1,#N/A N/A,,null," NA"'
+    bad_bytes = b"6,S4,\xef\xbf\xbd \xe2\x82 \xed\xa0\x80,1,5/1/2024 0:00,1,8,\xa3"
     many = b"\n".join(b'%d,S%d,"line\n%d",1,6/2/2024 7:30,1,9,Norland' % (n, n % 5, n) for n in range(60))
     bodies = [
         b"\n".join([plain, plain, b"", quoted, missing, latin.encode(), b"#5,S1,back\\slash,1,x,1,7.0,"]),
-        b"\r\n".join([latin.encode("latin-1"), b"", b"6,S4,\xef\xbf\xbd \xe2\x82 \xed\xa0\x80,1,5/1/2024 0:00,1,8,\xa3", b""]),
+        b"\r\n".join([latin.encode("latin-1"), b"", bad_bytes, b""]),
         b"7,S1,N\xffA,1\xa02,4/9/2024 8:05,1,7,Norland\nC8,S1,jug,-2,4/9/2024 8:05,1,7,Norland\n",
         many,
         many,
         b"",
         plain + b"\n9,S1,short\n" + plain + b",extra\n   \n" + plain,
-        plain.replace(b",2,", b",two,") + b"\n" + plain.replace(b"1.5", b'"4,20"') + b"\n" + plain.replace(b",2,", b",,"),
+        b"\n".join([plain.replace(b",2,", b",two,"), plain.replace(b"1.5", b'"4,20"'), plain.replace(b",2,", b",,")]),
         plain.replace(b",2,", b",1234567890,") + b"\n" + plain.replace(b"1.5", b"1.23456"),
     ]
     return [
@@ -114,7 +117,7 @@ def _lines(chance: random.Random, facts: list[dict]) -> list[dict]:
         }
         for stored in chance.sample(facts, 80)
     ]
-    fields += [copied | {"received_at": copied["received_at"] + timedelta(days=-3)} for copied in chance.sample(fields, 90)]
+    fields += [copy | {"received_at": copy["received_at"] - timedelta(days=3)} for copy in chance.sample(fields, 90)]
     fields += [{"invoice_no": "flood"}] * 500
     chance.shuffle(fields)
     lines = [line(3 * n - 30, batch_id=1 + 3 * n // len(fields), **changes) for n, changes in enumerate(fields)]
@@ -136,7 +139,7 @@ def _facts(chance: random.Random, days: list[date]) -> list[dict]:
                 "date_id": chance.choice([_date_id(times[invoice])] * 20 + [None, -1, _date_id(days[0])]),
                 "invoice_date": times[invoice],
                 "quantity": 4 if product == 4 else chance.choice([0, 1, 2, 3, 12, 48]),
-                "unit_price": chance.choice(["2.50"] * 12 + ["2.55", "3.00", "12.50", "12.51", "0.50", "0.49", "0", "-9"]),
+                "unit_price": chance.choice(_PRICES),
                 "created_at": chance.choice([datetime(2024, 4, 1)] * 9 + [None]),
             }
         )

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillworks.operators.frames import literal_frame
 from tillworks.schemas import COLUMNS
 
 _ARROW_TYPES = {
@@ -79,6 +80,18 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, contents: list[bytes]) -> str:
+    """Add CSV files to a folder, under awkward names that sort in the order of writing."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, content in enumerate(contents, start=len(list(folder.iterdir()))):
+        (folder / f"export [{number:03d}] 5%+é.csv").write_bytes(content)
+    return str(folder)
+
+
+def frame(spark, values: list[tuple], **columns: str) -> DataFrame:
+    return literal_frame(spark, [dict(zip(columns, row, strict=True)) for row in values], columns)
+
+
 def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

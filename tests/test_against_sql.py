@@ -39,5 +39,10 @@ def test_on_empty_tables(spark, empty, job):
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in STATEMENTS])
 def test_other_jobs_on_empty_tables(spark, empty, job):
-    fixed_sizes = {"approx_feed_cardinality": 1, "csv_profile": 8, "report_suite_timed_run": 7, "warehouse_build_from_csv": 1}
+    fixed_sizes = {
+        "approx_feed_cardinality": 1,
+        "csv_profile": 8,
+        "report_suite_timed_run": 7,
+        "warehouse_build_from_csv": 1,
+    }
     assert len(JOBS[job](spark, empty).collect()) == fixed_sizes.get(job, 0)

@@ -1,6 +1,7 @@
 """The command line: ``python -m tillworks JOB SOURCE [--target FOLDER] [options]``.
 
-Each job is a subcommand whose options are the keyword arguments of its function.
+Each job is a subcommand whose options are the keyword arguments of its function. The subcommand ``sql``
+runs a statement of your own instead.
 """
 
 import argparse
@@ -10,16 +11,28 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillworks.jobs import JOBS
 from tillworks.quality.validation import format_validation, warehouse_validation_report
 from tillworks.session import build_session
+from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import Pace
 
 
+def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement in which the folder's tables go by their names."""
+    Warehouse(spark, source).create_views()
+    return spark.sql(statement)
+
+
+_COMMANDS = JOBS | {"sql": sql}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print its first rows or save all of them."""
     options = vars(_parser().parse_args(arguments))
-    job, rows, save_as = JOBS[options.pop("job")], options.pop("show"), options.pop("save_as")
+    job, rows, save_as = _COMMANDS[options.pop("job")], options.pop("show"), options.pop("save_as")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -37,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail invoice analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="folder to read")
@@ -52,6 +65,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "target":
             command.add_argument(flag, metavar="FOLDER", help="warehouse to write to (default: a new trial copy)")
+        elif name == "statement":
+            command.add_argument(name)
         elif isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")

@@ -83,13 +83,13 @@ def rolling_active_customers(spark: SparkSession, source: str) -> DataFrame:
     counts = F.isnotnull("customer_id").cast("int")
     columns = {span: f"active_{span}d" for span in ACTIVE_SPANS}
     start = {"sale_date": F.col("day")} | dict.fromkeys(columns.values(), counts)
+    no_change = dict.fromkeys(columns.values(), 0)
     ends = [
-        {"sale_date": F.least(F.date_add("day", span), "next_day")} | dict.fromkeys(columns.values(), 0) | {name: -counts}
+        {"sale_date": F.least(F.date_add("day", span), "next_day")} | no_change | {name: -counts}
         for span, name in columns.items()
     ]
-    changes = (
-        visits.select(rows_of(start, *ends)).groupBy("sale_date").agg(*(F.sum(name).alias(name) for name in columns.values()))
-    )
+    net_changes = (F.sum(name).alias(name) for name in columns.values())
+    changes = visits.select(rows_of(start, *ends)).groupBy("sale_date").agg(*net_changes)
     return (
         fill_missing_days(changes, "sale_date")
         .withColumns({name: F.sum(name).over(Window.orderBy("sale_date")) for name in columns.values()})

@@ -85,10 +85,8 @@ def customer_order_history(spark: SparkSession, source: str) -> DataFrame:
 def order_value_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact spread of order values in each country, where wholesale orders distort the mean."""
     warehouse = Warehouse(spark, source)
-    facts = warehouse.read(FACTS)
-    orders = lookup(
-        orders_of(facts), customer_countries(warehouse), "customer_id", spread_by="invoice_no", how="inner", keys_from=facts
-    )
+    facts, countries = warehouse.read(FACTS), customer_countries(warehouse)
+    orders = lookup(orders_of(facts), countries, "customer_id", spread_by="invoice_no", how="inner", keys_from=facts)
     value, occurrences = F.col("order_value"), F.col("occurrences")
     return (
         value_ranks(orders, ["country"], "order_value")

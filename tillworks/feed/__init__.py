@@ -1,4 +1,4 @@
-"""Jobs on the raw feed: reading CSV exports, profiling and cleaning."""
+"""Jobs on the raw feed: reading CSV exports, profiling, cleaning and mending."""
 
 from tillworks.feed.cleaning import clean_retention, clean_transactions, load_constraint_rejects, rejected_lines
 from tillworks.feed.exports import csv_encoding_audit, csv_extract, csv_file_check, csv_profile
@@ -9,6 +9,7 @@ from tillworks.feed.profiling import (
     feed_profile,
     late_arrival_report,
 )
+from tillworks.feed.repair import rejected_lines_repair
 
 __all__ = [
     "approx_feed_cardinality",
@@ -24,4 +25,5 @@ __all__ = [
     "late_arrival_report",
     "load_constraint_rejects",
     "rejected_lines",
+    "rejected_lines_repair",
 ]

@@ -22,14 +22,15 @@ from tillworks.schemas import LINES, RAW_FIELDS
 from tillworks.sources.warehouse import Warehouse, read_table
 
 
-def first_copies(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def first_copies(lines: DataFrame, within: Sequence[str] = (), carried: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Of the lines that are equal in all raw fields and in ``within``, the one with the lowest line_id.
 
-    An aggregation rather than a window, so that a flood of copies collapses before the shuffle.
+    It keeps its raw fields and the ``carried`` columns. This is an aggregation rather than a window, so
+    that a flood of copies collapses before the shuffle.
     """
-    batch = [] if "batch_id" in within else [F.min_by("batch_id", "line_id").alias("batch_id")]
-    firsts = lines.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"), *batch)
-    return firsts.select("line_id", "batch_id", *RAW_FIELDS)
+    of_first = (F.min_by(name, "line_id").alias(name) for name in carried if name not in within)
+    firsts = lines.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"), *of_first)
+    return firsts.select("line_id", *carried, *RAW_FIELDS)
 
 
 def tidied(lines: DataFrame) -> DataFrame:

@@ -153,7 +153,9 @@ def refused_files(exports: Exports, verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") != SOUND).join(exports.files.select("file_id", "content"), "file_id")
 
 
-def csv_extract(spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8") -> DataFrame:
+def csv_extract(
+    spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8"
+) -> DataFrame:
     """Read the exports leniently into the typed table ``staged_records``, keeping each record's position.
 
     A number that cannot be read becomes null. Files without the header go to ``refused_files``, and
@@ -192,7 +194,7 @@ def csv_file_check(spark: SparkSession, source: str, target: str | None = None)
 
 
 def csv_encoding_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Descriptions and countries in sound files that lose bytes as UTF-8, beside the Latin-1 reading that keeps them."""
+    """Descriptions and countries in sound files that lose bytes as UTF-8, beside their intact Latin-1 reading."""
     records = check_exports(open_exports(spark, source), Scratch(spark), "latin-1").sound_records()
     audited = {"Description": "description", "Country": "country"}
     texts = rows_of(*({"column_name": name, "as_latin1": F.col(field)} for name, field in audited.items()))

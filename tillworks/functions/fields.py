@@ -8,18 +8,23 @@ SALE_TIME_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{
 CUSTOMER_PATTERN = r"\A[0-9]{1,18}\z"
 
 
-def sale_time(column: str = "invoice_date") -> Column:
+def sale_time(text: Column | str = "invoice_date") -> Column:
     """The time of sale, without a zone; null unless the text names a real day and time."""
-    text = F.col(column)
     year = F.substring(F.substring_index(text, "/", -1), 1, 4)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     year_first = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), F.substring_index(text, " ", -1))
-    return F.when(text.rlike(SALE_TIME_PATTERN), year_first.try_cast("timestamp_ntz"))
+    return F.when(F.rlike(text, F.lit(SALE_TIME_PATTERN)), year_first.try_cast("timestamp_ntz"))
 
 
-def customer_number(column: str = "customer_id") -> Column:
+def sale_time_text(time: Column) -> Column:
+    """The inverse of :func:`sale_time`: a time as the feed writes it."""
+    parts = (part(time) for part in (F.month, F.dayofmonth, F.year, F.hour, F.minute))
+    return F.when(time.isNotNull(), F.format_string("%d/%d/%04d %d:%02d", *parts))
+
+
+def customer_number(text: Column | str = "customer_id") -> Column:
     """The customer id as a number, so that leading zeros make no difference."""
-    text = F.col(column)
+    text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(CUSTOMER_PATTERN), text.try_cast("bigint"))
 
 

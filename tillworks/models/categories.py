@@ -21,8 +21,8 @@ VOTE_SHARPNESS = 4
 def name_terms(description: Column) -> Column:
     """The distinct words and word pairs of a name; the last word is also paired with the end of the name."""
     words = F.regexp_extract_all(tidy_name(description), F.lit(r"(?U)\w+"), 0)
-    followers = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, followers, lambda word, follower: F.concat(word, F.lit(" "), F.coalesce(follower, F.lit(""))))
+    followers = F.slice(F.array_append(words, ""), 2, F.size(words))
+    pairs = F.zip_with(words, followers, lambda word, follower: F.concat(word, F.lit(" "), follower))
     return F.array_union(words, pairs)
 
 
@@ -30,12 +30,13 @@ def learn_term_votes(training: DataFrame) -> DataFrame:
     """From products with ``terms`` and a known category: the ``label`` that each term votes for, and how strongly."""
     commonest = F.min(F.struct((-F.col("count")).alias("fewest"), "known_category_id"))
     precision = F.max("count") / (F.sum("count") + PRIOR_PRODUCTS)
+    vote = (precision**VOTE_SHARPNESS).cast("decimal(8,7)")
     return (
         training.select(F.explode("terms").alias("term"), "known_category_id")
         .groupBy("term", "known_category_id")
         .count()
         .groupBy("term")
-        .agg(commonest["known_category_id"].alias("label"), (precision**VOTE_SHARPNESS).cast("decimal(8,7)").alias("vote"))
+        .agg(commonest["known_category_id"].alias("label"), vote.alias("vote"))
     )
 
 

@@ -50,8 +50,9 @@ def product_recommendations(
     suggested = lookup(weighted, rules, "product_id", spread_by="customer_id", how="inner", keys_from=bought).select(
         "customer_id", F.col("partner").alias("product_id"), (F.col("confidence") / F.col("products")).alias("affinity")
     )
+    owned = bought.withColumn("owned", F.lit(True))
     candidates = (
-        union_all([suggested, _popular_candidates(customers, popularity, count), bought.withColumn("owned", F.lit(True))])
+        union_all([suggested, _popular_candidates(customers, popularity, count), owned])
         .groupBy("customer_id", "product_id")
         .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
@@ -98,7 +99,6 @@ def _popular_candidates(customers: DataFrame, popularity: DataFrame, count: int)
     shallow = F.col("best_sellers") + count
     last_rank = F.when(shallow <= _BEST_SELLERS, shallow).otherwise(F.col("products") + count) - 1
     stretches = customers.withColumn("start", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))))
-    ranks = spread(stretches, "customer_id", "start").select(
-        "customer_id", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))).alias("rank")
-    )
+    stretch = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))
+    ranks = spread(stretches, "customer_id", "start").select("customer_id", F.explode(stretch).alias("rank"))
     return lookup(ranks, popularity, "rank", spread_by="customer_id", how="inner").select("customer_id", "product_id")

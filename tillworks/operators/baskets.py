@@ -13,6 +13,9 @@ from tillworks.sources.scratch import stage
 # No task ever holds or pairs up much more than this many items of one basket.
 TILE_ITEMS = 1024
 
+# An item holds back at most this many oversized baskets. Its others are paired up, so the counts stay exact.
+MAX_HELD_BASKETS = 500
+
 
 def frequent_items(memberships: DataFrame, min_baskets: int) -> DataFrame:
     """The items found in at least ``min_baskets`` baskets, with their number of ``baskets``."""
@@ -41,7 +44,7 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_items: int = T
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held = stage(
         oversized.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
+        .where(F.col("rank") <= min(min_baskets - 1, MAX_HELD_BASKETS))
         .groupBy("item")
         .agg(F.collect_list("basket").alias("held"))
     )

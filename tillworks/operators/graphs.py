@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     SoCC 2014) shorten chains geometrically and never gather a node's neighbours in one place.
     """
     one, other = links.columns
-    oriented = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    oriented = links.where(F.col(one) != F.col(other)).select(*ends)
     least = F.col("least")
     with Scratch(links.sparkSession) as scratch:
 
@@ -53,9 +54,10 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     spark = links.sparkSession
     one, other, weight = map(F.col, links.columns)
     both_ways = rows_of({"node": one, "target": other}, {"node": other, "target": one})
+    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     with Scratch(spark) as scratch:
         edges = scratch.stage(links.select(both_ways, weight.alias("weight")))
-        nodes = scratch.stage(edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
+        nodes = scratch.stage(edges.groupBy("node").agg(*degrees))
         size = max(nodes.count(), 1)
         fits_broadcast = size * _SCORE_ROW_BYTES <= broadcast_limit(spark)
         hubs = [] if fits_broadcast else hot_keys(edges, "node")
@@ -69,9 +71,6 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
                 sent = edges.join(F.broadcast(shares), "node")
             else:
                 sent = salted_join(edges, shares, "node", hubs, "target", "inner")
-            scores = sent.groupBy(F.col("target").alias("node")).agg(
-                F.count("*").alias("neighbours"),
-                F.sum("weight").alias("strength"),
-                ((1 - damping) / size + damping * F.sum(F.col("share") * F.col("weight"))).alias("score"),
-            )
+            score = (1 - damping) / size + damping * F.sum(F.col("share") * F.col("weight"))
+            scores = sent.groupBy(F.col("target").alias("node")).agg(*degrees, score.alias("score"))
         return stage(scores.drop("strength"))

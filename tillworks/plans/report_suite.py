@@ -39,7 +39,8 @@ def report_suite_timed_run(spark: SparkSession, source: str, target: str | None
             rows, size = observed(report(spark, source), row_count=F.count("*"))
             output.replace(report.__name__, rows)
             elapsed_ms = round((time.monotonic() - began) * 1000)
-            timings.append({"query_name": report.__name__, "log_id": log_id, "execution_time_ms": elapsed_ms} | size.get)
+            timing = {"query_name": report.__name__, "log_id": log_id, "execution_time_ms": elapsed_ms}
+            timings.append(timing | size.get)
             note_id(output, TIMING_LOG, log_id)
         output.compact(TIMING_LOG)
         entries = literal_frame(spark, timings, _TIMING_COLUMNS).withColumn("logged_at", F.localtimestamp())

@@ -45,7 +45,9 @@ def basket_pairs(spark: SparkSession, source: str, *, min_baskets: int = 5) -> D
     )
 
 
-def frequent_itemsets(spark: SparkSession, source: str, *, min_baskets: int = 20, min_support: float = 0.001) -> DataFrame:
+def frequent_itemsets(
+    spark: SparkSession, source: str, *, min_baskets: int = 20, min_support: float = 0.001
+) -> DataFrame:
     """Every set of two or more products that is often bought together, as candidates for bundles.
 
     A set must lie in at least ``min_baskets`` baskets and in the share ``min_support`` of all baskets.

@@ -62,8 +62,9 @@ def product_fuzzy_merge(spark: SparkSession, source: str) -> DataFrame:
     )
     links = stage(variant_links(names))
     roots = connected_components(links.select("bag", "target")).toDF("bag", "entry")
-    variants = roots.join(links.select("bag", "kind"), "bag", "full")
-    merged = stage(lookup(names, stage(variants), "bag", spread_by="stock_code").withColumn("entry", F.coalesce("entry", "bag")))
+    variants = stage(roots.join(links.select("bag", "kind"), "bag", "full"))
+    placed = lookup(names, variants, "bag", spread_by="stock_code")
+    merged = stage(placed.withColumn("entry", F.coalesce("entry", "bag")))
 
     best = F.min(F.struct(F.isnotnull("kind"), -F.col("lines"), ~F.col("in_catalogue"), "name", "stock_code"))
     entries = merged.groupBy("entry").agg(

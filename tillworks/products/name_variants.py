@@ -89,10 +89,11 @@ def _abbreviations(slots: DataFrame) -> DataFrame:
 def _typos(slots: DataFrame) -> DataFrame:
     """A word mistypes a commoner one in its context if a letter is missing, extra, wrong or out of place."""
     word, at = F.col("word"), F.col("at")
+    one_letter_less = F.concat(F.left(word, at), F.substr(word, at + 2))
     filed = (
         slots.where(~F.col("is_cut") & (F.length(word) >= MIN_TYPO_LENGTH) & ~word.rlike(r"\p{N}"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("key", F.struct("scope", "context", F.concat(F.left(word, at), F.substr(word, at + 2)).alias("rest")))
+        .withColumn("key", F.struct("scope", "context", one_letter_less.alias("rest")))
     )
     leaders = filed.groupBy("key").agg(F.max(F.struct("word_uses", "lines", "word", "bag")).alias("leader"))
     leader = F.col("leader")

@@ -21,6 +21,7 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     product and day, so a best seller is no larger than the calendar.
     """
     timeline = Window.partitionBy("product_id").orderBy("valid_from")
+    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         priced_facts(read_table(spark, source, FACTS))
         .groupBy("product_id", day_of().alias("valid_from"), "unit_price")
@@ -31,7 +32,7 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
             {
                 "is_change": ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(timeline)),
                 "days_before": F.row_number().over(timeline) - 1,
-                "all_days": F.count("*").over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "all_days": F.count("*").over(whole_timeline),
             }
         )
         .where("is_change")
@@ -46,7 +47,7 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, source: str, *, min_points: int = 30) -> DataFrame:
-    """For every product sold often enough and at several prices, the least-squares line of log quantity on log price."""
+    """Per product sold often enough and at several prices: the least-squares line of log quantity on log price."""
     quantity, price = F.log("quantity"), F.log(F.col("unit_price").cast("double"))
     quantity_varies = F.min("quantity") < F.max("quantity")
     return (

@@ -38,7 +38,9 @@ def top_products_per_country(spark: SparkSession, source: str, *, count: int = 1
         .withColumn("position", F.row_number().over(by_revenue))
         .where(F.col("position") <= count)
         .join(products.withColumnRenamed("description", "product_name"), "product_id")
-        .select("country", "year", "position", "product_id", "stock_code", "product_name", "total_revenue", "total_quantity")
+        .select(
+            "country", "year", "position", "product_id", "stock_code", "product_name", "total_revenue", "total_quantity"
+        )
     )
 
 

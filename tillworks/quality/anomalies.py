@@ -40,7 +40,11 @@ def price_outliers(spark: SparkSession, source: str, *, factor: int = 5, min_fac
         value_ranks(priced, ["product_id"], "unit_price")
         .where(F.col("group_rows") >= min_facts)
         .groupBy("product_id")
-        .agg(exact_percentile("unit_price", 50).alias("median_price"), F.min(price).alias("low"), F.max(price).alias("high"))
+        .agg(
+            exact_percentile("unit_price", 50).alias("median_price"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+        )
         .where((F.col("high") > median * factor) | (F.col("low") * factor < median))
         .select("product_id", "median_price")
     )

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.cleaning import loadable_lines
+from tillworks.feed.cleaning import faultless, loadable_lines, tidied
 from tillworks.feed.rules import any_of
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import customer_number, sale_time
 from tillworks.functions.money import booked_amount, money_sum
-from tillworks.functions.text import trimmed
+from tillworks.functions.text import tidy_name, trimmed
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.schemas import CUSTOMERS, DATES, FACTS, LINES, PRODUCTS
 from tillworks.sources.scratch import stage
 from tillworks.sources.warehouse import Warehouse, read_table
+from tillworks.star.attributes import customer_countries
 from tillworks.star.facts import with_stock_code
 
 
@@ -24,7 +25,7 @@ def fact_orphans(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     feed = warehouse.read(LINES)
-    feed_keys = feed.select(customer_number().alias("customer_id"), "stock_code", day_of(sale_time()).alias("full_date"))
+    feed_keys = tidied(feed).select("customer_id", "stock_code", day_of().alias("full_date"))
     lookups = {
         "missing_customer": (CUSTOMERS, "customer_id"),
         "missing_product": (PRODUCTS, "stock_code"),
@@ -41,7 +42,8 @@ def fact_orphans(spark: SparkSession, source: str) -> DataFrame:
 def feed_warehouse_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """For invoices that were sent again, each product on which the feed and the stored facts disagree.
 
-    ``status`` is ``feed_only``, ``warehouse_only``, or ``differs`` in summed quantity or amount.
+    ``status`` is ``feed_only``, ``warehouse_only``, or ``differs`` in summed quantity or amount. The
+    fact table is read once, and only the facts of the feed's invoices go any further.
     """
     warehouse = Warehouse(spark, source)
     feed = stage(
@@ -53,15 +55,14 @@ def feed_warehouse_reconciliation(spark: SparkSession, source: str) -> DataFrame
             booked_amount().alias("feed_amount"),
         )
     )
-    facts = warehouse.read(FACTS)
+    fed_invoices = stage(feed.select("invoice_no").distinct())
+    facts = lookup(warehouse.read(FACTS), fed_invoices, "invoice_no", spread_by="transaction_id", how="left_semi")
+    facts = stage(facts.select("transaction_id", "invoice_no", "product_id", "quantity", "total_amount"))
     stored = with_stock_code(warehouse, facts).withColumnsRenamed(
         {"quantity": "stored_quantity", "total_amount": "stored_amount"}
     )
-    resent = stage(feed.select("invoice_no").distinct().join(stored.select("invoice_no").distinct(), "invoice_no"))
-    sides = [
-        lookup(feed, resent, "invoice_no", spread_by="line_id", how="left_semi"),
-        lookup(stored, resent, "invoice_no", spread_by="transaction_id", how="left_semi", keys_from=facts),
-    ]
+    resent = stage(stored.select("invoice_no").distinct())
+    sides = [lookup(feed, resent, "invoice_no", spread_by="line_id", how="left_semi"), stored]
     differs = (F.col("feed_quantity") != F.col("stored_quantity")) | (F.col("feed_amount") != F.col("stored_amount"))
     status = (
         F.when(F.isnull("stored_quantity"), "feed_only")
@@ -116,3 +117,34 @@ def product_description_conflicts(spark: SparkSession, source: str) -> DataFrame
         )
         .where(F.col("wordings") > 1)
     )
+
+
+def customer_country_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Known customers whose latest sale in the feed names another country than the one stored for them.
+
+    A load never changes a stored country, so the country reports drift as customers move. ``status`` is
+    ``missing`` if none is stored, ``spelling`` if only case or padding differs, and else ``moved``.
+    ``first_seen`` and ``last_seen`` span the sales under the feed's country; on a tie the later name wins.
+    """
+    warehouse = Warehouse(spark, source)
+    latest = F.max(F.struct("last_seen", "country", "first_seen"))
+    fed = (
+        tidied(faultless(warehouse.read(LINES)))
+        .where(F.col("country") != "")
+        .groupBy("customer_id", "country")
+        .agg(F.min("invoice_date").alias("first_seen"), F.max("invoice_date").alias("last_seen"))
+        .groupBy("customer_id")
+        .agg(latest["country"].alias("feed_country"), *(latest[end].alias(end) for end in ("first_seen", "last_seen")))
+    )
+    status = (
+        F.when(F.isnull("country"), "missing")
+        .when(tidy_name("country") == tidy_name("feed_country"), "spelling")
+        .otherwise("moved")
+    )
+    return (
+        customer_countries(warehouse)
+        .join(fed, "customer_id")
+        .where(~F.col("country").eqNullSafe(F.col("feed_country")))
+        .withColumn("status", status)
+        .withColumnRenamed("country", "stored_country")
+    )

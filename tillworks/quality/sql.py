@@ -1,6 +1,7 @@
 """What the quality jobs return, stated plainly in DuckDB's SQL. The tests compare the jobs with it."""
 
 from tillworks.feed.sql import LINES
+from tillworks.functions.sql import tidy_name
 from tillworks.schemas import STAR_TABLES
 
 CALENDAR = """
@@ -139,3 +140,43 @@ SELECT sale_date, revenue, baseline_mean, (revenue - baseline_mean) / deviation
     coalesce(abs(z_score) > 3, false) AS is_anomaly
 FROM daily LEFT JOIN baselines USING (sale_date)
 """
+
+CUSTOMER_COUNTRY_CONFLICTS = f"""
+WITH {LINES},
+fed AS (
+    SELECT customer AS customer_id, land, min(sold_at) AS first_seen, max(sold_at) AS last_seen
+    FROM loadable WHERE land <> '' GROUP BY customer, land
+    QUALIFY row_number() OVER (PARTITION BY customer ORDER BY last_seen DESC, land DESC) = 1
+)
+SELECT customer_id, country AS stored_country, land AS feed_country, first_seen, last_seen,
+    CASE WHEN country IS NULL THEN 'missing' WHEN {tidy_name("country")} = {tidy_name("land")} THEN 'spelling'
+         ELSE 'moved' END AS status
+FROM dim_customers JOIN fed USING (customer_id) WHERE country IS DISTINCT FROM land
+"""
+
+DELIVERY_DRIFT = f"""
+WITH {LINES},
+marks AS (
+    SELECT batch_id, unnest(['country', 'price_band', 'quantity_band', 'hour', 'fault']) AS attribute, unnest([
+        land,
+        'from ' || list_max([low FOR low IN [0, 1, 2, 5, 10, 50, 500] IF low <= unit_price]),
+        'from ' || list_max([low FOR low IN [1, 2, 6, 12, 25, 100, 1000] IF low <= quantity]),
+        hour(sold_at)::VARCHAR,
+        fault]) AS value
+    FROM parsed
+),
+uses AS (
+    SELECT this AS batch_id, attribute, value, count(*) FILTER (batch_id = this) AS now,
+        count(*) FILTER (batch_id < this) AS before
+    FROM marks JOIN (SELECT DISTINCT batch_id AS this FROM invoice_lines) ON batch_id <= this
+    GROUP BY this, attribute, value
+),
+shares AS (
+    SELECT *, sum(now) OVER delivery AS size, now / size AS p, before / nullif(sum(before) OVER delivery, 0) AS q
+    FROM uses WINDOW delivery AS (PARTITION BY batch_id, attribute)
+)
+SELECT batch_id, attribute, size::BIGINT AS lines, sum(abs(p - q)) / 2 AS distance, distance > 0.15 AS has_drifted,
+    first(value ORDER BY q - p, value NULLS LAST) AS rising_value,
+    first(q ORDER BY q - p, value NULLS LAST) AS earlier_share, first(p ORDER BY q - p, value NULLS LAST) AS share
+FROM shares WHERE q IS NOT NULL GROUP BY batch_id, attribute, size
+"""

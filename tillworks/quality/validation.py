@@ -151,4 +151,5 @@ def _table_findings(table: str, rows: DataFrame) -> DataFrame:
         counts["quantity_positive"] = F.count_if(F.col("quantity") <= 0)
         counts["total_amount"] = F.count_if(F.col("total_amount") != F.col("quantity") * F.col("unit_price"))
     totals = rows.agg(*(count.alias(f"{check}_violations") for check, count in counts.items()))
-    return totals.select(rows_of(*({"check_name": check, "violations": F.col(f"{check}_violations")} for check in counts)))
+    findings = ({"check_name": check, "violations": F.col(f"{check}_violations")} for check in counts)
+    return totals.select(rows_of(*findings))

@@ -7,6 +7,7 @@ from tillworks.reports.business import (
     day_of_week_analysis,
     product_frequency,
     revenue_yoy,
+    revenue_yoy_strict,
     top_products,
 )
 from tillworks.reports.dashboard import dashboard_extract, dashboard_page_datasets, revenue_cube
@@ -18,7 +19,8 @@ from tillworks.reports.periods import (
     weekday_hour_heatmap,
     weekly_revenue,
 )
-from tillworks.reports.returns import cancellation_matching, net_revenue_bridge
+from tillworks.reports.returns import cancellation_matching, net_revenue_bridge, product_return_rates
+from tillworks.reports.variance import revenue_price_volume_bridge
 
 __all__ = [
     "approx_customer_rollup",
@@ -32,10 +34,13 @@ __all__ = [
     "day_of_week_analysis",
     "net_revenue_bridge",
     "product_frequency",
+    "product_return_rates",
     "query_latency_report",
     "revenue_cube",
     "revenue_period_growth",
+    "revenue_price_volume_bridge",
     "revenue_yoy",
+    "revenue_yoy_strict",
     "top_products",
     "weekday_hour_heatmap",
     "weekly_revenue",

@@ -46,6 +46,11 @@ def revenue_yoy(spark: SparkSession, source: str, *, skip_gaps: bool = True) ->
     )
 
 
+def revenue_yoy_strict(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly revenue with its growth over exactly the year before, so that a gap is never taken for one year."""
+    return revenue_yoy(spark, source, skip_gaps=False)
+
+
 def top_products(spark: SparkSession, source: str, *, count: int = 20) -> DataFrame:
     """The products with the highest revenue; those that share a name and a category count as one."""
     warehouse = Warehouse(spark, source)

@@ -58,12 +58,12 @@ def revenue_cube(spark: SparkSession, source: str, target: str | None = None) ->
     axes = list(flags.values())
 
     # Reducing to distinct orders and customers first keeps the eightfold expansion of the cube small.
-    members = facts.groupingSets([[*axes, "invoice_no"], [*axes, "customer_id"]], *axes, "invoice_no", "customer_id").agg(
+    identity = ["invoice_no", "customer_id"]
+    members = facts.groupingSets([[*axes, member] for member in identity], *axes, *identity).agg(
         F.count("*").alias("facts"), F.sum("total_amount").alias("total_amount")
     )
     is_customer_row = F.col("invoice_no").isNull()
     subsets = [[axis for bit, axis in enumerate(axes) if mask >> bit & 1] for mask in range(2 ** len(axes))]
-    identity = ["invoice_no", "customer_id"]
     cells = members.groupingSets([[*subset, *identity] for subset in subsets], *axes, *identity).agg(
         *((F.grouping(axis) == 0).alias(flag) for flag, axis in flags.items()),
         F.sum(F.when(is_customer_row, F.col("facts"))).alias("facts"),
@@ -121,8 +121,9 @@ def _arranged(figures: DataFrame) -> DataFrame:
     """Dataset rows with their page, display position, revenue share and growth."""
     dataset, label, revenue = F.col("dataset"), F.col("label"), F.col("total_revenue")
     period = F.when(dataset.isin("monthly_trend", "quarters", "years") & (label != UNKNOWN), label)
+    weekday = F.when(dataset == "weekdays", weekday_number(label))
     display_order = Window.partitionBy(dataset).orderBy(
-        period.asc_nulls_last(), F.when(dataset == "weekdays", weekday_number(label)).asc_nulls_last(), revenue.desc(), label
+        period.asc_nulls_last(), weekday.asc_nulls_last(), revenue.desc(), label
     )
     year, period_in_year = (F.split_part(period, F.lit("-"), F.lit(part)) for part in (1, 2))
     year_before = Window.partitionBy(dataset, period_in_year).orderBy(year.try_cast("int")).rangeBetween(-1, -1)

@@ -73,9 +73,10 @@ def weekday_hour_heatmap(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("facts"), F.sum("total_amount").alias("total_amount"))
     )
     every_hour = spark.range(len(DAY_NAMES) * 24, numPartitions=1)
+    weekday, hour = F.floor(F.col("id") / 24), F.col("id") % 24
     return (
         union_all([orders, every_hour])
-        .groupBy(F.floor(F.col("id") / 24).cast("int").alias("day_of_week"), (F.col("id") % 24).cast("int").alias("hour"))
+        .groupBy(weekday.cast("int").alias("day_of_week"), hour.cast("int").alias("hour"))
         .agg(
             F.coalesce(F.sum("facts"), F.lit(0)).alias("transaction_count"),
             F.count("invoice_no").alias("total_orders"),

@@ -15,28 +15,30 @@ from tillworks.sources.scratch import stage
 from tillworks.sources.warehouse import read_table
 
 
-def net_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Per month of the feed: sales to known customers, plus guest sales, minus cancellations, gives net revenue."""
+def trade_lines(lines: DataFrame) -> DataFrame:
+    """The first copies of all plausible sales and cancellations, with or without a customer or description."""
     quantity = F.col("quantity")
-    usable = read_table(spark, source, LINES).where(
-        sale_time().isNotNull()
-        & (F.col("unit_price") > 0)
-        & quantity.between(-MAX_QUANTITY, MAX_QUANTITY)
-        & (is_cancellation() | (quantity > 0))
-        & ~any_of(size_faults().values())
+    return first_copies(
+        lines.where(
+            sale_time().isNotNull()
+            & (F.col("unit_price") > 0)
+            & quantity.between(-MAX_QUANTITY, MAX_QUANTITY)
+            & (is_cancellation() | (quantity > 0))
+            & ~any_of(size_faults().values())
+        )
     )
 
-    def value_of(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.abs(quantity) * F.col("unit_price")).otherwise(0)).cast(UNROUNDED_MONEY)
 
+def net_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Per month of the feed: sales to known customers, plus guest sales, minus cancellations, gives net revenue."""
     sales, cancelled = F.col("customer_sales") + F.col("guest_sales"), F.col("cancelled_value")
     return (
-        first_copies(usable)
+        trade_lines(read_table(spark, source, LINES))
         .groupBy(month_of(sale_time()).alias("sale_month"))
         .agg(
-            value_of(~is_cancellation() & F.isnotnull("customer_id")).alias("customer_sales"),
-            value_of(~is_cancellation() & F.isnull("customer_id")).alias("guest_sales"),
-            value_of(is_cancellation()).alias("cancelled_value"),
+            _value_of(~is_cancellation() & F.isnotnull("customer_id")).alias("customer_sales"),
+            _value_of(~is_cancellation() & F.isnull("customer_id")).alias("guest_sales"),
+            _value_of(is_cancellation()).alias("cancelled_value"),
         )
         .withColumns(
             {
@@ -47,6 +49,29 @@ def net_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def product_return_rates(spark: SparkSession, source: str, *, prior_lines: int = 50) -> DataFrame:
+    """How often each product of the feed is cancelled, which its revenue in the warehouse does not show.
+
+    ``return_rate`` is the share of the product's lines that are cancellations, after adding
+    ``prior_lines`` imagined lines at the rate of the whole feed. One return of a product sold twice
+    therefore does not put it at the top. ``times_usual`` compares that rate with the whole feed's.
+    """
+    products = stage(
+        trade_lines(read_table(spark, source, LINES).where(F.isnotnull("stock_code")))
+        .groupBy("stock_code")
+        .agg(
+            F.count_if(~is_cancellation()).alias("sales"),
+            F.count_if(is_cancellation()).alias("cancellations"),
+            _value_of(~is_cancellation()).alias("sold_value"),
+            _value_of(is_cancellation()).alias("cancelled_value"),
+        )
+    )
+    lines = F.col("sales") + F.col("cancellations")
+    usual_rate = products.agg(F.sum("cancellations") / F.sum(lines)).scalar()
+    rate = (F.col("cancellations") + usual_rate * prior_lines) / (lines + prior_lines)
+    return products.withColumns({"return_rate": rate, "times_usual": F.try_divide(rate, usual_rate)})
+
+
 def cancellation_matching(spark: SparkSession, source: str) -> DataFrame:
     """Match each cancellation to the customer's latest purchase of that product at or before it.
 
@@ -87,3 +112,8 @@ def cancellation_matching(spark: SparkSession, source: str) -> DataFrame:
         F.col("purchase.quantity").alias("purchase_quantity"),
         (seconds_between(F.col("purchase.sold_at"), F.col("sold_at")) / 60).cast("bigint").alias("minutes_between"),
     )
+
+
+def _value_of(condition: Column) -> Column:
+    """Aggregate: the value, without its sign, of the lines that meet a condition."""
+    return F.sum(F.when(condition, F.abs("quantity") * F.col("unit_price")).otherwise(0)).cast(UNROUNDED_MONEY)

@@ -5,6 +5,11 @@ from tillworks.functions.sql import rounded_quotient, spend_segment
 
 _MEAN_AMOUNT = rounded_quotient("sum(total_amount)", "count(*)")
 
+_IS_TRADE = """
+    copy_no = 1 AND sold_at IS NOT NULL AND unit_price > 0 AND quantity BETWEEN -10000 AND 10000 AND NOT oversized
+    AND (cancels OR quantity > 0)
+"""
+
 REVENUE_YOY = f"""
 WITH months AS (
     SELECT year, month, min(month_name) AS month_name, sum(total_amount) AS total_revenue
@@ -15,6 +20,8 @@ SELECT later.*, earlier.total_revenue AS prev_year_revenue,
 FROM months later ASOF LEFT JOIN months earlier ON later.month = earlier.month AND later.year > earlier.year
 """
 
+REVENUE_YOY_STRICT = REVENUE_YOY.replace("ASOF LEFT", "LEFT").replace("> earlier.year", "= earlier.year + 1")
+
 TOP_PRODUCTS = f"""
 SELECT description AS product_name, category_name, count(*) AS times_purchased, sum(total_amount) AS total_revenue,
     {_MEAN_AMOUNT} AS avg_sale_value, sum(quantity)::BIGINT AS total_quantity_sold
@@ -119,12 +126,45 @@ SELECT date_trunc('month', sold_at)::DATE AS sale_month,
     coalesce(sum(abs(unrounded_amount)) FILTER (cancels), 0) AS cancelled_value,
     customer_sales + guest_sales - cancelled_value AS net_revenue,
     cancelled_value / nullif(customer_sales + guest_sales, 0) AS cancellation_rate
-FROM parsed
-WHERE copy_no = 1 AND sold_at IS NOT NULL AND unit_price > 0 AND quantity BETWEEN -10000 AND 10000 AND NOT oversized
-    AND (cancels OR quantity > 0)
+FROM parsed WHERE {_IS_TRADE}
 GROUP BY sale_month
 """
 
+PRODUCT_RETURN_RATES = f"""
+WITH {LINES},
+trade AS (FROM parsed WHERE {_IS_TRADE} AND stock_code IS NOT NULL)
+SELECT stock_code, count(*) FILTER (NOT cancels) AS sales, count(*) FILTER (cancels) AS cancellations,
+    coalesce(sum(unrounded_amount) FILTER (NOT cancels), 0) AS sold_value,
+    coalesce(sum(abs(unrounded_amount)) FILTER (cancels), 0) AS cancelled_value,
+    (cancellations + 50 * any_value(usual)) / (count(*) + 50) AS return_rate,
+    return_rate / nullif(any_value(usual), 0) AS times_usual
+FROM (SELECT *, avg(cancels::INT) OVER () AS usual FROM trade) GROUP BY stock_code
+"""
+
+REVENUE_PRICE_VOLUME_BRIDGE = f"""
+WITH sales AS (
+    SELECT date_trunc('quarter', invoice_date)::DATE AS q, product_id, sum(total_amount) AS r, sum(quantity) AS u
+    FROM fact_transactions GROUP BY ALL
+),
+earlier AS (SELECT * REPLACE ((q + INTERVAL 1 YEAR)::DATE AS q) FROM sales),
+paired AS (
+    SELECT coalesce(a.q, b.q) AS quarter_start, coalesce(a.product_id, b.product_id) AS product,
+        coalesce(a.r, 0) AS r0, coalesce(b.r, 0) AS r1, coalesce(a.u, 0) AS u0, coalesce(b.u, 0) AS u1,
+        product IS NOT NULL AND u0 > 0 AS sold_then, product IS NOT NULL AND u1 > 0 AS sold_now,
+        {rounded_quotient("(u1 - u0)::BIGINT * r0::DECIMAL(18,2)", "u0")} AS volume
+    FROM earlier a FULL JOIN sales b ON a.q = b.q AND a.product_id IS NOT DISTINCT FROM b.product_id
+)
+SELECT quarter_start, category_name, sum(r0) AS year_ago_revenue,
+    coalesce(sum(volume) FILTER (sold_then AND sold_now), 0) AS volume_effect,
+    coalesce(sum(r1 - r0 - volume) FILTER (sold_then AND sold_now), 0) AS price_effect,
+    coalesce(sum(r1 - r0) FILTER (NOT sold_then AND sold_now), 0) AS new_products,
+    coalesce(sum(r1 - r0) FILTER (sold_then AND NOT sold_now), 0) AS lost_products,
+    coalesce(sum(r1 - r0) FILTER (NOT sold_then AND NOT sold_now), 0) AS unexplained, sum(r1) AS revenue
+FROM paired LEFT JOIN dim_products ON product_id = product LEFT JOIN categories USING (category_id)
+WHERE quarter_start IN (SELECT q FROM sales INTERSECT SELECT q FROM earlier)
+GROUP BY quarter_start, category_name
+"""
+
 CANCELLATION_MATCHING = f"""
 WITH {LINES},
 usable AS (

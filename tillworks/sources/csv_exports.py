@@ -50,7 +50,7 @@ def open_exports(spark: SparkSession, source: str) -> Exports:
     if warehouse.has(FILES):
         return archived_exports(warehouse.read(FILES))
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return exports_at(spark, listing.inputFiles())
+    return exports_at(spark, [unquote(url) for url in listing.inputFiles()])
 
 
 def archived_exports(archive: DataFrame, single_task_bytes: int = SINGLE_TASK_BYTES) -> Exports:
@@ -67,21 +67,20 @@ def archived_exports(archive: DataFrame, single_task_bytes: int = SINGLE_TASK_BY
     return Exports(files, _cut(files.where(~is_large)).unionByName(shared))
 
 
-def exports_at(spark: SparkSession, urls: list[str], first_id: int = 1, single_task_bytes: int = SINGLE_TASK_BYTES) -> Exports:
-    """Exports from the files at some URLs, numbered from ``first_id`` in the order of their paths."""
-    paths = [unquote(url) for url in sorted(urls)]
-    listing = literal_frame(
-        spark,
-        [{"file_id": first_id + n, "url": url, "file_name": paths[n]} for n, url in enumerate(sorted(urls))],
-        {"file_id": "bigint", "url": "string", "file_name": "string"},
-    ).withColumn("url", _comparable("url"))
+def exports_at(
+    spark: SparkSession, paths: list[str], first_id: int = 1, single_task_bytes: int = SINGLE_TASK_BYTES
+) -> Exports:
+    """Exports from files, given by their paths with scheme, and numbered from ``first_id`` in the order of those."""
+    numbered = [{"file_id": file_id, "file_name": path} for file_id, path in enumerate(sorted(paths), start=first_id)]
+    listing = literal_frame(spark, numbered, {"file_id": "bigint", "file_name": "string"})
+    listing = listing.withColumn("path", _comparable(F.col("file_name")))
     found = spark.read.format("binaryFile").load([_literal_path(path) for path in paths])
-    found = found.select(_comparable("_metadata.file_path").alias("url"), F.col("length").alias("size"), "content")
+    found = found.select(_scanned_path(), F.col("length").alias("size"), "content")
     is_large = F.col("size") > single_task_bytes
-    large = listing.join(found.where(is_large).drop("content"), "url")
+    large = listing.join(found.where(is_large).drop("content"), "path")
 
     # Spark's scan skips files of zero bytes, so they come from the listing alone.
-    small = listing.join(large.select("file_id"), "file_id", "left_anti").join(found.where(~is_large), "url", "left")
+    small = listing.join(large.select("file_id"), "file_id", "left_anti").join(found.where(~is_large), "path", "left")
     exports = archived_exports(small.withColumn("content", F.coalesce("content", F.lit(b""))), single_task_bytes)
     large_paths = [_literal_path(row.file_name) for row in large.select("file_name").collect()]
     if not large_paths:
@@ -103,12 +102,12 @@ def _numbered_lines(text_scan: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of large files, read split by split, each knowing whether it starts inside quotes."""
     lines = stage(
         text_scan.select(
-            _comparable("_metadata.file_path").alias("url"),
+            _scanned_path(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             as_latin1(F.col("value").cast("binary")).alias("text"),
         )
-        .join(files.select("url", "file_id"), "url")
+        .join(files.select("path", "file_id"), "path")
         .select("file_id", "split", "position", "text", F.regexp_count("text", F.lit('"')).alias("quotes"))
     )
     counts = {"line_no": F.lit(1), "quotes_before": F.col("quotes")}
@@ -128,8 +127,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("record_no", F.col("starts_before") - continues.cast("int"))
     is_whole = ~continues & (F.col("quotes") % 2 == 0)
     piece = F.when(continues, F.floor((F.col("line_no") - F.col("start_line")) / MAX_RECORD_LINES)).otherwise(0)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = lines.where(~is_whole).groupBy("file_id", "record_no", piece).agg(F.array_join(in_order, "\n").alias("text"))
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    joined = lines.where(~is_whole).groupBy("file_id", "record_no", piece).agg(in_order.alias("text"))
     return _as_records(lines.where(is_whole)).unionByName(_as_records(joined))
 
 
@@ -147,9 +146,14 @@ def _as_records(texts: DataFrame) -> DataFrame:
     return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes(without_return).alias("raw"))
 
 
-def _comparable(url: str) -> Column:
-    """Spark spells a URL without a host as ``file:/`` in one place and as ``file:///`` in another."""
-    return F.replace(url, F.lit(":///"), F.lit(":/"))
+def _scanned_path() -> Column:
+    """The path of the file that a row was read from. Spark gives it as a URL, in which a plus stands for itself."""
+    return _comparable(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("path")
+
+
+def _comparable(path: Column) -> Column:
+    """Spark spells a path without a host as ``file:/`` in one place and as ``file:///`` in another."""
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
 
 
 def _literal_path(path: str) -> str:

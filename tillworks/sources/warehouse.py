@@ -85,6 +85,13 @@ class Warehouse:
         ]
         return self._scan(table, self.columns(table), locations)
 
+    def create_views(self) -> list[str]:
+        """Make every table a temporary view of the session, as it is now, for ``spark.sql``. Returns their names."""
+        tables = sorted({*self._tables, *filter(self.has, schemas.COLUMNS)})
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table)
+        return tables
+
     def create(self, table: str, columns: dict[str, str] | None = None) -> None:
         """Make a table exist and be empty, whatever it held."""
         self._set(table, columns or schemas.COLUMNS[table], [])
@@ -103,7 +110,8 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), partitions: PartitionFilter | None = None
     ) -> DataFrame:
         """Put rows in place of a table, or of its partitions that pass a filter, and return them as written."""
-        kept = [path for path in self.locations(table) if not partitions(_partition_values(path))] if partitions else []
+        candidates = self.locations(table) if partitions else []
+        kept = [location for location in candidates if not partitions(_partition_values(location))]
         return self._write(table, rows, partition_by, kept)
 
     def compact(self, table: str) -> None:

@@ -6,9 +6,10 @@ from tillworks.star.dimensions import (
     dim_dates_upsert,
     dim_products_upsert,
 )
-from tillworks.star.facts import fact_append, fact_double_load_repair, fact_merge_new_lines, fact_replace_month
-from tillworks.star.layout import fact_table_layout
+from tillworks.star.facts import fact_append, fact_merge_new_lines, fact_replace_month
+from tillworks.star.layout import fact_layout_health, fact_table_layout
 from tillworks.star.monthly import monthly_metrics, monthly_metrics_incremental_refresh
+from tillworks.star.repairs import fact_derived_columns_repair, fact_double_load_repair
 
 __all__ = [
     "dim_customers_recompute",
@@ -16,7 +17,9 @@ __all__ = [
     "dim_dates_upsert",
     "dim_products_upsert",
     "fact_append",
+    "fact_derived_columns_repair",
     "fact_double_load_repair",
+    "fact_layout_health",
     "fact_merge_new_lines",
     "fact_replace_month",
     "fact_table_layout",

@@ -89,17 +89,19 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
     return _write(warehouse, dimension, merged, warehouse.replace)
 
 
-def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append the customers, products and days of clean lines that the dimensions lack, rewriting nothing."""
+def extend_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DimensionLoad:
+    """Append the members of clean lines that a dimension lacks, changing none that it has."""
+    warehouse.ensure(dimension.table)
+    warehouse.compact(dimension.table)
+    stored = warehouse.read(dimension.table)
+    missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
+    return _write(warehouse, dimension, upsert(stored.where(F.lit(False)), missing, dimension.key), warehouse.append)
 
-    def extend(dimension: Dimension) -> None:
-        warehouse.ensure(dimension.table)
-        warehouse.compact(dimension.table)
-        stored = warehouse.read(dimension.table)
-        missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
-        _write(warehouse, dimension, upsert(stored.where(F.lit(False)), missing, dimension.key), warehouse.append)
 
-    concurrently(warehouse.spark, *(partial(extend, dimension) for dimension in DIMENSIONS.values()))
+def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Extend all three dimensions by the customers, products and days of some clean lines."""
+    extensions = (partial(extend_dimension, warehouse, dimension, lines) for dimension in DIMENSIONS.values())
+    concurrently(warehouse.spark, *extensions)
 
 
 def dim_dates_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -164,7 +166,9 @@ def dim_customers_recompute(spark: SparkSession, source: str, target: str | None
     return warehouse.publish(CUSTOMERS, repaired).drop("created_at", "updated_at")
 
 
-def _upsert_job(spark: SparkSession, source: str, target: str | None, dimension: Dimension, lines: DataFrame) -> DataFrame:
+def _upsert_job(
+    spark: SparkSession, source: str, target: str | None, dimension: Dimension, lines: DataFrame
+) -> DataFrame:
     warehouse = Warehouse.working_copy(spark, source, target)
     with warehouse.transaction():
         return upsert_dimension(warehouse, dimension, lines).rows

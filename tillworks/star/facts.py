@@ -1,4 +1,4 @@
-"""Loading, restating and repairing the fact table."""
+"""Loading and restating the fact table."""
 
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -19,19 +19,9 @@ from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 from tillworks.star.dimensions import add_missing_members
 from tillworks.star.ids import last_id, note_id
-from tillworks.star.layout import (
-    FILE_ORDER,
-    MONTH_FOLDERS,
-    facts_between,
-    holding,
-    rewrite_facts,
-    sale_months,
-    spread_by_month,
-)
+from tillworks.star.layout import FILE_ORDER, MONTH_FOLDERS, facts_between, holding, rewrite_facts, spread_by_month
 from tillworks.star.monthly import mark_stale
 
-REMOVED_FACTS = "removed_facts"
-
 _NATURAL_KEYS = {PRODUCTS: "stock_code", DATES: "full_date"}
 
 
@@ -44,6 +34,12 @@ class FactLoad:
     revenue: Decimal
 
 
+def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
+    """The surrogate id of each stock code or day. Should one be stored twice, its lines still load once."""
+    id_column = SURROGATE_KEYS[table]
+    return warehouse.read(table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
+
+
 def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilter | None = None) -> FactLoad:
     """Add one fact per loadable line, in place of the folders ``replacing`` if given.
 
@@ -53,8 +49,7 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
     warehouse.ensure(FACTS)
     keyed = dated = lines.withColumn("full_date", day_of())
     for table, natural_key in _NATURAL_KEYS.items():
-        ids = warehouse.read(table).groupBy(natural_key).agg(F.min(SURROGATE_KEYS[table]).alias(SURROGATE_KEYS[table]))
-        keyed = lookup(keyed, ids, natural_key, spread_by="line_id", keys_from=dated)
+        keyed = lookup(keyed, member_ids(warehouse, table), natural_key, spread_by="line_id", keys_from=dated)
     values = {
         "transaction_id": F.lit(None),
         "unit_price": booked_price(),
@@ -102,9 +97,10 @@ def with_stock_code(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 
 def flag_stored_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Loadable lines with ``is_stored``: whether a fact agrees in invoice, customer, product, time, quantity and price.
+    """Loadable lines with ``is_stored``: whether the warehouse has a fact of the same sale.
 
-    Only the facts within the lines' span of time are read.
+    Invoice, customer, product, time, quantity and price must agree. Only the facts within the lines'
+    span of time are read.
     """
     start, end = lines.agg(F.min("invoice_date"), F.max("invoice_date")).first()
     facts = with_stock_code(warehouse, facts_between(warehouse, start or datetime.max, end or datetime.min))
@@ -191,41 +187,3 @@ def fact_replace_month(
         )
         .withColumn("restated", month_of("sale_date") == month)
     )
-
-
-def reloaded_facts(facts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Facts that repeat a sale from an earlier load, each with the ``kept_transaction_id`` of that load.
-
-    Equal facts of one load are genuine repeats, and a fact without a load time cannot be judged.
-    """
-    sale = ["invoice_no", "customer_id", "product_id", "date_id", "invoice_date", "quantity", "unit_price"]
-    loaded = facts.where(F.col("created_at").isNotNull())
-    doubled = scratch.stage(
-        loaded.groupBy(*sale)
-        .agg(F.min("created_at").alias("first_load"), F.max("created_at").alias("last_load"))
-        .where(F.col("first_load") < F.col("last_load"))
-        .select(F.struct(*sale).alias("sale"), "first_load")
-    )
-    copies = scratch.stage(
-        lookup(loaded.withColumn("sale", F.struct(*sale)), doubled, "sale", spread_by="transaction_id", how="inner")
-    )
-    is_original = F.col("created_at") == F.col("first_load")
-    originals = copies.where(is_original).groupBy("sale").agg(F.min("transaction_id").alias("kept_transaction_id"))
-    repeats = lookup(copies.where(~is_original), originals, "sale", spread_by="transaction_id")
-    return repeats.select(*facts.columns, "kept_transaction_id")
-
-
-def fact_double_load_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Remove the facts that a repeated load appended a second time, and return them.
-
-    They are kept in the table ``removed_facts``. Only the months that lose facts are rewritten.
-    """
-    warehouse = Warehouse.working_copy(spark, source, target)
-    with Scratch(spark) as scratch, warehouse.transaction():
-        removed = warehouse.append(REMOVED_FACTS, reloaded_facts(warehouse.read(FACTS), scratch))
-        if months := sale_months(removed):
-            last_id(warehouse, FACTS)
-            affected = warehouse.read(FACTS, holding(months))
-            rewrite_facts(warehouse, affected.join(removed, "transaction_id", "left_anti"), holding(months))
-            mark_stale(warehouse)
-    return removed.select("transaction_id", "invoice_no", "total_amount", "created_at", "kept_transaction_id")

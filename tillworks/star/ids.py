@@ -9,7 +9,8 @@ from tillworks.sources.warehouse import Warehouse
 def last_id(warehouse: Warehouse, table: str) -> int:
     """The highest id used so far. Only a table that no load has touched yet is scanned for it."""
     if _mark(table) not in warehouse.marks:
-        highest = warehouse.read(table).agg(F.max(SURROGATE_KEYS[table])).first()[0] if warehouse.locations(table) else 0
+        is_empty = not warehouse.locations(table)
+        highest = None if is_empty else warehouse.read(table).agg(F.max(SURROGATE_KEYS[table])).first()[0]
         warehouse.marks[_mark(table)] = highest or 0
     return warehouse.marks[_mark(table)]
 

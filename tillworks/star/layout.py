@@ -7,13 +7,13 @@ sorted by customer, so Parquet's statistics skip nearly everything when one cust
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import money_sum
 from tillworks.schemas import FACTS
-from tillworks.sources.warehouse import PartitionFilter, Warehouse
+from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 
 MONTH_FOLDERS = ("year", "month")
 FILE_ORDER = (*MONTH_FOLDERS, "customer_id", "invoice_date")
@@ -66,3 +66,30 @@ def fact_table_layout(spark: SparkSession, source: str, target: str | None = Non
         F.min("invoice_date").alias("first_invoice"),
         F.max("invoice_date").alias("last_invoice"),
     )
+
+
+def fact_layout_health(spark: SparkSession, source: str, *, max_overlap: float = 2.0) -> DataFrame:
+    """How well the fact files serve reads of one month or one customer, to tell when to run :func:`fact_table_layout`.
+
+    ``rows_in_files`` counts all rows of the files that hold the month; it exceeds ``row_count`` where
+    months share files. ``customer_overlap`` is the mean number of the month's files whose range of
+    customer ids covers a given id. It is about 1 after a rewrite, and grows by about 1 with each load.
+    """
+    width = F.col("highest").cast("double") - F.col("lowest") + 1
+    whole_width = F.max("highest").cast("double") - F.min("lowest") + 1
+    is_scattered = F.coalesce(F.col("customer_overlap") > max_overlap, F.lit(False))
+    return (
+        read_table(spark, source, FACTS)
+        .groupBy(month_of().alias("sale_month"), "_metadata.file_path", "_metadata.file_size")
+        .agg(F.count("*").alias("rows"), F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+        .withColumn("file_rows", F.sum("rows").over(Window.partitionBy("file_path")))
+        .groupBy("sale_month")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("file_bytes"),
+            F.sum("file_rows").alias("rows_in_files"),
+            (F.sum(width) / whole_width).alias("customer_overlap"),
+        )
+        .withColumn("needs_rewrite", (F.col("rows_in_files") > F.col("row_count")) | is_scattered)
+    )

@@ -77,8 +77,8 @@ def monthly_metrics_incremental_refresh(spark: SparkSession, source: str, target
 
     The table ``monthly_metrics_with_feed`` starts as the summary of the stored facts. Each loadable
     line then counts as a new fact of its sale month, however late it came, and the stored facts of
-    all other months are not read again. ``refreshed`` marks the recomputed months. Stored facts whose
-    day has no year or no month are left out.
+    all other months are not read again. ``refreshed`` marks the months with such lines. A later run
+    replaces this run's feed with its own. Stored facts whose day has no year or no month are left out.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     keys = ("year", "month")
@@ -87,7 +87,8 @@ def monthly_metrics_incremental_refresh(spark: SparkSession, source: str, target
 
     def write_starting_table() -> None:
         if warehouse.marks.get(built_from) != warehouse.locations(FACTS):
-            warehouse.replace(RUNNING_METRICS, summarize_months(dated_facts(facts, dates, keys), keys))
+            stored_months = summarize_months(dated_facts(facts, dates, keys), keys)
+            warehouse.replace(RUNNING_METRICS, stored_months.withColumn("refreshed", F.lit(False)))
             warehouse.marks[built_from] = warehouse.locations(FACTS)
 
     feed_facts = loadable_lines(read_table(spark, source, LINES)).select(
@@ -100,9 +101,11 @@ def monthly_metrics_incremental_refresh(spark: SparkSession, source: str, target
     )
     with Scratch(spark) as scratch, warehouse.transaction():
         new_facts, _ = concurrently(spark, lambda: scratch.stage(feed_facts), write_starting_table)
+        previous = warehouse.read(RUNNING_METRICS)
         touched = scratch.stage(new_facts.select(*keys).distinct())
-        changed = _facts_of_months(facts, dates, touched, keys).select(*new_facts.columns).unionByName(new_facts)
-        metrics = _with_months_replaced(warehouse.read(RUNNING_METRICS).drop("refreshed"), touched, changed, keys)
+        stale = touched.union(previous.where("refreshed").select(*keys))
+        changed = _facts_of_months(facts, dates, stale, keys).select(*new_facts.columns).unionByName(new_facts)
+        metrics = _with_months_replaced(previous.drop("refreshed"), stale, changed, keys)
         flagged = metrics.join(touched.withColumn("refreshed", F.lit(True)), list(keys), "left").fillna(False)
         return warehouse.replace(RUNNING_METRICS, flagged)
 

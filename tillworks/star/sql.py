@@ -106,6 +106,17 @@ WINDOW loads AS (
 QUALIFY created_at > first(created_at) OVER loads
 """
 
+FACT_DERIVED_COLUMNS_REPAIR = """
+WITH checked AS (
+    SELECT transaction_id, invoice_no, d.full_date AS old_full_date, invoice_date::DATE AS sale_day,
+        total_amount AS old_total_amount,
+        coalesce(try_cast(quantity * unit_price::DECIMAL(24,2) AS DECIMAL(12,2)), total_amount) AS amount
+    FROM fact_transactions LEFT JOIN dim_dates d USING (date_id)
+)
+SELECT * RENAME (sale_day AS full_date, amount AS total_amount)
+FROM checked WHERE old_full_date IS DISTINCT FROM sale_day OR old_total_amount <> amount
+"""
+
 FACT_TABLE_LAYOUT = """
 SELECT year(invoice_date) AS year, month(invoice_date) AS month, count(*) AS row_count,
     sum(total_amount) AS total_revenue, min(customer_id) AS min_customer_id, max(customer_id) AS max_customer_id,

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, tidied, unloadable_lines
-from tillworks.feed.exports import (
-    REFUSED_FILES,
-    STAGED_RECORDS,
-    check_exports,
-    refused_files,
-    typed_fields,
-)
+from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, check_exports, refused_files, typed_fields
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import union_all
@@ -37,8 +31,9 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
     """Pick up CSV exports as they land, and append the records of each sound file to ``staged_records`` once.
 
     ``source`` is a landing folder of CSV files, or holds an ``invoice_files`` archive. A file whose
-    bytes were staged before is skipped, whatever its name; unsound files go to ``refused_files``.
-    Returns the staged files, records and units per sale day.
+    bytes were staged before is skipped, whatever its name; unsound files go to ``refused_files``. Files must
+    land whole, and Spark's file source passes over those of zero bytes. Returns the staged files,
+    records and units per sale day.
     """
     warehouse = Warehouse.for_output(spark, target)
     if not warehouse.has(STAGED_FILES):
@@ -46,10 +41,10 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
         warehouse.create(STAGED_RECORDS, {"file_id": "bigint", "record_no": "bigint", **RAW_TYPES})
     is_archive = Warehouse(spark, source).has(FILES)
 
-    def landed_exports(paths: DataFrame) -> Exports:
-        urls, first_id = [row.path for row in paths.collect()], warehouse.marks.get(_LAST_FILE_ID, 0) + 1
-        warehouse.marks[_LAST_FILE_ID] = first_id + len(urls) - 1
-        return exports_at(spark, urls, first_id)
+    def landed_exports(arrivals: DataFrame) -> Exports:
+        paths, first_id = [row.path for row in arrivals.collect()], warehouse.marks.get(_LAST_FILE_ID, 0) + 1
+        warehouse.marks[_LAST_FILE_ID] = first_id + len(paths) - 1
+        return exports_at(spark, paths, first_id)
 
     def apply(arrivals: DataFrame, scratch: Scratch) -> None:
         checked = check_exports(archived_exports(arrivals) if is_archive else landed_exports(arrivals), scratch)
@@ -92,10 +87,9 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
         arrived = rows.where(F.isnull("is_new")).drop("is_new")
         new_ids = rows.where("is_new").select("line_id")
         loadable = scratch.stage(tidied(arrived.join(new_ids, "line_id", "left_semi")))
+        rejects = unloadable_lines(arrived, new_ids).withColumn("run_id", F.lit("stream"))
         concurrently(
-            spark,
-            lambda: add_missing_members(warehouse, loadable),
-            lambda: warehouse.append(QUARANTINE, unloadable_lines(arrived, new_ids).withColumn("run_id", F.lit("stream"))),
+            spark, lambda: add_missing_members(warehouse, loadable), lambda: warehouse.append(QUARANTINE, rejects)
         )
         load_facts(warehouse, loadable)
 

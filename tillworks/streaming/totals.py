@@ -19,6 +19,7 @@ from tillworks.schemas import COLUMNS, FACTS, LINES
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
+from tillworks.streaming.folders import DEFAULT_BUCKETS, FOLDER, customer_bucket, replace_folders, touched_by
 from tillworks.streaming.runner import Pace, run_stream, table_stream
 from tillworks.streaming.sightings import FINGERPRINT, arriving_lines, sightings
 
@@ -77,12 +78,15 @@ _TABLES = {
 }
 
 
-def stream_quality_monitor(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Count the feed's faults per day of arrival in the table ``live_feed_quality``. A line may have several."""
     warehouse = _with_table(spark, target, DAILY_QUALITY)
     faults = cleaning_faults()
     flags = {column: faults[rule] for rule, column in _FAULT_COLUMNS.items()}
-    flagged = table_stream(spark, source, LINES, pace).select(day_of("received_at").alias("received_date"), *named(flags))
+    arrivals = table_stream(spark, source, LINES, pace)
+    flagged = arrivals.select(day_of("received_at").alias("received_date"), *named(flags))
 
     def increments(lines: DataFrame) -> DataFrame:
         return lines.groupBy("received_date").agg(
@@ -98,8 +102,10 @@ def stream_quality_monitor(spark: SparkSession, source: str, target: str | None
     return warehouse.read(DAILY_QUALITY)
 
 
-def stream_monthly_metrics(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
-    """Keep the feed's monthly summary current in ``live_monthly_metrics``. A late line corrects the month of its sale."""
+def stream_monthly_metrics(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the feed's monthly summary current in ``live_monthly_metrics``; late lines correct their own month."""
     warehouse = _with_table(spark, target, MONTHLY)
     lines = _booked(arriving_lines(table_stream(spark, source, LINES, pace))).withColumn("period", month_of())
     seen = sightings(
@@ -125,11 +131,14 @@ def stream_monthly_metrics(spark: SparkSession, source: str, target: str | None
     return warehouse.read(MONTHLY)
 
 
-def stream_customer_totals(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, source: str, target: str | None = None, *, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each customer's purchase dates, orders and lifetime value current in ``live_customer_totals``.
 
     Unlike the dimension's upsert, totals accumulate over deliveries. The table also keeps the unrounded
-    value and the line that gave the country, so that neither depends on how the lines arrive.
+    value and the line that gave the country, so that neither depends on how the lines arrive. It is
+    split into ``buckets`` folders, of which only those with a changed customer are rewritten.
     """
     warehouse = _with_table(spark, target, CUSTOMER_TOTALS)
     lines = arriving_lines(table_stream(spark, source, LINES, pace)).withColumn("day", day_of())
@@ -153,6 +162,7 @@ def stream_customer_totals(spark: SparkSession, source: str, target: str | None
             CUSTOMER_TOTALS,
             changes,
             ["customer_id"],
+            customer_bucket(warehouse, CUSTOMER_TOTALS, buckets),
             first_purchase_date=F.min("first_purchase_date"),
             last_purchase_date=F.max("last_purchase_date"),
             lifetime_value=F.sum("unrounded_value"),
@@ -160,38 +170,39 @@ def stream_customer_totals(spark: SparkSession, source: str, target: str | None
         )
 
     run_stream(CUSTOMER_TOTALS, seen, warehouse, apply, pace, increments)
-    return warehouse.read(CUSTOMER_TOTALS).drop("unrounded_value", "country_line_id")
+    return warehouse.read(CUSTOMER_TOTALS).drop("unrounded_value", "country_line_id", FOLDER)
 
 
-def stream_hourly_revenue(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep revenue per hour of sale and country current in ``live_hourly_revenue``.
 
     Lines received over a day after their sale go to ``late_lines`` instead, so an hour is final once
     arrivals pass its ``closes_at``. Lateness is judged by each line's own two times: a watermark would
-    also drop punctual lines whenever files are read out of order.
+    also drop punctual lines whenever files are read out of order. The table has a folder per month, and
+    only months that get new lines are rewritten.
     """
     warehouse = _with_table(spark, target, HOURLY)
     lines = table_stream(spark, source, LINES, pace)
     keys = ["hour_start", "country"]
     punctual = _booked(arriving_lines(lines.where(~is_late(sale_time())))).withColumn("hour_start", hour_of())
     counted = sightings(punctual, [*keys, *FINGERPRINT, "quantity", "amount"]).where("is_new")
+    figures = {"lines": F.lit(1), "total_quantity": F.col("quantity"), "revenue": F.col("amount")}
     late = lines.where(is_late(sale_time())).select(F.struct("*").alias("late"))
+    closes_at = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1 + ALLOWED_DELAY_HOURS))
+    month_number = F.year("hour_start") * 100 + F.month("hour_start")
 
     def apply(rows: DataFrame, _: Scratch) -> None:
-        changes = (
-            rows.where(F.isnull("late"))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("total_quantity"), F.sum("amount").alias("revenue"))
-        )
+        changes = rows.where(F.isnull("late")).drop("late")
         concurrently(
             spark,
-            lambda: _merge(warehouse, HOURLY, changes, keys, closes_at=closes_at),
+            lambda: _merge(warehouse, HOURLY, changes, keys, month_number, closes_at=closes_at),
             lambda: warehouse.append(LATE_LINES, rows.where(F.isnotnull("late")).select("late.*")),
         )
 
-    closes_at = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1 + ALLOWED_DELAY_HOURS))
-    run_stream(HOURLY, union_all([counted.select(*keys, "quantity", "amount"), late]), warehouse, apply, pace)
-    return warehouse.read(HOURLY).drop("closes_at")
+    run_stream(HOURLY, union_all([counted.select(*keys, *named(figures)), late]), warehouse, apply, pace)
+    return warehouse.read(HOURLY).drop("closes_at", FOLDER)
 
 
 def _with_table(spark: SparkSession, target: str | None, table: str) -> Warehouse:
@@ -205,9 +216,26 @@ def _booked(lines: DataFrame) -> DataFrame:
     return lines.withColumn("amount", booked_amount().cast(COLUMNS[FACTS]["total_amount"]))
 
 
-def _merge(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str], **special: Column) -> None:
-    """Merge increments into a table by key. Columns are summed, unless ``special`` gives another aggregate."""
+def _merge(
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    folder: Column | None = None,
+    **special: Column,
+) -> None:
+    """Merge increments into a table by key. Columns are summed, unless ``special`` gives another aggregate.
+
+    Only a table of one row per day or month goes without a ``folder`` expression.
+    """
     columns = _TABLES[table]
     measures = {name: special.get(name, F.sum(name)).cast(columns[name]) for name in columns if name not in keys}
-    merged = union_all([warehouse.read(table), changes]).groupBy(*keys).agg(*named(measures))
-    warehouse.replace(table, merged.select(*columns))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return union_all([stored, changes]).groupBy(*keys).agg(*named(measures)).select(*columns)
+
+    if folder is None:
+        warehouse.replace(table, merged(warehouse.read(table)))
+    else:
+        touched = touched_by(changes, folder)
+        replace_folders(warehouse, table, merged(warehouse.read(table, touched)), folder, touched)

@@ -12,6 +12,7 @@ from tillworks.schemas import CUSTOMERS, LINES
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
+from tillworks.streaming.folders import DEFAULT_BUCKETS, customer_bucket, replace_folders, touched_by
 from tillworks.streaming.runner import Pace, run_stream, table_stream
 from tillworks.streaming.sightings import FINGERPRINT, arriving_lines, sightings
 
@@ -38,37 +39,44 @@ def upgrade_events(lines: DataFrame, openings: DataFrame, scratch: Scratch) -> D
     return events.toDF(*_EVENT_COLUMNS).where(F.col("from_segment") != F.col("to_segment"))
 
 
-def stream_segment_upgrades(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_segment_upgrades(
+    spark: SparkSession, source: str, target: str | None = None, *, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+) -> DataFrame:
     """Append an event to ``segment_upgrades`` whenever an arriving line lifts a customer into a higher segment.
 
     Customers start at the lifetime value that the dimension held when the stream first ran. Lines take
     effect in line_id order. Only the few customers who cross a bound within a micro-batch need their
     lines put in order. If a line arrives after a later one of its customer, that customer's events are
     worked out again from a ledger of their lines, so the order of arrival never shows in the result.
+    The balances are split into ``buckets`` folders, of which only those with a buying customer are rewritten.
     """
     warehouse = Warehouse.for_output(spark, target)
+    bucket = customer_bucket(warehouse, BALANCES, buckets)
     if not warehouse.has(EVENTS):
-        stored_value = F.coalesce("lifetime_value", F.lit(0)).alias("start")
-        stored = read_table(spark, source, CUSTOMERS).select("customer_id", stored_value)
+        start = F.coalesce("lifetime_value", F.lit(0))
+        opening_balances = {"start": start, "value": start, "last_line_id": F.lit(None)}
+        stored = read_table(spark, source, CUSTOMERS).withColumns(opening_balances)
         with warehouse.transaction():
             warehouse.create(EVENTS, _EVENT_COLUMNS)
-            warehouse.replace(BALANCES, _balances(stored.withColumns({"value": F.col("start"), "last_line_id": F.lit(None)})))
+            replace_folders(warehouse, BALANCES, _balances(stored), bucket)
 
     def apply(seen: DataFrame, scratch: Scratch) -> None:
-        accounts = scratch.stage(_accounts(warehouse.read(BALANCES), seen))
-        rising = accounts.where(~F.col("out_of_order") & (spend_segment(F.col("opening")) != spend_segment(F.col("value"))))
+        touched = touched_by(seen, bucket)
+        accounts = scratch.stage(_accounts(warehouse.read(BALANCES, touched), seen))
+        crosses_a_bound = spend_segment(F.col("opening")) != spend_segment(F.col("value"))
+        rising = accounts.where(crosses_a_bound & ~F.col("out_of_order")).select("customer_id", "opening")
         overtaken = accounts.where("out_of_order").select("customer_id", F.col("start").alias("opening"))
 
         def append_events() -> None:
             warehouse.compact(EVENTS)
-            warehouse.append(EVENTS, upgrade_events(seen.where("is_new"), rising.select("customer_id", "opening"), scratch))
+            warehouse.append(EVENTS, upgrade_events(seen.where("is_new"), rising, scratch))
 
         all_in_order, *_ = concurrently(
             spark,
             overtaken.isEmpty,
             append_events,
             lambda: warehouse.append(LEDGER, seen.drop("is_new")),
-            lambda: warehouse.replace(BALANCES, _balances(accounts)),
+            lambda: replace_folders(warehouse, BALANCES, _balances(accounts), bucket, touched),
         )
         if not all_in_order:
             _restate(warehouse, overtaken, scratch)
