@@ -1,5 +1,6 @@
 """What can be wrong with a raw invoice line. Every rule is a condition that is true or false, never null."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -8,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import SECONDS_PER_HOUR, seconds_between
-from tillworks.functions.fields import customer_number, is_cancellation, sale_time
+from tillworks.functions.fields import is_cancellation, is_customer_number, is_sale_time
 from tillworks.functions.money import booked_amount, booked_price
 from tillworks.functions.text import trimmed
 from tillworks.schemas import AMOUNT_BOUND, MAX_TEXT_LENGTH, PRICE_BOUND
@@ -30,8 +31,8 @@ def cleaning_faults(max_quantity: int = MAX_QUANTITY) -> Faults:
     return {
         "null_customer": F.col("customer_id").isNull(),
         "null_description": F.col("description").isNull(),
-        "bad_date": sale_time().isNull(),
-        "bad_customer": F.col("customer_id").isNotNull() & customer_number().isNull(),
+        "bad_date": ~is_sale_time(),
+        "bad_customer": F.col("customer_id").isNotNull() & ~is_customer_number(),
         "cancelled": is_cancellation(),
         "not_positive": ~_holds((quantity > 0) & (F.col("unit_price") > 0)),
         "outlier": _holds(quantity > max_quantity),
@@ -39,13 +40,15 @@ def cleaning_faults(max_quantity: int = MAX_QUANTITY) -> Faults:
 
 
 def size_faults() -> Faults:
-    """How a line can be too big for the warehouse's columns."""
+    """How a line can be too big for the warehouse's columns. A cheap test comes before each costly one."""
+    safe = math.isqrt(AMOUNT_BOUND - 1)
+    has_large_number = ~(F.col("unit_price").between(-safe, safe) & F.col("quantity").between(-safe, safe))
     return {
         "invoice_no_length": _too_long("invoice_no"),
         "stock_code_length": _too_long("stock_code"),
         "country_length": _too_long("country") & _too_long(trimmed("country")),
-        "price_range": _holds(F.abs(booked_price()) >= PRICE_BOUND),
-        "amount_range": _holds(F.abs(booked_amount()) >= AMOUNT_BOUND),
+        "price_range": _holds(has_large_number & (F.abs(booked_price()) >= PRICE_BOUND)),
+        "amount_range": _holds(has_large_number & (F.abs(booked_amount()) >= AMOUNT_BOUND)),
     }
 
 

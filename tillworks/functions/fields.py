@@ -4,18 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sale time is written month first, M/d/yyyy H:mm; a customer number is digits and nothing else.
-SALE_TIME_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_MONTH, _YEAR, _CLOCK = "(?:0?[1-9]|1[0-2])", "(?!0000)[0-9]{4}", "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
+SALE_TIME_PATTERN = rf"\A{_MONTH}/[0-9]{{1,2}}/{_YEAR} {_CLOCK}\z"
 CUSTOMER_PATTERN = r"\A[0-9]{1,18}\z"
 
+# Sale times up to the 28th, a day that every month has.
+_EARLY_IN_MONTH_PATTERN = rf"\A{_MONTH}/(?:1[0-9]|2[0-8]|0?[1-9])/{_YEAR} {_CLOCK}\z"
+
 
 def sale_time(text: Column | str = "invoice_date") -> Column:
     """The time of sale, without a zone; null unless the text names a real day and time."""
-    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    year_first = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), F.substring_index(text, " ", -1))
+    year_first = F.regexp_replace(text, r"\A([0-9]+)/([0-9]+)/([0-9]+)", "$3-$1-$2")
     return F.when(F.rlike(text, F.lit(SALE_TIME_PATTERN)), year_first.try_cast("timestamp_ntz"))
 
 
+def is_sale_time(column: str = "invoice_date") -> Column:
+    """Whether :func:`sale_time` can read the text. Most texts are settled by a pattern, without being parsed."""
+    text = F.col(column)
+    return text.isNotNull() & (text.rlike(_EARLY_IN_MONTH_PATTERN) | sale_time(text).isNotNull())
+
+
 def sale_time_text(time: Column) -> Column:
     """The inverse of :func:`sale_time`: a time as the feed writes it."""
     parts = (part(time) for part in (F.month, F.dayofmonth, F.year, F.hour, F.minute))
@@ -28,6 +36,11 @@ def customer_number(text: Column | str = "customer_id") -> Column:
     return F.when(text.rlike(CUSTOMER_PATTERN), text.try_cast("bigint"))
 
 
+def is_customer_number(column: str = "customer_id") -> Column:
+    """Whether :func:`customer_number` can read the text."""
+    return F.col(column).isNotNull() & F.col(column).rlike(CUSTOMER_PATTERN)
+
+
 def is_cancellation(column: str = "invoice_no") -> Column:
     """Whether the invoice number starts with a capital C. A missing number is no cancellation."""
     return F.coalesce(F.col(column).startswith("C"), F.lit(False))

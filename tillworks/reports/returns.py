@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.feed.cleaning import first_copies
 from tillworks.feed.rules import MAX_QUANTITY, any_of, size_faults
 from tillworks.functions.dates import month_of, seconds_between
-from tillworks.functions.fields import customer_number, is_cancellation, sale_time
+from tillworks.functions.fields import customer_number, is_cancellation, is_customer_number, is_sale_time, sale_time
 from tillworks.functions.money import UNROUNDED_MONEY
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import accumulate
@@ -20,7 +20,7 @@ def trade_lines(lines: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     return first_copies(
         lines.where(
-            sale_time().isNotNull()
+            is_sale_time()
             & (F.col("unit_price") > 0)
             & quantity.between(-MAX_QUANTITY, MAX_QUANTITY)
             & (is_cancellation() | (quantity > 0))
@@ -83,7 +83,7 @@ def cancellation_matching(spark: SparkSession, source: str) -> DataFrame:
         F.isnotnull("invoice_no")
         & F.isnotnull("stock_code")
         & F.when(is_cancellation(), quantity < 0).otherwise(quantity > 0)
-        & customer_number().isNotNull()
+        & is_customer_number()
     )
     cancelled_items = stage(lines.where(is_cancellation()).select(item.alias("item")).distinct())
     relevant = lookup(lines.withColumn("item", item), cancelled_items, "item", spread_by="line_id", how="left_semi")
