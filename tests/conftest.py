@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tests.support import settings, write_tables
+from tests.support import LARGE_SCALE, settings, write_tables
 from tillworks import build_session
 from tillworks.schemas import COLUMNS
 
@@ -33,10 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_scale(spark):
-    """Make small data take the paths of large data: nothing is broadcast and partitions are not merged."""
-    with settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+    with settings(spark, LARGE_SCALE):
         yield
 
 

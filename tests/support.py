@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -9,11 +12,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from tillworks import Warehouse
 from tillworks.operators.frames import literal_frame
 from tillworks.schemas import COLUMNS
 
+# Small data takes the paths of large data when nothing is broadcast and partitions are not merged.
+LARGE_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+_JOBS_AT_ONCE = 6
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -96,6 +106,37 @@ def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def written_rows(spark, folder: str, table: str) -> list[dict]:
+    """A table as a new reader of the warehouse sees it."""
+    return rows(Warehouse(spark, folder).read(table))
+
+
+def grouped(records: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    groups = defaultdict(list)
+    for record in records:
+        groups[key(record)].append(record)
+    return dict(groups)
+
+
+def distinct_values(records: Iterable[dict], column: str) -> set:
+    return {record[column] for record in records} - {None}
+
+
+def total(records: Iterable[dict], column: str):
+    return sum(record[column] for record in records)
+
+
+def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]) -> dict[str, Future]:
+    """For a fixture: the rows of each ``job`` that a selected test wants from it.
+
+    One small job leaves most cores idle, so several run at once. A failure is raised in its own test.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        return {job: pool.submit(lambda name: rows(run(name)), job) for job in jobs}
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import LARGE_SCALE, assert_same_rows, run_side_by_side, run_sql, settings
 from tillworks.jobs import JOBS, PACKAGES
 
 
@@ -18,31 +18,47 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_side_by_side(request, lambda job: JOBS[job](spark, sample))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with settings(spark, LARGE_SCALE):
+        return run_side_by_side(request, lambda job: JOBS[job](spark, awkward))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return run_side_by_side(request, lambda job: JOBS[job](spark, empty))
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_tables(spark, sample, job):
+def test_on_sample_tables(on_sample, sample, job):
     expected = run_sql(sample, STATEMENTS[job])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, sample), expected)
+    assert_same_rows(on_sample[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_rows_without_broadcasts(spark, awkward, large_scale, job):
+def test_on_awkward_rows_without_broadcasts(on_awkward, awkward, job):
     expected = run_sql(awkward, STATEMENTS[job])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, awkward), expected)
+    assert_same_rows(on_awkward[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, empty, job):
-    assert_same_rows(JOBS[job](spark, empty), run_sql(empty, STATEMENTS[job]))
+def test_on_empty_tables(on_empty, empty, job):
+    assert_same_rows(on_empty[job].result(), run_sql(empty, STATEMENTS[job]))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in STATEMENTS])
-def test_other_jobs_on_empty_tables(spark, empty, job):
+def test_other_jobs_on_empty_tables(on_empty, job):
     fixed_sizes = {
         "approx_feed_cardinality": 1,
         "csv_profile": 8,
         "report_suite_timed_run": 7,
         "warehouse_build_from_csv": 1,
     }
-    assert len(JOBS[job](spark, empty).collect()) == fixed_sizes.get(job, 0)
+    assert len(on_empty[job].result()) == fixed_sizes.get(job, 0)

@@ -7,9 +7,17 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import frame, rows
 from tillworks.functions.dates import calendar_attributes, hour_of, seconds_between, time_text
-from tillworks.functions.fields import customer_number, is_cancellation, sale_time, sale_time_text
+from tillworks.functions.fields import (
+    customer_number,
+    is_cancellation,
+    is_customer_number,
+    is_sale_time,
+    sale_time,
+    sale_time_text,
+)
 from tillworks.functions.money import rounded_quotient
 from tillworks.functions.segments import spend_segment
 from tillworks.functions.text import as_utf8, tidy_name
@@ -44,6 +52,16 @@ def test_sale_times_are_read_month_first_or_not_at_all(spark):
     assert evaluate(spark, "string", list(readings), sale_time("x")) == list(readings.values())
 
 
+def test_every_month_day_and_hour_is_judged_as_the_calendar_does(spark):
+    numbers = ["00", "02", "09", *map(str, range(33))]
+    years = ["0000", "1900", "2000", "2023", "2024"]
+    texts = [f"{month}/{day}/{year} 8:05" for month in numbers for day in numbers for year in years]
+    texts += [None, *(f"1/1/2024 {hour}:{minute}" for hour in numbers for minute in ("00", "5", "59", "60"))]
+    expected = [brute_force.sale_time(text) for text in texts]
+    assert evaluate(spark, "string", texts, sale_time("x")) == expected
+    assert evaluate(spark, "string", texts, is_sale_time("x")) == [time is not None for time in expected]
+
+
 def test_sale_times_survive_being_written_as_text(spark):
     times = [datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(9999, 12, 31, 23, 59), None]
     assert evaluate(spark, "timestamp_ntz", times, sale_time(sale_time_text(F.col("x")))) == times
@@ -52,6 +70,7 @@ def test_sale_times_survive_being_written_as_text(spark):
 def test_customer_numbers_are_digits_only(spark):
     texts = ["007", "9" * 18, "9" * 19, "7.0", " 7", "7\n", "-7", "", None]
     assert evaluate(spark, "string", texts, customer_number("x")) == [7, 10**18 - 1, *[None] * 7]
+    assert evaluate(spark, "string", texts, is_customer_number("x")) == [True, True, *[False] * 7]
 
 
 def test_only_a_leading_capital_c_cancels(spark):
