@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, line, rows, stored_rows, total, write_tables, written_rows
+from tests.support import assert_same_rows, fact, line, rows, stored_rows, total, write_tables, written_rows
 from tillworks import Warehouse, quality, star
 from tillworks.feed.cleaning import loadable_lines
 from tillworks.schemas import STAR_TABLES
@@ -46,6 +46,12 @@ def test_a_fact_books_the_rounded_price_and_a_customer_the_unrounded_one(spark,
     assert written_rows(spark, target, "dim_customers")[0]["lifetime_value"] == Decimal("100.50")
 
 
+def test_new_members_never_take_over_dangling_references(spark, tmp_path):
+    dangling = [fact(n, product_id=n, date_id=n) for n in range(1, 21)]
+    appended = star.fact_append(spark, write_tables(tmp_path, invoice_lines=[line(1)], fact_transactions=dangling))
+    assert min(appended.select("transaction_id", "product_id", "date_id").first()) > 20
+
+
 def test_a_line_without_its_dimension_rows_fails_the_load(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, invoice_lines=[line(1)], **dict.fromkeys(STAR_TABLES, [])))
     with pytest.raises(LookupError, match="1 lines"), warehouse.transaction():
@@ -69,7 +75,7 @@ def test_restating_a_month_touches_no_other_months_files(spark, awkward, target)
 
 def test_a_month_restated_without_lines_ends_up_empty(spark, awkward):
     days = [row["sale_date"] for row in rows(star.fact_replace_month(spark, awkward, month=date(2019, 1, 1)))]
-    assert sorted(days) == sorted({fact["invoice_date"].date() for fact in stored_rows(awkward, FACTS)})
+    assert sorted(days) == sorted({row["invoice_date"].date() for row in stored_rows(awkward, FACTS)})
 
 
 def test_removed_and_remaining_facts_make_up_the_table(spark, awkward, target):

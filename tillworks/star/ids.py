@@ -2,16 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from tillworks.schemas import SURROGATE_KEYS
+from tillworks.operators.frames import union_all
+from tillworks.schemas import COLUMNS, SURROGATE_KEYS
 from tillworks.sources.warehouse import Warehouse
 
 
 def last_id(warehouse: Warehouse, table: str) -> int:
-    """The highest id used so far. Only a table that no load has touched yet is scanned for it."""
+    """The highest id used so far. It is searched for only once, before the first load into the table."""
     if _mark(table) not in warehouse.marks:
-        is_empty = not warehouse.locations(table)
-        highest = None if is_empty else warehouse.read(table).agg(F.max(SURROGATE_KEYS[table])).first()[0]
-        warehouse.marks[_mark(table)] = highest or 0
+        warehouse.marks[_mark(table)] = _highest_stored_id(warehouse, SURROGATE_KEYS[table]) or 0
     return warehouse.marks[_mark(table)]
 
 
@@ -25,5 +24,12 @@ def restart_ids(warehouse: Warehouse, table: str) -> None:
     warehouse.marks.pop(_mark(table), None)
 
 
+def _highest_stored_id(warehouse: Warehouse, column: str) -> int | None:
+    """References count too: a new member must not take over the facts that dangle from an unknown id."""
+    holders = [table for table in COLUMNS if column in COLUMNS[table] and warehouse.has(table)]
+    ids = [warehouse.read(table).select(column) for table in holders if warehouse.locations(table)]
+    return union_all(ids).agg(F.max(column)).first()[0] if ids else None
+
+
 def _mark(table: str) -> str:
     return f"{table}.last_id"
