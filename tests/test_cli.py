@@ -1,10 +1,13 @@
 """The command line."""
 
+import csv
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import fact, line, write_tables, written_rows
-from tillworks import cli
+from tillworks import Warehouse, cli
 from tillworks.jobs import JOBS
 
 
@@ -20,6 +23,7 @@ def source(tmp_path) -> str:
         invoice_lines=[line(1, quantity=5), line(2, quantity=6)],
         fact_transactions=[fact(1, unit_price="1234.50"), fact(2, unit_price="-4.00")],
         dim_customers=[],
+        dim_dates=[{"date_id": 1, "full_date": date(2023, 5, 2), "year": 2023, "month": 5}],
         dim_products=[{"product_id": 1, "stock_code": "S1", "description": "TIN JUG"}],
     )
 
@@ -47,7 +51,33 @@ def test_the_validation_report_is_written_for_people(capsys, source):
     assert "Negative amounts 1" in report and "Revenue 1,230.50" in report
 
 
-def test_a_statement_sees_the_tables_by_name(source, tmp_path):
-    statement = "SELECT description, count(*) AS sales FROM fact_transactions JOIN dim_products USING (product_id) GROUP BY 1"
+def test_a_statement_sees_the_tables_and_the_analysts_views(source, tmp_path):
+    statement = """
+        SELECT product_name, day_of_week, count(*) AS sales, (SELECT count(*) FROM fact_transactions) AS facts,
+            (SELECT sum(total_orders) FROM mv_monthly_metrics) AS orders
+        FROM transactions JOIN products USING (product_id)
+        WHERE transaction_date BETWEEN '2023-01-01' AND '2023-12-31' GROUP BY product_name, day_of_week
+    """
     cli.main(["sql", source, statement, "--save-as", str(tmp_path / "result")])
-    assert pq.read_table(tmp_path / "result").to_pylist() == [{"description": "TIN JUG", "sales": 2}]
+    expected = {"product_name": "TIN JUG", "day_of_week": "Tuesday", "sales": 2, "facts": 2, "orders": 2}
+    assert pq.read_table(tmp_path / "result").to_pylist() == [expected]
+
+
+def test_saved_csv_keeps_quotes_and_padding(source, tmp_path):
+    cli.main(["sql", source, """SELECT ' a "b", c' AS text""", "--save-as", str(tmp_path / "result"), "--csv"])
+    (saved,) = (tmp_path / "result").glob("*.csv")
+    assert list(csv.reader(saved.read_text().splitlines())) == [["text"], [' a "b", c']]
+
+
+def test_compacting_supersedes_the_scattered_folders(spark, capsys, target, monkeypatch):
+    monkeypatch.setattr("tillworks.sources.warehouse.MAX_APPENDED_FOLDERS", 2)
+    warehouse = Warehouse(spark, target)
+    with warehouse.transaction():
+        for _ in range(2):
+            warehouse.append("numbers", spark.range(3))
+    cli.main(["compact", target])
+    assert capsys.readouterr().out.count("/numbers/") == 1
+    cli.main(["superseded", target])
+    listed = capsys.readouterr().out
+    assert all(folder in listed for folder in warehouse.locations("numbers"))
+    assert len(written_rows(spark, target, "numbers")) == 6

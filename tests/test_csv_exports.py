@@ -85,7 +85,8 @@ def test_encoding_audit(spark, exports):
             kept = sent.decode(errors="ignore")
             if dropped := len(sent) - len(kept.encode()):
                 place = {"file_id": file_id, "record_no": record_no, "column_name": column}
-                expected.append(place | {"as_utf8": kept, "as_latin1": sent.decode("latin-1"), "dropped_bytes": dropped})
+                readings = {"as_utf8": kept, "as_latin1": sent.decode("latin-1"), "dropped_bytes": dropped}
+                expected.append(place | readings)
     assert expected
     assert_same_rows(feed.csv_encoding_audit(spark, source), expected)
 
@@ -162,6 +163,20 @@ def test_files_shared_among_tasks_read_like_small_ones(spark, tmp_path, awkward,
         assert_same_rows(result, expected)
 
 
+def test_a_quote_that_never_closes_does_not_gather_the_file_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.sources.csv_records.MAX_RECORD_LINES", 10)
+    folder = Path(write_exports(tmp_path / "exports", [awkward_data.HEADER + b'\n1,S1,"open' + b"\nline" * 94]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
+        records = rows(exports_at(spark, [f"file:{path}" for path in folder.iterdir()], single_task_bytes=10).records)
+    assert sorted(record["raw"].count(b"\n") + 1 for record in records if record["record_no"] == 1) == [5, *[10] * 9]
+
+
+def test_a_single_file_is_a_source_too(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_bytes(awkward_data.HEADER + b"\n1,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland")
+    assert [row.description for row in feed.csv_extract(spark, str(path)).collect()] == ["tin jug"]
+
+
 def staged_days(contents: list[bytes]) -> list[dict]:
     days = defaultdict(list)
     for file_id, _, record in sound_records(dict(enumerate(set(contents)))):

@@ -15,7 +15,7 @@ from tests.support import (
     write_tables,
     written_rows,
 )
-from tillworks import Warehouse, plans, quality, star
+from tillworks import Warehouse, plans, quality, reports, star
 from tillworks.plans import loads
 from tillworks.plans.sql import WAREHOUSE_LOAD_RESTARTABLE
 from tillworks.schemas import STAR_TABLES
@@ -103,6 +103,15 @@ def test_a_later_load_refreshes_its_months_as_a_rebuild_would(spark, tmp_path, d
     assert_same_rows(refreshed, rows(star.monthly_metrics(spark, target)))
 
 
+def test_growth_is_read_from_the_stored_months_but_never_outdated(spark, deliveries, target):
+    plans.warehouse_load_incremental(spark, deliveries, target)
+    growth = reports.revenue_yoy(spark, target)
+    assert [row.total_revenue for row in growth.collect()] == [3, 3]
+    assert all("/monthly_metrics/" in path for path in growth.inputFiles())
+    star.fact_append(spark, deliveries, target)
+    assert [row.total_revenue for row in reports.revenue_yoy(spark, target).collect()] == [6, 6]
+
+
 def test_a_late_failure_leaves_every_table_as_it_was(spark, deliveries, target, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

@@ -78,7 +78,7 @@ def test_recommendations_are_bought_and_more_varied_than_best_sellers(spark, lar
         unbought = (product for product in popular if (customer, product) not in history)
         baseline |= set(zip([customer] * 10, unbought, strict=False))
 
-    offered = {(row["customer_id"], row["product_id"]) for row in rows(models.product_recommendations(spark, large_sample))}
+    offered = set(models.product_recommendations(spark, large_sample).select("customer_id", "product_id").collect())
     assert len(offered) == len(baseline) and not offered & history
     assert len(offered & later) >= 0.9 * len(baseline & later)
     assert len({product for _, product in offered}) > len({product for _, product in baseline})
@@ -184,7 +184,9 @@ def test_equal_names_get_equal_categories(spark, awkward, large_scale):
         assert predicted in labels
 
 
-@pytest.mark.parametrize("job", [models.customer_clusters, models.customer_churn_scores, models.customer_value_forecast])
+@pytest.mark.parametrize(
+    "job", [models.customer_clusters, models.customer_churn_scores, models.customer_value_forecast]
+)
 def test_customers_who_all_behave_alike_get_the_same_answer(spark, awkward, tmp_path, job):
     pattern = [fact for fact in stored_rows(awkward, "fact_transactions") if fact["customer_id"] == 2]
     facts = [fact | {"customer_id": customer} for fact in pattern for customer in range(30)]

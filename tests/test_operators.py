@@ -126,7 +126,8 @@ def memberships(spark, contents: list[set[int]]):
 def test_pairs_stay_exact_when_baskets_are_cut_into_tiles(spark, monkeypatch, uneven_baskets, min_baskets, max_held):
     monkeypatch.setattr(baskets, "MAX_HELD_BASKETS", max_held)
     found = baskets.frequent_pairs(memberships(spark, uneven_baskets), min_baskets, tile_items=10).collect()
-    assert sorted(((a, b), n) for a, b, n in found) == sorted(brute_force.pair_counts(uneven_baskets, min_baskets).items())
+    expected = brute_force.pair_counts(uneven_baskets, min_baskets)
+    assert sorted(((a, b), n) for a, b, n in found) == sorted(expected.items())
 
 
 def test_frequent_sets_of_every_size(spark, uneven_baskets):

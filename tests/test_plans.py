@@ -36,7 +36,8 @@ def test_no_report_forces_a_broadcast_or_leaves_the_jvm(spark, sample, large_sca
 
 
 def test_a_date_range_reaches_the_scan(spark, sample):
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(invoice_date", plan_of(reports.product_frequency(spark, sample)))
+    plan = plan_of(reports.product_frequency(spark, sample))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(invoice_date", plan)
 
 
 def test_the_top_products_need_no_full_sort(spark, sample):

@@ -10,8 +10,8 @@ from tillworks import products
 def test_frequent_itemsets(spark, sample):
     baskets = brute_force.baskets_of(stored_rows(sample, "fact_transactions"))
     expected = [
-        {"itemset": ",".join(map(str, items)), "set_size": len(items), "baskets": count, "support": count / len(baskets)}
-        for items, count in brute_force.frequent_sets(baskets, 20).items()
+        {"itemset": ",".join(map(str, items)), "set_size": len(items), "baskets": held, "support": held / len(baskets)}
+        for items, held in brute_force.frequent_sets(baskets, 20).items()
     ]
     assert expected
     assert_same_rows(products.frequent_itemsets(spark, sample), expected)

@@ -1,7 +1,7 @@
 """The command line: ``python -m tillworks JOB SOURCE [--target FOLDER] [options]``.
 
 Each job is a subcommand whose options are the keyword arguments of its function. The subcommand ``sql``
-runs a statement of your own instead.
+runs a statement of your own, and ``tables``, ``superseded`` and ``compact`` look after a warehouse folder.
 """
 
 import argparse
@@ -11,40 +11,42 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
 from tillworks.jobs import JOBS
 from tillworks.quality.validation import format_validation, warehouse_validation_report
+from tillworks.reports.views import run_statement
 from tillworks.session import build_session
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources import upkeep
 from tillworks.streaming.runner import Pace
 
+_COMMANDS = JOBS | {
+    "sql": run_statement,
+    "tables": upkeep.table_folders,
+    "superseded": upkeep.superseded_folders,
+    "compact": upkeep.compact_tables,
+}
 
-def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement in which the folder's tables go by their names."""
-    Warehouse(spark, source).create_views()
-    return spark.sql(statement)
-
-
-_COMMANDS = JOBS | {"sql": sql}
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print its first rows or save all of them."""
     options = vars(_parser().parse_args(arguments))
-    job, rows, save_as = _COMMANDS[options.pop("job")], options.pop("show"), options.pop("save_as")
+    job = _COMMANDS[options.pop("job")]
+    rows, save_as, as_csv = options.pop("show"), options.pop("save_as"), options.pop("csv")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     result = job(build_session(f"tillworks {job.__name__}"), **options)
-    if save_as:
+    if save_as and as_csv:
+        result.write.csv(save_as, **_CSV_OPTIONS)
+    elif save_as:
         result.write.parquet(save_as)
     elif job is warehouse_validation_report:
         print(format_validation(result.first()))
     else:
-        result.show(rows, truncate=60)
+        result.show(rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder to read")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--save-as", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+        command.add_argument("--csv", action="store_true", help="with --save-as: write CSV files instead")
         _add_job_options(command, job)
     return parser
 

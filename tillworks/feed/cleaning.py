@@ -15,7 +15,7 @@ from tillworks.feed.rules import (
     load_faults,
 )
 from tillworks.functions.fields import customer_number, sale_time
-from tillworks.functions.money import UNROUNDED_MONEY, rounded_quotient
+from tillworks.functions.money import UNROUNDED_MONEY, rounded_quotient, unrounded_amount
 from tillworks.functions.text import tidy_name, trimmed
 from tillworks.operators.frames import rows_of
 from tillworks.schemas import LINES, RAW_FIELDS
@@ -34,14 +34,13 @@ def first_copies(lines: DataFrame, within: Sequence[str] = (), carried: Sequence
 
 
 def tidied(lines: DataFrame) -> DataFrame:
-    """Raw lines with typed ids and times, tidy text, and total_amount at the unrounded price."""
+    """Raw lines with typed ids and times, and tidy text."""
     return lines.withColumns(
         {
             "description": tidy_name("description"),
             "invoice_date": sale_time(),
             "customer_id": customer_number(),
             "country": trimmed("country"),
-            "total_amount": (F.col("quantity") * F.col("unit_price")).cast(UNROUNDED_MONEY),
         }
     )
 
@@ -63,9 +62,13 @@ def loadable_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def unloadable_lines(lines: DataFrame, loadable: DataFrame) -> DataFrame:
     """The raw lines that are not among the loadable ones, each with its reason."""
-    rest = lines.join(loadable.select("line_id"), "line_id", "left_anti")
+    return with_reasons(lines.join(loadable.select("line_id"), "line_id", "left_anti"))
+
+
+def with_reasons(unloadable: DataFrame) -> DataFrame:
+    """Unloadable raw lines as they are quarantined. One that breaks no rule can only be a repeat."""
     reason = F.coalesce(first_fault(load_faults()), F.lit(DUPLICATE))
-    return rest.select("line_id", "batch_id", *RAW_FIELDS, reason.alias("reason"))
+    return unloadable.select("line_id", "batch_id", *RAW_FIELDS, reason.alias("reason"))
 
 
 def clean_transactions(
@@ -78,7 +81,8 @@ def clean_transactions(
     """
     clean = clean_lines(read_table(spark, source, LINES), max_quantity).drop("batch_id")
     date_parts = {"year": F.year, "month": F.month, "day": F.dayofmonth, "day_of_week": F.weekday, "hour": F.hour}
-    enriched = clean.withColumns({name: part("invoice_date") for name, part in date_parts.items()})
+    priced = clean.withColumn("total_amount", unrounded_amount().cast(UNROUNDED_MONEY))
+    enriched = priced.withColumns({name: part("invoice_date") for name, part in date_parts.items()})
     return Warehouse.for_output(spark, target).publish("clean_transactions", enriched)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.feed.rules import delay_seconds, is_late
 from tillworks.functions.dates import SECONDS_PER_HOUR, month_of
 from tillworks.functions.fields import sale_time
-from tillworks.operators.frames import rows_of
+from tillworks.operators.frames import named, rows_of
 from tillworks.operators.sketches import distinct_sketch, frequent_values, merged_distinct_count
 from tillworks.schemas import LINES, RAW_FIELDS
 from tillworks.sources.warehouse import read_table
@@ -15,16 +15,18 @@ _KEY_COLUMNS = {"customers": "customer_id", "products": "stock_code", "countries
 
 
 def feed_profile(spark: SparkSession, source: str) -> DataFrame:
-    """One row on the feed: its size, duplicates, missing values, distinct keys and range of sale times."""
-    copies = F.col("copies")
-    distinct = read_table(spark, source, LINES).groupBy(*RAW_FIELDS).agg(F.count("*").alias("copies"))
-    line_counts = {"row_count": copies, "duplicate_rows": copies - 1} | {
-        f"null_{field}": F.when(F.col(field).isNull(), copies) for field in RAW_FIELDS
-    }
-    measured = distinct.withColumns(line_counts | {"sold_at": sale_time()})
-    return measured.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in line_counts),
-        *(F.count_distinct(column).alias(f"unique_{name}") for name, column in _KEY_COLUMNS.items()),
+    """One row on the feed: its size, duplicates, missing values, distinct keys and range of sale times.
+
+    Each key is counted from its own column, which is far cheaper than expanding whole lines for it.
+    """
+    lines, copies = read_table(spark, source, LINES), F.col("copies")
+    nulls = {f"null_{field}": F.when(F.col(field).isNull(), copies) for field in RAW_FIELDS}
+    line_counts = {"row_count": copies, "duplicate_rows": copies - 1} | nulls
+    keys = {f"unique_{name}": lines.agg(F.count_distinct(column)).scalar() for name, column in _KEY_COLUMNS.items()}
+    distinct = lines.groupBy(*RAW_FIELDS).agg(F.count("*").alias("copies"))
+    return distinct.withColumn("sold_at", sale_time()).agg(
+        *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in line_counts.items()),
+        *named(keys),
         F.min("sold_at").alias("first_invoice"),
         F.max("sold_at").alias("last_invoice"),
     )

@@ -4,6 +4,9 @@ Spark's ``date_format``, ``date_trunc`` and ``unix_timestamp`` pass through the
 shift times that fall into a daylight-saving gap; the expressions here do not.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +40,16 @@ def month_of(time: Column | str = "invoice_date") -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def is_in_months(months: Iterable[date], time: Column | str = "invoice_date") -> Column:
+    """Whether a time falls into one of some months, each given by any of its days."""
+    return month_number(time).isin([month.year * 100 + month.month for month in months])
+
+
+def month_number(time: Column | str) -> Column:
+    """A time's month as a number such as 202404."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def hour_of(time: Column | str = "invoice_date") -> Column:
     """A time cut to the start of its hour."""
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))

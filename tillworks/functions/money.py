@@ -19,6 +19,11 @@ def money_sum_if(condition: Column, amount: str = "total_amount") -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0)).cast(MONEY)
 
 
+def unrounded_amount() -> Column:
+    """A line's quantity times its price as sent."""
+    return F.col("quantity") * F.col("unit_price")
+
+
 def booked_price() -> Column:
     """A line's unit price as the warehouse books it: rounded half away from zero to cents."""
     return F.round("unit_price", 2)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.models.backtest import HORIZON_DAYS, days_before, last_sale_day
+from tillworks.operators.baskets import BOTH_SIDES
 from tillworks.operators.frames import rows_of, spread, union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import accumulate
@@ -75,7 +76,7 @@ def _rules(history: DataFrame) -> DataFrame:
             "partner": F.col(f"product_{other}"),
             "confidence": F.col("pair_baskets") / (F.col(f"baskets_{side}") + PRIOR_BASKETS),
         }
-        for side, other in ("ab", "ba")
+        for side, other in BOTH_SIDES
     )
     pairs = pairs_with_supports(basket_memberships(history), MIN_RULE_BASKETS)
     return stage(pairs.select(rows_of(*directions)).where(F.col("confidence") >= MIN_CONFIDENCE))

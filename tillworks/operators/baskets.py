@@ -16,6 +16,9 @@ TILE_ITEMS = 1024
 # An item holds back at most this many oversized baskets. Its others are paired up, so the counts stay exact.
 MAX_HELD_BASKETS = 500
 
+# Each side of a pair with the other one, as the suffixes of their columns.
+BOTH_SIDES = (("a", "b"), ("b", "a"))
+
 
 def frequent_items(memberships: DataFrame, min_baskets: int) -> DataFrame:
     """The items found in at least ``min_baskets`` baskets, with their number of ``baskets``."""
@@ -117,7 +120,7 @@ def _pairs_by_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     tile = ["basket", "strip", "other"]
     return (
         spread(left, *tile)
-        .join(right, tile)
+        .join(right.hint("merge"), tile)
         .select(F.explode("items").alias("item_a"), "partners")
         .select("item_a", F.explode("partners").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
@@ -131,7 +134,7 @@ def _counted(pairs: DataFrame) -> DataFrame:
 def _with_held_baskets(counted: DataFrame, held: DataFrame, expanded: DataFrame, min_baskets: int) -> DataFrame:
     """The frequent pairs, once the shared baskets that either item held back are added to the counts."""
     candidates = counted
-    for side, other in ("ab", "ba"):
+    for side, other in BOTH_SIDES:
         of_side = held.toDF(f"item_{side}", f"held_{side}")
         candidates = lookup(candidates, of_side, f"item_{side}", spread_by=f"item_{other}", keys_from=counted)
         candidates = candidates.withColumn(f"held_{side}", F.coalesce(f"held_{side}", F.array()))
@@ -141,7 +144,7 @@ def _with_held_baskets(counted: DataFrame, held: DataFrame, expanded: DataFrame,
     parts = [candidates.select("item_a", "item_b", (F.col("baskets") + held_by_both).alias("baskets"))]
     if not expanded.isEmpty():
         known = expanded.select(F.struct("basket", "item").alias("membership"))
-        for side, other in ("ab", "ba"):
+        for side, other in BOTH_SIDES:
             probes = candidates.withColumn("basket", F.explode(F.array_except(f"held_{side}", f"held_{other}")))
             probes = probes.withColumn("membership", F.struct("basket", F.col(f"item_{other}").alias("item")))
             shared = lookup(probes, known, "membership", spread_by=f"item_{side}", how="left_semi")

@@ -1,6 +1,7 @@
 """Small helpers for assembling and measuring DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -32,6 +33,19 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows kept on the executors for the length of the block. Lost partitions are computed again.
+
+    The cache is filled at once, because later plans can rely on its partitioning only then.
+    """
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def rows_of(*records: dict[str, Any]) -> Column:
     """Generator: one output row per record of expressions or constants, for each input row."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import observed, rows_of
-from tillworks.operators.joins import broadcast_limit, hot_keys, lookup, salted_join
+from tillworks.operators.frames import cached, observed, rows_of, spread
+from tillworks.operators.joins import PIECE, Salt, broadcast_limit, lookup
 from tillworks.sources.scratch import Scratch, stage
 
 _SCORE_ROW_BYTES = 32
@@ -48,29 +48,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over undirected links, given once each as two nodes and a weight.
 
-    Returns each ``node`` with its number of ``neighbours`` and its ``score``. The scores are broadcast
-    while their counted size allows it; beyond that they are joined with the hubs salted.
+    Returns each ``node`` with its number of ``neighbours`` and its ``score``. The edges are partitioned
+    and cached once, and the scores travel to them. While the counted number of nodes allows it, the
+    scores are broadcast and a pass needs no shuffle; beyond that they are joined with the hubs salted.
     """
     spark = links.sparkSession
     one, other, weight = map(F.col, links.columns)
     both_ways = rows_of({"node": one, "target": other}, {"node": other, "target": one})
     degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     with Scratch(spark) as scratch:
-        edges = scratch.stage(links.select(both_ways, weight.alias("weight")))
+        edges = scratch.stage(links).select(both_ways, weight.alias("weight"))
         nodes = scratch.stage(edges.groupBy("node").agg(*degrees))
         size = max(nodes.count(), 1)
-        fits_broadcast = size * _SCORE_ROW_BYTES <= broadcast_limit(spark)
-        hubs = [] if fits_broadcast else hot_keys(edges, "node")
+        salt = None if size * _SCORE_ROW_BYTES <= broadcast_limit(spark) else Salt.for_hot_keys(edges, "node")
+        placed = spread(salt.deal(edges, "target"), "node", PIECE) if salt else spread(edges, "target")
 
-        scores = nodes.withColumn("score", F.lit(1 / size))
-        for done in range(iterations):
-            if done and done % _PASSES_PER_STAGE == 0:
-                scores = scratch.stage(scores)
-            shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
-            if fits_broadcast:
-                sent = edges.join(F.broadcast(shares), "node")
-            else:
-                sent = salted_join(edges, shares, "node", hubs, "target", "inner")
-            score = (1 - damping) / size + damping * F.sum(F.col("share") * F.col("weight"))
-            scores = sent.groupBy(F.col("target").alias("node")).agg(*degrees, score.alias("score"))
-        return stage(scores.drop("strength"))
+        with cached(placed) as edges:
+            scores = nodes.withColumn("score", F.lit(1 / size))
+            for done in range(iterations):
+                if done and done % _PASSES_PER_STAGE == 0:
+                    scores = scratch.stage(scores)
+                shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
+                sent = salt.join(edges, shares, "inner") if salt else edges.join(F.broadcast(shares), "node")
+                score = (1 - damping) / size + damping * F.sum(F.col("share") * F.col("weight"))
+                scores = sent.groupBy(F.col("target").alias("node")).agg(*degrees, score.alias("score"))
+            return stage(scores.drop("strength"))

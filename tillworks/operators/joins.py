@@ -1,6 +1,9 @@
 """Many-to-one joins that no hot key can stall."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.sketches import frequent_values
@@ -10,6 +13,8 @@ from tillworks.session import shuffle_partitions
 HOT_SHARE = 0.001
 MAX_PIECES = 4096
 
+PIECE = "_piece"
+
 
 def lookup(
     rows: DataFrame,
@@ -22,31 +27,39 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key (``inner``, ``left``, ``left_semi`` or ``left_anti``).
 
-    A table within the session's broadcast limit is left for Spark to broadcast. A larger one is
-    joined by a shuffle in which the hot keys are salted, see :func:`salted_join`. Finding those takes
-    a pass over ``rows``, or over ``keys_from`` if that cheaper frame has the same keys.
+    A table within the session's broadcast limit is broadcast. A larger one is joined by a shuffle in
+    which the hot keys are salted. Finding those takes a pass over ``rows``, or over ``keys_from`` if
+    that cheaper frame has the same keys.
     """
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
-        return rows.join(table, key, how)
-    return salted_join(rows, table, key, hot_keys(rows if keys_from is None else keys_from, key), spread_by, how)
+        return rows.join(F.broadcast(table), key, how)
+    salt = Salt.for_hot_keys(rows if keys_from is None else keys_from, key)
+    return salt.join(salt.deal(rows, spread_by), table, how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the keys, null included, that hold at least ``HOT_SHARE`` of the rows."""
-    (found,) = rows.agg(frequent_values(F.xxhash64(key), HOT_SHARE)).first()
-    return [entry.item for entry in found]
+@dataclass(frozen=True)
+class Salt:
+    """Splits the hot keys of a join into pieces, which go to different tasks. All other keys stay in one piece."""
 
+    key: str
+    pieces: Column
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list[int], spread_by: str, how: str) -> DataFrame:
-    """A join in which the rows of hot keys are dealt out over many tasks by the column ``spread_by``.
+    @classmethod
+    def for_hot_keys(cls, rows: DataFrame, key: str) -> Self:
+        """Find the keys, null included, that hold at least ``HOT_SHARE`` of the rows."""
+        (found,) = rows.agg(frequent_values(F.xxhash64(key), HOT_SHARE)).first()
+        is_hot = F.xxhash64(key).isin([entry.item for entry in found])
+        hot_pieces = min(8 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+        return cls(key, F.when(is_hot, hot_pieces).otherwise(1).cast("bigint"))
 
-    Only the hot keys' table rows are replicated. The salt is a hash, so a retried task deals alike.
-    """
-    hot_pieces = min(8 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
-    pieces = F.when(F.xxhash64(key).isin(hot), hot_pieces).otherwise(1).cast("bigint")
-    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
-    replicated = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(replicated, [key, "_piece"], how).drop("_piece")
+    def deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Give each row its piece by a hash of ``spread_by``, so that a retried task deals alike."""
+        return rows.withColumn(PIECE, F.pmod(F.xxhash64(spread_by), self.pieces))
+
+    def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join dealt rows to a table, of which only the hot keys' rows are replicated."""
+        replicated = table.withColumn(PIECE, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        return dealt.join(replicated, [self.key, PIECE], how).drop(PIECE)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -32,16 +32,16 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, replace: Collection
     return both.select(*map(merged, stored.columns), action.alias("action"), is_incoming.alias("offered"))
 
 
-def with_new_ids(repartitioned: DataFrame, column: str, last_id: int) -> DataFrame:
+def with_new_ids(shuffled: DataFrame, column: str, last_id: int) -> DataFrame:
     """Give each row that lacks one a unique id above ``last_id``, without counting or sorting anything.
 
     With P shuffle partitions, partition p hands out p, p + P, p + 2P and so on; ids may have gaps.
-    Apply it between a ``repartition`` and the write, so that a retried task renumbers only its own file.
+    Apply it between the last shuffle and the write, so that a retried task renumbers only its own file.
     """
-    stride = shuffle_partitions(repartitioned.sparkSession)
+    stride = shuffle_partitions(shuffled.sparkSession)
     partition = F.spark_partition_id()
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     fresh = F.when(partition < stride, position * stride + partition + last_id + 1).otherwise(
-        F.raise_error("ids need rows that were just repartitioned")
+        F.raise_error("ids need rows that were just shuffled")
     )
-    return repartitioned.withColumn(column, F.coalesce(column, fresh) if column in repartitioned.columns else fresh)
+    return shuffled.withColumn(column, F.coalesce(column, fresh) if column in shuffled.columns else fresh)

@@ -13,7 +13,15 @@ from tillworks.feed.cleaning import loadable_lines, unloadable_lines
 from tillworks.feed.exports import REFUSED_FILES, Encoding, check_exports, refused_files
 from tillworks.feed.rules import constraint_faults
 from tillworks.operators.frames import observed
-from tillworks.plans.run_log import Run, finished_batches, logged_run
+from tillworks.plans.run_log import (
+    FACT_CHECKS,
+    MEMBERS_INSERTED,
+    MEMBERS_LOADED,
+    TABLE_SIZES,
+    Run,
+    finished_batches,
+    logged_run,
+)
 from tillworks.quality.validation import format_validation, row_count, validation_summary
 from tillworks.schemas import DATES, FACTS, LINES, MONTHLY_METRICS, STAR_TABLES
 from tillworks.session import concurrently
@@ -116,11 +124,7 @@ def warehouse_build_from_csv(
             raise LoadError(f"{run.figures['files_refused']} files are not sound")
 
         load_feed(run, lines, scratch, strict)
-    return run.logged_row().select(
-        *("files_refused", "rows_extracted"),
-        *("transaction_count", "customer_count", "product_count", "date_count", "month_count"),
-        *("negative_amounts", "total_revenue", "first_invoice", "last_invoice"),
-    )
+    return run.logged_row().select("files_refused", "rows_extracted", *TABLE_SIZES, "month_count", *FACT_CHECKS)
 
 
 def warehouse_load_incremental(
@@ -135,11 +139,7 @@ def warehouse_load_incremental(
     with Scratch(spark) as scratch, logged_run(warehouse, "incremental load") as run:
         run.enter("extract")
         load_feed(run, read_table(spark, source, LINES), scratch, strict)
-    return run.logged_row().select(
-        *("rows_extracted", "transactions_loaded", "customers_loaded", "products_loaded", "dates_loaded"),
-        *("transaction_count", "customer_count", "product_count", "date_count"),
-        *("negative_amounts", "total_revenue", "first_invoice", "last_invoice"),
-    )
+    return run.logged_row().select("rows_extracted", "transactions_loaded", *MEMBERS_LOADED, *TABLE_SIZES, *FACT_CHECKS)
 
 
 def warehouse_load_restartable(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -169,8 +169,7 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     with logged_run(warehouse, "close of deliveries") as run:
         finish_load(run, fact_count)
     return finished_batches(warehouse).select(
-        *("batch_id", "rows_extracted", "transactions_loaded", "revenue_loaded"),
-        *("customers_inserted", "products_inserted", "dates_inserted", "transaction_count"),
+        "batch_id", "rows_extracted", "transactions_loaded", "revenue_loaded", *MEMBERS_INSERTED, "transaction_count"
     )
 
 

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import MONEY
 from tillworks.operators.frames import literal_frame
 from tillworks.sources.warehouse import Warehouse
 
@@ -19,12 +20,12 @@ logger = logging.getLogger(__name__)
 RUN_LOG = "load_runs"
 SUCCEEDED, FAILED = "succeeded", "failed"
 
-_COUNTERS = (
-    *("files_refused", "rows_extracted", "rows_rejected", "transactions_loaded"),
-    *("customers_loaded", "products_loaded", "dates_loaded"),
-    *("customers_inserted", "products_inserted", "dates_inserted"),
-    *("transaction_count", "customer_count", "product_count", "date_count", "month_count", "negative_amounts"),
-)
+# The log's figures: the distinct members that a batch names, those of them that were new, and the state afterwards.
+MEMBERS_LOADED = ("customers_loaded", "products_loaded", "dates_loaded")
+MEMBERS_INSERTED = ("customers_inserted", "products_inserted", "dates_inserted")
+TABLE_SIZES = ("transaction_count", "customer_count", "product_count", "date_count")
+FACT_CHECKS = ("negative_amounts", "total_revenue", "first_invoice", "last_invoice")
+
 RUN_LOG_COLUMNS = {
     "run_id": "string",
     "job": "string",
@@ -34,9 +35,15 @@ RUN_LOG_COLUMNS = {
     "status": "string",
     "failed_stage": "string",
     "error": "string",
-    **dict.fromkeys(_COUNTERS, "bigint"),
-    "revenue_loaded": "decimal(38,2)",
-    "total_revenue": "decimal(38,2)",
+    "files_refused": "bigint",
+    "rows_extracted": "bigint",
+    "rows_rejected": "bigint",
+    "transactions_loaded": "bigint",
+    "revenue_loaded": MONEY,
+    **dict.fromkeys([*MEMBERS_LOADED, *MEMBERS_INSERTED, *TABLE_SIZES], "bigint"),
+    "month_count": "bigint",
+    "negative_amounts": "bigint",
+    "total_revenue": MONEY,
     "first_invoice": "timestamp_ntz",
     "last_invoice": "timestamp_ntz",
 }

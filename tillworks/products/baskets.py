@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import frequent_items, frequent_pairs, frequent_sets, restricted_to
+from tillworks.operators.baskets import BOTH_SIDES, frequent_items, frequent_pairs, frequent_sets, restricted_to
 from tillworks.operators.graphs import pagerank
 from tillworks.operators.joins import lookup
 from tillworks.schemas import FACTS
@@ -25,7 +25,7 @@ def pairs_with_supports(memberships: DataFrame, min_baskets: int) -> DataFrame:
     supports = stage(frequent_items(memberships, min_baskets))
     counted = frequent_pairs(restricted_to(memberships, supports), min_baskets)
     described = pairs = stage(counted.toDF("product_a", "product_b", "pair_baskets"))
-    for side, other in ("ab", "ba"):
+    for side, other in BOTH_SIDES:
         of_side = supports.toDF(f"product_{side}", f"baskets_{side}")
         described = lookup(described, of_side, f"product_{side}", spread_by=f"product_{other}", keys_from=pairs)
     return described.select(*pairs.columns, "baskets_a", "baskets_b")

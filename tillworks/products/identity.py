@@ -9,7 +9,7 @@ from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import lookup
 from tillworks.products.name_variants import variant_links, word_bag
 from tillworks.schemas import LINES, PRODUCTS
-from tillworks.sources.scratch import stage
+from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import Warehouse, read_table
 
 
@@ -60,7 +60,8 @@ def product_fuzzy_merge(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.bool_or(F.isnull("lines")).alias("in_catalogue"))
         .withColumn("bag", word_bag(F.col("name")))
     )
-    links = stage(variant_links(names))
+    with Scratch(spark) as scratch:
+        links = stage(variant_links(names, scratch))
     roots = connected_components(links.select("bag", "target")).toDF("bag", "entry")
     variants = stage(roots.join(links.select("bag", "kind"), "bag", "full"))
     placed = lookup(names, variants, "bag", spread_by="stock_code")

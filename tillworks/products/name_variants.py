@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import stage
+from tillworks.sources.scratch import Scratch
 
 # Shorter words, and words with digits, differ by one character too often for that to be a mistake.
 MIN_TYPO_LENGTH = 4
@@ -19,28 +19,35 @@ MIN_TYPO_LENGTH = 4
 TYPO_RARITY = 10
 
 _WORD = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"
+_WORD_BEFORE_FULL_STOP = r"([\p{L}\p{M}]+)\."
 _HASH_SUM = "decimal(38,0)"
 
 
 def word_bag(name: Column) -> Column:
-    """A name's words and numbers in sorted order; the name itself if it has none."""
-    return F.coalesce(F.nullif(F.array_join(F.sort_array(_words(name)), " "), F.lit("")), name)
+    """A hash of a name's words and numbers, whatever their order; of the name itself if it has none."""
+    return F.xxhash64(F.coalesce(F.nullif(F.array_join(F.sort_array(_words(name)), " "), F.lit("")), name))
 
 
-def variant_links(names: DataFrame) -> DataFrame:
+def variant_links(names: DataFrame, scratch: Scratch) -> DataFrame:
     """For rows of stock_code, name, bag and lines: each variant ``bag``, its better ``target`` and the ``kind``.
 
-    A bag gets one target at most, so an ambiguous variant can never fuse two products. What the same
-    stock code was also called is stronger evidence than a likeness to other products, and wins.
+    A bag gets one target at most, so an ambiguous variant can never fuse two products. Targets are
+    sought in two scopes: among the names of the same stock code, which wins, and among all names (null).
     """
-    slots = _contested_slots(names)
-    scoped = slots.withColumn("scope", F.explode(F.array("stock_code", F.lit(None))))
-    links = _abbreviations(scoped).unionByName(_typos(scoped)).where(F.col("bag") != F.col("target"))
+    slots = _contested_slots(names, scratch).withColumn("scope", F.explode(F.array("stock_code", F.lit(None))))
+    full_words = slots.where(~F.col("is_cut"))
+    typos = scratch.stage(_typos(full_words, scratch))
+    well_spelt = lookup(full_words, typos.select("bag").distinct(), "bag", spread_by="stock_code", how="left_anti")
+    links = _abbreviations(slots.where("is_cut"), well_spelt, scratch).unionByName(typos)
     best = F.min(F.struct(F.isnull("scope"), "kind", "target"))
-    return links.groupBy("bag").agg(best["target"].alias("target"), best["kind"].alias("kind"))
+    return (
+        links.where(F.col("bag") != F.col("target"))
+        .groupBy("bag")
+        .agg(best["target"].alias("target"), best["kind"].alias("kind"))
+    )
 
 
-def _contested_slots(names: DataFrame) -> DataFrame:
+def _contested_slots(names: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per word of a name whose ``context``, the hash of the other words, also occurs with another word.
 
     A name that ends in a full stop may have lost a whole word, so it has an empty word as well.
@@ -49,9 +56,9 @@ def _contested_slots(names: DataFrame) -> DataFrame:
     all_hashes = F.aggregate(
         _words(name), F.lit(0).cast(_HASH_SUM), lambda total, each: (total + F.xxhash64(each)).cast(_HASH_SUM)
     )
-    cut_words = F.regexp_extract_all(name, F.lit(r"([\p{L}\p{M}]+)\."), 1)
+    cut_words = F.regexp_extract_all(name, F.lit(_WORD_BEFORE_FULL_STOP), 1)
     words = F.when(name.endswith("."), F.array_append(_words(name), "")).otherwise(_words(name))
-    slots = stage(
+    slots = scratch.stage(
         names.withColumns({"all_hashes": all_hashes, "cut_words": cut_words})
         .withColumn("word", F.explode(F.array_distinct(words)))
         .select(
@@ -63,49 +70,59 @@ def _contested_slots(names: DataFrame) -> DataFrame:
             F.xxhash64(F.col("all_hashes") - F.when(word == "", 0).otherwise(F.xxhash64(word))).alias("context"),
         )
     )
-    contested = slots.groupBy("context").agg((F.min(F.xxhash64(word)) < F.max(F.xxhash64(word))).alias("differs"))
     vocabulary = slots.groupBy("word").agg(F.count("*").alias("word_uses"))
-    kept = lookup(slots, contested.where("differs"), "context", spread_by="stock_code", how="left_semi")
-    return stage(lookup(kept, vocabulary, "word", spread_by="stock_code", keys_from=slots))
-
-
-def _abbreviations(slots: DataFrame) -> DataFrame:
-    """A word with a full stop abbreviates the one full word in its context that starts with it, if only one does."""
-    word, is_cut = F.col("word"), F.col("is_cut")
-    key = F.struct("scope", "context", "prefix").alias("key")
-    full_words = (
-        slots.where(~is_cut)
-        .withColumn("length", F.explode(F.sequence(F.isnull("scope").cast("int"), F.length(word))))
-        .withColumn("prefix", F.left(word, "length"))
-        .groupBy(key)
-        .agg(F.min("bag").alias("target"), (F.min("bag") == F.max("bag")).alias("is_unambiguous"))
-        .where("is_unambiguous")
-    )
-    cut = slots.where(is_cut).withColumn("prefix", word).select("*", key)
-    found = lookup(cut, full_words, "key", spread_by="stock_code", how="inner")
-    return found.select("bag", "target", "scope", F.lit("abbreviation").alias("kind"))
+    kept = lookup(slots, _keys_of_several_words(slots, "context"), "context", spread_by="stock_code", how="left_semi")
+    return scratch.stage(lookup(kept, vocabulary, "word", spread_by="stock_code", keys_from=slots))
 
 
-def _typos(slots: DataFrame) -> DataFrame:
+def _typos(full_words: DataFrame, scratch: Scratch) -> DataFrame:
     """A word mistypes a commoner one in its context if a letter is missing, extra, wrong or out of place."""
-    word, at = F.col("word"), F.col("at")
-    one_letter_less = F.concat(F.left(word, at), F.substr(word, at + 2))
-    filed = (
-        slots.where(~F.col("is_cut") & (F.length(word) >= MIN_TYPO_LENGTH) & ~word.rlike(r"\p{N}"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("key", F.struct("scope", "context", one_letter_less.alias("rest")))
-    )
-    leaders = filed.groupBy("key").agg(F.max(F.struct("word_uses", "lines", "word", "bag")).alias("leader"))
-    leader = F.col("leader")
+    word, at, leader = F.col("word"), F.col("at"), F.col("leader")
+    candidates = full_words.where((F.length(word) >= MIN_TYPO_LENGTH) & ~word.rlike(r"\p{N}"))
+    filed = _filed_under(_at_each_letter(candidates), F.concat(F.left(word, at), F.substr(word, at + 2)))
+    shared_keys = scratch.stage(_keys_of_several_words(filed, "key"))
+    alike = scratch.stage(lookup(filed, shared_keys, "key", spread_by="stock_code", how="left_semi"))
+    leaders = alike.groupBy("key").agg(F.max(F.struct("word_uses", "lines", "word", "bag")).alias("leader"))
     is_one_slip = (F.levenshtein(word, leader["word"], 1) == 1) | (_letters(word) == _letters(leader["word"]))
     is_evident = F.isnotnull("scope") | (leader["word_uses"] >= F.col("word_uses") * TYPO_RARITY)
     return (
-        lookup(filed, leaders, "key", spread_by="stock_code", how="inner")
+        lookup(alike, leaders, "key", spread_by="stock_code", how="inner")
         .where((word != leader["word"]) & is_evident & is_one_slip)
         .select("bag", leader["bag"].alias("target"), "scope", F.lit("typo").alias("kind"))
     )
 
 
+def _abbreviations(cut_words: DataFrame, full_words: DataFrame, scratch: Scratch) -> DataFrame:
+    """A word with a full stop abbreviates the one full word in its context that starts with it, if only one does.
+
+    A word that was lost altogether is restored only from the names of the same stock code.
+    """
+    word = F.col("word")
+    cut = _filed_under(cut_words.where((word != "") | F.isnotnull("scope")), word)
+    prefixes = _filed_under(_at_each_letter(full_words), F.left(word, "at"))
+    completions = scratch.stage(
+        lookup(prefixes, cut.select("key").distinct(), "key", spread_by="stock_code", how="left_semi")
+        .groupBy("key")
+        .agg(F.min("bag").alias("target"), (F.min("bag") == F.max("bag")).alias("is_unambiguous"))
+        .where("is_unambiguous")
+    )
+    found = lookup(cut, completions, "key", spread_by="stock_code", how="inner")
+    return found.select("bag", "target", "scope", F.lit("abbreviation").alias("kind"))
+
+
+def _at_each_letter(slots: DataFrame) -> DataFrame:
+    return slots.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("word"))))
+
+
+def _filed_under(slots: DataFrame, part_of_word: Column) -> DataFrame:
+    return slots.withColumn("key", F.xxhash64("scope", "context", part_of_word))
+
+
+def _keys_of_several_words(slots: DataFrame, key: str) -> DataFrame:
+    word = F.xxhash64("word")
+    return slots.groupBy(key).agg((F.min(word) < F.max(word)).alias("differs")).where("differs").select(key)
+
+
 def _words(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit(_WORD), 0)
 

@@ -17,7 +17,7 @@ from tillworks.schemas import COLUMNS, CUSTOMERS, DATES, FACTS, PRODUCTS
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.attributes import catalogue, customer_countries, with_category
 from tillworks.star.layout import facts_between
-from tillworks.star.monthly import dated_facts
+from tillworks.star.monthly import current_monthly_metrics, dated_facts
 
 
 def sales_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -31,15 +31,15 @@ def revenue_yoy(spark: SparkSession, source: str, *, skip_gaps: bool = True) ->
     """Monthly revenue with its growth over the same month of the previous recorded year.
 
     If that month is missing a year earlier, the nearest earlier year stands in, unless ``skip_gaps`` is off.
+    After a load or a refresh this reads the stored monthly metrics alone, and no fact.
     """
-    warehouse = Warehouse(spark, source)
     same_month = Window.partitionBy("month").orderBy("year")
     is_comparable = F.lit(skip_gaps) | (F.lag("year").over(same_month) == F.col("year") - 1)
     return (
-        sales_by(warehouse.read(FACTS), "date_id")
-        .join(warehouse.read(DATES).dropna(subset=["year", "month"]), "date_id")
+        current_monthly_metrics(Warehouse(spark, source))
+        .dropna(subset=["year", "month"])
         .groupBy("year", "month")
-        .agg(F.min("month_name").alias("month_name"), money_sum().alias("total_revenue"))
+        .agg(F.min("month_name").alias("month_name"), money_sum("total_revenue").alias("total_revenue"))
         .withColumn("prev_year_revenue", F.when(is_comparable, F.lag("total_revenue").over(same_month)))
         .withColumn("yoy_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_year_revenue")))
         .orderBy("year", "month")

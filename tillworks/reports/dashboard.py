@@ -22,6 +22,9 @@ PAGES = {
     "revenue_analysis": ("years", "quarters", "categories", "weekdays"),
 }
 
+_SALE_COLUMNS = ("transaction_id", "invoice_no", "invoice_date", "customer_id", "quantity", "total_amount")
+_DAY_COLUMNS = ("year", "quarter", "month", "day_name", "is_weekend")
+
 
 def flat_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact once, with its customer, product, category and calendar attributes; null where one is unknown."""
@@ -29,7 +32,7 @@ def flat_facts(warehouse: Warehouse) -> DataFrame:
     segment = spend_segment(F.col("lifetime_value")).alias("customer_segment")
     dimensions = {
         "customer_id": warehouse.read(CUSTOMERS).select("customer_id", "country", segment),
-        "date_id": warehouse.read(DATES).select("date_id", "year", "quarter", "month", "day_name", "is_weekend"),
+        "date_id": warehouse.read(DATES).select("date_id", *_DAY_COLUMNS),
     }
     flat = facts
     for key, members in dimensions.items():
@@ -40,9 +43,7 @@ def flat_facts(warehouse: Warehouse) -> DataFrame:
 def dashboard_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export one flat row per fact as the table ``dashboard_extract``, in place of the previous export."""
     extract = flat_facts(Warehouse(spark, source)).select(
-        *("transaction_id", "invoice_no", "invoice_date", "customer_id", "quantity", "total_amount"),
-        *("country", "customer_segment", "stock_code", "product_name", "category_name"),
-        *("year", "quarter", "month", "day_name", "is_weekend"),
+        *_SALE_COLUMNS, "country", "customer_segment", "stock_code", "product_name", "category_name", *_DAY_COLUMNS
     )
     return Warehouse.for_output(spark, target).publish("dashboard_extract", extract)
 

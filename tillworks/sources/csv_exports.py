@@ -1,34 +1,24 @@
-"""Cutting CSV exports into numbered records, from a folder of files or from a table that archives them.
-
-Spark's CSV reader cannot say which record of which file is at fault, cannot drop bad bytes, and gives
-a file with quoted line breaks to a single task. So records are cut out here, as bytes, and Spark's CSV
-parser is then applied to each. A line break ends a record unless an odd number of quotes precedes it.
-"""
+"""Opening CSV exports of any size, from a folder of files or from a table that archives them."""
 
 import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import UTF8_SEQUENCE, as_latin1, latin1_bytes
+from tillworks.functions.text import as_latin1
 from tillworks.operators.frames import literal_frame, union_all
-from tillworks.operators.ordered import accumulate
+from tillworks.operators.joins import lookup
 from tillworks.schemas import FILES
-from tillworks.sources.scratch import stage
+from tillworks.sources.csv_records import numbered_lines, records_of_files, records_of_lines
 from tillworks.sources.warehouse import Warehouse
 
 # A file up to this size is parsed by one task; a larger one is shared among many.
 SINGLE_TASK_BYTES = 16 * 2**20
 
-# A quote still open after this many lines is a broken one; what it swallowed is reported in pieces of this size.
-MAX_RECORD_LINES = 10_000
-
 _RECORDS_PER_SLICE = 10_000
-_BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_HAS_TEXT = rf"[^\r\x80-\xFF]|\r(?![\x80-\xFF]*\z)|{UTF8_SEQUENCE}"
+_LARGE_FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "path": "string", "size": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -36,8 +26,7 @@ class Exports:
     """A set of CSV files.
 
     ``files``: file_id, file_name, size, digest (equal for equal bytes) and content (null for a file too
-    large for one task). ``records``: file_id, record_no (0 where the header belongs; empty lines do not
-    count) and raw (the record's bytes).
+    large for one task). ``records``: file_id, record_no and raw, see :mod:`tillworks.sources.csv_records`.
     """
 
     files: DataFrame
@@ -55,16 +44,11 @@ def open_exports(spark: SparkSession, source: str) -> Exports:
 
 def archived_exports(archive: DataFrame, single_task_bytes: int = SINGLE_TASK_BYTES) -> Exports:
     """Exports from rows of file_id, file_name and content."""
-    files = archive.select(
-        "file_id",
-        "file_name",
-        F.length("content").cast("bigint").alias("size"),
-        F.sha2("content", 256).alias("digest"),
-        "content",
-    )
+    files = _described_by_content(archive)
     is_large = F.col("size") > single_task_bytes
-    shared = _cut(files.where(is_large)).repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SLICE))
-    return Exports(files, _cut(files.where(~is_large)).unionByName(shared))
+    slice_no = F.floor(F.col("record_no") / _RECORDS_PER_SLICE)
+    shared = records_of_files(files.where(is_large)).repartition("file_id", slice_no)
+    return Exports(files, records_of_files(files.where(~is_large)).unionByName(shared))
 
 
 def exports_at(
@@ -74,65 +58,39 @@ def exports_at(
     numbered = [{"file_id": file_id, "file_name": path} for file_id, path in enumerate(sorted(paths), start=first_id)]
     listing = literal_frame(spark, numbered, {"file_id": "bigint", "file_name": "string"})
     listing = listing.withColumn("path", _comparable(F.col("file_name")))
-    found = spark.read.format("binaryFile").load([_literal_path(path) for path in paths])
-    found = found.select(_scanned_path(), F.col("length").alias("size"), "content")
-    is_large = F.col("size") > single_task_bytes
-    large = listing.join(found.where(is_large).drop("content"), "path")
+    scan = spark.read.format("binaryFile").load([_literal_path(path) for path in paths])
+    found = scan.select(_scanned_path(), F.col("length").alias("size"), "content").join(listing, "path")
+    small = found.where(F.col("size") <= single_task_bytes)
+    large = found.where(F.col("size") > single_task_bytes).select(*_LARGE_FILE_COLUMNS).collect()
 
     # Spark's scan skips files of zero bytes, so they come from the listing alone.
-    small = listing.join(large.select("file_id"), "file_id", "left_anti").join(found.where(~is_large), "path", "left")
-    exports = archived_exports(small.withColumn("content", F.coalesce("content", F.lit(b""))), single_task_bytes)
-    large_paths = [_literal_path(row.file_name) for row in large.select("file_name").collect()]
-    if not large_paths:
-        return exports
-    lines = _numbered_lines(spark.read.text(large_paths, lineSep="\n"), large)
-    return Exports(
-        union_all([exports.files, _described(large, lines)]), exports.records.unionByName(_joined_lines(lines))
+    empty = listing.join(found.select("file_id"), "file_id", "left_anti").withColumn("content", F.lit(b""))
+    files, records = _described_by_content(union_all([small, empty])), records_of_files(small)
+    if not large:
+        return Exports(files, records)
+    shared = _shared_exports(spark, large)
+    return Exports(union_all([files, shared.files]), records.unionByName(shared.records))
+
+
+def _shared_exports(spark: SparkSession, large: list[Row]) -> Exports:
+    """Exports from large files, which are read split by split with one character per byte."""
+    files = literal_frame(spark, [file.asDict() for file in large], _LARGE_FILE_COLUMNS)
+    scanned = spark.read.text([_literal_path(file.file_name) for file in large], lineSep="\n").select(
+        _scanned_path(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        as_latin1(F.col("value").cast("binary")).alias("text"),
     )
+    lines = numbered_lines(lookup(scanned, files.select("path", "file_id"), "path", spread_by="split", how="inner"))
+    return Exports(_described_by_lines(files, lines), records_of_lines(lines))
 
 
-def _cut(files: DataFrame) -> DataFrame:
-    """The records of files that are held whole."""
-    text = F.regexp_replace(as_latin1("content"), _BYTE_ORDER_MARK, "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda record: record.rlike(_HAS_TEXT))
-    return _as_records(files.select("file_id", F.posexplode(records).alias("record_no", "text")))
-
-
-def _numbered_lines(text_scan: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of large files, read split by split, each knowing whether it starts inside quotes."""
-    lines = stage(
-        text_scan.select(
-            _scanned_path(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            as_latin1(F.col("value").cast("binary")).alias("text"),
-        )
-        .join(files.select("path", "file_id"), "path")
-        .select("file_id", "split", "position", "text", F.regexp_count("text", F.lit('"')).alias("quotes"))
-    )
-    counts = {"line_no": F.lit(1), "quotes_before": F.col("quotes")}
-    return stage(accumulate(lines, ["file_id"], ["position"], sums=counts, block=F.col("split")).drop("position"))
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Numbered lines as records. Only the few records that span lines are regrouped."""
-    continues = F.col("quotes_before") % 2 == 1
-    lines = accumulate(
-        lines.where(continues | F.col("text").rlike(_HAS_TEXT)),
-        ["file_id"],
-        ["line_no"],
-        sums={"starts_before": (~continues).cast("int")},
-        maxima={"start_line": F.when(~continues, F.col("line_no"))},
-        block=F.col("split"),
-    ).withColumn("record_no", F.col("starts_before") - continues.cast("int"))
-    is_whole = ~continues & (F.col("quotes") % 2 == 0)
-    piece = F.when(continues, F.floor((F.col("line_no") - F.col("start_line")) / MAX_RECORD_LINES)).otherwise(0)
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    joined = lines.where(~is_whole).groupBy("file_id", "record_no", piece).agg(in_order.alias("text"))
-    return _as_records(lines.where(is_whole)).unionByName(_as_records(joined))
-
-
-def _described(large: DataFrame, lines: DataFrame) -> DataFrame:
+def _described_by_content(files: DataFrame) -> DataFrame:
+    size, digest = F.length("content").cast("bigint"), F.sha2("content", 256)
+    return files.select("file_id", "file_name", size.alias("size"), digest.alias("digest"), "content")
+
+
+def _described_by_lines(large: DataFrame, lines: DataFrame) -> DataFrame:
     """Large files with a digest that every split adds to: 128 bits over the numbered lines, and the size."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "text")) for seed in (1, 2))
     digests = lines.groupBy("file_id").agg(F.concat_ws(":", *halves).alias("digest"))
@@ -140,12 +98,6 @@ def _described(large: DataFrame, lines: DataFrame) -> DataFrame:
     return large.join(digests, "file_id").select("file_id", "file_name", "size", digest)
 
 
-def _as_records(texts: DataFrame) -> DataFrame:
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes(without_return).alias("raw"))
-
-
 def _scanned_path() -> Column:
     """The path of the file that a row was read from. Spark gives it as a URL, in which a plus stands for itself."""
     return _comparable(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("path")

@@ -23,6 +23,11 @@ class FileSystem:
         """The sorted paths that match a glob pattern."""
         return sorted(status.getPath().toString() for status in self._client.globStatus(self._path(pattern)) or ())
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The last path that :meth:`matching` would return, without fetching the others."""
+        found = self._client.globStatus(self._path(pattern))
+        return found[-1].getPath().toString() if found else None
+
     def read_text(self, path: str) -> str:
         stream = self._client.open(self._path(path))
         try:

@@ -11,6 +11,7 @@ A warehouse has one writer at a time and any number of readers. Nothing in it is
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, Self
@@ -22,6 +23,8 @@ from tillworks import schemas
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import shared_folder
 
+logger = logging.getLogger(__name__)
+
 PartitionFilter = Callable[[dict[str, str]], bool]
 
 MAX_APPENDED_FOLDERS = 30
@@ -44,7 +47,10 @@ class Warehouse:
     @classmethod
     def for_output(cls, spark: SparkSession, target: str | None) -> Self:
         """The warehouse at ``target``, or a new one in the shared folder."""
-        return cls(spark, target or f"{shared_folder(spark)}/warehouse-{uuid4().hex}")
+        if not target:
+            target = f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
+            logger.info("no target given: writing to %s", target)
+        return cls(spark, target)
 
     @classmethod
     def working_copy(cls, spark: SparkSession, source: str, target: str | None) -> Self:
@@ -60,6 +66,9 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self._tables or self.files.exists(self._plain_location(table))
 
+    def tables(self) -> list[str]:
+        return sorted({*self._tables, *filter(self.has, schemas.COLUMNS)})
+
     def columns(self, table: str) -> dict[str, str]:
         """A table's column names and types."""
         return self._tables[table]["columns"] if table in self._tables else schemas.COLUMNS[table]
@@ -85,13 +94,6 @@ class Warehouse:
         ]
         return self._scan(table, self.columns(table), locations)
 
-    def create_views(self) -> list[str]:
-        """Make every table a temporary view of the session, as it is now, for ``spark.sql``. Returns their names."""
-        tables = sorted({*self._tables, *filter(self.has, schemas.COLUMNS)})
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table)
-        return tables
-
     def create(self, table: str, columns: dict[str, str] | None = None) -> None:
         """Make a table exist and be empty, whatever it held."""
         self._set(table, columns or schemas.COLUMNS[table], [])
@@ -143,9 +145,9 @@ class Warehouse:
         return [path for path in written if path.removeprefix(f"{self.folder}/") not in live]
 
     def _load(self) -> None:
-        commits = self.files.matching(f"{self.folder}/_commits/*.json")
-        state = json.loads(self.files.read_text(commits[-1])) if commits else {"tables": {}, "marks": {}}
-        self._version = int(commits[-1].rpartition("/")[2].removesuffix(".json")) if commits else 0
+        latest = self.files.last_matching(f"{self.folder}/_commits/*.json")
+        state = json.loads(self.files.read_text(latest)) if latest else {"tables": {}, "marks": {}}
+        self._version = int(latest.rpartition("/")[2].removesuffix(".json")) if latest else 0
         self._tables: dict[str, dict] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 

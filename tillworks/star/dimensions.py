@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, loadable_lines, tidied
 from tillworks.functions.dates import calendar_attributes, day_of
-from tillworks.functions.money import MONEY, money_sum, rounded_quotient
+from tillworks.functions.money import MONEY, money_sum, rounded_quotient, unrounded_amount
 from tillworks.operators.frames import observed
 from tillworks.operators.upsert import upsert, with_new_ids
 from tillworks.schemas import COLUMNS, CUSTOMERS, DATES, FACTS, LINES, PRODUCTS, SURROGATE_KEYS
@@ -29,7 +29,7 @@ def customer_rows(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("line_id"),
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"),
-        F.sum("total_amount").alias("total_amount"),
+        F.sum(unrounded_amount()).alias("total_amount"),
     )
     return orders.groupBy("customer_id").agg(
         F.min_by("country", F.when(F.col("country").isNotNull(), F.col("line_id"))).alias("country"),
@@ -95,7 +95,8 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
     warehouse.compact(dimension.table)
     stored = warehouse.read(dimension.table)
     missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
-    return _write(warehouse, dimension, upsert(stored.where(F.lit(False)), missing, dimension.key), warehouse.append)
+    inserted = upsert(stored.where(F.lit(False)), missing, dimension.key)
+    return _write(warehouse, dimension, inserted.repartition(dimension.key), warehouse.append)
 
 
 def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -180,7 +181,7 @@ def _write(
     table, id_column = dimension.table, SURROGATE_KEYS.get(dimension.table)
     counters = {"loaded": F.count_if("offered"), "inserted": F.count_if(F.col("action") == "inserted")}
     if id_column:
-        rows = with_new_ids(rows.repartition(dimension.key), id_column, last_id(warehouse, table))
+        rows = with_new_ids(rows, id_column, last_id(warehouse, table))
         counters["last_id"] = F.max(id_column)
     rows, observation = observed(rows, **counters)
     written = write(table, rows.drop("offered"))

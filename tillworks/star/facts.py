@@ -1,14 +1,15 @@
 """Loading and restating the fact table."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import loadable_lines
-from tillworks.functions.dates import day_of, month_of
+from tillworks.functions.dates import day_of, is_in_months, month_of
+from tillworks.functions.fields import sale_time
 from tillworks.functions.money import booked_amount, booked_price, money_sum, money_sum_if
 from tillworks.operators.frames import observed
 from tillworks.operators.joins import lookup
@@ -19,7 +20,7 @@ from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 from tillworks.star.dimensions import add_missing_members
 from tillworks.star.ids import last_id, note_id
-from tillworks.star.layout import FILE_ORDER, MONTH_FOLDERS, facts_between, holding, rewrite_facts, spread_by_month
+from tillworks.star.layout import FILE_ORDER, MONTH_FOLDERS, holding, rewrite_facts, sale_months, spread_by_month
 from tillworks.star.monthly import mark_stale
 
 _NATURAL_KEYS = {PRODUCTS: "stock_code", DATES: "full_date"}
@@ -96,17 +97,17 @@ def with_stock_code(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return lookup(facts, codes, "product_id", spread_by="transaction_id", how="inner")
 
 
-def flag_stored_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Loadable lines with ``is_stored``: whether the warehouse has a fact of the same sale.
+def flag_stored_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The loadable lines of a raw feed with ``is_stored``: whether the warehouse has a fact of the same sale.
 
-    Invoice, customer, product, time, quantity and price must agree. Only the facts within the lines'
-    span of time are read.
+    Invoice, customer, product, time, quantity and price must agree. Only the facts of the months that
+    the feed names are read.
     """
-    start, end = lines.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    facts = with_stock_code(warehouse, facts_between(warehouse, start or datetime.max, end or datetime.min))
+    months = sale_months(feed.select(sale_time().alias("invoice_date")))
+    facts = with_stock_code(warehouse, warehouse.read(FACTS, holding(months)).where(is_in_months(months)))
     identity = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "price"]
     stored = facts.withColumnRenamed("unit_price", "price").groupBy(*identity).agg(F.lit(True).alias("is_stored"))
-    priced = lines.withColumn("price", booked_price().cast(COLUMNS[FACTS]["unit_price"]))
+    priced = loadable_lines(feed).withColumn("price", booked_price().cast(COLUMNS[FACTS]["unit_price"]))
     return priced.join(stored, identity, "left").drop("price").fillna({"is_stored": False})
 
 
@@ -134,9 +135,9 @@ def fact_merge_new_lines(spark: SparkSession, source: str, target: str | None =
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     is_new = ~F.col("is_stored")
-    with Scratch(spark) as scratch, warehouse.transaction():
+    with warehouse.transaction():
         warehouse.ensure(*STAR_TABLES)
-        lines = stage(flag_stored_lines(warehouse, scratch.stage(loadable_lines(read_table(spark, source, LINES)))))
+        lines = stage(flag_stored_lines(warehouse, read_table(spark, source, LINES)))
         add_missing_members(warehouse, lines.where(is_new))
         load_facts(warehouse, lines.where(is_new))
     return (

@@ -36,7 +36,7 @@ def holding(months: Collection[date]) -> PartitionFilter:
 
 def sale_months(rows: DataFrame) -> set[date]:
     """The first days of the months that some facts or clean lines fall into."""
-    return {row[0] for row in rows.select(month_of()).distinct().collect()}
+    return {row[0] for row in rows.select(month_of()).distinct().collect()} - {None}
 
 
 def facts_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:

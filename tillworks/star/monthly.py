@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import loadable_lines
-from tillworks.functions.dates import month_of
+from tillworks.functions.dates import is_in_months
 from tillworks.functions.money import booked_amount, money_sum
 from tillworks.operators.joins import lookup
 from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, MONTHLY_METRICS
@@ -50,17 +50,24 @@ def mark_stale(warehouse: Warehouse, months: Collection[date] | None = None) ->
         warehouse.marks[_STALE_MONTHS] = sorted({*warehouse.marks[_STALE_MONTHS], *map(date.isoformat, months)})
 
 
-def refresh_monthly_metrics(warehouse: Warehouse) -> DataFrame:
-    """Bring the monthly metrics table up to date, recomputing only the months marked as stale."""
+def current_monthly_metrics(warehouse: Warehouse) -> DataFrame:
+    """The monthly metrics as of now. Facts are read only for the months that the stored table is behind on."""
+    stale_months = warehouse.marks.get(_STALE_MONTHS)
+    if stale_months == []:
+        return warehouse.read(MONTHLY_METRICS)
     facts, dates = warehouse.read(FACTS), warehouse.read(DATES)
-    if _STALE_MONTHS in warehouse.marks:
-        touched = dates.where(month_of("full_date").cast("string").isin(warehouse.marks[_STALE_MONTHS]))
-        changed = _facts_of_months(facts, dates, touched, MONTH_KEYS)
-        metrics = _with_months_replaced(warehouse.read(MONTHLY_METRICS), touched, changed, MONTH_KEYS)
-    else:
-        metrics = summarize_months(dated_facts(facts, dates, MONTH_KEYS), MONTH_KEYS)
+    if stale_months is None:
+        return summarize_months(dated_facts(facts, dates, MONTH_KEYS), MONTH_KEYS)
+    touched = dates.where(is_in_months(map(date.fromisoformat, stale_months), "full_date"))
+    changed = _facts_of_months(facts, dates, touched, MONTH_KEYS)
+    return _with_months_replaced(warehouse.read(MONTHLY_METRICS), touched, changed, MONTH_KEYS)
+
+
+def refresh_monthly_metrics(warehouse: Warehouse) -> DataFrame:
+    """Bring the monthly metrics table up to date, and return it as written."""
+    written = warehouse.replace(MONTHLY_METRICS, current_monthly_metrics(warehouse))
     warehouse.marks[_STALE_MONTHS] = []
-    return warehouse.replace(MONTHLY_METRICS, metrics)
+    return written
 
 
 def monthly_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Loading continuously: CSV exports into a staging table, and invoice lines into the star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.feed.cleaning import faultless, tidied, unloadable_lines
+from tillworks.feed.cleaning import faultless, tidied, with_reasons
 from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, check_exports, refused_files, typed_fields
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
@@ -83,17 +83,20 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
     lines = table_stream(spark, source, LINES, pace)
     first_sightings = sightings(with_fingerprint(faultless(lines)), FINGERPRINT).where("is_new")
 
-    def apply(rows: DataFrame, scratch: Scratch) -> None:
-        arrived = rows.where(F.isnull("is_new")).drop("is_new")
-        new_ids = rows.where("is_new").select("line_id")
-        loadable = scratch.stage(tidied(arrived.join(new_ids, "line_id", "left_semi")))
-        rejects = unloadable_lines(arrived, new_ids).withColumn("run_id", F.lit("stream"))
-        concurrently(
-            spark, lambda: add_missing_members(warehouse, loadable), lambda: warehouse.append(QUARANTINE, rejects)
+    def flag_new_lines(lines_and_sightings: DataFrame) -> DataFrame:
+        is_new = F.count("is_new").over(Window.partitionBy("line_id")) > 0
+        return lines_and_sightings.withColumn("is_new", is_new).where(F.isnotnull("batch_id"))
+
+    def apply(arrived: DataFrame, scratch: Scratch) -> None:
+        rejects = with_reasons(arrived.where(~F.col("is_new"))).withColumn("run_id", F.lit("stream"))
+        loadable, _ = concurrently(
+            spark, lambda: scratch.stage(tidied(arrived.where("is_new"))), lambda: warehouse.append(QUARANTINE, rejects)
         )
+        add_missing_members(warehouse, loadable)
         load_facts(warehouse, loadable)
 
-    run_stream("fact_load", union_all([lines, first_sightings.select("line_id", "is_new")]), warehouse, apply, pace)
+    both = union_all([lines, first_sightings.select("line_id", "is_new")])
+    run_stream("fact_load", both, warehouse, apply, pace, flag_new_lines)
     appended = warehouse.read(FACTS).where(F.col("transaction_id") > id_before)
     return with_natural_keys(warehouse, appended).select(
         "invoice_no", "customer_id", "stock_code", "full_date", "invoice_date", "quantity", "unit_price", "total_amount"

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.rules import ALLOWED_DELAY_HOURS, any_of, cleaning_faults, is_late
-from tillworks.functions.dates import day_of, hour_of, month_name, month_of
+from tillworks.functions.dates import day_of, hour_of, month_name, month_number, month_of
 from tillworks.functions.fields import sale_time
-from tillworks.functions.money import MONEY, UNROUNDED_MONEY, booked_amount
+from tillworks.functions.money import MONEY, UNROUNDED_MONEY, booked_amount, unrounded_amount
 from tillworks.operators.frames import named, union_all
 from tillworks.schemas import COLUMNS, FACTS, LINES
 from tillworks.session import concurrently
@@ -153,7 +153,7 @@ def stream_customer_totals(
             F.min("day").alias("first_purchase_date"),
             F.max("day").alias("last_purchase_date"),
             F.count_if(F.col("is_new") & F.isnotnull("invoice_no")).alias("total_orders"),
-            F.sum(F.when(F.col("is_new"), F.col("quantity") * F.col("unit_price"))).alias("unrounded_value"),
+            F.sum(F.when(F.col("is_new"), unrounded_amount())).alias("unrounded_value"),
         )
 
     def apply(changes: DataFrame, _: Scratch) -> None:
@@ -191,13 +191,12 @@ def stream_hourly_revenue(
     figures = {"lines": F.lit(1), "total_quantity": F.col("quantity"), "revenue": F.col("amount")}
     late = lines.where(is_late(sale_time())).select(F.struct("*").alias("late"))
     closes_at = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1 + ALLOWED_DELAY_HOURS))
-    month_number = F.year("hour_start") * 100 + F.month("hour_start")
 
     def apply(rows: DataFrame, _: Scratch) -> None:
         changes = rows.where(F.isnull("late")).drop("late")
         concurrently(
             spark,
-            lambda: _merge(warehouse, HOURLY, changes, keys, month_number, closes_at=closes_at),
+            lambda: _merge(warehouse, HOURLY, changes, keys, month_number("hour_start"), closes_at=closes_at),
             lambda: warehouse.append(LATE_LINES, rows.where(F.isnotnull("late")).select("late.*")),
         )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import UNROUNDED_MONEY
+from tillworks.functions.money import UNROUNDED_MONEY, unrounded_amount
 from tillworks.functions.segments import spend_segment
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
@@ -83,7 +83,7 @@ def stream_segment_upgrades(
 
     # A loadable line's amount stays far below 10^14, which lets it be kept as a compact decimal.
     lines = arriving_lines(table_stream(spark, source, LINES, pace))
-    amounts = lines.withColumn("amount", F.col("total_amount").cast("decimal(18,4)"))
+    amounts = lines.withColumn("amount", unrounded_amount().cast("decimal(18,4)"))
     run_stream(EVENTS, sightings(amounts, ["customer_id", *FINGERPRINT, "amount"]), warehouse, apply, pace)
     return warehouse.read(EVENTS)
 
