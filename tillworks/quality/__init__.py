@@ -8,6 +8,7 @@ from tillworks.quality.conflicts import (
     invoice_header_conflicts,
     product_description_conflicts,
 )
+from tillworks.quality.coverage import report_coverage
 from tillworks.quality.drift import delivery_drift
 from tillworks.quality.validation import (
     fact_grain_violations,
@@ -27,6 +28,7 @@ __all__ = [
     "missing_trading_days",
     "price_outliers",
     "product_description_conflicts",
+    "report_coverage",
     "table_row_counts",
     "warehouse_constraint_audit",
     "warehouse_validation_report",

@@ -180,3 +180,20 @@ SELECT batch_id, attribute, size::BIGINT AS lines, sum(abs(p - q)) / 2 AS distan
     first(q ORDER BY q - p, value NULLS LAST) AS earlier_share, first(p ORDER BY q - p, value NULLS LAST) AS share
 FROM shares WHERE q IS NOT NULL GROUP BY batch_id, attribute, size
 """
+
+REPORT_COVERAGE = """
+SELECT date_trunc('month', invoice_date)::DATE AS sale_month, count(*) AS transaction_count,
+    sum(total_amount) AS total_revenue,
+    coalesce(sum(total_amount) FILTER (c.customer_id IS NULL), 0) AS without_customer,
+    coalesce(sum(total_amount) FILTER (p.product_id IS NULL), 0) AS without_product,
+    coalesce(sum(total_amount) FILTER (k.category_id IS NULL), 0) AS without_category,
+    coalesce(sum(total_amount) FILTER (d.date_id IS NULL), 0) AS without_date,
+    count(*) FILTER (c.customer_id IS NOT NULL AND k.category_id IS NOT NULL AND d.date_id IS NOT NULL) / count(*)
+        AS complete_share
+FROM fact_transactions f
+LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
+LEFT JOIN dim_products p ON p.product_id = f.product_id
+LEFT JOIN categories k ON k.category_id = p.category_id
+LEFT JOIN dim_dates d ON d.date_id = f.date_id
+GROUP BY sale_month
+"""
