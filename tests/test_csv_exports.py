@@ -1,5 +1,6 @@
 """The CSV jobs, compared with Python's csv module. The broken files are made up for the tests."""
 
+import random
 import re
 from collections import defaultdict
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from tests import awkward_data, brute_force
 from tests.support import assert_same_rows, line, rows, run_sql, settings, stored_rows, write_exports, write_tables
-from tillworks import Warehouse, feed, plans, streaming
+from tillworks import Warehouse, feed, plans, reports, streaming
 from tillworks.feed.exports import check_exports
 from tillworks.plans.loads import LoadError
 from tillworks.plans.sql import WAREHOUSE_LOAD_INCREMENTAL
@@ -76,6 +77,20 @@ def test_file_check(spark, exports, target):
     assert_same_rows(Warehouse(spark, target).read("refused_files"), refused)
 
 
+def test_no_file_however_broken_stops_the_others(spark, tmp_path):
+    header, record = awkward_data.HEADER + b"\n", b"1,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland"
+    verdicts = {
+        header + record: "sound",
+        header + record.replace(b"tin jug", b'"' + b'x,""' * 50_000 + b'"'): "sound",
+        header + b"\r".join([record] * 5000): "malformed",
+        header + b'1,7" tray' + b"," * 30_000: "malformed",
+        (header + record).decode().encode("utf-16"): "bad_header",
+        random.Random(1).randbytes(100_000): "bad_header",
+    }
+    checked = feed.csv_file_check(spark, write_exports(tmp_path / "exports", list(verdicts))).orderBy("file_id")
+    assert [row.verdict for row in checked.collect()] == list(verdicts.values())
+
+
 def test_encoding_audit(spark, exports):
     source, files = exports
     expected = []
@@ -137,6 +152,24 @@ def test_a_second_build_replaces_the_first(spark, tmp_path, target):
     assert [row.description for row in Warehouse(spark, target).read("dim_products").collect()] == ["FIRST NAME"]
 
 
+def test_loading_exports_equals_loading_the_same_records(spark, awkward, large_scale, tmp_path):
+    records = sound_records(dict(enumerate(awkward_data.exports())))
+    lines = [line(n) | brute_force.typed(record) for n, (_, _, record) in enumerate(records)]
+    stored = {table: stored_rows(awkward, table) for table in STAR_TABLES}
+    expected = run_sql(write_tables(tmp_path, invoice_lines=lines, **stored), WAREHOUSE_LOAD_INCREMENTAL)
+    assert_same_rows(plans.warehouse_load_from_csv(spark, awkward), expected)
+
+
+def test_a_load_takes_only_files_that_are_new(spark, tmp_path, target):
+    first, second = (awkward_data.HEADER + b"\n%d,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland" % n for n in (1, 2))
+    plans.warehouse_build_from_csv(spark, write_exports(tmp_path / "inbox", [first]), target)
+    inbox = write_exports(tmp_path / "inbox", [first, second, second])
+    for loaded in (1, 0):
+        summary = plans.warehouse_load_from_csv(spark, inbox, target).first()
+        assert (summary.transactions_loaded, summary.transaction_count) == (loaded, 2)
+    assert [row.category_name for row in reports.dashboard_extract(spark, target).collect()] == [None, None]
+
+
 def test_a_strict_build_fails_on_an_unsound_file(spark, awkward, target):
     with pytest.raises(LoadError, match="files are not sound"):
         plans.warehouse_build_from_csv(spark, awkward, target, strict=True)

@@ -8,7 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, distinct_values, grouped, rows, stored_rows, total, write_tables
+from tests.support import (
+    assert_same_rows,
+    distinct_values,
+    grouped,
+    rows,
+    stored_rows,
+    total,
+    write_tables,
+    written_rows,
+)
 from tillworks import models
 
 MEASURES = ["recency_days", "frequency", "monetary"]
@@ -184,6 +193,19 @@ def test_equal_names_get_equal_categories(spark, awkward, large_scale):
         assert predicted in labels
 
 
+def test_only_missing_categories_are_filled_and_only_with_trusted_ones(spark, tmp_path, target):
+    labelled = [("tin jug", 1)] * 100 + [("oak box", 2 + n % 3) for n in range(150)]
+    others = [("Blue Jug", None), ("red jug", 99), ("pine box", None), (None, None)]
+    products = [
+        {"product_id": n, "stock_code": f"S{n}", "description": name, "category_id": category}
+        for n, (name, category) in enumerate(others + labelled)
+    ]
+    source = write_tables(tmp_path / "source", dim_products=products, categories=[{"category_id": n} for n in range(5)])
+    assert sorted(models.dim_products_categorize(spark, source, target).collect()) == [(0, 1, 1.0), (1, 1, 1.0)]
+    filled = [product | {"category_id": 1} for product in products[:2]]
+    assert_same_rows(written_rows(spark, target, "dim_products"), filled + products[2:])
+
+
 @pytest.mark.parametrize(
     "job", [models.customer_clusters, models.customer_churn_scores, models.customer_value_forecast]
 )

@@ -49,6 +49,10 @@ SOUND = "sound"
 STAGED_RECORDS = "staged_records"
 REFUSED_FILES = "refused_files"
 
+_MAX_PARSED_FIELDS = 1000
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{7}}\z"
+
 Encoding = Literal["utf-8", "latin-1"]
 
 
@@ -70,11 +74,11 @@ class CheckedExports:
     def sound_records(self) -> DataFrame:
         return self.records_of(self.sound_files().select("file_id"))
 
-    def as_feed(self) -> DataFrame:
-        """The sound files as raw invoice lines. Each file is a delivery; line_id follows file_id, then position."""
-        sizes = self.sound_files().select("file_id", "records")
-        offsets = accumulate(sizes, [], ["file_id"], sums={"offset": F.col("records")})
-        return self.records_of(stage(offsets.select("file_id", "offset"))).select(
+    def as_feed(self, files: DataFrame, scratch: Scratch) -> DataFrame:
+        """Some sound files as raw invoice lines. Each file is a delivery; line_id follows file_id, then position."""
+        sizes = files.select("file_id", "records")
+        offsets = accumulate(sizes, [], ["file_id"], sums={"offset": F.col("records")}, scratch=scratch)
+        return self.records_of(scratch.stage(offsets.select("file_id", "offset"))).select(
             (F.col("offset") + F.col("record_no")).alias("line_id"), F.col("file_id").alias("batch_id"), *typed_fields()
         )
 
@@ -247,8 +251,12 @@ def csv_profile(spark: SparkSession, source: str, *, encoding: Encoding = "latin
 
 
 def _split_fields(record: Column) -> Column:
+    """Spark's parser fails the whole job on a record with thousands of fields, so such a record never reaches it."""
     schema = ddl(dict.fromkeys([*RAW_FIELDS, "misshapen"], "string"))
-    return F.from_csv(record, schema, {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
+    options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_MAX_PARSED_FIELDS)}
+    is_safe = (F.octet_length(record) < _MAX_PARSED_FIELDS) | record.rlike(_EIGHT_FIELDS)
+    unparsed = F.struct(*(F.lit(None).cast("string").alias(field) for field in RAW_FIELDS), record.alias("misshapen"))
+    return F.when(is_safe, F.from_csv(record, schema, options)).otherwise(unparsed)
 
 
 def _present(field: Column) -> Column:

@@ -1,6 +1,6 @@
 """Models learned from the warehouse. Those that predict return the held-out truth beside the prediction."""
 
-from tillworks.models.categories import product_category_classifier
+from tillworks.models.categories import dim_products_categorize, product_category_classifier
 from tillworks.models.clusters import customer_clusters
 from tillworks.models.customer_outlook import customer_churn_scores, customer_value_forecast
 from tillworks.models.demand import category_demand_forecast
@@ -11,6 +11,7 @@ __all__ = [
     "customer_churn_scores",
     "customer_clusters",
     "customer_value_forecast",
+    "dim_products_categorize",
     "product_category_classifier",
     "product_recommendations",
 ]

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import tidy_name
 from tillworks.operators.joins import lookup
 from tillworks.schemas import CATEGORIES, PRODUCTS
-from tillworks.sources.scratch import stage
+from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import Warehouse
+from tillworks.star.dimensions import assign_categories
+
+PREDICTED_CATEGORIES = "predicted_categories"
 
 HELD_OUT_SHARE = 0.2
 
@@ -40,14 +43,8 @@ def learn_term_votes(training: DataFrame) -> DataFrame:
     )
 
 
-def product_category_classifier(spark: SparkSession, source: str) -> DataFrame:
-    """Predict every named product's category, so that uncategorised products can appear in category reports.
-
-    Each word and word pair of a name votes for the category in which it is commonest, and a name
-    without a known term gets the commonest category. A fifth of the labelled products, drawn by a
-    hash of their id, are ``held_out`` of the learning, so that their accuracy is an honest test.
-    """
-    warehouse = Warehouse(spark, source)
+def predict_categories(warehouse: Warehouse) -> DataFrame:
+    """Each named product with its known category, whether it is held out of the learning, and its predicted one."""
     categories = warehouse.read(CATEGORIES).select("category_id", F.col("category_id").alias("known_category_id"))
     named_products = warehouse.read(PRODUCTS).where(F.isnotnull("description"))
     products = lookup(named_products, categories, "category_id", spread_by="product_id")
@@ -74,3 +71,39 @@ def product_category_classifier(spark: SparkSession, source: str) -> DataFrame:
     return products.join(winners, "product_id", "left").select(
         "product_id", "known_category_id", "held_out", F.coalesce("label", commonest).alias("predicted_category_id")
     )
+
+
+def product_category_classifier(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every named product's category, so that uncategorised products can appear in category reports.
+
+    Each word and word pair of a name votes for the category in which it is commonest, and a name
+    without a known term gets the commonest category. A fifth of the labelled products, drawn by a
+    hash of their id, are ``held_out`` of the learning, so that their accuracy is an honest test.
+    """
+    return predict_categories(Warehouse(spark, source))
+
+
+def dim_products_categorize(
+    spark: SparkSession, source: str, target: str | None = None, *, min_precision: float = 0.8
+) -> DataFrame:
+    """Give products without a known category their predicted one in the product dimension, and return those products.
+
+    A category is handed out only if at least ``min_precision`` of its predictions for held-out products
+    were right. The table ``predicted_categories`` records each change, to tell it from one made by hand.
+    """
+    warehouse = Warehouse.working_copy(spark, source, target)
+    with Scratch(spark) as scratch, warehouse.transaction():
+        predicted = predict_categories(warehouse).withColumnRenamed("predicted_category_id", "category_id")
+        predicted = scratch.stage(predicted)
+        is_right = F.col("category_id") == F.col("known_category_id")
+        trusted = (
+            predicted.where("held_out")
+            .groupBy("category_id")
+            .agg((F.count_if(is_right) / F.count("*")).alias("held_out_precision"))
+            .where(F.col("held_out_precision") >= min_precision)
+        )
+        unlabelled = predicted.where(F.isnull("known_category_id"))
+        chosen = lookup(unlabelled, trusted, "category_id", spread_by="product_id", how="inner")
+        changes = warehouse.append(PREDICTED_CATEGORIES, chosen.select("product_id", *trusted.columns))
+        assign_categories(warehouse, changes)
+    return changes

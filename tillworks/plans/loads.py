@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import loadable_lines, unloadable_lines
-from tillworks.feed.exports import REFUSED_FILES, Encoding, check_exports, refused_files
 from tillworks.feed.rules import constraint_faults
 from tillworks.operators.frames import observed
 from tillworks.plans.run_log import (
@@ -25,13 +24,11 @@ from tillworks.plans.run_log import (
 from tillworks.quality.validation import format_validation, row_count, validation_summary
 from tillworks.schemas import DATES, FACTS, LINES, MONTHLY_METRICS, STAR_TABLES
 from tillworks.session import concurrently
-from tillworks.sources.csv_exports import open_exports
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.dimensions import DIMENSIONS, upsert_dimension
 from tillworks.star.facts import load_facts
-from tillworks.star.ids import restart_ids
-from tillworks.star.monthly import mark_stale, refresh_monthly_metrics
+from tillworks.star.monthly import refresh_monthly_metrics
 
 logger = logging.getLogger(__name__)
 
@@ -100,33 +97,6 @@ def load_feed(run: Run, lines: DataFrame, scratch: Scratch, strict: bool = False
     finish_load(run, stored_facts + run.figures["transactions_loaded"])
 
 
-def warehouse_build_from_csv(
-    spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8", strict: bool = False
-) -> DataFrame:
-    """Build a warehouse from nothing but the CSV exports in ``source``, and return the run's summary.
-
-    Whatever star schema ``target`` held is replaced. Files that are not sound go to ``refused_files``
-    and unloadable records to ``unloadable_lines``; with ``strict``, corrupt input fails the build instead.
-    """
-    warehouse = Warehouse.for_output(spark, target)
-    with Scratch(spark) as scratch, logged_run(warehouse, "build") as run:
-        for table in STAR_TABLES:
-            warehouse.create(table)
-            restart_ids(warehouse, table)
-        mark_stale(warehouse)
-
-        run.enter("extract")
-        checked = check_exports(open_exports(spark, source), scratch, encoding)
-        refused, counted = observed(refused_files(checked.exports, checked.verdicts), files_refused=F.count("*"))
-        lines, _ = concurrently(spark, checked.as_feed, lambda: warehouse.replace(REFUSED_FILES, refused))
-        run.figures |= counted.get
-        if strict and run.figures["files_refused"]:
-            raise LoadError(f"{run.figures['files_refused']} files are not sound")
-
-        load_feed(run, lines, scratch, strict)
-    return run.logged_row().select("files_refused", "rows_extracted", *TABLE_SIZES, "month_count", *FACT_CHECKS)
-
-
 def warehouse_load_incremental(
     spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False
 ) -> DataFrame:

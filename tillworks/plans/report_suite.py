@@ -32,7 +32,6 @@ def report_suite_timed_run(spark: SparkSession, source: str, target: str | None
     """
     output = Warehouse.working_copy(spark, source, target)
     with output.transaction():
-        output.ensure(TIMING_LOG)
         timings = []
         for log_id, report in enumerate(REPORTS, start=last_id(output, TIMING_LOG) + 1):
             began = time.monotonic()

@@ -91,6 +91,5 @@ def logged_run(warehouse: Warehouse, job: str, batch_id: int | None = None) -> I
 
 def finished_batches(warehouse: Warehouse) -> DataFrame:
     """The log rows of the deliveries that are loaded."""
-    if not warehouse.has(RUN_LOG):
-        warehouse.create(RUN_LOG, RUN_LOG_COLUMNS)
+    warehouse.ensure(RUN_LOG, columns=RUN_LOG_COLUMNS)
     return warehouse.read(RUN_LOG).where((F.col("status") == SUCCEEDED) & F.isnotnull("batch_id"))

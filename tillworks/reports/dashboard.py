@@ -1,12 +1,16 @@
 """Tables that feed the dashboard tool."""
 
+from collections.abc import Sequence
+from itertools import product
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import weekday_number
 from tillworks.functions.money import growth_pct, money_sum, rounded_quotient
 from tillworks.functions.segments import spend_segment
-from tillworks.operators.frames import named, rows_of
+from tillworks.operators.frames import rows_of, spread
 from tillworks.operators.joins import lookup
 from tillworks.reports.business import sales_by
 from tillworks.schemas import CUSTOMERS, DATES, FACTS
@@ -48,6 +52,35 @@ def dashboard_extract(spark: SparkSession, source: str, target: str | None = Non
     return Warehouse.for_output(spark, target).publish("dashboard_extract", extract)
 
 
+def headline_figures(facts: DataFrame, attributes: Sequence[str], cells: Sequence[dict[str, Any]]) -> DataFrame:
+    """Transactions, exact distinct orders and customers, revenue and mean order value, for overlapping groups.
+
+    Each of ``cells`` files every fact in one group, by deriving the group's keys from the fact's
+    ``attributes``. Facts are first reduced to orders and customers, and each of those is brought into
+    one task. Only then are they repeated per cell, so the repeated rows are never shuffled.
+    """
+    identity, keys = ["invoice_no", "customer_id"], list(cells[0])
+    is_customer_row = F.grouping("customer_id") == 0
+    members = facts.groupingSets([[*attributes, member] for member in identity], *attributes, *identity).agg(
+        F.when(is_customer_row, F.count("*")).alias("facts"),
+        F.when(is_customer_row, F.sum("total_amount")).alias("total_amount"),
+    )
+    return (
+        spread(members, *identity)
+        .select(rows_of(*cells), *identity, "facts", "total_amount")
+        .groupBy(*keys, *identity)
+        .agg(F.sum("facts").alias("facts"), F.sum("total_amount").alias("total_amount"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("facts").alias("transaction_count"),
+            F.count("invoice_no").alias("total_orders"),
+            F.count("customer_id").alias("unique_customers"),
+            money_sum().alias("total_revenue"),
+            rounded_quotient(money_sum(), F.count("invoice_no")).alias("avg_order_value"),
+        )
+    )
+
+
 def revenue_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write headline figures for every combination of year, country and category, with all subtotals.
 
@@ -55,22 +88,10 @@ def revenue_cube(spark: SparkSession, source: str, target: str | None = None) ->
     """
     warehouse = Warehouse(spark, source)
     facts = with_category(warehouse, facts_with_country(warehouse, "left")).withColumn("year", F.year("invoice_date"))
-    flags = {"by_year": "year", "by_country": "country", "by_category": "category_name"}
-    axes = list(flags.values())
-
-    # Reducing to distinct orders and customers first keeps the eightfold expansion of the cube small.
-    identity = ["invoice_no", "customer_id"]
-    members = facts.groupingSets([[*axes, member] for member in identity], *axes, *identity).agg(
-        F.count("*").alias("facts"), F.sum("total_amount").alias("total_amount")
-    )
-    is_customer_row = F.col("invoice_no").isNull()
-    subsets = [[axis for bit, axis in enumerate(axes) if mask >> bit & 1] for mask in range(2 ** len(axes))]
-    cells = members.groupingSets([[*subset, *identity] for subset in subsets], *axes, *identity).agg(
-        *((F.grouping(axis) == 0).alias(flag) for flag, axis in flags.items()),
-        F.sum(F.when(is_customer_row, F.col("facts"))).alias("facts"),
-        F.sum(F.when(is_customer_row, F.col("total_amount"))).alias("total_amount"),
-    )
-    cube = cells.groupBy(*flags, *axes).agg(*_headline_figures(F.count("invoice_no"), F.count("customer_id")))
+    axes = {"by_year": "year", "by_country": "country", "by_category": "category_name"}
+    subsets = (dict(zip(axes, flags, strict=True)) for flags in product([True, False], repeat=len(axes)))
+    cells = [kept | {axis: F.when(F.lit(kept[flag]), F.col(axis)) for flag, axis in axes.items()} for kept in subsets]
+    cube = headline_figures(facts, list(axes.values()), cells)
     return Warehouse.for_output(spark, target).publish("revenue_cube", cube)
 
 
@@ -85,39 +106,34 @@ def dashboard_page_datasets(
     day fall under ``Unknown``, so every dataset but the top products adds up to the headline.
     """
     warehouse = Warehouse(spark, source)
-    best_sellers = (
-        sales_by(warehouse.read(FACTS).dropna(subset=["product_id"]), "product_id")
-        .orderBy(F.desc("total_amount"), "product_id")
-        .take(top_count)
-    )
-    is_best_seller = F.col("product_id").isin([row.product_id for row in best_sellers])
-    product = F.concat_ws(" ", F.coalesce("stock_code", F.col("product_id").cast("string")), "product_name")
-    attributes = ["year", "quarter", "month", "day_name", "country", "customer_segment", "category_name", "product"]
-    flat = flat_facts(warehouse).withColumn("product", F.when(is_best_seller, product))
-    year = F.col("year")
+    flat = flat_facts(warehouse).withColumn("best_seller", _best_seller_label(warehouse, top_count))
+    attributes = ["year", "quarter", "month", "day_name", "country", "customer_segment", "category_name", "best_seller"]
+    year = F.col("year").cast("string")
     labels = {
         "headline": F.lit("All sales"),
         "monthly_trend": F.concat(year, F.lit("-"), F.lpad(F.col("month").cast("string"), 2, "0")),
-        "top_products": F.col("product"),
         "countries": F.col("country"),
         "segments": F.col("customer_segment"),
-        "years": year.cast("string"),
+        "years": year,
         "quarters": F.concat(year, F.lit("-Q"), "quarter"),
         "categories": F.col("category_name"),
         "weekdays": F.col("day_name"),
     }
-    dataset, label = F.col("dataset"), F.col("label")
-    figures = (
-        sales_by(flat, *attributes, "invoice_no", "customer_id")
-        .select(rows_of(*({"dataset": name, "label": value} for name, value in labels.items())), "*")
-        .where(label.isNotNull() | (dataset != "top_products"))
-        .groupBy(dataset, F.coalesce(label, F.lit(UNKNOWN)).alias("label"))
-        .agg(*_headline_figures(F.count_distinct("invoice_no"), F.count_distinct("customer_id")))
-    )
+    cells = [{"dataset": name, "label": F.coalesce(label, F.lit(UNKNOWN))} for name, label in labels.items()]
+    cells.append({"dataset": "top_products", "label": F.col("best_seller")})
+    figures = headline_figures(flat, attributes, cells).where(F.isnotnull("label"))
     with Scratch(spark) as scratch:
         return Warehouse.for_output(spark, target).publish("dashboard_pages", _arranged(scratch.stage(figures)))
 
 
+def _best_seller_label(warehouse: Warehouse, count: int) -> Column:
+    """The code and name of a flat fact's product if that is among the best sellers by revenue, else null."""
+    sales = sales_by(warehouse.read(FACTS).dropna(subset=["product_id"]), "product_id")
+    best_sellers = [row.product_id for row in sales.orderBy(F.desc("total_amount"), "product_id").take(count)]
+    label = F.concat_ws(" ", F.coalesce("stock_code", F.col("product_id").cast("string")), "product_name")
+    return F.when(F.col("product_id").isin(best_sellers), label)
+
+
 def _arranged(figures: DataFrame) -> DataFrame:
     """Dataset rows with their page, display position, revenue share and growth."""
     dataset, label, revenue = F.col("dataset"), F.col("label"), F.col("total_revenue")
@@ -137,15 +153,3 @@ def _arranged(figures: DataFrame) -> DataFrame:
         F.try_divide(revenue.cast("double"), total).alias("revenue_share"),
         F.when(period.isNotNull(), growth_pct(revenue, F.max(revenue).over(year_before))).alias("yoy_growth_pct"),
     )
-
-
-def _headline_figures(orders: Column, customers: Column) -> list[Column]:
-    return named(
-        {
-            "transaction_count": F.sum("facts"),
-            "total_orders": orders,
-            "unique_customers": customers,
-            "total_revenue": money_sum(),
-            "avg_order_value": rounded_quotient(money_sum(), orders),
-        }
-    )

@@ -12,6 +12,9 @@ TIMING_LOG = "query_performance_log"
 
 STAR_TABLES = (CUSTOMERS, PRODUCTS, DATES, FACTS)
 
+# No load creates these tables, so they read as empty until somebody does.
+OPTIONAL_TABLES = (CATEGORIES, TIMING_LOG)
+
 # The eight fields of an invoice line as the shop exports them, in the order of the CSV header.
 RAW_TYPES = {
     "invoice_no": "string",

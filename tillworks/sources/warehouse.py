@@ -29,7 +29,7 @@ PartitionFilter = Callable[[dict[str, str]], bool]
 
 MAX_APPENDED_FOLDERS = 30
 
-_INHERITED_TABLES = (*schemas.STAR_TABLES, schemas.CATEGORIES, schemas.TIMING_LOG)
+_INHERITED_TABLES = schemas.STAR_TABLES + schemas.OPTIONAL_TABLES
 
 
 class Warehouse:
@@ -77,9 +77,11 @@ class Warehouse:
         """The Parquet folders that make up a table now, which is all that an outside tool needs."""
         if table in self._tables:
             return [path if ":" in path else f"{self.folder}/{path}" for path in self._tables[table]["folders"]]
-        if not self.has(table):
-            raise FileNotFoundError(f"no table {table} in {self.folder}")
-        return [self._plain_location(table)]
+        if self.has(table):
+            return [self._plain_location(table)]
+        if table in schemas.OPTIONAL_TABLES:
+            return []
+        raise FileNotFoundError(f"no table {table} in {self.folder}")
 
     def partitions(self, table: str) -> list[dict[str, str]]:
         """The partition values of each of a table's folders; empty for a folder that is not partitioned."""
@@ -95,14 +97,14 @@ class Warehouse:
         return self._scan(table, self.columns(table), locations)
 
     def create(self, table: str, columns: dict[str, str] | None = None) -> None:
-        """Make a table exist and be empty, whatever it held."""
+        """Make a table exist and be empty, whatever it held. A declared table needs no ``columns``."""
         self._set(table, columns or schemas.COLUMNS[table], [])
 
-    def ensure(self, *tables: str) -> None:
-        """Create those of the declared tables that do not exist yet."""
+    def ensure(self, *tables: str, columns: dict[str, str] | None = None) -> None:
+        """Create those of the tables that do not exist yet."""
         for table in tables:
             if not self.has(table):
-                self.create(table)
+                self.create(table, columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""

@@ -105,6 +105,14 @@ def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
     concurrently(warehouse.spark, *extensions)
 
 
+def assign_categories(warehouse: Warehouse, assignments: DataFrame) -> None:
+    """Set the category of some products, given as one row of product_id and category_id each. No load changes it."""
+    assigned = assignments.select("product_id", F.col("category_id").alias("assigned"))
+    products = warehouse.read(PRODUCTS).join(assigned, "product_id", "left")
+    changed = products.withColumn("category_id", F.coalesce("assigned", "category_id")).drop("assigned")
+    warehouse.replace(PRODUCTS, changed)
+
+
 def dim_dates_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the feed's new sale days to the date dimension, leaving known days alone."""
     days = tidied(faultless(read_table(spark, source, LINES)))

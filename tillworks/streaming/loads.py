@@ -36,9 +36,8 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
     records and units per sale day.
     """
     warehouse = Warehouse.for_output(spark, target)
-    if not warehouse.has(STAGED_FILES):
-        warehouse.create(STAGED_FILES, {"digest": "string", "file_id": "bigint"})
-        warehouse.create(STAGED_RECORDS, {"file_id": "bigint", "record_no": "bigint", **RAW_TYPES})
+    warehouse.ensure(STAGED_FILES, columns={"digest": "string", "file_id": "bigint"})
+    warehouse.ensure(STAGED_RECORDS, columns={"file_id": "bigint", "record_no": "bigint", **RAW_TYPES})
     is_archive = Warehouse(spark, source).has(FILES)
 
     def landed_exports(arrivals: DataFrame) -> Exports:

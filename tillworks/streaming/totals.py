@@ -206,8 +206,7 @@ def stream_hourly_revenue(
 
 def _with_table(spark: SparkSession, target: str | None, table: str) -> Warehouse:
     warehouse = Warehouse.for_output(spark, target)
-    if not warehouse.has(table):
-        warehouse.create(table, _TABLES[table])
+    warehouse.ensure(table, columns=_TABLES[table])
     return warehouse
 
 
