@@ -10,8 +10,8 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import combinations
 
-from tillworks.feed.exports import MISSING_MARKS
 from tillworks.schemas import CSV_HEADER, RAW_FIELDS
+from tillworks.sources.csv_fields import MISSING_MARKS
 
 
 def csv_records(content: bytes, encoding: str = "utf-8") -> list[list[str | None]] | None:
@@ -20,7 +20,7 @@ def csv_records(content: bytes, encoding: str = "utf-8") -> list[list[str | None
     if next(filter(None, re.split("\r?\n", text)), None) != ",".join(CSV_HEADER):
         return None
     _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    return [[None if field in ("", *MISSING_MARKS) else field for field in record] for record in records]
+    return [[None if field in MISSING_MARKS else field for field in record] for record in records]
 
 
 def typed(record: list[str | None]) -> dict:

@@ -1,5 +1,6 @@
 """The CSV jobs, compared with Python's csv module. The broken files are made up for the tests."""
 
+import csv
 import random
 import re
 from collections import defaultdict
@@ -15,6 +16,7 @@ from tillworks.plans.loads import LoadError
 from tillworks.plans.sql import WAREHOUSE_LOAD_INCREMENTAL
 from tillworks.schemas import CSV_HEADER, RAW_FIELDS, STAR_TABLES
 from tillworks.sources.csv_exports import archived_exports, exports_at
+from tillworks.sources.csv_fields import parse_records
 from tillworks.sources.scratch import Scratch
 
 
@@ -196,6 +198,20 @@ def test_files_shared_among_tasks_read_like_small_ones(spark, tmp_path, awkward,
         assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("single_task_bytes", [10, 10**6])
+def test_any_text_survives_being_written_as_csv(spark, tmp_path, single_task_bytes):
+    chance = random.Random(2)
+    characters = 'ab ,,""\n\r\t\\#\0é😀\x85\u2028\ufeff\ufffd\uffff'
+    records = [["".join(chance.choices(characters, k=chance.randrange(5))) for _ in RAW_FIELDS] for _ in range(2000)]
+    path = tmp_path / "export.csv"
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([CSV_HEADER, *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+        parsed = parse_records(exports_at(spark, [f"file:{path}"], single_task_bytes=single_task_bytes).records)
+        _, *found = parsed.orderBy("record_no").select(*RAW_FIELDS).fillna("").collect()
+    assert [(wanted, got) for wanted, got in zip(records, map(list, found), strict=True) if wanted != got] == []
+
+
 def test_a_quote_that_never_closes_does_not_gather_the_file_in_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillworks.sources.csv_records.MAX_RECORD_LINES", 10)
     folder = Path(write_exports(tmp_path / "exports", [awkward_data.HEADER + b'\n1,S1,"open' + b"\nline" * 94]))

@@ -1,60 +1,29 @@
-"""Parsing, checking and profiling the shop's CSV exports.
+"""Checking, staging and profiling the shop's CSV exports.
 
 Every job takes either a folder of CSV files or a folder with an ``invoice_files`` archive table.
 """
 
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.fields import sale_time
-from tillworks.functions.text import as_latin1, as_utf8, latin1_bytes
-from tillworks.operators.frames import named, rows_of, union_all
+from tillworks.functions.text import as_utf8, latin1_bytes
+from tillworks.operators.frames import rows_of, union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import accumulate
-from tillworks.schemas import CSV_HEADER, RAW_FIELDS, RAW_TYPES, ddl
+from tillworks.schemas import CSV_HEADER, RAW_FIELDS
 from tillworks.session import concurrently
 from tillworks.sources.csv_exports import Exports, open_exports
+from tillworks.sources.csv_fields import Encoding, parse_records, typed_fields
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import Warehouse
 
-# Texts that stand for a missing value when they are a whole field, besides the empty text.
-MISSING_MARKS = (
-    "NA",
-    "N/A",
-    "n/a",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
-# How the two numeric fields must be written.
-NUMBER_PATTERNS = {"quantity": r"\A-?[0-9]{1,9}\z", "unit_price": r"\A-?[0-9]{1,14}(\.[0-9]{1,4})?\z"}
-
 SOUND = "sound"
 STAGED_RECORDS = "staged_records"
 REFUSED_FILES = "refused_files"
 
-_MAX_PARSED_FIELDS = 1000
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{7}}\z"
-
-Encoding = Literal["utf-8", "latin-1"]
-
 
 @dataclass(frozen=True)
 class CheckedExports:
@@ -90,47 +59,6 @@ def check_exports(exports: Exports, scratch: Scratch, encoding: Encoding = "utf-
     return CheckedExports(exports, verdicts, parsed.where(F.col("record_no") > 0))
 
 
-def parse_records(records: DataFrame, encoding: Encoding = "utf-8") -> DataFrame:
-    """Records with their eight fields as text, missing values as null.
-
-    ``is_header`` and ``is_malformed`` always judge the UTF-8 reading, which is the one that gets loaded.
-    ``misshapen`` holds the whole record if it does not have exactly eight fields.
-    """
-    if encoding not in ("utf-8", "latin-1"):
-        raise ValueError(f"unknown encoding {encoding!r}: use 'utf-8' or 'latin-1'")
-    text, fields = F.col("text"), F.col("fields")
-    parsed = records.withColumn("text", as_utf8(F.col("raw"))).withColumn("fields", _split_fields(text))
-    if encoding == "latin-1":
-        latin1 = as_latin1("raw")
-        parsed = parsed.withColumn("reading", F.when(latin1 == text, fields).otherwise(_split_fields(latin1)))
-    else:
-        parsed = parsed.withColumn("reading", fields)
-    price = _present(fields["unit_price"])
-    is_well_formed = (
-        fields["misshapen"].isNull()
-        & fields["quantity"].isNotNull()
-        & fields["quantity"].rlike(NUMBER_PATTERNS["quantity"])
-        & (price.isNull() | price.rlike(NUMBER_PATTERNS["unit_price"]))
-    )
-    return parsed.select(
-        "file_id",
-        "record_no",
-        ((F.col("record_no") == 0) & (text == ",".join(CSV_HEADER))).alias("is_header"),
-        (~is_well_formed).alias("is_malformed"),
-        fields["misshapen"].alias("misshapen"),
-        *(_present(F.col("reading")[field]).alias(field) for field in RAW_FIELDS),
-    )
-
-
-def typed_fields() -> list[Column]:
-    """The fields of a parsed record in the feed's declared types; a number that is not valid is null."""
-    numbers = {
-        field: F.when(F.col(field).rlike(pattern), F.col(field).try_cast(RAW_TYPES[field]))
-        for field, pattern in NUMBER_PATTERNS.items()
-    }
-    return named({field: numbers.get(field, F.col(field)) for field in RAW_FIELDS})
-
-
 def file_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: ``empty``, ``bad_header``, ``malformed`` or ``sound``, with record counts if it has the header."""
     is_record = F.col("record_no") > 0
@@ -248,16 +176,3 @@ def csv_profile(spark: SparkSession, source: str, *, encoding: Encoding = "latin
         )
         .orderBy("position")
     )
-
-
-def _split_fields(record: Column) -> Column:
-    """Spark's parser fails the whole job on a record with thousands of fields, so such a record never reaches it."""
-    schema = ddl(dict.fromkeys([*RAW_FIELDS, "misshapen"], "string"))
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_MAX_PARSED_FIELDS)}
-    is_safe = (F.octet_length(record) < _MAX_PARSED_FIELDS) | record.rlike(_EIGHT_FIELDS)
-    unparsed = F.struct(*(F.lit(None).cast("string").alias(field) for field in RAW_FIELDS), record.alias("misshapen"))
-    return F.when(is_safe, F.from_csv(record, schema, options)).otherwise(unparsed)
-
-
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_MARKS), field)

@@ -39,32 +39,34 @@ def rejected_lines_repair(spark: SparkSession, source: str) -> DataFrame:
     mendable = any_of(faults[name] for name in MENDABLE_FIELDS)
     beyond_repair = any_of(broken for name, broken in faults.items() if name not in MENDABLE_FIELDS)
     damaged = stage(first_copies(lines.where(mendable & ~beyond_repair), carried=_ARRIVAL))
+    changes = {
+        field: F.when(faults[name], F.col(f"other_{field}")).otherwise(F.col(field))
+        for name, field in MENDABLE_FIELDS.items()
+    }
+    changed = F.concat_ws(",", *(F.when(faults[name], field) for name, field in MENDABLE_FIELDS.items()))
+    mended = stage(_with_substitutes(warehouse, damaged).withColumns(changes | {"mended": changed}))
+    return first_copies(faultless(mended), carried=(*_ARRIVAL, "mended")).select(*lines.columns, "mended")
+
 
+def _with_substitutes(warehouse: Warehouse, damaged: DataFrame) -> DataFrame:
+    """Lines with the best stand-in for each mendable field, as ``other_<field>``; null where there is none."""
     headers = (
-        lines.select("invoice_no", customer_number().alias("customer"), sale_time().alias("time"))
+        warehouse.read(LINES)
+        .select("invoice_no", customer_number().alias("customer"), sale_time().alias("time"))
         .groupBy("invoice_no")
         .agg(_agreed("customer").alias("agreed_customer"), _agreed("time").alias("agreed_time"))
     )
-    names = warehouse.read(PRODUCTS).groupBy("stock_code").agg(F.min("description").alias("listed_name"))
-    informed = lookup(damaged, headers, "invoice_no", spread_by="line_id")
-    informed = lookup(informed, names, "stock_code", spread_by="line_id", keys_from=damaged)
-
+    names = warehouse.read(PRODUCTS).groupBy("stock_code").agg(F.min("description").alias("other_description"))
+    with_header = lookup(damaged, headers, "invoice_no", spread_by="line_id")
     bare_number = customer_number(F.regexp_replace(trimmed("customer_id"), ZERO_DECIMALS, ""))
-    year_first, day_first = (
-        sale_time(F.regexp_replace(trimmed("invoice_date"), *spelling)) for spelling in (YEAR_FIRST, DAY_FIRST)
+    spellings = {"year_first": YEAR_FIRST, "day_first": DAY_FIRST}
+    return (
+        lookup(with_header, names, "stock_code", spread_by="line_id", keys_from=damaged)
+        .withColumn("other_customer_id", F.coalesce(bare_number, "agreed_customer").cast("string"))
+        .withColumns({name: F.regexp_replace(trimmed("invoice_date"), *rule) for name, rule in spellings.items()})
+        .withColumn("sold_at", F.coalesce(sale_time("year_first"), "agreed_time", sale_time("day_first")))
+        .withColumn("other_invoice_date", sale_time_text(F.col("sold_at")))
     )
-    substitutes = {
-        "customer_id": F.coalesce(bare_number, "agreed_customer").cast("string"),
-        "invoice_date": sale_time_text(F.coalesce(year_first, "agreed_time", day_first)),
-        "description": F.col("listed_name"),
-    }
-    changes = {
-        field: F.when(faults[name], substitutes[field]).otherwise(F.col(field))
-        for name, field in MENDABLE_FIELDS.items()
-    }
-    changed = F.concat_ws(",", *(F.when(faults[name], field) for name, field in MENDABLE_FIELDS.items()))
-    mended = stage(informed.withColumns(changes | {"mended": changed}))
-    return first_copies(faultless(mended), carried=(*_ARRIVAL, "mended")).select(*lines.columns, "mended")
 
 
 def _agreed(column: str) -> Column:

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import SECONDS_PER_HOUR, seconds_between
+from tillworks.functions.dates import hours, seconds_between
 from tillworks.functions.fields import is_cancellation, is_customer_number, is_sale_time
 from tillworks.functions.money import booked_amount, booked_price
 from tillworks.functions.text import trimmed
@@ -79,7 +79,7 @@ def delay_seconds(sold_at: Column) -> Column:
 
 def is_late(sold_at: Column) -> Column:
     """Whether a line missed the allowed delay. A line without a sale time is not late."""
-    return _holds(delay_seconds(sold_at) > ALLOWED_DELAY_HOURS * SECONDS_PER_HOUR)
+    return _holds(F.col("received_at") - sold_at > hours(ALLOWED_DELAY_HOURS))
 
 
 def _too_long(text: Column | str) -> Column:

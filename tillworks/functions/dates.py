@@ -52,7 +52,12 @@ def month_number(time: Column | str) -> Column:
 
 def hour_of(time: Column | str = "invoice_date") -> Column:
     """A time cut to the start of its hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
+    return day_of(time).cast("timestamp_ntz") + hours(F.hour(time))
+
+
+def hours(number: Column | int) -> Column:
+    """An interval of whole hours."""
+    return F.lit(number).cast("interval hour")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

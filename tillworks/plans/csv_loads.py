@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.exports import REFUSED_FILES, Encoding, check_exports, refused_files
+from tillworks.feed.exports import REFUSED_FILES, check_exports, refused_files
 from tillworks.operators.frames import observed
 from tillworks.operators.joins import lookup
 from tillworks.plans.loads import LoadError, load_feed
@@ -11,6 +11,7 @@ from tillworks.plans.run_log import FACT_CHECKS, MEMBERS_LOADED, TABLE_SIZES, Ru
 from tillworks.schemas import STAR_TABLES
 from tillworks.session import concurrently
 from tillworks.sources.csv_exports import open_exports
+from tillworks.sources.csv_fields import Encoding
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 from tillworks.star.ids import restart_ids

@@ -42,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self.files = FileSystem(spark, folder)
         self.folder = self.files.qualified(folder)
+        self._latest_scans: dict[str, tuple[tuple, DataFrame]] = {}
         self._load()
 
     @classmethod
@@ -88,13 +89,18 @@ class Warehouse:
         return [_partition_values(location) for location in self.locations(table)]
 
     def read(self, table: str, partitions: PartitionFilter | None = None) -> DataFrame:
-        """A table's rows. Partition folders that fail the filter are not even listed."""
+        """A table's rows. Partition folders that fail the filter are not even listed, and the others only once."""
         locations = [
             location
             for location in self.locations(table)
             if partitions is None or not _partition_values(location) or partitions(_partition_values(location))
         ]
-        return self._scan(table, self.columns(table), locations)
+        wanted = (self.columns(table), locations)
+        opened, rows = self._latest_scans.get(table, (None, None))
+        if opened != wanted:
+            rows = self._scan(table, *wanted)
+            self._latest_scans[table] = (wanted, rows)
+        return rows
 
     def create(self, table: str, columns: dict[str, str] | None = None) -> None:
         """Make a table exist and be empty, whatever it held. A declared table needs no ``columns``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, tidied, with_reasons
-from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, check_exports, refused_files, typed_fields
+from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, check_exports, refused_files
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import union_all
@@ -12,6 +12,7 @@ from tillworks.plans.loads import QUARANTINE
 from tillworks.schemas import FACTS, FILES, LINES, RAW_TYPES, STAR_TABLES
 from tillworks.session import concurrently
 from tillworks.sources.csv_exports import Exports, archived_exports, exports_at
+from tillworks.sources.csv_fields import typed_fields
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 from tillworks.star.dimensions import add_missing_members

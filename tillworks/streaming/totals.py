@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.rules import ALLOWED_DELAY_HOURS, any_of, cleaning_faults, is_late
-from tillworks.functions.dates import day_of, hour_of, month_name, month_number, month_of
+from tillworks.functions.dates import day_of, hour_of, hours, month_name, month_number, month_of
 from tillworks.functions.fields import sale_time
 from tillworks.functions.money import MONEY, UNROUNDED_MONEY, booked_amount, unrounded_amount
 from tillworks.operators.frames import named, union_all
@@ -190,7 +190,7 @@ def stream_hourly_revenue(
     counted = sightings(punctual, [*keys, *FINGERPRINT, "quantity", "amount"]).where("is_new")
     figures = {"lines": F.lit(1), "total_quantity": F.col("quantity"), "revenue": F.col("amount")}
     late = lines.where(is_late(sale_time())).select(F.struct("*").alias("late"))
-    closes_at = F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1 + ALLOWED_DELAY_HOURS))
+    closes_at = F.col("hour_start") + hours(1 + ALLOWED_DELAY_HOURS)
 
     def apply(rows: DataFrame, _: Scratch) -> None:
         changes = rows.where(F.isnull("late")).drop("late")
