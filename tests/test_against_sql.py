@@ -60,5 +60,6 @@ def test_other_jobs_on_empty_tables(on_empty, job):
         "csv_profile": 8,
         "report_suite_timed_run": 7,
         "warehouse_build_from_csv": 1,
+        "warehouse_load_from_csv": 1,
     }
     assert len(on_empty[job].result()) == fixed_sizes.get(job, 0)

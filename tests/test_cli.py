@@ -40,6 +40,11 @@ def test_options_and_target_reach_the_job(spark, source, target):
     assert [row["line_id"] for row in written_rows(spark, target, "clean_transactions")] == [1]
 
 
+def test_a_missing_table_ends_in_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="tillworks: no table fact_transactions"):
+        cli.main(["top_products", str(tmp_path)])
+
+
 def test_times_are_read_from_the_command_line(capsys, source):
     cli.main(["product_frequency", source, "--start", "2023-05-02", "--end", "2023-05-02T10:00", "--more-than", "1"])
     assert "TIN JUG" in capsys.readouterr().out

@@ -44,11 +44,11 @@ def test_churn_scores_beat_recency_and_a_constant(spark, large_sample):
     assert ((probability - churned) ** 2).mean() < churned.var(ddof=0)
 
 
-def test_the_value_forecast_is_close_for_each_customer_and_in_total(spark, large_sample):
+def test_the_value_forecast_beats_repeating_the_last_half_year(spark, large_sample):
     spend = as_pandas(models.customer_value_forecast(spark, large_sample)).astype(float)
     errors = spend[["predicted_spend", "previous_spend"]].sub(spend.actual_spend, axis=0).abs().mean()
-    assert errors.predicted_spend <= 1.25 * errors.previous_spend
-    assert spend.predicted_spend.sum() == pytest.approx(spend.actual_spend.sum(), rel=0.35)
+    assert errors.predicted_spend < errors.previous_spend
+    assert spend.predicted_spend.sum() == pytest.approx(spend.actual_spend.sum(), rel=0.2)
 
 
 def test_the_demand_forecast_beats_repeating_last_week(spark, large_sample):

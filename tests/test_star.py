@@ -40,6 +40,14 @@ def test_recomputed_customers_show_no_drift(spark, awkward, target):
     assert all(row["value_drift"] == 0 for row in rows(star.dim_customers_recompute(spark, awkward, target)))
 
 
+def test_appending_facts_only_adds_to_the_customers(spark, awkward, target):
+    buyers = {row["customer_id"] for row in rows(star.fact_append(spark, awkward, target))}
+    stored = stored_rows(awkward, "dim_customers")
+    after = {row["customer_id"]: row for row in written_rows(spark, target, "dim_customers")}
+    assert after.keys() == buyers | {row["customer_id"] for row in stored}
+    assert [after[row["customer_id"]] for row in stored] == stored
+
+
 def test_a_fact_books_the_rounded_price_and_a_customer_the_unrounded_one(spark, tmp_path, target):
     source = write_tables(tmp_path / "feed", invoice_lines=[line(1, quantity=100, unit_price="1.005")])
     assert star.fact_append(spark, source, target).first().total_amount == Decimal("101.00")

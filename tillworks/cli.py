@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tillworks.jobs import JOBS
+from tillworks.plans.loads import LoadError
 from tillworks.quality.validation import format_validation, warehouse_validation_report
 from tillworks.reports.views import run_statement
 from tillworks.session import build_session
@@ -38,7 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = job(build_session(f"tillworks {job.__name__}"), **options)
+    try:
+        result = job(build_session(f"tillworks {job.__name__}"), **options)
+    except (FileNotFoundError, LoadError) as error:
+        raise SystemExit(f"tillworks: {error}") from error
     if save_as and as_csv:
         result.write.csv(save_as, **_CSV_OPTIONS)
     elif save_as:

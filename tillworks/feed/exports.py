@@ -43,9 +43,9 @@ class CheckedExports:
     def sound_records(self) -> DataFrame:
         return self.records_of(self.sound_files().select("file_id"))
 
-    def as_feed(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        """Some sound files as raw invoice lines. Each file is a delivery; line_id follows file_id, then position."""
-        sizes = files.select("file_id", "records")
+    def as_feed(self, scratch: Scratch) -> DataFrame:
+        """The sound files as raw invoice lines. Each file is a delivery; line_id follows file_id, then position."""
+        sizes = self.sound_files().select("file_id", "records")
         offsets = accumulate(sizes, [], ["file_id"], sums={"offset": F.col("records")}, scratch=scratch)
         return self.records_of(scratch.stage(offsets.select("file_id", "offset"))).select(
             (F.col("offset") + F.col("record_no")).alias("line_id"), F.col("file_id").alias("batch_id"), *typed_fields()

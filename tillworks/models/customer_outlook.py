@@ -7,7 +7,7 @@ What really happened afterwards is returned beside each prediction.
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.customers.value import customer_facts
@@ -72,18 +72,20 @@ def customer_churn_scores(spark: SparkSession, source: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's predicted spend in the next half year, beside the previous half year's and the actual one.
 
-    A linear blend of recent spend, the spend of the half year before, and the lifetime rate. Errors
-    grow with a customer's size, so examples are weighted down by it. Without enough history to learn
-    from, the recent spend is carried forward.
+    A linear blend of recent spend and the lifetime rate, which counts only as far as the customer still
+    seems active. Errors grow with a customer's size, so examples are weighted down by it. Without enough
+    history to learn from, the recent spend is carried forward.
     """
-    lifetime_rate = F.col("past_spend") * HORIZON_DAYS / (F.col("tenure_days") + HORIZON_DAYS)
-    amounts = {"recent": F.col("recent_spend"), "earlier": F.col("earlier_spend"), "lifetime_rate": lifetime_rate}
-    features = {name: F.greatest(amount.cast("double"), F.lit(0.0)) for name, amount in amounts.items()}
+    recent, earlier, past = (
+        F.greatest(F.col(f"{period}_spend").cast("double"), F.lit(0.0)) for period in ("recent", "earlier", "past")
+    )
+    lifetime_rate = past * HORIZON_DAYS / (F.col("tenure_days") + HORIZON_DAYS)
+    features = {"recent": recent, "active_rate": lifetime_rate * _chance_of_being_active()}
     snapshots = customer_snapshots(read_table(spark, source, FACTS)).withColumns(
-        {"label": F.col("next_spend").cast("double"), "weight": 1 / (1 + sum(features.values()))}
+        {"label": F.col("next_spend").cast("double"), "weight": 1 / (1 + recent + earlier + lifetime_rate)}
     )
     scored = _fit_and_predict(snapshots, features, LinearRegression(fitIntercept=False, weightCol="weight"))
-    prediction = F.greatest(F.coalesce(F.nanvl("prediction", features["recent"]), features["recent"]), F.lit(0.0))
+    prediction = F.greatest(F.coalesce(F.nanvl("prediction", recent), recent), F.lit(0.0))
     return scored.select(
         "customer_id",
         F.col("recent_spend").alias("previous_spend"),
@@ -92,6 +94,16 @@ def customer_value_forecast(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _chance_of_being_active() -> Column:
+    """Falls with the silence since the last purchase, and the faster the more often the customer used to buy.
+
+    The form follows the BG/NBD model (Fader, Hardie and Lee, Marketing Science 2005).
+    """
+    known_for, visits = F.col("tenure_days") + HORIZON_DAYS, F.col("past_visits")
+    odds_of_having_left = (known_for / (known_for - F.col("recency_days"))) ** visits / visits
+    return 1 / (1 + odds_of_having_left)
+
+
 def _fit_and_predict(
     snapshots: DataFrame, features: dict, estimator: GeneralizedLinearRegression | LinearRegression
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A window function sends a whole group through one task. Here a group is cut into
 Only the blocks' totals meet in one place; each block then starts from what was carried into it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,29 +41,13 @@ def accumulate(
     else:
         blocked = rows.withColumn("_block", block)
     blocked = blocked.withColumns(sums | maxima | totals)
-
-    running = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    whole = {name: F.sum(name) for name in totals}
-    group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        blocked.groupBy(*by, "_block")
-        .agg(*named(running | whole))
-        .withColumns(
-            {name: fold.over(earlier_blocks) for name, fold in running.items()}
-            | {name: fold.over(group) for name, fold in whole.items()}
-            | {"_is_carry": F.lit(True)}
-        )
-        .dropna(how="all", subset=[*running, *whole])
-    )
-
     earlier_rows = (
         Window.partitionBy(*by, "_block")
         .orderBy(F.desc_nulls_last("_is_carry"), *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        union_all([blocked, carries])
+        union_all([blocked, _carries(blocked, by, sums, maxima, totals)])
         .withColumns(
             {name: F.coalesce(F.sum(name).over(earlier_rows), F.lit(0)) for name in sums}
             | {name: F.max(name).over(earlier_rows) for name in maxima}
@@ -96,3 +80,23 @@ def exact_percentile(value: str, percent: int) -> Column:
     """Aggregate over :func:`value_ranks`: the smallest value that at least ``percent`` of the rows do not exceed."""
     reached = (F.col("rows_below") + F.col("occurrences")) * 100 >= F.col("group_rows") * percent
     return F.min(F.when(reached, F.col(value)))
+
+
+def _carries(
+    blocked: DataFrame, by: Sequence[str], sums: Iterable[str], maxima: Iterable[str], totals: Iterable[str]
+) -> DataFrame:
+    """A row to put at the head of each block, with the figures of all earlier blocks and the group's totals."""
+    running = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    whole = {name: F.sum(name) for name in totals}
+    group = Window.partitionBy(*by)
+    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocked.groupBy(*by, "_block")
+        .agg(*named(running | whole))
+        .withColumns(
+            {name: fold.over(earlier_blocks) for name, fold in running.items()}
+            | {name: fold.over(group) for name, fold in whole.items()}
+            | {"_is_carry": F.lit(True)}
+        )
+        .dropna(how="all", subset=[*running, *whole])
+    )

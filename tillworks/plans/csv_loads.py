@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillworks.feed.exports import REFUSED_FILES, check_exports, refused_files
 from tillworks.operators.frames import observed
-from tillworks.operators.joins import lookup
 from tillworks.plans.loads import LoadError, load_feed
 from tillworks.plans.run_log import FACT_CHECKS, MEMBERS_LOADED, TABLE_SIZES, Run, logged_run
 from tillworks.schemas import STAR_TABLES
@@ -27,15 +26,16 @@ def load_exports(run: Run, source: str, encoding: Encoding, strict: bool) -> Non
     warehouse, spark = run.warehouse, run.warehouse.spark
     run.enter("extract")
     with Scratch(spark) as scratch:
-        checked = check_exports(open_exports(spark, source), scratch, encoding)
-        known = warehouse.read(LOADED_FILES)
-        fresh = lookup(checked.sound_files(), known.select("digest"), "digest", spread_by="file_id", how="left_anti")
-        entries = fresh.groupBy("digest").agg(F.min("file_name").alias("file_name"), F.lit(run.id).alias("run_id"))
-        refused, counted = observed(refused_files(checked.exports, checked.verdicts), files_refused=F.count("*"))
+        exports = open_exports(spark, source)
+        if warehouse.locations(LOADED_FILES):
+            exports = exports.without(warehouse.read(LOADED_FILES), scratch)
+        checked = check_exports(exports, scratch, encoding)
+        entries = checked.sound_files().groupBy("digest").agg(F.min("file_name").alias("file_name"))
+        refused, counted = observed(refused_files(exports, checked.verdicts), files_refused=F.count("*"))
         lines, *_ = concurrently(
             spark,
-            lambda: checked.as_feed(fresh, scratch),
-            lambda: warehouse.append(LOADED_FILES, entries),
+            lambda: checked.as_feed(scratch),
+            lambda: warehouse.append(LOADED_FILES, entries.withColumn("run_id", F.lit(run.id))),
             lambda: warehouse.replace(REFUSED_FILES, refused),
         )
         run.figures |= counted.get
@@ -69,7 +69,8 @@ def warehouse_load_from_csv(
     """Add the CSV exports in ``source`` to an existing warehouse, and return the run's summary.
 
     A file whose bytes an earlier build or load took in is skipped, whatever its name. So the job can be
-    run again and again on a landing folder without doubling any fact.
+    run again and again on a landing folder without doubling any fact. Telling that takes one read of each
+    file, so move old ones out of the folder in time.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     with logged_run(warehouse, "CSV load") as run:

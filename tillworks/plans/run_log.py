@@ -66,8 +66,8 @@ class Run:
 
     def record(self, status: str, **details: str) -> None:
         """Append this run's row to the log."""
-        entry = self.figures | details | {"status": status, "seconds": time.monotonic() - self._began}
-        logger.info("%s %s: %s", entry["job"], self.id, entry)
+        entry = self.figures | details | {"status": status, "seconds": round(time.monotonic() - self._began, 3)}
+        logger.info(", ".join(f"{name}={value}" for name, value in entry.items() if value is not None))
         self.warehouse.compact(RUN_LOG)
         self.warehouse.append(RUN_LOG, literal_frame(self.warehouse.spark, [entry], RUN_LOG_COLUMNS))
 

@@ -25,6 +25,21 @@ def delivery_drift(spark: SparkSession, source: str, *, max_distance: float = 0.
     another value for it to match the earlier mix (the total variation distance). ``rising_value`` is
     the value whose share grew most, from ``earlier_share`` to ``share``. The first delivery has no rows.
     """
+    shares = _shares_now_and_earlier(stage(_value_counts(read_table(spark, source, LINES))))
+    rise = F.col("share") - F.col("earlier_share")
+    steepest = F.min(F.struct(-rise, F.isnull("value"), "value", "earlier_share", "share"))
+    distance = F.sum(F.greatest(rise, F.lit(0.0)))
+    return shares.groupBy("batch_id", "attribute", "lines").agg(
+        distance.alias("distance"),
+        (distance > max_distance).alias("has_drifted"),
+        steepest["value"].alias("rising_value"),
+        steepest["earlier_share"].alias("earlier_share"),
+        steepest["share"].alias("share"),
+    )
+
+
+def _value_counts(lines: DataFrame) -> DataFrame:
+    """How many lines of each delivery have each value of each attribute."""
     attributes = {
         "country": trimmed("country"),
         "price_band": _band("unit_price", PRICE_BANDS),
@@ -32,38 +47,28 @@ def delivery_drift(spark: SparkSession, source: str, *, max_distance: float = 0.
         "hour": F.hour(sale_time()).cast("string"),
         "fault": first_fault(cleaning_faults()),
     }
-    counts = stage(
-        read_table(spark, source, LINES)
-        .select("batch_id", rows_of(*({"attribute": name, "value": value} for name, value in attributes.items())))
-        .groupBy("batch_id", "attribute", "value")
-        .agg(F.count("*").alias("uses"))
-    )
+    values = rows_of(*({"attribute": name, "value": value} for name, value in attributes.items()))
+    return lines.select("batch_id", values).groupBy("batch_id", "attribute", "value").agg(F.count("*").alias("uses"))
 
-    def before_this_delivery(measure: str, *by: str) -> Column:
-        earlier = Window.partitionBy(*by).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(measure).over(earlier), F.lit(0))
 
+def _shares_now_and_earlier(counts: DataFrame) -> DataFrame:
     sizes = (
         counts.where(F.col("attribute") == "fault")
         .groupBy("batch_id")
         .agg(F.sum("uses").alias("lines"))
-        .withColumn("earlier_lines", before_this_delivery("lines"))
+        .withColumn("earlier_lines", _before_this_delivery("lines"))
         .where(F.col("earlier_lines") > 0)
     )
-    history = counts.withColumn("earlier_uses", before_this_delivery("uses", "attribute", "value"))
-    shares = lookup(history, sizes, "batch_id", spread_by="value", how="inner", keys_from=counts).withColumns(
+    history = counts.withColumn("earlier_uses", _before_this_delivery("uses", "attribute", "value"))
+    return lookup(history, sizes, "batch_id", spread_by="value", how="inner", keys_from=counts).withColumns(
         {"share": F.col("uses") / F.col("lines"), "earlier_share": F.col("earlier_uses") / F.col("earlier_lines")}
     )
-    rise = F.col("share") - F.col("earlier_share")
-    steepest = F.min(F.struct(-rise, F.isnull("value"), "value", "earlier_share", "share"))
-    distance = F.sum(F.greatest(rise, F.lit(0.0)))
-    return shares.groupBy("batch_id", "attribute", "lines").agg(
-        distance.alias("distance"),
-        (distance > max_distance).alias("has_drifted"),
-        steepest["value"].alias("rising_value"),
-        steepest["earlier_share"].alias("earlier_share"),
-        steepest["share"].alias("share"),
-    )
+
+
+def _before_this_delivery(measure: str, *by: str) -> Column:
+    """A sum over the earlier deliveries, of which each gives the window one row."""
+    earlier = Window.partitionBy(*by).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(measure).over(earlier), F.lit(0))
 
 
 def _band(column: str, lower_ends: tuple[int, ...]) -> Column:

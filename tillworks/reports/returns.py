@@ -78,27 +78,7 @@ def cancellation_matching(spark: SparkSession, source: str) -> DataFrame:
     Purchases and cancellations are laid on one timeline per customer and product, along which the
     latest purchase is carried forward; no cancellation is ever paired with all earlier purchases.
     """
-    quantity, item = F.col("quantity"), F.struct(customer_number().alias("customer_id"), "stock_code")
-    lines = read_table(spark, source, LINES).where(
-        F.isnotnull("invoice_no")
-        & F.isnotnull("stock_code")
-        & F.when(is_cancellation(), quantity < 0).otherwise(quantity > 0)
-        & is_customer_number()
-    )
-    cancelled_items = stage(lines.where(is_cancellation()).select(item.alias("item")).distinct())
-    relevant = lookup(lines.withColumn("item", item), cancelled_items, "item", spread_by="line_id", how="left_semi")
-    events = (
-        first_copies(relevant)
-        .select(
-            customer_number().alias("customer_id"),
-            "stock_code",
-            sale_time().alias("sold_at"),
-            is_cancellation().alias("cancels"),
-            "line_id",
-            "quantity",
-        )
-        .where(F.isnotnull("sold_at"))
-    )
+    events = _trade_in_cancelled_items(read_table(spark, source, LINES))
     purchase = F.when(~F.col("cancels"), F.struct("sold_at", "line_id", "quantity"))
     timeline = accumulate(
         events, ["customer_id", "stock_code"], ["sold_at", "cancels", "line_id"], maxima={"purchase": purchase}
@@ -107,13 +87,35 @@ def cancellation_matching(spark: SparkSession, source: str) -> DataFrame:
         F.col("line_id").alias("cancel_line_id"),
         "customer_id",
         "stock_code",
-        (-quantity.cast("bigint")).alias("cancelled_quantity"),
+        (-F.col("quantity").cast("bigint")).alias("cancelled_quantity"),
         F.col("purchase.line_id").alias("purchase_line_id"),
         F.col("purchase.quantity").alias("purchase_quantity"),
         (seconds_between(F.col("purchase.sold_at"), F.col("sold_at")) / 60).cast("bigint").alias("minutes_between"),
     )
 
 
+def _trade_in_cancelled_items(feed: DataFrame) -> DataFrame:
+    """The cancellations, and each customer's purchases of the products that they ever cancelled."""
+    quantity, item = F.col("quantity"), F.struct(customer_number().alias("customer_id"), "stock_code")
+    lines = feed.where(
+        F.isnotnull("invoice_no")
+        & F.isnotnull("stock_code")
+        & F.when(is_cancellation(), quantity < 0).otherwise(quantity > 0)
+        & is_customer_number()
+        & is_sale_time()
+    )
+    cancelled_items = stage(lines.where(is_cancellation()).select(item.alias("item")).distinct())
+    relevant = lookup(lines.withColumn("item", item), cancelled_items, "item", spread_by="line_id", how="left_semi")
+    return first_copies(relevant).select(
+        customer_number().alias("customer_id"),
+        "stock_code",
+        sale_time().alias("sold_at"),
+        is_cancellation().alias("cancels"),
+        "line_id",
+        "quantity",
+    )
+
+
 def _value_of(condition: Column) -> Column:
     """Aggregate: the value, without its sign, of the lines that meet a condition."""
     return F.sum(F.when(condition, F.abs("quantity") * F.col("unit_price")).otherwise(0)).cast(UNROUNDED_MONEY)

@@ -22,24 +22,7 @@ def revenue_price_volume_bridge(spark: SparkSession, source: str) -> DataFrame:
     years are compared, and products without a known category fall under a null one.
     """
     warehouse = Warehouse(spark, source)
-    sales = stage(sales_by(warehouse.read(FACTS), F.trunc(day_of(), "quarter").alias("quarter_start"), "product_id"))
-    quarters = sales.select("quarter_start").distinct()
-    a_year_on = F.add_months("quarter_start", 12).alias("quarter_start")
-    comparable = quarters.intersect(quarters.select(a_year_on)).agg(F.collect_list("quarter_start")).scalar()
-
-    is_earlier = F.col("is_earlier")
-    products = (
-        sales.withColumn("is_earlier", F.explode(F.lit([False, True])))
-        .withColumn("quarter_start", F.when(is_earlier, a_year_on).otherwise(F.col("quarter_start")))
-        .where(F.array_contains(comparable, F.col("quarter_start")))
-        .groupBy("quarter_start", "product_id")
-        .agg(
-            money_sum_if(is_earlier).alias("year_ago_revenue"),
-            money_sum_if(~is_earlier).alias("revenue"),
-            F.sum(F.when(is_earlier, F.col("quantity")).otherwise(0)).alias("year_ago_units"),
-            F.sum(F.when(~is_earlier, F.col("quantity")).otherwise(0)).alias("units"),
-        )
-    )
+    products = _beside_the_year_before(warehouse.read(FACTS))
     sold_then, sold_now = (F.isnotnull("product_id") & (F.col(units) > 0) for units in ("year_ago_units", "units"))
     more_units = F.col("units") - F.col("year_ago_units")
     volume = rounded_quotient(more_units * F.col("year_ago_revenue").cast("decimal(24,2)"), F.col("year_ago_units"))
@@ -58,3 +41,24 @@ def revenue_price_volume_bridge(spark: SparkSession, source: str) -> DataFrame:
             money_sum("revenue").alias("revenue"),
         )
     )
+
+
+def _beside_the_year_before(facts: DataFrame) -> DataFrame:
+    """Each product's units and revenue per quarter, now and a year ago, for quarters with facts in both years."""
+    sales = stage(sales_by(facts, F.trunc(day_of(), "quarter").alias("quarter_start"), "product_id"))
+    quarters = sales.select("quarter_start").distinct()
+    a_year_on = F.add_months("quarter_start", 12).alias("quarter_start")
+    comparable = quarters.intersect(quarters.select(a_year_on)).agg(F.collect_list("quarter_start")).scalar()
+    is_earlier = F.col("is_earlier")
+    return (
+        sales.withColumn("is_earlier", F.explode(F.lit([False, True])))
+        .withColumn("quarter_start", F.when(is_earlier, a_year_on).otherwise(F.col("quarter_start")))
+        .where(F.array_contains(comparable, F.col("quarter_start")))
+        .groupBy("quarter_start", "product_id")
+        .agg(
+            money_sum_if(is_earlier).alias("year_ago_revenue"),
+            money_sum_if(~is_earlier).alias("revenue"),
+            F.sum(F.when(is_earlier, F.col("quantity")).otherwise(0)).alias("year_ago_units"),
+            F.sum(F.when(~is_earlier, F.col("quantity")).otherwise(0)).alias("units"),
+        )
+    )

@@ -12,6 +12,7 @@ from tillworks.operators.frames import literal_frame, union_all
 from tillworks.operators.joins import lookup
 from tillworks.schemas import FILES
 from tillworks.sources.csv_records import numbered_lines, records_of_files, records_of_lines
+from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 
 # A file up to this size is parsed by one task; a larger one is shared among many.
@@ -32,6 +33,13 @@ class Exports:
     files: DataFrame
     records: DataFrame
 
+    def without(self, known: DataFrame, scratch: Scratch) -> "Exports":
+        """The exports whose ``digest`` is not among the known ones. The others are hashed, but never parsed."""
+        unknown = lookup(self.files, known.select("digest"), "digest", spread_by="file_id", how="left_anti")
+        ids = scratch.stage(unknown.select("file_id"))
+        records = lookup(self.records, ids, "file_id", spread_by="record_no", how="left_semi")
+        return Exports(self.files.join(ids, "file_id", "left_semi"), records)
+
 
 def open_exports(spark: SparkSession, source: str) -> Exports:
     """The exports of a folder: those in its archive table if it has one, else its own files."""

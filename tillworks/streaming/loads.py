@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, tidied, with_reasons
-from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, check_exports, refused_files
+from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, CheckedExports, check_exports, refused_files
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import union_all
@@ -41,21 +41,9 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
     warehouse.ensure(STAGED_RECORDS, columns={"file_id": "bigint", "record_no": "bigint", **RAW_TYPES})
     is_archive = Warehouse(spark, source).has(FILES)
 
-    def landed_exports(arrivals: DataFrame) -> Exports:
-        paths, first_id = [row.path for row in arrivals.collect()], warehouse.marks.get(_LAST_FILE_ID, 0) + 1
-        warehouse.marks[_LAST_FILE_ID] = first_id + len(paths) - 1
-        return exports_at(spark, paths, first_id)
-
     def apply(arrivals: DataFrame, scratch: Scratch) -> None:
-        checked = check_exports(archived_exports(arrivals) if is_archive else landed_exports(arrivals), scratch)
-        originals = checked.sound_files().groupBy("digest").agg(F.min("file_id").alias("file_id"))
-        warehouse.compact(STAGED_FILES)
-        fresh, _ = concurrently(
-            spark,
-            lambda: warehouse.append(STAGED_FILES, originals.join(warehouse.read(STAGED_FILES), "digest", "left_anti")),
-            lambda: warehouse.append(REFUSED_FILES, refused_files(checked.exports, checked.verdicts)),
-        )
-        warehouse.append(STAGED_RECORDS, checked.records_of(fresh).select("file_id", "record_no", *typed_fields()))
+        exports = archived_exports(arrivals) if is_archive else _landed_exports(warehouse, arrivals)
+        _stage_new_files(warehouse, check_exports(exports, scratch))
 
     arrivals = table_stream(spark, source, FILES, pace) if is_archive else _landed_paths(spark, source, pace)
     run_stream("csv_ingest", arrivals, warehouse, apply, pace)
@@ -84,6 +72,7 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
     first_sightings = sightings(with_fingerprint(faultless(lines)), FINGERPRINT).where("is_new")
 
     def flag_new_lines(lines_and_sightings: DataFrame) -> DataFrame:
+        """A stream cannot be joined to its own aggregate, so the two are matched within each micro-batch."""
         is_new = F.count("is_new").over(Window.partitionBy("line_id")) > 0
         return lines_and_sightings.withColumn("is_new", is_new).where(F.isnotnull("batch_id"))
 
@@ -107,3 +96,23 @@ def _landed_paths(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """The paths of new files, at most ``files_per_batch`` at a time; their bytes are read later, split by split."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True).load(folder).select("path")
+
+
+def _landed_exports(warehouse: Warehouse, arrivals: DataFrame) -> Exports:
+    """A micro-batch of landed paths as exports, numbered on from the last file."""
+    paths = [row.path for row in arrivals.collect()]
+    last_file_id = warehouse.marks.get(_LAST_FILE_ID, 0)
+    warehouse.marks[_LAST_FILE_ID] = last_file_id + len(paths)
+    return exports_at(warehouse.spark, paths, last_file_id + 1)
+
+
+def _stage_new_files(warehouse: Warehouse, checked: CheckedExports) -> None:
+    """Append the records of the sound files whose bytes are new, and set the unsound files aside."""
+    originals = checked.sound_files().groupBy("digest").agg(F.min("file_id").alias("file_id"))
+    warehouse.compact(STAGED_FILES)
+    fresh, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(STAGED_FILES, originals.join(warehouse.read(STAGED_FILES), "digest", "left_anti")),
+        lambda: warehouse.append(REFUSED_FILES, refused_files(checked.exports, checked.verdicts)),
+    )
+    warehouse.append(STAGED_RECORDS, checked.records_of(fresh).select("file_id", "record_no", *typed_fields()))

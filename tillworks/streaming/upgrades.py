@@ -1,6 +1,8 @@
 """Events for customers who rise into a higher spend segment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import UNROUNDED_MONEY, unrounded_amount
@@ -53,41 +55,43 @@ def stream_segment_upgrades(
     warehouse = Warehouse.for_output(spark, target)
     bucket = customer_bucket(warehouse, BALANCES, buckets)
     if not warehouse.has(EVENTS):
-        start = F.coalesce("lifetime_value", F.lit(0))
-        opening_balances = {"start": start, "value": start, "last_line_id": F.lit(None)}
-        stored = read_table(spark, source, CUSTOMERS).withColumns(opening_balances)
-        with warehouse.transaction():
-            warehouse.create(EVENTS, _EVENT_COLUMNS)
-            replace_folders(warehouse, BALANCES, _balances(stored), bucket)
-
-    def apply(seen: DataFrame, scratch: Scratch) -> None:
-        touched = touched_by(seen, bucket)
-        accounts = scratch.stage(_accounts(warehouse.read(BALANCES, touched), seen))
-        crosses_a_bound = spend_segment(F.col("opening")) != spend_segment(F.col("value"))
-        rising = accounts.where(crosses_a_bound & ~F.col("out_of_order")).select("customer_id", "opening")
-        overtaken = accounts.where("out_of_order").select("customer_id", F.col("start").alias("opening"))
-
-        def append_events() -> None:
-            warehouse.compact(EVENTS)
-            warehouse.append(EVENTS, upgrade_events(seen.where("is_new"), rising, scratch))
-
-        all_in_order, *_ = concurrently(
-            spark,
-            overtaken.isEmpty,
-            append_events,
-            lambda: warehouse.append(LEDGER, seen.drop("is_new")),
-            lambda: replace_folders(warehouse, BALANCES, _balances(accounts), bucket, touched),
-        )
-        if not all_in_order:
-            _restate(warehouse, overtaken, scratch)
+        _open_balances(warehouse, read_table(spark, source, CUSTOMERS), bucket)
 
     # A loadable line's amount stays far below 10^14, which lets it be kept as a compact decimal.
     lines = arriving_lines(table_stream(spark, source, LINES, pace))
     amounts = lines.withColumn("amount", unrounded_amount().cast("decimal(18,4)"))
-    run_stream(EVENTS, sightings(amounts, ["customer_id", *FINGERPRINT, "amount"]), warehouse, apply, pace)
+    seen = sightings(amounts, ["customer_id", *FINGERPRINT, "amount"])
+    run_stream(EVENTS, seen, warehouse, partial(_take_in, warehouse, bucket), pace)
     return warehouse.read(EVENTS)
 
 
+def _open_balances(warehouse: Warehouse, customers: DataFrame, bucket: Column) -> None:
+    start = F.coalesce("lifetime_value", F.lit(0))
+    opening = customers.withColumns({"start": start, "value": start, "last_line_id": F.lit(None)})
+    with warehouse.transaction():
+        warehouse.create(EVENTS, _EVENT_COLUMNS)
+        replace_folders(warehouse, BALANCES, _balances(opening), bucket)
+
+
+def _take_in(warehouse: Warehouse, bucket: Column, seen: DataFrame, scratch: Scratch) -> None:
+    """Add a micro-batch to the ledger and the balances, and append the events that it causes."""
+    touched = touched_by(seen, bucket)
+    accounts = scratch.stage(_accounts(warehouse.read(BALANCES, touched), seen))
+    crosses_a_bound = spend_segment(F.col("opening")) != spend_segment(F.col("value"))
+    rising = accounts.where(crosses_a_bound & ~F.col("out_of_order")).select("customer_id", "opening")
+    overtaken = accounts.where("out_of_order").select("customer_id", F.col("start").alias("opening"))
+    warehouse.compact(EVENTS)
+    all_in_order, *_ = concurrently(
+        warehouse.spark,
+        overtaken.isEmpty,
+        lambda: warehouse.append(EVENTS, upgrade_events(seen.where("is_new"), rising, scratch)),
+        lambda: warehouse.append(LEDGER, seen.drop("is_new")),
+        lambda: replace_folders(warehouse, BALANCES, _balances(accounts), bucket, touched),
+    )
+    if not all_in_order:
+        _restate(warehouse, overtaken, scratch)
+
+
 def _accounts(balances: DataFrame, seen: DataFrame) -> DataFrame:
     """Each customer's value before (``opening``) and after a micro-batch, and whether it holds an overtaken line."""
     opening = F.coalesce(F.sum("value"), F.lit(0))
