@@ -74,11 +74,13 @@ def fact(transaction_id: int, **changes) -> dict:
 
 
 def write_part(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table."""
+    """Add one Parquet file to a table. It appears whole, because a stream may be watching."""
     location = folder / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in COLUMNS[table].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), location / f"part-{len(list(location.iterdir())):03d}.parquet")
+    name = f"part-{len(list(location.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), location / f".{name}")
+    (location / f".{name}").rename(location / name)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -9,7 +9,17 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data, brute_force
-from tests.support import assert_same_rows, line, rows, run_sql, settings, stored_rows, write_exports, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    line,
+    rows,
+    run_sql,
+    settings,
+    stored_rows,
+    write_exports,
+    write_tables,
+)
 from tillworks import Warehouse, feed, plans, reports, streaming
 from tillworks.feed.exports import check_exports
 from tillworks.plans.loads import LoadError
@@ -198,8 +208,8 @@ def test_files_shared_among_tasks_read_like_small_ones(spark, tmp_path, awkward,
         assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("single_task_bytes", [10, 10**6])
-def test_any_text_survives_being_written_as_csv(spark, tmp_path, single_task_bytes):
+@pytest.mark.parametrize(("archived", "single_task_bytes"), [(False, 10**6), (False, 1000), (True, 1000)])
+def test_any_text_survives_being_written_as_csv(spark, tmp_path, archived, single_task_bytes):
     chance = random.Random(2)
     characters = 'ab ,,""\n\r\t\\#\0é😀\x85\u2028\ufeff\ufffd\uffff'
     records = [["".join(chance.choices(characters, k=chance.randrange(5))) for _ in RAW_FIELDS] for _ in range(2000)]
@@ -207,8 +217,12 @@ def test_any_text_survives_being_written_as_csv(spark, tmp_path, single_task_byt
     with path.open("w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([CSV_HEADER, *records])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
-        parsed = parse_records(exports_at(spark, [f"file:{path}"], single_task_bytes=single_task_bytes).records)
-        _, *found = parsed.orderBy("record_no").select(*RAW_FIELDS).fillna("").collect()
+        if archived:
+            archive = frame(spark, [(1, "a", path.read_bytes())], file_id="int", file_name="string", content="binary")
+            opened = archived_exports(archive, single_task_bytes)
+        else:
+            opened = exports_at(spark, [f"file:{path}"], single_task_bytes=single_task_bytes)
+        _, *found = parse_records(opened.records).orderBy("record_no").select(*RAW_FIELDS).fillna("").collect()
     assert [(wanted, got) for wanted, got in zip(records, map(list, found), strict=True) if wanted != got] == []
 
 

@@ -1,5 +1,7 @@
 """No result of a stream depends on the order of arrival, on how the stream is cut, or on restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,6 +25,7 @@ from tillworks.schemas import STAR_TABLES
 from tillworks.sources.files import FileSystem
 from tillworks.streaming import sql
 from tillworks.streaming.runner import Pace
+from tillworks.streaming.totals import DAILY_QUALITY
 
 STATEMENTS = {job: getattr(sql, job.upper()) for job in streaming.__all__ if hasattr(sql, job.upper())}
 
@@ -71,10 +74,32 @@ def test_an_interrupted_micro_batch_takes_effect_once(spark, tmp_path, target, m
     assert (month["total_items"], month["total_orders"], month["unique_customers"]) == (3, 3, 1)
 
 
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path, target):
+    def wait_for(lines: int) -> None:
+        deadline = time.monotonic() + 120
+        while not running.done() and time.monotonic() < deadline:
+            warehouse = Warehouse(spark, target)
+            if warehouse.has(DAILY_QUALITY) and total(rows(warehouse.read(DAILY_QUALITY)), "lines") == lines:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the table never showed {lines} lines")
+
+    source = write_tables(tmp_path / "feed", invoice_lines=[line(1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_quality_monitor, spark, source, target, pace=Pace(every="1 second"))
+        try:
+            wait_for(lines=1)
+            write_part(Path(source), "invoice_lines", [line(2), line(3)])
+            wait_for(lines=3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_count_again(spark, tmp_path, target):
     warehouse = Warehouse(spark, target)
     with warehouse.transaction():
-        warehouse.marks["live_feed_quality.last_batch"] = 0
+        warehouse.marks[f"{DAILY_QUALITY}.last_batch"] = 0
     with pytest.raises(FileNotFoundError, match="is gone"):
         streaming.stream_quality_monitor(spark, write_tables(tmp_path / "feed", invoice_lines=[line(1)]), target)
 

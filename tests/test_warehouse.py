@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def test_a_missing_table_is_named(spark, target):
 
 
 def test_scratch_space_removes_only_itself(spark):
-    shared = Path(shared_folder(spark))
+    shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.iterdir())
     with Scratch(spark) as scratch:
         assert scratch.stage(numbers(spark, 1, 2)).count() == 2
@@ -105,5 +106,7 @@ def test_scratch_space_removes_only_itself(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

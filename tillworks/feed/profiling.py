@@ -7,8 +7,10 @@ from tillworks.feed.rules import delay_seconds, is_late
 from tillworks.functions.dates import SECONDS_PER_HOUR, month_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import named, rows_of
+from tillworks.operators.joins import lookup
 from tillworks.operators.sketches import distinct_sketch, frequent_values, merged_distinct_count
 from tillworks.schemas import LINES, RAW_FIELDS
+from tillworks.sources.scratch import stage
 from tillworks.sources.warehouse import read_table
 
 _KEY_COLUMNS = {"customers": "customer_id", "products": "stock_code", "countries": "country"}
@@ -33,9 +35,14 @@ def feed_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feed_duplicate_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Lines that came more than once, with their number of copies and of deliveries that held one."""
+    """Lines that came more than once, with their number of copies and of deliveries that held one.
+
+    A first pass over hashes leaves the few lines that can be copies, which are then compared in full.
+    """
+    lines = read_table(spark, source, LINES).withColumn("line_hash", F.xxhash64(*RAW_FIELDS))
+    repeated = stage(lines.groupBy("line_hash").count().where(F.col("count") > 1).select("line_hash"))
     per_batch = (
-        read_table(spark, source, LINES)
+        lookup(lines, repeated, "line_hash", spread_by="line_id", how="left_semi")
         .groupBy(*RAW_FIELDS, "batch_id")
         .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"), F.count("*").alias("copies"))
     )

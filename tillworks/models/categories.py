@@ -21,9 +21,12 @@ PRIOR_PRODUCTS = 3
 VOTE_SHARPNESS = 4
 
 
-def name_terms(description: Column) -> Column:
+def name_words(description: Column | str) -> Column:
+    return F.regexp_extract_all(tidy_name(description), F.lit(r"(?U)\w+"), 0)
+
+
+def name_terms(words: Column) -> Column:
     """The distinct words and word pairs of a name; the last word is also paired with the end of the name."""
-    words = F.regexp_extract_all(tidy_name(description), F.lit(r"(?U)\w+"), 0)
     followers = F.slice(F.array_append(words, ""), 2, F.size(words))
     pairs = F.zip_with(words, followers, lambda word, follower: F.concat(word, F.lit(" "), follower))
     return F.array_union(words, pairs)
@@ -51,11 +54,11 @@ def predict_categories(warehouse: Warehouse) -> DataFrame:
     is_labelled, draw = F.isnotnull("known_category_id"), F.hash("product_id")
     highest_draw = products.where(is_labelled).agg(F.percentile_approx(draw, HELD_OUT_SHARE)).scalar()
     products = stage(
-        products.select(
+        products.withColumn("words", name_words("description")).select(
             "product_id",
             "known_category_id",
             (is_labelled & (draw < highest_draw)).alias("held_out"),
-            name_terms(F.col("description")).alias("terms"),
+            name_terms(F.col("words")).alias("terms"),
         )
     )
     training = products.where(is_labelled & ~F.col("held_out"))

@@ -1,13 +1,17 @@
 """Connected components and PageRank as joins and aggregations, staged in the shared folder between passes."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import cached, observed, rows_of, spread
 from tillworks.operators.joins import PIECE, Salt, broadcast_limit, lookup
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import Scratch, stage
 
 _SCORE_ROW_BYTES = 32
+_MIN_EDGES_PER_TASK = 100_000
 _PASSES_PER_STAGE = 5
 
 
@@ -59,9 +63,13 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     with Scratch(spark) as scratch:
         edges = scratch.stage(links).select(both_ways, weight.alias("weight"))
         nodes = scratch.stage(edges.groupBy("node").agg(*degrees))
-        size = max(nodes.count(), 1)
-        salt = None if size * _SCORE_ROW_BYTES <= broadcast_limit(spark) else Salt.for_hot_keys(edges, "node")
-        placed = spread(salt.deal(edges, "target"), "node", PIECE) if salt else spread(edges, "target")
+        size, edge_count = (figure or 1 for figure in nodes.agg(F.count("*"), F.sum("neighbours")).first())
+        if size * _SCORE_ROW_BYTES <= broadcast_limit(spark):
+            tasks = min(shuffle_partitions(spark), math.ceil(edge_count / _MIN_EDGES_PER_TASK))
+            salt, placed = None, edges.repartition(tasks, "target")
+        else:
+            salt = Salt.for_hot_keys(edges, "node")
+            placed = spread(salt.deal(edges, "target"), "node", PIECE)
 
         with cached(placed) as edges:
             scores = nodes.withColumn("score", F.lit(1 / size))

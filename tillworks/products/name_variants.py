@@ -54,12 +54,13 @@ def _contested_slots(names: DataFrame, scratch: Scratch) -> DataFrame:
     """
     name, word = F.col("name"), F.col("word")
     all_hashes = F.aggregate(
-        _words(name), F.lit(0).cast(_HASH_SUM), lambda total, each: (total + F.xxhash64(each)).cast(_HASH_SUM)
+        "words", F.lit(0).cast(_HASH_SUM), lambda total, each: (total + F.xxhash64(each)).cast(_HASH_SUM)
     )
     cut_words = F.regexp_extract_all(name, F.lit(_WORD_BEFORE_FULL_STOP), 1)
-    words = F.when(name.endswith("."), F.array_append(_words(name), "")).otherwise(_words(name))
+    words = F.when(name.endswith("."), F.array_append("words", "")).otherwise(F.col("words"))
     slots = scratch.stage(
-        names.withColumns({"all_hashes": all_hashes, "cut_words": cut_words})
+        names.withColumn("words", _words(name))
+        .withColumns({"all_hashes": all_hashes, "cut_words": cut_words})
         .withColumn("word", F.explode(F.array_distinct(words)))
         .select(
             "stock_code",

@@ -11,14 +11,14 @@ from tillworks.functions.text import as_latin1
 from tillworks.operators.frames import literal_frame, union_all
 from tillworks.operators.joins import lookup
 from tillworks.schemas import FILES
-from tillworks.sources.csv_records import numbered_lines, records_of_files, records_of_lines
+from tillworks.sources.csv_records import lines_of_files, numbered_lines, records_of_files, records_of_lines
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 
 # A file up to this size is parsed by one task; a larger one is shared among many.
-SINGLE_TASK_BYTES = 16 * 2**20
+SINGLE_TASK_BYTES = 8 * 2**20
+_MIN_SPLITS = 8
 
-_RECORDS_PER_SLICE = 10_000
 _LARGE_FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "path": "string", "size": "bigint"}
 
 
@@ -53,10 +53,12 @@ def open_exports(spark: SparkSession, source: str) -> Exports:
 def archived_exports(archive: DataFrame, single_task_bytes: int = SINGLE_TASK_BYTES) -> Exports:
     """Exports from rows of file_id, file_name and content."""
     files = _described_by_content(archive)
-    is_large = F.col("size") > single_task_bytes
-    slice_no = F.floor(F.col("record_no") / _RECORDS_PER_SLICE)
-    shared = records_of_files(files.where(is_large)).repartition("file_id", slice_no)
-    return Exports(files, records_of_files(files.where(~is_large)).unionByName(shared))
+    records = records_of_files(files.where(F.col("size") <= single_task_bytes))
+    large = files.where(F.col("size") > single_task_bytes)
+    if large.count() == 0:
+        return Exports(files, records)
+    lines = numbered_lines(lines_of_files(large, single_task_bytes // _MIN_SPLITS))
+    return Exports(files, records.unionByName(records_of_lines(lines)))
 
 
 def exports_at(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import UTF8_SEQUENCE, as_latin1, latin1_bytes
+from tillworks.operators.frames import spread
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import stage
 
@@ -28,11 +29,18 @@ _OUTSIDE_AND_INSIDE_QUOTES = (0, 1)
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of files that are held whole, as file_id and content."""
-    text = F.regexp_replace(as_latin1("content"), _BYTE_ORDER_MARK, "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda record: record.rlike(_HAS_TEXT))
+    records = F.filter(F.regexp_extract_all(_whole_text(), F.lit(_RECORD), 0), lambda record: record.rlike(_HAS_TEXT))
     return _as_records(files.select("file_id", F.posexplode(records).alias("record_no", "text")))
 
 
+def lines_of_files(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The lines of large files that are held whole. The task that reads a file only slices it, at line ends."""
+    slices = F.regexp_extract_all(F.concat(_whole_text(), F.lit("\n")), F.lit(rf"(?s).{{0,{split_bytes}}}[^\n]*+\n"), 0)
+    splits = spread(files.select("file_id", F.posexplode(slices).alias("split", "slice")), "file_id", "split")
+    lines = F.regexp_extract_all("slice", F.lit(r"([^\n]*+)\n"), 1)
+    return splits.select("file_id", "split", F.posexplode(lines).alias("position", "text"))
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Place lines that were read split by split, as file_id, split, position and text, within their files.
 
@@ -114,6 +122,10 @@ def _split_offsets(counted: DataFrame) -> DataFrame:
     )
 
 
+def _whole_text() -> Column:
+    return F.regexp_replace(as_latin1("content"), _BYTE_ORDER_MARK, "")
+
+
 def _as_records(texts: DataFrame) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
