@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import cached, observed, rows_of, spread
-from tillworks.operators.joins import PIECE, Salt, broadcast_limit, lookup
+from tillworks.operators.joins import PIECE, HotKeys, broadcast_limit, lookup
 from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import Scratch, stage
 
@@ -68,7 +68,7 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
             tasks = min(shuffle_partitions(spark), math.ceil(edge_count / _MIN_EDGES_PER_TASK))
             salt, placed = None, edges.repartition(tasks, "target")
         else:
-            salt = Salt.for_hot_keys(edges, "node")
+            salt = HotKeys(edges, "node").salt("node")
             placed = spread(salt.deal(edges, "target"), "node", PIECE)
 
         with cached(placed) as edges:

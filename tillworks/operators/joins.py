@@ -1,20 +1,25 @@
 """Many-to-one joins that no hot key can stall."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.sketches import frequent_values
 from tillworks.session import shuffle_partitions
 
-# At most 1,000 keys reach this share, so salting replicates at most 1,000 keys MAX_PIECES times.
-HOT_SHARE = 0.001
-MAX_PIECES = 4096
-
 PIECE = "_piece"
 
+# Both are parts of a mean shuffle partition: what a key must fill to be hot, and the most that a piece of it fills.
+_HOT_LOAD = 1 / 2
+_PIECE_LOAD = 1 / 16
+
+# Which keys count as hot decides only how work is dealt, never a result, so a share of the rows is enough to tell.
+_COUNTED_SHARE = 0.02
+
 
 def lookup(
     rows: DataFrame,
@@ -23,20 +28,55 @@ def lookup(
     *,
     spread_by: str,
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    keys_from: "DataFrame | HotKeys | None" = None,
 ) -> DataFrame:
     """Join many rows to a table with few rows per key (``inner``, ``left``, ``left_semi`` or ``left_anti``).
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by a shuffle in
     which the hot keys are salted. Finding those takes a pass over ``rows``, or over ``keys_from`` if
-    that cheaper frame has the same keys.
+    that cheaper frame has the same keys. Several lookups share one pass through a :class:`HotKeys`.
     """
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
-    salt = Salt.for_hot_keys(rows if keys_from is None else keys_from, key)
+    if not isinstance(keys_from, HotKeys):
+        keys_from = HotKeys(rows if keys_from is None else keys_from, key)
+    salt = keys_from.salt(key)
     return salt.join(salt.deal(rows, spread_by), table, how)
 
 
+class HotKeys:
+    """The values of some columns, null included, that would fill half a mean shuffle partition or more.
+
+    A column has at most twice as many of them as there are partitions. Those of all columns are found in
+    one pass, when the first is asked for.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._keys = keys
+
+    def is_hot(self, key: str) -> Column:
+        return _hashes_to(key, self._loads[key]) if self._loads[key] else F.lit(False)
+
+    def salt(self, key: str) -> "Salt":
+        """Pieces in proportion to each key's load, rounded up to a power of four so that few cases remain."""
+        by_pieces = defaultdict(list)
+        for hashed, load in self._loads[key].items():
+            by_pieces[4 ** math.ceil(math.log(load / _PIECE_LOAD, 4))].append(hashed)
+        cases = (F.when(_hashes_to(key, hashes), pieces) for pieces, hashes in by_pieces.items())
+        return Salt(key, F.coalesce(*cases, F.lit(1)).cast("bigint"))
+
+    @cached_property
+    def _loads(self) -> dict[str, dict[int, float]]:
+        """For each column, the hashes of its hot values with the number of mean partitions that each would fill."""
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys))).alias("column", "hashed")
+        counts = self._rows.sample(_COUNTED_SHARE, seed=0).select(hashes).groupBy("column", "hashed").count()
+        cells = len(self._keys) * shuffle_partitions(self._rows.sparkSession)
+        load = F.col("count") * cells / counts.agg(F.sum("count")).scalar()
+        hot = counts.select("column", "hashed", load.alias("load")).where(F.col("load") >= _HOT_LOAD).collect()
+        return {key: {row.hashed: row.load for row in hot if row.column == n} for n, key in enumerate(self._keys)}
+
+
 @dataclass(frozen=True)
 class Salt:
     """Splits the hot keys of a join into pieces, which go to different tasks. All other keys stay in one piece."""
@@ -44,14 +84,6 @@ class Salt:
     key: str
     pieces: Column
 
-    @classmethod
-    def for_hot_keys(cls, rows: DataFrame, key: str) -> Self:
-        """Find the keys, null included, that hold at least ``HOT_SHARE`` of the rows."""
-        (found,) = rows.agg(frequent_values(F.xxhash64(key), HOT_SHARE)).first()
-        is_hot = F.xxhash64(key).isin([entry.item for entry in found])
-        hot_pieces = min(8 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
-        return cls(key, F.when(is_hot, hot_pieces).otherwise(1).cast("bigint"))
-
     def deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row its piece by a hash of ``spread_by``, so that a retried task deals alike."""
         return rows.withColumn(PIECE, F.pmod(F.xxhash64(spread_by), self.pieces))
@@ -70,3 +102,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate, as ``explain("cost")`` shows it."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _hashes_to(key: str, hashes: Iterable[int]) -> Column:
+    """Written as SQL, because ``isin`` makes a call into the JVM for each value."""
+    return F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{hashed}L' for hashed in hashes)})")

@@ -35,16 +35,20 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Raises if the file is there already."""
-        folder = path.rpartition("/")[0]
-        draft = self._path(f"{folder}/.draft-{uuid4().hex}")
-        stream = self._client.create(draft, False)
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file. Raises if the file is there already."""
+        stream = self._client.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(path) or not self._client.rename(draft, self._path(path)):
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. Raises if the file is there already."""
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        self.create(draft, text.encode())
+        if self.exists(path) or not self._client.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 
     def temporary_folder(self, parent: str, label: str) -> "TemporaryFolder":

@@ -12,10 +12,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import default_settings
 from tillworks.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a staged table again, but their files would stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -41,10 +45,15 @@ class Scratch:
         self._spark = spark
         self._folder = FileSystem(spark, parent).temporary_folder(parent, "scratch")
 
+    def new_location(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder.location}/{uuid4().hex}"
+
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows now and return them as read from the written files."""
-        location = f"{self._folder.location}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(location)
+        location = self.new_location()
+        with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.partitionBy(*partition_by).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> Self:
