@@ -35,9 +35,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create(self, path: str, content: bytes) -> None:
-        """Write a new file. Raises if the file is there already."""
-        stream = self._client.create(self._path(path), False)
+    def create(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a file. Without ``overwrite``, raises if the file is there already."""
+        stream = self._client.create(self._path(path), overwrite)
         try:
             stream.write(bytearray(content))
         finally:

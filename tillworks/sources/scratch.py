@@ -4,9 +4,7 @@ Writing a result out and reading it back computes it once, cuts its lineage, sur
 executor and tells the optimizer its true size.
 """
 
-import tempfile
 from collections.abc import Sequence
-from functools import cache
 from typing import Self
 from uuid import uuid4
 
@@ -22,19 +20,17 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset, and then works below its ``spark.sql.warehouse.dir``.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tillworks-")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillworks"
 
 
 class Scratch:
