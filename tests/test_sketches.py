@@ -38,15 +38,17 @@ def test_feed_cardinality(spark, source):
     assert {row.pop("batch_id"): row for row in rows(feed.approx_feed_cardinality(spark, source))} == expected
 
 
-def test_heavy_keys(spark, source):
+@pytest.mark.parametrize("share", [0.01, 0.0001])
+def test_heavy_keys(spark, source, share):
     lines = stored_rows(source, "invoice_lines")
     columns = ("customer_id", "stock_code", "country")
     counts = Counter((column, line[column]) for line in lines for column in columns if line[column] is not None)
-    found = {(column, value): estimate for column, value, estimate in feed.approx_heavy_keys(spark, source).collect()}
-    assert found.keys() >= {key for key, count in counts.items() if count >= 0.01 * len(lines)}
+    heavy = feed.approx_heavy_keys(spark, source, min_share=share).collect()
+    found = {(column, value): estimate for column, value, estimate in heavy}
+    assert found.keys() >= {key for key, count in counts.items() if count >= share * len(lines)}
     for key, estimate in found.items():
-        assert counts[key] >= 0.005 * len(lines)
-        assert estimate == pytest.approx(counts[key], abs=0.002 * len(lines))
+        assert counts[key] >= share / 2 * len(lines)
+        assert estimate == pytest.approx(counts[key], abs=share / 5 * len(lines))
 
 
 def test_customer_rollup(spark, source):

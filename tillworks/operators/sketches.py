@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 # 2^15 retained hashes give a standard error of 0.55%; smaller sets are counted exactly.
 DISTINCT_SKETCH_BITS = 15
 
-# With this many counters a count is off by less than 0.05% of all rows.
-FREQUENCY_COUNTERS = 8000
+# A count is off by less than 3.5 / counters of all rows. Spark takes at most a million counters.
+MIN_COUNTERS, MAX_COUNTERS = 8000, 1_000_000
+_COUNTERS_PER_VALUE = 20
 
 
 def distinct_sketch(column: str) -> Column:
@@ -26,8 +27,13 @@ def merged_distinct_count(sketches: str) -> Column:
 def frequent_values(value: Column, min_share: float) -> Column:
     """Aggregate: an array of ``(item, count)`` for the values estimated to fill at least a share of the rows.
 
-    No more than ``1 / min_share`` values can, so the array is bounded. Null counts as a value.
+    No more than ``1 / min_share`` values can, so the array is bounded. Null counts as a value. The sketch grows
+    as the share shrinks, so that a count is off by less than a fifth of the share.
     """
-    most = F.call_function("approx_top_k", value, F.lit(int(1 / min_share) + 1), F.lit(FREQUENCY_COUNTERS))
+    values = int(1 / min_share) + 1
+    counters = max(values * _COUNTERS_PER_VALUE, MIN_COUNTERS)
+    if counters > MAX_COUNTERS:
+        raise ValueError(f"a share of {min_share:g} is too small for a sketch; count the values exactly")
+    most = F.call_function("approx_top_k", value, F.lit(values), F.lit(counters))
     rows = F.count("*")
     return F.filter(most, lambda entry: entry["count"] >= rows * min_share)
