@@ -18,6 +18,8 @@ def test_each_kind_of_damage_is_mended_or_left_out(spark, tmp_path):
         line(9, invoice_no="I1", customer_id=None),
         line(10, stock_code="unlisted", description=None),
         line(11, customer_id="8.0", quantity=0),
+        line(12, country=None),
+        line(13, invoice_no="I12", customer_id="7.0", country=None),
     ]
     listed = [{"product_id": 1, "stock_code": "S1", "description": "TIN JUG"}]
     source = write_tables(tmp_path, invoice_lines=lines, dim_products=listed)

@@ -1,7 +1,7 @@
 """The models hold up against a plain baseline on held-out sales, and learn nothing from those sales."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -11,6 +11,7 @@ import pytest
 from tests.support import (
     assert_same_rows,
     distinct_values,
+    fact,
     grouped,
     rows,
     stored_rows,
@@ -28,7 +29,7 @@ def as_pandas(result) -> pd.DataFrame:
 
 
 def days_before_last_sale(facts: list[dict], days: int) -> date:
-    return max(fact["invoice_date"] for fact in facts).date() - timedelta(days=days)
+    return max(sale["invoice_date"] for sale in facts).date() - timedelta(days=days)
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -118,7 +119,7 @@ def test_held_out_sales_do_not_change_a_prediction(spark, awkward, tmp_path, job
     facts = stored_rows(awkward, "fact_transactions")
     cutoff = days_before_last_sale(facts, held_out_days)
     other_sale = {"customer_id": 3, "product_id": 6, "quantity": 900, "total_amount": Decimal(900)}
-    altered = [fact | other_sale if fact["invoice_date"].date() > cutoff else fact for fact in facts]
+    altered = [sale | other_sale if sale["invoice_date"].date() > cutoff else sale for sale in facts]
     source = write_tables(tmp_path, fact_transactions=altered, dim_products=stored_rows(awkward, "dim_products"))
     expected = rows(job(spark, awkward).drop(*truth))
     assert expected
@@ -128,17 +129,17 @@ def test_held_out_sales_do_not_change_a_prediction(spark, awkward, tmp_path, job
 def test_the_truth_beside_the_customer_predictions(spark, awkward):
     facts = stored_rows(awkward, "fact_transactions")
     cutoff = days_before_last_sale(facts, 180)
-    aged = [fact | {"age": (cutoff - fact["invoice_date"].date()).days} for fact in facts]
+    aged = [sale | {"age": (cutoff - sale["invoice_date"].date()).days} for sale in facts]
     expected = [
         {
             "customer_id": customer,
-            "recency_days": min(fact["age"] for fact in bought if fact["age"] >= 0),
-            "churned": all(fact["age"] >= 0 for fact in bought),
-            "previous_spend": total((fact for fact in bought if 0 <= fact["age"] < 180), "total_amount"),
-            "actual_spend": total((fact for fact in bought if fact["age"] < 0), "total_amount"),
+            "recency_days": min(sale["age"] for sale in bought if sale["age"] >= 0),
+            "churned": all(sale["age"] >= 0 for sale in bought),
+            "previous_spend": total((sale for sale in bought if 0 <= sale["age"] < 180), "total_amount"),
+            "actual_spend": total((sale for sale in bought if sale["age"] < 0), "total_amount"),
         }
-        for customer, bought in grouped(aged, lambda fact: fact["customer_id"]).items()
-        if customer is not None and any(fact["age"] >= 0 for fact in bought)
+        for customer, bought in grouped(aged, lambda sale: sale["customer_id"]).items()
+        if customer is not None and any(sale["age"] >= 0 for sale in bought)
     ]
     scores, forecast = models.customer_churn_scores(spark, awkward), models.customer_value_forecast(spark, awkward)
     found = rows(scores.join(forecast, "customer_id", "full"))
@@ -149,7 +150,7 @@ def test_the_truth_beside_the_customer_predictions(spark, awkward):
 def test_the_truth_beside_the_demand_forecast(spark, awkward):
     facts = stored_rows(awkward, "fact_transactions")
     category_of = {row["product_id"]: row["category_id"] for row in stored_rows(awkward, "dim_products")}
-    sold = grouped(facts, lambda fact: (category_of.get(fact["product_id"]), fact["invoice_date"].date()))
+    sold = grouped(facts, lambda sale: (category_of.get(sale["product_id"]), sale["invoice_date"].date()))
     first_day = days_before_last_sale(facts, 27)
     expected = [
         {
@@ -168,13 +169,13 @@ def test_each_customer_gets_as_many_unbought_products_as_there_are(spark, awkwar
     facts = stored_rows(awkward, "fact_transactions")
     cutoff = days_before_last_sale(facts, 180)
     history = [
-        fact
-        for fact in facts
-        if fact["invoice_date"].date() <= cutoff and None not in (fact["customer_id"], fact["product_id"])
+        sale
+        for sale in facts
+        if sale["invoice_date"].date() <= cutoff and None not in (sale["customer_id"], sale["product_id"])
     ]
     found = rows(models.product_recommendations(spark, awkward).orderBy("position"))
     offers = grouped(found, lambda row: row["customer_id"])
-    for customer, bought in grouped(history, lambda fact: fact["customer_id"]).items():
+    for customer, bought in grouped(history, lambda sale: sale["customer_id"]).items():
         offered = offers.pop(customer, [])
         unbought = distinct_values(history, "product_id") - distinct_values(bought, "product_id")
         assert [row["position"] for row in offered] == list(range(1, min(10, len(unbought)) + 1))
@@ -201,16 +202,32 @@ def test_only_missing_categories_are_filled_and_only_with_trusted_ones(spark, tm
         for n, (name, category) in enumerate(others + labelled)
     ]
     source = write_tables(tmp_path / "source", dim_products=products, categories=[{"category_id": n} for n in range(5)])
-    assert sorted(models.dim_products_categorize(spark, source, target).collect()) == [(0, 1, 1.0), (1, 1, 1.0)]
-    filled = [product | {"category_id": 1} for product in products[:2]]
-    assert_same_rows(written_rows(spark, target, "dim_products"), filled + products[2:])
+    assert models.dim_products_categorize(spark, source, target).collect() == [(0, 1, 1.0)]
+    assert_same_rows(written_rows(spark, target, "dim_products"), [products[0] | {"category_id": 1}, *products[1:]])
+    assert models.dim_products_categorize(spark, source, target).isEmpty()
+    assert models.product_category_classifier(spark, target).where("product_id = 0").first().known_category_id is None
+
+
+@pytest.mark.parametrize("customers", [2, 19, 21])
+def test_a_few_customers_are_enough_to_learn_from(spark, tmp_path, customers):
+    """Even customers buy every month. Odd ones bought only once, as long before each origin as the others."""
+    purchases = [(n, age) for n in range(customers) for age in ([550] if n % 2 else range(10, 900, 30))] + [(None, 0)]
+    facts = [
+        fact(n, customer_id=customer, invoice_date=datetime(2024, 1, 1) - timedelta(days=age))
+        for n, (customer, age) in enumerate([*purchases, (99, 190)])
+    ]
+    source = write_tables(tmp_path, fact_transactions=facts)
+    scores = {row["customer_id"]: row["churn_probability"] for row in rows(models.customer_churn_scores(spark, source))}
+    assert scores[0] < 0.5 < scores[99]
+    spend = {row["customer_id"]: row["predicted_spend"] for row in rows(models.customer_value_forecast(spark, source))}
+    assert spend[0] > 5 > spend[99]
 
 
 @pytest.mark.parametrize(
     "job", [models.customer_clusters, models.customer_churn_scores, models.customer_value_forecast]
 )
 def test_customers_who_all_behave_alike_get_the_same_answer(spark, awkward, tmp_path, job):
-    pattern = [fact for fact in stored_rows(awkward, "fact_transactions") if fact["customer_id"] == 2]
-    facts = [fact | {"customer_id": customer} for fact in pattern for customer in range(30)]
+    pattern = [sale for sale in stored_rows(awkward, "fact_transactions") if sale["customer_id"] == 2]
+    facts = [sale | {"customer_id": customer} for sale in pattern for customer in range(30)]
     found = job(spark, write_tables(tmp_path, fact_transactions=facts)).drop("customer_id").collect()
     assert len(found) == 30 and len(set(found)) == 1 and None not in found[0]

@@ -8,7 +8,7 @@ from tillworks.feed.rules import any_of, load_faults
 from tillworks.functions.fields import customer_number, sale_time, sale_time_text
 from tillworks.functions.text import trimmed
 from tillworks.operators.joins import lookup
-from tillworks.schemas import LINES, PRODUCTS
+from tillworks.schemas import LINES, PRODUCTS, RAW_FIELDS
 from tillworks.sources.scratch import stage
 from tillworks.sources.warehouse import Warehouse
 
@@ -32,7 +32,8 @@ def rejected_lines_repair(spark: SparkSession, source: str) -> DataFrame:
     lines of the invoice agree on. A sale time is read year first, or else is the invoice's agreed time,
     or else is read day first. A description comes from the product dimension. The result holds the
     lines that are loadable now, in the feed's own columns and ready to be loaded, with ``mended``
-    naming the changed fields. Guest sales stay out: a missing customer is no error.
+    naming the changed fields. Guest sales stay out: a missing customer is no error. So does a line that,
+    once mended, repeats one which the feed holds in good order.
     """
     warehouse = Warehouse(spark, source)
     lines, faults = warehouse.read(LINES), load_faults()
@@ -45,7 +46,9 @@ def rejected_lines_repair(spark: SparkSession, source: str) -> DataFrame:
     }
     changed = F.concat_ws(",", *(F.when(faults[name], field) for name, field in MENDABLE_FIELDS.items()))
     mended = stage(_with_substitutes(warehouse, damaged).withColumns(changes | {"mended": changed}))
-    return first_copies(faultless(mended), carried=(*_ARRIVAL, "mended")).select(*lines.columns, "mended")
+    loadable = first_copies(faultless(mended), carried=(*_ARRIVAL, "mended")).withColumn("sale", F.struct(*RAW_FIELDS))
+    sent_intact = faultless(lines).select(*RAW_FIELDS).distinct().select(F.struct(*RAW_FIELDS).alias("sale"))
+    return loadable.join(sent_intact, "sale", "left_anti").select(*lines.columns, "mended")
 
 
 def _with_substitutes(warehouse: Warehouse, damaged: DataFrame) -> DataFrame:

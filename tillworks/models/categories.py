@@ -47,9 +47,17 @@ def learn_term_votes(training: DataFrame) -> DataFrame:
 
 
 def predict_categories(warehouse: Warehouse) -> DataFrame:
-    """Each named product with its known category, whether it is held out of the learning, and its predicted one."""
+    """Each named product with its known category, whether it is held out of the learning, and its predicted one.
+
+    A category that an earlier prediction filled in is not known, so the model never learns from itself.
+    """
     categories = warehouse.read(CATEGORIES).select("category_id", F.col("category_id").alias("known_category_id"))
     named_products = warehouse.read(PRODUCTS).where(F.isnotnull("description"))
+    if warehouse.has(PREDICTED_CATEGORIES):
+        key = ["product_id", "category_id"]
+        filled_in = warehouse.read(PREDICTED_CATEGORIES).groupBy(*key).agg(F.lit(True).alias("was_predicted"))
+        by_hand = F.when(F.isnull("was_predicted"), F.col("category_id"))
+        named_products = named_products.join(filled_in, key, "left").withColumn("category_id", by_hand)
     products = lookup(named_products, categories, "category_id", spread_by="product_id")
     is_labelled, draw = F.isnotnull("known_category_id"), F.hash("product_id")
     highest_draw = products.where(is_labelled).agg(F.percentile_approx(draw, HELD_OUT_SHARE)).scalar()
@@ -89,10 +97,11 @@ def product_category_classifier(spark: SparkSession, source: str) -> DataFrame:
 def dim_products_categorize(
     spark: SparkSession, source: str, target: str | None = None, *, min_precision: float = 0.8
 ) -> DataFrame:
-    """Give products without a known category their predicted one in the product dimension, and return those products.
+    """Give products that have no category their predicted one in the product dimension, and return those products.
 
     A category is handed out only if at least ``min_precision`` of its predictions for held-out products
     were right. The table ``predicted_categories`` records each change, to tell it from one made by hand.
+    A category that is set is never changed, even if the list of categories lacks it.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     with Scratch(spark) as scratch, warehouse.transaction():
@@ -105,7 +114,7 @@ def dim_products_categorize(
             .agg((F.count_if(is_right) / F.count("*")).alias("held_out_precision"))
             .where(F.col("held_out_precision") >= min_precision)
         )
-        unlabelled = predicted.where(F.isnull("known_category_id"))
+        unlabelled = predicted.join(warehouse.read(PRODUCTS).where(F.isnull("category_id")), "product_id", "left_semi")
         chosen = lookup(unlabelled, trusted, "category_id", spread_by="product_id", how="inner")
         changes = warehouse.append(PREDICTED_CATEGORIES, chosen.select("product_id", *trusted.columns))
         assign_categories(warehouse, changes)

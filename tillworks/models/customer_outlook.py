@@ -23,8 +23,7 @@ YEAR_DAYS = 365
 # Days before the cutoff to learn from, best first: a year back the following months are the same season.
 TRAINING_ORIGINS = (YEAR_DAYS, HORIZON_DAYS)
 
-# With fewer examples than this, a plain rule is safer than a fit.
-MIN_EXAMPLES = 20
+REGULARIZATION = 0.001
 
 
 def customer_snapshots(facts: DataFrame) -> DataFrame:
@@ -56,14 +55,14 @@ def customer_snapshots(facts: DataFrame) -> DataFrame:
 def customer_churn_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's probability of buying nothing in the next half year, beside whether that came true.
 
-    A logistic regression on recency, tenure and how often they bought. Without enough history to learn
-    from, the probability simply rises with recency.
+    A logistic regression on recency, tenure and how often they bought. If the history does not show both
+    outcomes, nothing can be fitted and the probability simply rises with recency.
     """
     recency = F.col("recency_days")
     counts = ("recency_days", "tenure_days", "past_visits", "recent_visits", "earlier_visits")
     features = {f"log_{name}": F.log1p(name) for name in counts} | {"recency_years": recency / YEAR_DAYS}
     snapshots = customer_snapshots(read_table(spark, source, FACTS)).withColumn("churned", F.col("next_visits") == 0)
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.001)
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION)
     scored = _fit_and_predict(snapshots.withColumn("label", F.col("churned").cast("double")), features, model)
     probability = F.coalesce("prediction", recency / (recency + HORIZON_DAYS))
     return scored.select("customer_id", recency, "churned", F.round(probability, 8).alias("churn_probability"))
@@ -73,8 +72,8 @@ def customer_value_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's predicted spend in the next half year, beside the previous half year's and the actual one.
 
     A linear blend of recent spend and the lifetime rate, which counts only as far as the customer still
-    seems active. Errors grow with a customer's size, so examples are weighted down by it. Without enough
-    history to learn from, the recent spend is carried forward.
+    seems active. Errors grow with a customer's size, so examples are weighted down by it. If the
+    history does not show two different outcomes, nothing can be fitted and the recent spend is carried forward.
     """
     recent, earlier, past = (
         F.greatest(F.col(f"{period}_spend").cast("double"), F.lit(0.0)) for period in ("recent", "earlier", "past")
@@ -84,7 +83,8 @@ def customer_value_forecast(spark: SparkSession, source: str) -> DataFrame:
     snapshots = customer_snapshots(read_table(spark, source, FACTS)).withColumns(
         {"label": F.col("next_spend").cast("double"), "weight": 1 / (1 + recent + earlier + lifetime_rate)}
     )
-    scored = _fit_and_predict(snapshots, features, LinearRegression(fitIntercept=False, weightCol="weight"))
+    model = LinearRegression(fitIntercept=False, weightCol="weight", regParam=REGULARIZATION)
+    scored = _fit_and_predict(snapshots, features, model)
     prediction = F.greatest(F.coalesce(F.nanvl("prediction", recent), recent), F.lit(0.0))
     return scored.select(
         "customer_id",
@@ -107,9 +107,9 @@ def _chance_of_being_active() -> Column:
 def _fit_and_predict(
     snapshots: DataFrame, features: dict, estimator: GeneralizedLinearRegression | LinearRegression
 ) -> DataFrame:
-    """The snapshots at the cutoff with a ``prediction`` of their label, null if no origin has enough examples."""
-    examples = dict(snapshots.groupBy("origin").count().collect())
-    origin = next((origin for origin in TRAINING_ORIGINS if examples.get(origin, 0) >= MIN_EXAMPLES), None)
+    """The snapshots at the cutoff with a ``prediction`` of their label, null if labels differ at no origin."""
+    has_outcomes = dict(snapshots.groupBy("origin").agg(F.min("label") < F.max("label")).collect())
+    origin = next(filter(has_outcomes.get, TRAINING_ORIGINS), None)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(snapshots.withColumns(features))
     at_cutoff = vectors.where(F.col("origin") == 0)
     if origin is None:
