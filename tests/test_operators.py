@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, plan_of, rows
+from tests.support import assert_same_rows, frame, plan_of, rows, settings
 from tillworks.operators import baskets
 from tillworks.operators.calendar import fill_missing_days
 from tillworks.operators.graphs import connected_components, pagerank
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.operators.ordered import accumulate, exact_percentile, value_ranks
 from tillworks.operators.upsert import upsert, with_new_ids
 
@@ -36,6 +36,23 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, large_scale, skewed):
     assert max(task.hot for task in tasks) < 300
 
 
+@pytest.mark.parametrize(("partitions", "hot_rows"), [(8, 0), (20_000, 9000)])
+def test_what_is_hot_follows_the_number_of_partitions(spark, partitions, hot_rows):
+    keys = spark.range(10_000_000).select(F.greatest("id", F.lit(8999)).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        is_hot = HotKeys(keys, "key").is_hot("key")
+    assert keys.where(is_hot).count() == hot_rows
+
+
+def test_several_lookups_share_one_pass_for_hot_keys(spark, large_scale, skewed, monkeypatch):
+    passes, sample = [], skewed.sample
+    monkeypatch.setattr(skewed, "sample", lambda *share, seed: passes.append(seed) or sample(*share, seed))
+    hot_keys = HotKeys(skewed, "key", "value")
+    for key in ("key", "value"):
+        lookup(skewed, spark.range(60).toDF(key), key, spread_by="id", keys_from=hot_keys)
+    assert len(passes) == 1
+
+
 def test_a_small_table_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(lookup(skewed, spark.range(60).toDF("key"), "key", spread_by="id"))
     assert "BroadcastHashJoin" in plan and "_piece" not in plan
@@ -130,7 +147,9 @@ def test_pairs_stay_exact_when_baskets_are_cut_into_tiles(spark, monkeypatch, un
     assert sorted(((a, b), n) for a, b, n in found) == sorted(expected.items())
 
 
-def test_frequent_sets_of_every_size(spark, uneven_baskets):
+@pytest.mark.parametrize("tile_items", [2, 1024])
+def test_frequent_sets_of_every_size(spark, uneven_baskets, monkeypatch, tile_items):
+    monkeypatch.setattr(baskets, "TILE_ITEMS", tile_items)
     contents = [*uneven_baskets[5:], *[{1, 2, 3, 4, 30}] * 6]
     found = baskets.frequent_sets(memberships(spark, contents), 6).collect()
     assert sorted((tuple(items), n) for items, n in found) == sorted(brute_force.frequent_sets(contents, 6).items())

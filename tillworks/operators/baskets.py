@@ -69,13 +69,13 @@ def frequent_sets(memberships: DataFrame, min_baskets: int) -> DataFrame:
     pairs = stage(frequent_pairs(memberships, min_baskets))
     paired_items = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
     level = pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets")
-    tails = _item_lists(restricted_to(memberships, paired_items)).withColumn("prefix", F.slice("items", 1, 0))
+    tails = stage(_item_lists(restricted_to(memberships, paired_items)).withColumn("prefix", F.slice("items", 1, 0)))
     levels = []
     while not levels or not level.isEmpty():
         levels.append(level)
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        longer = tails.select("*", F.posexplode("items")).select(
-            "basket", F.array_append("prefix", F.col("col")).alias("prefix"), _items_after("pos").alias("items")
+        longer = _spread_with_later_items(tails, "basket", "prefix").select(
+            "basket", F.array_append("prefix", F.col("item_a")).alias("prefix"), "items"
         )
         tails = stage(
             lookup(longer.where(F.size("items") > 1), extensions, "prefix", spread_by="basket", how="inner")
@@ -84,7 +84,7 @@ def frequent_sets(memberships: DataFrame, min_baskets: int) -> DataFrame:
             .hint("rebalance")
         )
         level = stage(
-            _pairs_of_lists(tails, "prefix")
+            _as_pairs(_spread_with_later_items(tails, "prefix"))
             .groupBy(F.array_append("prefix", F.col("item_a")).alias("prefix"), F.col("item_b").alias("item"))
             .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
@@ -96,17 +96,30 @@ def _item_lists(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def _items_after(position: str) -> Column:
-    return F.slice("items", F.col(position) + 2, F.size("items"))
+def _with_later_items(lists: DataFrame, *carried: str, heads: Column | str = "items") -> DataFrame:
+    """Each of the ``heads`` that a sorted list starts with, as ``item_a``, with the ``items`` after it."""
+    firsts = lists.select(*carried, "items", F.posexplode(heads).alias("position", "item_a"))
+    return firsts.select(*carried, "item_a", F.slice("items", F.col("position") + 2, F.size("items")).alias("items"))
 
 
-def _pairs_of_lists(lists: DataFrame, *carried: str) -> DataFrame:
-    firsts = lists.select(*carried, "items", F.posexplode("items").alias("pos", "item_a"))
-    return firsts.select(*carried, "item_a", F.explode(_items_after("pos")).alias("item_b"))
+def _spread_with_later_items(lists: DataFrame, *carried: str) -> DataFrame:
+    """The same for all items of lists of any length. A long list is shared among tasks by the position of the item."""
+    size = F.size("items")
+    step = F.ceil(TILE_ITEMS**2 / size).cast("int")
+    starts = lists.where(size > TILE_ITEMS).withColumn("start", F.explode(F.sequence(F.lit(1), size, step)))
+    stretches = spread(starts, "basket", "prefix", "start").withColumns(
+        {"heads": F.slice("items", "start", step), "items": F.slice("items", "start", size)}
+    )
+    short = _with_later_items(lists.where(size <= TILE_ITEMS), *carried)
+    return short.unionByName(_with_later_items(stretches, *carried, heads="heads"))
+
+
+def _as_pairs(firsts: DataFrame) -> DataFrame:
+    return firsts.withColumn("item_b", F.explode("items")).drop("items")
 
 
 def _pairs_in_small_baskets(memberships: DataFrame) -> DataFrame:
-    return _pairs_of_lists(_item_lists(spread(memberships, "basket")))
+    return _as_pairs(_with_later_items(_item_lists(spread(memberships, "basket"))))
 
 
 def _pairs_by_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
@@ -115,15 +128,16 @@ def _pairs_by_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     lists = memberships.groupBy("basket", "size", F.pmod(F.xxhash64("item"), strips).alias("strip")).agg(
         F.collect_list("item").alias("items")
     )
-    left = lists.select("basket", "strip", "items", F.explode(F.sequence(F.lit(0), strips - 1)).alias("other"))
-    right = left.toDF("basket", "other", "partners", "strip")
-    tile = ["basket", "strip", "other"]
+    strip, item, partner, tile = F.col("strip"), F.col("item"), F.col("partner"), ["basket", "low", "high"]
+    left = lists.select("basket", strip, F.explode(F.sequence(strip, strips - 1)), "items").toDF(*tile, "items")
+    right = lists.select("basket", F.explode(F.sequence(F.lit(0), strip)), strip, "items").toDF(*tile, "partners")
     return (
         spread(left, *tile)
         .join(right.hint("merge"), tile)
-        .select(F.explode("items").alias("item_a"), "partners")
-        .select("item_a", F.explode("partners").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        .select((F.col("low") < F.col("high")).alias("across"), F.explode("items").alias("item"), "partners")
+        .select("across", item, F.explode("partners").alias("partner"))
+        .where(F.col("across") | (item < partner))
+        .select(F.least(item, partner).alias("item_a"), F.greatest(item, partner).alias("item_b"))
     )
 
 

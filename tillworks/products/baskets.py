@@ -71,5 +71,6 @@ def product_copurchase_rank(
     Products that share at least ``min_baskets`` invoices are neighbours, weighted by that number, and
     the score is their weighted PageRank.
     """
-    links = frequent_pairs(basket_memberships(read_table(spark, source, FACTS)), min_baskets)
+    memberships = basket_memberships(read_table(spark, source, FACTS))
+    links = frequent_pairs(restricted_to(memberships, stage(frequent_items(memberships, min_baskets))), min_baskets)
     return pagerank(links, iterations, damping).withColumnRenamed("node", "product_id")

@@ -10,7 +10,7 @@ from tillworks.functions.fields import customer_number, sale_time
 from tillworks.functions.money import booked_amount, money_sum
 from tillworks.functions.text import tidy_name, trimmed
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.schemas import CUSTOMERS, DATES, FACTS, LINES, PRODUCTS
 from tillworks.sources.scratch import stage
 from tillworks.sources.warehouse import Warehouse, read_table
@@ -26,6 +26,7 @@ def fact_orphans(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     feed = warehouse.read(LINES)
     feed_keys = tidied(feed).select("customer_id", "stock_code", day_of().alias("full_date"))
+    hot_keys = HotKeys(feed_keys, *feed_keys.columns)
     lookups = {
         "missing_customer": (CUSTOMERS, "customer_id"),
         "missing_product": (PRODUCTS, "stock_code"),
@@ -34,7 +35,7 @@ def fact_orphans(spark: SparkSession, source: str) -> DataFrame:
     lines = loadable_lines(feed).withColumn("full_date", day_of())
     for flag, (table, key) in lookups.items():
         members = warehouse.read(table).groupBy(key).agg(F.lit(True).alias("is_known"))
-        lines = lookup(lines, members, key, spread_by="line_id", keys_from=feed_keys)
+        lines = lookup(lines, members, key, spread_by="line_id", keys_from=hot_keys)
         lines = lines.withColumn(flag, F.isnull("is_known")).drop("is_known")
     return lines.where(any_of(map(F.col, lookups))).select("line_id", *feed_keys.columns, *lookups)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.feed.rules import any_of
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import money_sum, money_sum_if
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.schemas import CATEGORIES, CUSTOMERS, DATES, FACTS, PRODUCTS
 from tillworks.sources.warehouse import Warehouse
 
@@ -28,9 +28,10 @@ def report_coverage(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     matched = facts = warehouse.read(FACTS)
+    hot_keys = HotKeys(facts, "customer_id", "product_id", "date_id")
     for name, (table, key, onward_keys) in _REFERENCES.items():
         members = warehouse.read(table).select(key, *onward_keys, F.lit(True).alias(f"has_{name}"))
-        keys = facts if key in facts.columns else matched
+        keys = hot_keys if key in facts.columns else matched
         matched = lookup(matched, members, key, spread_by="transaction_id", keys_from=keys)
     lacks = {name: F.isnull(f"has_{name}") for name in _REFERENCES}
     return matched.groupBy(month_of().alias("sale_month")).agg(

@@ -11,7 +11,7 @@ from tillworks.functions.dates import weekday_number
 from tillworks.functions.money import growth_pct, money_sum, rounded_quotient
 from tillworks.functions.segments import spend_segment
 from tillworks.operators.frames import rows_of, spread
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.reports.business import sales_by
 from tillworks.schemas import CUSTOMERS, DATES, FACTS
 from tillworks.sources.scratch import Scratch
@@ -38,10 +38,11 @@ def flat_facts(warehouse: Warehouse) -> DataFrame:
         "customer_id": warehouse.read(CUSTOMERS).select("customer_id", "country", segment),
         "date_id": warehouse.read(DATES).select("date_id", *_DAY_COLUMNS),
     }
-    flat = facts
+    flat, hot_keys = facts, HotKeys(facts, *dimensions, "product_id")
     for key, members in dimensions.items():
-        flat = lookup(flat, members, key, spread_by="transaction_id", keys_from=facts)
-    return with_category(warehouse, flat, "stock_code", "description").withColumnRenamed("description", "product_name")
+        flat = lookup(flat, members, key, spread_by="transaction_id", keys_from=hot_keys)
+    described = with_category(warehouse, flat, "stock_code", "description", hot_keys=hot_keys)
+    return described.withColumnRenamed("description", "product_name")
 
 
 def dashboard_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

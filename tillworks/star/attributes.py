@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.schemas import CATEGORIES, CUSTOMERS, FACTS, PRODUCTS
 from tillworks.sources.warehouse import Warehouse
 
@@ -24,9 +24,10 @@ def catalogue(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     return categorized.select("product_id", "stock_code", "product_name", "category_name")
 
 
-def with_category(warehouse: Warehouse, facts: DataFrame, *product_columns: str, how: str = "left") -> DataFrame:
+def with_category(
+    warehouse: Warehouse, facts: DataFrame, *product_columns: str, how: str = "left", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Facts with their product's category_name and any further columns of the product."""
-    stored = warehouse.read(FACTS)
     products = warehouse.read(PRODUCTS).select("product_id", "category_id", *product_columns)
-    with_product = lookup(facts, products, "product_id", spread_by="transaction_id", how=how, keys_from=stored)
+    with_product = lookup(facts, products, "product_id", spread_by="transaction_id", how=how, keys_from=hot_keys)
     return lookup(with_product, warehouse.read(CATEGORIES), "category_id", spread_by="transaction_id", how=how)
