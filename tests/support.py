@@ -35,6 +35,7 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
     "decimal(18,4)": pa.decimal128(18, 4),
+    "decimal(38,2)": pa.decimal128(38, 2),
 }
 
 

@@ -1,9 +1,12 @@
 """The CSV jobs, compared with Python's csv module. The broken files are made up for the tests."""
 
 import csv
+import io
 import random
 import re
 from collections import defaultdict
+from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -11,7 +14,7 @@ import pytest
 from tests import awkward_data, brute_force
 from tests.support import (
     assert_same_rows,
-    frame,
+    grouped,
     line,
     rows,
     run_sql,
@@ -19,16 +22,36 @@ from tests.support import (
     stored_rows,
     write_exports,
     write_tables,
+    written_rows,
 )
 from tillworks import Warehouse, feed, plans, reports, streaming
 from tillworks.feed.exports import check_exports
 from tillworks.plans.loads import LoadError
 from tillworks.plans.sql import WAREHOUSE_LOAD_INCREMENTAL
 from tillworks.schemas import CSV_HEADER, RAW_FIELDS, STAR_TABLES
-from tillworks.sources.csv_exports import archived_exports, exports_at
+from tillworks.sources import csv_exports
+from tillworks.sources.csv_exports import open_exports
 from tillworks.sources.csv_fields import parse_records
 from tillworks.sources.scratch import Scratch
 
+HEADER = awkward_data.HEADER + b"\n"
+RECORD = b"1,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland"
+
+
+def write_archive(folder: Path, contents: list[bytes]) -> str:
+    files = [{"file_id": number, "file_name": "a.csv", "content": own} for number, own in enumerate(contents, start=1)]
+    return write_tables(folder, invoice_files=files)
+
+
+@contextmanager
+def counting_as_large(spark, size: int, split_bytes: int):
+    """Small files take the path of large ones, in many splits and parts."""
+    splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, splits):
+        patch.setattr(csv_exports, "SINGLE_TASK_BYTES", size)
+        patch.setattr(csv_exports, "PART_BYTES", split_bytes)
+        yield
+
 
 @pytest.fixture(params=["sample", "awkward", "folder"])
 def exports(request, tmp_path) -> tuple[str, dict[int, bytes]]:
@@ -190,48 +213,99 @@ def test_a_strict_build_fails_on_an_unsound_file(spark, awkward, target):
     assert_same_rows(warehouse.read("load_runs"), [{"status": "failed", "failed_stage": "extract"}])
 
 
-@pytest.mark.parametrize("archived", [False, True])
-def test_files_shared_among_tasks_read_like_small_ones(spark, tmp_path, awkward, archived):
-    def read(single_task_bytes: int) -> tuple[list[dict], list[dict]]:
-        if archived:
-            opened = archived_exports(Warehouse(spark, awkward).read("invoice_files"), single_task_bytes)
-        else:
-            opened = exports_at(spark, [f"file:{path}" for path in folder.iterdir()], 1, single_task_bytes)
-        checked = check_exports(opened, Scratch(spark))
-        copies = checked.verdicts.groupBy("digest").count()
-        return rows(checked.records), rows(checked.verdicts.join(copies, "digest").drop("digest"))
+def test_the_same_bytes_read_alike_at_any_size_and_from_any_source(spark, tmp_path):
+    chance, scraps = random.Random(4), [b'"', b'"', b",", b",", b"\n", b"\n", b"\r", b"a", b"\xa3", "é".encode()]
+    contents = awkward_data.exports() + [HEADER + b"".join(chance.choices(scraps, k=900)) for _ in range(6)]
+    contents += [b"\xef\xbb\xbf" + RECORD + end for end in (b"", b"\n")] + [RECORD + b"\n" * 3]
 
-    folder = Path(write_exports(tmp_path / "exports", awkward_data.exports()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"}):
-        shared = read(single_task_bytes=10)
-    for result, expected in zip(shared, read(single_task_bytes=10**6), strict=True):
-        assert_same_rows(result, expected)
+    def read(source: str) -> list[list[dict]]:
+        scratch = Scratch(spark)
+        checked = check_exports(open_exports(spark, source, scratch), scratch)
+        parts = rows(checked.exports.with_bytes(checked.verdicts).orderBy("file_id", "part"))
+        copies = [b"".join(part["content"] for part in own) for own in grouped(parts, itemgetter("file_id")).values()]
+        assert copies == contents
+        return [rows(checked.records), rows(checked.verdicts.drop("file_name"))]
 
+    sources = write_exports(tmp_path / "folder", contents), write_archive(tmp_path / "archive", contents)
+    expected = read(sources[0])
+    assert len({verdict["digest"] for verdict in expected[1]}) == len(set(contents))
+    with counting_as_large(spark, 10, 400):
+        for source in sources:
+            for result, wanted in zip(read(source), expected, strict=True):
+                assert_same_rows(result, wanted)
 
-@pytest.mark.parametrize(("archived", "single_task_bytes"), [(False, 10**6), (False, 1000), (True, 1000)])
-def test_any_text_survives_being_written_as_csv(spark, tmp_path, archived, single_task_bytes):
+
+@pytest.mark.parametrize(
+    ("write", "large_from"), [(write_exports, 10**6), (write_exports, 1000), (write_archive, 1000)]
+)
+def test_any_text_survives_being_written_as_csv(spark, tmp_path, write, large_from):
     chance = random.Random(2)
     characters = 'ab ,,""\n\r\t\\#\0é😀\x85\u2028\ufeff\ufffd\uffff'
     records = [["".join(chance.choices(characters, k=chance.randrange(5))) for _ in RAW_FIELDS] for _ in range(2000)]
-    path = tmp_path / "export.csv"
-    with path.open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file).writerows([CSV_HEADER, *records])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
-        if archived:
-            archive = frame(spark, [(1, "a", path.read_bytes())], file_id="int", file_name="string", content="binary")
-            opened = archived_exports(archive, single_task_bytes)
-        else:
-            opened = exports_at(spark, [f"file:{path}"], single_task_bytes=single_task_bytes)
-        _, *found = parse_records(opened.records).orderBy("record_no").select(*RAW_FIELDS).fillna("").collect()
+    records[900][2] = "x\n" * 10_050
+    csv.writer(text := io.StringIO()).writerows([CSV_HEADER, *records])
+    with counting_as_large(spark, large_from, 3000), Scratch(spark) as scratch:
+        opened = open_exports(spark, write(tmp_path, [text.getvalue().encode()]), scratch)
+        _, *found = parse_records(opened.records, scratch).orderBy("record_no").select(*RAW_FIELDS).fillna("").collect()
     assert [(wanted, got) for wanted, got in zip(records, map(list, found), strict=True) if wanted != got] == []
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_file_in_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillworks.sources.csv_records.MAX_RECORD_LINES", 10)
-    folder = Path(write_exports(tmp_path / "exports", [awkward_data.HEADER + b'\n1,S1,"open' + b"\nline" * 94]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
-        records = rows(exports_at(spark, [f"file:{path}" for path in folder.iterdir()], single_task_bytes=10).records)
-    assert sorted(record["raw"].count(b"\n") + 1 for record in records if record["record_no"] == 1) == [5, *[10] * 9]
+@pytest.mark.parametrize("large_from", [10, 10**6])
+def test_a_quote_that_never_closes_is_reported_by_its_first_line(spark, tmp_path, large_from):
+    source = write_exports(tmp_path, [HEADER + RECORD + b'\n1,S1,"open' + b"\nline" * 94])
+    with counting_as_large(spark, large_from, 100):
+        records = rows(open_exports(spark, source, Scratch(spark)).records.orderBy("record_no"))
+    assert [record["raw"] for record in records] == [awkward_data.HEADER, RECORD, b'1,S1,"open']
+
+
+def test_a_large_file_that_looks_compressed_is_judged_by_its_bytes(spark, tmp_path):
+    (tmp_path / "sales.csv.gz").write_bytes(HEADER + RECORD)
+    with counting_as_large(spark, 10, 100):
+        assert_same_rows(feed.csv_file_check(spark, str(tmp_path)), [{"verdict": "sound", "records": 1}])
+
+
+@pytest.mark.parametrize(("encoding", "pound"), [("utf-8", ""), ("latin-1", "£")])
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, encoding, pound):
+    descriptions = {
+        b'7" PLATE': '7" PLATE',
+        b'FRAME 7" X 5" OAK' + b"K" * 1000: 'FRAME 7" X 5" OAK' + "K" * 1000,
+        b'\xa3"A,\nB"': f"{pound}A,\nB",
+        b'"A,B" 7" WIDE': 'A,B 7" WIDE',
+        b' "A"': ' "A"',
+    }
+    source = write_exports(tmp_path, [HEADER + b"\n".join(RECORD.replace(b"tin jug", sent) for sent in descriptions)])
+    found = feed.csv_extract(spark, source, encoding=encoding).orderBy("record_no")
+    assert [row.description for row in found.collect()] == list(descriptions.values())
+
+
+def test_a_large_file_from_the_archive_is_known_again_in_a_folder(spark, tmp_path, target):
+    with counting_as_large(spark, 10, 100):
+        plans.warehouse_build_from_csv(spark, write_archive(tmp_path / "archive", [HEADER + RECORD]), target)
+        summary = plans.warehouse_load_from_csv(spark, write_exports(tmp_path / "inbox", [HEADER + RECORD]), target)
+    assert_same_rows(summary, [{"transactions_loaded": 0, "transaction_count": 1}])
+
+
+def test_loads_keep_each_refused_file_once_and_a_build_starts_afresh(spark, tmp_path, target):
+    first = write_exports(tmp_path / "first", [b"no header", HEADER + b"C" + RECORD])
+    plans.warehouse_build_from_csv(spark, first, target)
+    second = write_exports(tmp_path / "second", [b"nor here"])
+    for _ in range(2):
+        assert plans.warehouse_load_from_csv(spark, second, target).first().files_refused == 1
+    assert sorted(row["content"] for row in written_rows(spark, target, "refused_files")) == [b"no header", b"nor here"]
+    plans.warehouse_build_from_csv(spark, first, target)
+    assert [len(written_rows(spark, target, table)) for table in ("refused_files", "unloadable_lines")] == [1, 1]
+
+
+def test_columns_by_name_and_another_date_spelling(spark, tmp_path, target):
+    header = b'Note,"Country",CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo\r\n'
+    # The session's zone skips this time of day.
+    record = b'"a,b",Norland,7,1.5,2024-03-10T02:30:00,2,tin jug,S1,1'
+    source = write_exports(tmp_path / "in", [header + record, header.replace(b"Quantity", b"Units") + record])
+    options = {"by_name": True, "date_format": "yyyy-MM-dd'T'HH:mm:ss"}
+    assert plans.warehouse_build_from_csv(spark, source, target, **options).first().files_refused == 1
+    (loaded,) = written_rows(spark, target, "fact_transactions")
+    assert (str(loaded["invoice_date"]), loaded["total_amount"]) == ("2024-03-10 02:30:00", 3)
+    assert loaded["invoice_no"] == "1"
 
 
 def test_a_single_file_is_a_source_too(spark, tmp_path):
@@ -268,5 +342,6 @@ def test_ingest_resumes_and_skips_files_sent_again(spark, tmp_path, target):
     assert_same_rows(streaming.stream_csv_ingest(spark, inbox, target), staged_days(contents[:4]))
     write_exports(tmp_path / "inbox", [*contents[4:], contents[0]])
     assert_same_rows(streaming.stream_csv_ingest(spark, inbox, target), staged_days(contents))
-    refused = Warehouse(spark, target).read("refused_files")
-    assert refused.count() == sum(not brute_force.is_sound(content) for content in contents if content)
+    streaming.stream_csv_ingest(spark, write_exports(tmp_path / "inbox", [b""]), target)
+    unsound = [content for content in [*contents, b""] if not brute_force.is_sound(content)]
+    assert sorted(row["content"] for row in written_rows(spark, target, "refused_files")) == sorted(unsound)

@@ -17,6 +17,7 @@ from tests.support import (
 )
 from tillworks import Warehouse, plans, quality, reports, star
 from tillworks.plans import loads
+from tillworks.plans.report_suite import REPORTS
 from tillworks.plans.sql import WAREHOUSE_LOAD_RESTARTABLE
 from tillworks.schemas import STAR_TABLES
 from tillworks.star import sql as star_sql
@@ -85,6 +86,21 @@ def test_every_line_is_either_loaded_or_quarantined(spark, awkward, loaded):
     assert sorted(accounted) == sorted(row["line_id"] for row in stored_rows(awkward, "invoice_lines"))
 
 
+def test_a_load_changes_no_column_type(spark, sample, deliveries, target):
+    plans.warehouse_load_incremental(spark, deliveries, target)
+    for table in STAR_TABLES:
+        assert Warehouse(spark, target).read(table).dtypes == Warehouse(spark, sample).read(table).dtypes
+    for report in REPORTS:
+        assert report(spark, target).dtypes == report(spark, sample).dtypes
+    assert dict(reports.customer_segments(spark, target).dtypes)["max_spend"] == "decimal(12,2)"
+
+
+def test_a_huge_total_is_neither_lost_nor_refused(spark, tmp_path, target):
+    lines = [line(n, quantity=10_000, unit_price="900000") for n in (1, 2)]
+    star.dim_customers_upsert(spark, write_tables(tmp_path / "feed", invoice_lines=lines), target)
+    assert reports.customer_segments(spark, target).first().max_spend == 18 * 10**9
+
+
 def test_a_load_breaks_no_constraint(spark, awkward, loaded):
     before, after = (dict(quality.warehouse_constraint_audit(spark, folder).collect()) for folder in (awkward, loaded))
     assert all(after[check] <= before[check] for check in before)

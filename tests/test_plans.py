@@ -51,3 +51,7 @@ def test_each_task_passes_on_only_its_best_products_per_country(spark, sample):
 def test_cleaning_takes_one_shuffle_ahead_of_which_copies_collapse(spark, sample):
     plan = plan_of(loadable_lines(Warehouse(spark, sample).read("invoice_lines")))
     assert re.findall("HashAggregate|SortAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_growth_takes_one_shuffle(spark, sample):
+    assert len(re.findall(r"\bExchange", plan_of(reports.revenue_yoy(spark, sample)))) == 1

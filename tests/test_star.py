@@ -1,5 +1,6 @@
 """Maintenance of the star schema: what each job writes, what it leaves alone, and that it is safe to repeat."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, fact, line, rows, stored_rows, total, write_tables, written_rows
+from tests.support import assert_same_rows, fact, line, plan_of, rows, stored_rows, total, write_tables, written_rows
 from tillworks import Warehouse, quality, star
 from tillworks.feed.cleaning import loadable_lines
+from tillworks.reports.views import run_statement
 from tillworks.schemas import STAR_TABLES
 from tillworks.star.facts import load_facts
 from tillworks.star.layout import facts_between
@@ -116,10 +118,32 @@ def test_a_read_of_one_month_opens_no_other(spark, laid_out):
     assert files and all("/year=2023/month=5/" in path for path in files)
 
 
+def test_a_statement_on_one_month_prunes_the_other_folders(spark, awkward, laid_out, target):
+    statement = "SELECT transaction_id FROM transactions WHERE year = 2023 AND month = 5"
+    result = run_statement(spark, laid_out, statement)
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2023.*month#\d+ = 5", plan_of(result))
+    expected = rows(run_statement(spark, awkward, statement))
+    assert expected
+    assert_same_rows(result, expected)
+    star.fact_append(spark, awkward, target)
+    everything = run_statement(spark, target, "SELECT * FROM transactions WHERE month = month(invoice_date)")
+    assert everything.count() == Warehouse(spark, target).read(FACTS).count()
+
+
+def assert_files_sorted_by(spark, folder: str, column: str) -> None:
+    for path in Warehouse(spark, folder).read(FACTS).inputFiles():
+        values = pq.ParquetFile(path.removeprefix("file://")).read()[column].drop_null().to_pylist()
+        assert values == sorted(values)
+
+
 def test_each_file_is_sorted_by_customer(spark, laid_out):
-    for path in Warehouse(spark, laid_out).read(FACTS).inputFiles():
-        customers = pq.ParquetFile(path.removeprefix("file://")).read()["customer_id"].drop_null().to_pylist()
-        assert customers == sorted(customers)
+    assert_files_sorted_by(spark, laid_out, "customer_id")
+
+
+def test_loads_keep_a_layout_by_product(spark, awkward, target):
+    star.fact_table_layout(spark, awkward, target, sort_by="product_id")
+    star.fact_append(spark, awkward, target)
+    assert_files_sorted_by(spark, target, "product_id")
 
 
 def test_the_health_report_asks_for_a_rewrite_only_before_it(spark, awkward, laid_out):

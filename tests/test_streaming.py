@@ -2,13 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     assert_same_rows,
+    frame,
     line,
     rows,
     run_side_by_side,
@@ -19,11 +22,12 @@ from tests.support import (
     write_tables,
     written_rows,
 )
-from tillworks import Warehouse, streaming
+from tillworks import Warehouse, star, streaming
 from tillworks.jobs import JOBS
+from tillworks.reports.views import run_statement
 from tillworks.schemas import STAR_TABLES
 from tillworks.sources.files import FileSystem
-from tillworks.streaming import sql
+from tillworks.streaming import folders, sql
 from tillworks.streaming.runner import Pace
 from tillworks.streaming.totals import DAILY_QUALITY
 
@@ -116,3 +120,59 @@ def test_the_fact_stream_quarantines_what_it_cannot_load(spark, tmp_path, target
     assert streaming.stream_fact_load(spark, write_tables(tmp_path / "feed", invoice_lines=lines), target).count() == 1
     reasons = {row["line_id"]: row["reason"] for row in written_rows(spark, target, "unloadable_lines")}
     assert reasons == {2: "duplicate", 3: "not_positive", 4: "stock_code_null"}
+
+
+def test_the_fact_stream_returns_only_its_own_facts(spark, tmp_path, target):
+    source = write_tables(tmp_path / "feed", invoice_lines=[line(1)])
+    streaming.stream_fact_load(spark, source, target)
+    star.fact_append(spark, write_tables(tmp_path / "batch", invoice_lines=[line(2), line(3)]), target)
+    write_part(Path(source), "invoice_lines", [line(4)])
+    assert sorted(row.invoice_no for row in streaming.stream_fact_load(spark, source, target).collect()) == ["I1", "I4"]
+
+
+def test_an_overtaken_upgrade_is_withdrawn_openly(spark, tmp_path, target):
+    source = write_tables(tmp_path / "feed", invoice_lines=[line(2, quantity=400)], dim_customers=[])
+    streaming.stream_segment_upgrades(spark, source, target)
+    write_part(Path(source), "invoice_lines", [line(1, quantity=500)])
+    assert [row.line_id for row in streaming.stream_segment_upgrades(spark, source, target).collect()] == [1]
+    log = [(row["entry_no"], row["line_id"], row["change"]) for row in written_rows(spark, target, "segment_upgrades")]
+    assert sorted(log) == [(1, 2, 1), (2, 1, 1), (2, 2, -1)]
+    assert run_statement(spark, target, "SELECT line_id FROM standing_segment_upgrades").collect() == [(1,)]
+
+
+@pytest.mark.parametrize("stream", [streaming.stream_customer_totals, streaming.stream_segment_upgrades])
+def test_a_micro_batch_writes_only_its_own_customers(spark, tmp_path, target, stream):
+    def files() -> set[str]:
+        return {str(path) for path in Path(target).glob("*/write=*/**/*.parquet")}
+
+    lines = [line(n, customer_id=str(n)) for n in range(200)]
+    source = write_tables(tmp_path / "feed", invoice_lines=lines, dim_customers=[])
+    stream(spark, source, target)
+    before = files()
+    write_part(Path(source), "invoice_lines", [line(200)])
+    stream(spark, source, target)
+    assert {row["customer_id"] for path in files() - before for row in pq.ParquetFile(path).read().to_pylist()} == {7}
+
+
+def test_hourly_revenue_has_no_state_and_opens_only_the_days_that_it_meets(spark, tmp_path, target):
+    next_day = {"invoice_date": "4/10/2024 8:05", "received_at": datetime(2024, 4, 10, 9)}
+    source = write_tables(tmp_path / "feed", invoice_lines=[line(1), line(2, **next_day)])
+    streaming.stream_hourly_revenue(spark, source, target)
+    day_number = (date(2024, 4, 9) - date(1970, 1, 1)).days
+    (closed_day,) = Path(target).glob(f"hourly_counted_lines/*/folder={day_number}/*.parquet")
+    closed_day.write_text("damaged on purpose, so that reading it would fail")
+    write_part(Path(source), "invoice_lines", [line(3, invoice_no="I2", **next_day), line(4, **next_day)])
+    hours = rows(streaming.stream_hourly_revenue(spark, source, target))
+    assert {row["hour_start"].day: row["lines"] for row in hours} == {9: 1, 10: 2}
+    assert not list(Path(target).glob("_streams/*/state"))
+
+
+def test_a_log_merges_its_latest_writes_and_leaves_older_ones(spark, target, monkeypatch):
+    monkeypatch.setattr(folders, "MERGED_WRITES", 3)
+    warehouse, history = Warehouse(spark, target), []
+    for number in range(10):
+        folders.append_to_log(warehouse, "log", frame(spark, [(number,)], n="int"), lambda entries: entries.coalesce(1))
+        history.append(warehouse.locations("log"))
+    assert list(map(len, history)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert history[2][0] == history[7][0]
+    assert sorted(row["n"] for row in rows(warehouse.read("log"))) == list(range(10))

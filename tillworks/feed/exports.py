@@ -1,8 +1,10 @@
 """Checking, staging and profiling the shop's CSV exports.
 
-Every job takes either a folder of CSV files or a folder with an ``invoice_files`` archive table.
+Every job takes either a folder of CSV files or a folder with an ``invoice_files`` archive table. The options
+``by_name`` and ``date_format`` are those of :class:`~tillworks.sources.csv_fields.Dialect`.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +18,7 @@ from tillworks.operators.ordered import accumulate
 from tillworks.schemas import CSV_HEADER, RAW_FIELDS
 from tillworks.session import concurrently
 from tillworks.sources.csv_exports import Exports, open_exports
-from tillworks.sources.csv_fields import Encoding, parse_records, typed_fields
+from tillworks.sources.csv_fields import HEADER_NAMES, Dialect, Encoding, parse_records, typed_fields
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import Warehouse
 
@@ -37,6 +39,12 @@ class CheckedExports:
         """The records of some files, together with the files' other columns."""
         return lookup(self.records, files, "file_id", spread_by="record_no", how="inner")
 
+    def files_with_header(self) -> DataFrame:
+        return self.verdicts.where(F.isnotnull("records"))
+
+    def unsound_files(self) -> DataFrame:
+        return self.verdicts.where(F.col("verdict") != SOUND)
+
     def sound_files(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict") == SOUND)
 
@@ -52,9 +60,11 @@ class CheckedExports:
         )
 
 
-def check_exports(exports: Exports, scratch: Scratch, encoding: Encoding = "utf-8") -> CheckedExports:
+def check_exports(
+    exports: Exports, scratch: Scratch, dialect: Dialect = Dialect(), names: Mapping[str, str] = HEADER_NAMES
+) -> CheckedExports:
     """Parse all records into scratch space and judge each file."""
-    parsed = scratch.stage(parse_records(exports.records, encoding))
+    parsed = scratch.stage(parse_records(exports.records, scratch, dialect, names))
     verdicts = scratch.stage(file_verdicts(exports.files, parsed))
     return CheckedExports(exports, verdicts, parsed.where(F.col("record_no") > 0))
 
@@ -80,44 +90,53 @@ def file_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def refused_files(exports: Exports, verdicts: DataFrame) -> DataFrame:
-    """Those of the judged files that are not sound, with their verdict and their bytes."""
-    return verdicts.where(F.col("verdict") != SOUND).join(exports.files.select("file_id", "content"), "file_id")
+def stage_leniently(warehouse: Warehouse, table: str, rows: DataFrame, checked: CheckedExports) -> DataFrame:
+    """Write what was read from some exports, beside their files without a header and their misshapen records."""
+    records = checked.records_of(checked.files_with_header().select("file_id"))
+    misshapen = records.select("file_id", "record_no", F.col("misshapen").alias("record")).dropna()
+    headless = checked.exports.with_bytes(checked.verdicts.where(F.isnull("records")))
+    written, _, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(table, rows),
+        lambda: warehouse.replace("misshapen_records", misshapen),
+        lambda: warehouse.replace(REFUSED_FILES, headless),
+    )
+    return written
 
 
 def csv_extract(
-    spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    encoding: Encoding = "utf-8",
+    by_name: bool = False,
+    date_format: str = "",
 ) -> DataFrame:
     """Read the exports leniently into the typed table ``staged_records``, keeping each record's position.
 
     A number that cannot be read becomes null. Files without the header go to ``refused_files``, and
-    records without exactly eight fields to ``misshapen_records``.
+    records without exactly its number of fields to ``misshapen_records``.
     """
     warehouse = Warehouse.for_output(spark, target)
     with Scratch(spark) as scratch, warehouse.transaction():
-        checked = check_exports(open_exports(spark, source), scratch, encoding)
-        has_header, is_misshapen = F.col("records").isNotNull(), F.col("misshapen").isNotNull()
-        records = checked.records_of(checked.verdicts.where(has_header).select("file_id"))
-        typed = records.where(~is_misshapen).select("file_id", "record_no", *typed_fields())
-        misshapen = records.where(is_misshapen).select("file_id", "record_no", F.col("misshapen").alias("record"))
-        headless = refused_files(checked.exports, checked.verdicts.where(~has_header))
-        staged, _, _ = concurrently(
-            spark,
-            lambda: warehouse.replace(STAGED_RECORDS, typed),
-            lambda: warehouse.replace("misshapen_records", misshapen),
-            lambda: warehouse.replace(REFUSED_FILES, headless),
-        )
-    return staged
+        checked = check_exports(open_exports(spark, source, scratch), scratch, Dialect(encoding, by_name, date_format))
+        records = checked.records_of(checked.files_with_header().select("file_id"))
+        typed = records.where(F.isnull("misshapen")).select("file_id", "record_no", *typed_fields())
+        return stage_leniently(warehouse, STAGED_RECORDS, typed, checked)
 
 
-def csv_file_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def csv_file_check(spark: SparkSession, source: str, target: str | None = None, *, by_name: bool = False) -> DataFrame:
     """The strict gate before a load: each export's verdict, its first fault, and the earlier file it repeats.
 
-    Files that are not sound are set aside in the table ``refused_files``; none stops the others.
+    Files that are not sound are set aside with their bytes in the table ``refused_files``; none stops the others.
     """
-    exports = open_exports(spark, source)
-    verdicts = stage(file_verdicts(exports.files, parse_records(exports.records)))
-    Warehouse.for_output(spark, target).publish(REFUSED_FILES, refused_files(exports, verdicts))
+    with Scratch(spark) as scratch:
+        exports = open_exports(spark, source, scratch)
+        parsed = parse_records(exports.records, scratch, Dialect(by_name=by_name))
+        verdicts = stage(file_verdicts(exports.files, parsed))
+        refused = exports.with_bytes(verdicts.where(F.col("verdict") != SOUND))
+        Warehouse.for_output(spark, target).publish(REFUSED_FILES, refused)
     originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id").alias("copy_of")
     return lookup(verdicts, originals, "digest", spread_by="file_id").select(
@@ -125,9 +144,9 @@ def csv_file_check(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def csv_encoding_audit(spark: SparkSession, source: str) -> DataFrame:
+def csv_encoding_audit(spark: SparkSession, source: str, *, by_name: bool = False) -> DataFrame:
     """Descriptions and countries in sound files that lose bytes as UTF-8, beside their intact Latin-1 reading."""
-    records = check_exports(open_exports(spark, source), Scratch(spark), "latin-1").sound_records()
+    records = _sound_records(spark, source, Dialect("latin-1", by_name))
     audited = {"Description": "description", "Country": "country"}
     texts = rows_of(*({"column_name": name, "as_latin1": F.col(field)} for name, field in audited.items()))
     return (
@@ -139,12 +158,14 @@ def csv_encoding_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def csv_profile(spark: SparkSession, source: str, *, encoding: Encoding = "latin-1") -> DataFrame:
+def csv_profile(
+    spark: SparkSession, source: str, *, encoding: Encoding = "latin-1", by_name: bool = False, date_format: str = ""
+) -> DataFrame:
     """A first look at the sound exports: per column its inferred type, missing values and distinct values.
 
     Every row also carries the number of records, of duplicate records, and the range of sale times.
     """
-    records = check_exports(open_exports(spark, source), Scratch(spark), encoding).sound_records()
+    records = _sound_records(spark, source, Dialect(encoding, by_name, date_format))
     values = (
         records.groupBy(*RAW_FIELDS)
         .agg(F.count("*").alias("copies"))
@@ -176,3 +197,9 @@ def csv_profile(spark: SparkSession, source: str, *, encoding: Encoding = "latin
         )
         .orderBy("position")
     )
+
+
+def _sound_records(spark: SparkSession, source: str, dialect: Dialect) -> DataFrame:
+    """They feed a lazy result, so their scratch space stays until the application ends."""
+    scratch = Scratch(spark)
+    return check_exports(open_exports(spark, source, scratch), scratch, dialect).sound_records()

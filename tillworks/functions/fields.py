@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _MONTH, _YEAR, _CLOCK = "(?:0?[1-9]|1[0-2])", "(?!0000)[0-9]{4}", "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 SALE_TIME_PATTERN = rf"\A{_MONTH}/[0-9]{{1,2}}/{_YEAR} {_CLOCK}\z"
 CUSTOMER_PATTERN = r"\A[0-9]{1,18}\z"
+_YEAR_FIRST_PATTERN = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}\z"
 
 # Sale times up to the 28th, a day that every month has.
 _EARLY_IN_MONTH_PATTERN = rf"\A{_MONTH}/(?:1[0-9]|2[0-8]|0?[1-9])/{_YEAR} {_CLOCK}\z"
@@ -18,6 +19,19 @@ def sale_time(text: Column | str = "invoice_date") -> Column:
     return F.when(F.rlike(text, F.lit(SALE_TIME_PATTERN)), year_first.try_cast("timestamp_ntz"))
 
 
+def year_first_time(column: str = "invoice_date") -> Column:
+    """A time written exactly ``yyyy-MM-dd HH:mm``; null unless it is a real one."""
+    text = F.col(column)
+    return F.when(text.rlike(_YEAR_FIRST_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def respelled_sale_time(date_format: str, column: str = "invoice_date") -> Column:
+    """A time in a Spark datetime pattern, as the feed writes it. Reading it as UTC keeps the session's zone out."""
+    instant = F.try_to_timestamp(F.concat(F.col(column), F.lit(" Z")), F.lit(f"{date_format} X"))
+    seconds = F.unix_seconds(instant).cast("interval second")
+    return sale_time_text(F.lit("1970-01-01").cast("timestamp_ntz") + seconds)
+
+
 def is_sale_time(column: str = "invoice_date") -> Column:
     """Whether :func:`sale_time` can read the text. Most texts are settled by a pattern, without being parsed."""
     text = F.col(column)

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.exports import REFUSED_FILES, check_exports, refused_files
-from tillworks.operators.frames import observed
-from tillworks.plans.loads import LoadError, load_feed
+from tillworks.feed.exports import REFUSED_FILES, CheckedExports, check_exports
+from tillworks.plans.loads import QUARANTINE, LoadError, load_feed
 from tillworks.plans.run_log import FACT_CHECKS, MEMBERS_LOADED, TABLE_SIZES, Run, logged_run
 from tillworks.schemas import STAR_TABLES
 from tillworks.session import concurrently
 from tillworks.sources.csv_exports import open_exports
-from tillworks.sources.csv_fields import Encoding
+from tillworks.sources.csv_fields import Dialect, Encoding
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
-from tillworks.star.ids import restart_ids
 from tillworks.star.monthly import mark_stale
 
 LOADED_FILES = "loaded_files"
@@ -21,61 +19,85 @@ LOADED_FILES = "loaded_files"
 _LOADED_FILE_COLUMNS = {"digest": "string", "file_name": "string", "run_id": "string"}
 
 
-def load_exports(run: Run, source: str, encoding: Encoding, strict: bool) -> None:
+def load_exports(run: Run, source: str, dialect: Dialect, strict: bool) -> None:
     """Take the sound exports whose bytes the warehouse has not seen yet through every stage, as one batch."""
     warehouse, spark = run.warehouse, run.warehouse.spark
     run.enter("extract")
     with Scratch(spark) as scratch:
-        exports = open_exports(spark, source)
+        exports = open_exports(spark, source, scratch)
         if warehouse.locations(LOADED_FILES):
             exports = exports.without(warehouse.read(LOADED_FILES), scratch)
-        checked = check_exports(exports, scratch, encoding)
+        checked = check_exports(exports, scratch, dialect)
         entries = checked.sound_files().groupBy("digest").agg(F.min("file_name").alias("file_name"))
-        refused, counted = observed(refused_files(exports, checked.verdicts), files_refused=F.count("*"))
-        lines, *_ = concurrently(
+        lines, run.figures["files_refused"], *_ = concurrently(
             spark,
             lambda: checked.as_feed(scratch),
+            checked.unsound_files().count,
             lambda: warehouse.append(LOADED_FILES, entries.withColumn("run_id", F.lit(run.id))),
-            lambda: warehouse.replace(REFUSED_FILES, refused),
+            lambda: _keep_refused(run, checked),
         )
-        run.figures |= counted.get
         if strict and run.figures["files_refused"]:
             raise LoadError(f"{run.figures['files_refused']} files are not sound")
         load_feed(run, lines, scratch, strict)
 
 
 def warehouse_build_from_csv(
-    spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8", strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    encoding: Encoding = "utf-8",
+    by_name: bool = False,
+    date_format: str = "",
+    strict: bool = False,
 ) -> DataFrame:
     """Build a warehouse from nothing but the CSV exports in ``source``, and return the run's summary.
 
-    Whatever star schema ``target`` held is replaced. Files that are not sound go to ``refused_files``
-    and unloadable records to ``unloadable_lines``; with ``strict``, corrupt input fails the build instead.
+    Whatever star schema and quarantine ``target`` held is replaced. Files that are not sound go to
+    ``refused_files`` and unloadable records to ``unloadable_lines``; with ``strict``, corrupt input fails the
+    build instead. ``by_name`` finds the columns by their header names, and ``date_format`` names another
+    spelling of the sale time, such as ``yyyy-MM-dd HH:mm:ss``.
     """
     warehouse = Warehouse.for_output(spark, target)
     with logged_run(warehouse, "build") as run:
+        warehouse.forget(*STAR_TABLES, QUARANTINE, REFUSED_FILES)
         for table in STAR_TABLES:
             warehouse.create(table)
-            restart_ids(warehouse, table)
         warehouse.create(LOADED_FILES, _LOADED_FILE_COLUMNS)
         mark_stale(warehouse)
-        load_exports(run, source, encoding, strict)
+        load_exports(run, source, Dialect(encoding, by_name, date_format), strict)
     return run.logged_row().select("files_refused", "rows_extracted", *TABLE_SIZES, "month_count", *FACT_CHECKS)
 
 
 def warehouse_load_from_csv(
-    spark: SparkSession, source: str, target: str | None = None, *, encoding: Encoding = "utf-8", strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    encoding: Encoding = "utf-8",
+    by_name: bool = False,
+    date_format: str = "",
+    strict: bool = False,
 ) -> DataFrame:
     """Add the CSV exports in ``source`` to an existing warehouse, and return the run's summary.
 
     A file whose bytes an earlier build or load took in is skipped, whatever its name. So the job can be
     run again and again on a landing folder without doubling any fact. Telling that takes one read of each
-    file, so move old ones out of the folder in time.
+    file, so move old ones out of the folder in time; ``refused_files`` keeps the bad ones of all runs.
+    The options are those of :func:`warehouse_build_from_csv`.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     with logged_run(warehouse, "CSV load") as run:
         warehouse.ensure(LOADED_FILES, columns=_LOADED_FILE_COLUMNS)
-        load_exports(run, source, encoding, strict)
+        load_exports(run, source, Dialect(encoding, by_name, date_format), strict)
     return run.logged_row().select(
         "files_refused", "rows_extracted", "transactions_loaded", *MEMBERS_LOADED, *TABLE_SIZES, *FACT_CHECKS
     )
+
+
+def _keep_refused(run: Run, checked: CheckedExports) -> None:
+    """Add the unsound files whose bytes no earlier run has set aside."""
+    warehouse, unsound = run.warehouse, checked.unsound_files()
+    if warehouse.has(REFUSED_FILES):
+        unsound = unsound.join(warehouse.read(REFUSED_FILES).select("digest"), "digest", "left_anti")
+    warehouse.append(REFUSED_FILES, checked.exports.with_bytes(unsound).withColumn("run_id", F.lit(run.id)))

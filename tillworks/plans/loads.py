@@ -5,6 +5,7 @@ The stages of a run share one transaction. The first failure stops it and leaves
 
 import logging
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.feed.cleaning import loadable_lines, unloadable_lines
 from tillworks.feed.rules import constraint_faults
 from tillworks.operators.frames import observed
+from tillworks.operators.joins import lookup
 from tillworks.plans.run_log import (
     FACT_CHECKS,
     MEMBERS_INSERTED,
@@ -34,6 +36,9 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE = "unloadable_lines"
 
+# The number of facts at the last validation, under a digest of the folders that held them.
+_COUNTED_FACTS = f"{FACTS}.counted"
+
 
 class LoadError(Exception):
     """The data of a load, or its outcome, is not acceptable."""
@@ -84,6 +89,7 @@ def finish_load(run: Run, expected_facts: int) -> None:
     run.figures |= summary.asDict()
     if summary.transaction_count != expected_facts:
         raise LoadError(f"the fact table has {summary.transaction_count} rows instead of {expected_facts}")
+    warehouse.marks[_COUNTED_FACTS] = {_fact_folders(warehouse): expected_facts}
 
 
 def load_feed(run: Run, lines: DataFrame, scratch: Scratch, strict: bool = False) -> None:
@@ -91,7 +97,7 @@ def load_feed(run: Run, lines: DataFrame, scratch: Scratch, strict: bool = False
     run.enter("clean")
     run.warehouse.ensure(*STAR_TABLES)
     loadable, stored_facts = concurrently(
-        lines.sparkSession, lambda: scratch.stage(loadable_lines(lines)), run.warehouse.read(FACTS).count
+        lines.sparkSession, lambda: scratch.stage(loadable_lines(lines)), lambda: _stored_facts(run.warehouse)
     )
     load_lines(run, loadable, unloadable_lines(lines, loadable), strict)
     finish_load(run, stored_facts + run.figures["transactions_loaded"])
@@ -121,14 +127,14 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     warehouse.ensure(*STAR_TABLES)
-    batch = F.col("batch_id")
-    lines = read_table(spark, source, LINES).where(~batch.isin(_batch_ids(finished_batches(warehouse))))
+    batch, finished = F.col("batch_id"), finished_batches(warehouse).select("batch_id")
+    lines = lookup(read_table(spark, source, LINES), finished, "batch_id", spread_by="line_id", how="left_anti")
     with Scratch(spark) as scratch:
         loadable, pending, fact_count = concurrently(
             spark,
             lambda: scratch.stage(loadable_lines(lines, ["batch_id"]).hint("rebalance", "batch_id"), ["batch_id"]),
             lambda: _batch_ids(lines),
-            warehouse.read(FACTS).count,
+            lambda: _stored_facts(warehouse),
         )
         unloadable = scratch.stage(unloadable_lines(lines, loadable), ["batch_id"])
         for batch_id in pending:
@@ -145,3 +151,13 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
 
 def _batch_ids(rows: DataFrame) -> list[int]:
     return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
+
+
+def _stored_facts(warehouse: Warehouse) -> int:
+    """The number of facts. They are counted only if another job has changed them since the last load."""
+    known = warehouse.marks.get(_COUNTED_FACTS, {}).get(_fact_folders(warehouse))
+    return warehouse.read(FACTS).count() if known is None else known
+
+
+def _fact_folders(warehouse: Warehouse) -> str:
+    return sha256("\n".join(warehouse.locations(FACTS)).encode()).hexdigest()

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import weekday_number
-from tillworks.functions.money import growth_pct, money_sum, rounded_quotient
+from tillworks.functions.money import MONEY, growth_pct, money_sum, rounded_quotient
 from tillworks.functions.segments import SEGMENT_BOUNDS, spend_segment
-from tillworks.schemas import COLUMNS, CUSTOMERS, DATES, FACTS, PRODUCTS
+from tillworks.schemas import AMOUNT_BOUND, COLUMNS, CUSTOMERS, DATES, FACTS, PRODUCTS
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.attributes import catalogue, customer_countries, with_category
 from tillworks.star.layout import facts_between
-from tillworks.star.monthly import current_monthly_metrics, dated_facts
+from tillworks.star.monthly import dated_facts, monthly_revenue
 
 
 def sales_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -36,7 +36,7 @@ def revenue_yoy(spark: SparkSession, source: str, *, skip_gaps: bool = True) ->
     same_month = Window.partitionBy("month").orderBy("year")
     is_comparable = F.lit(skip_gaps) | (F.lag("year").over(same_month) == F.col("year") - 1)
     return (
-        current_monthly_metrics(Warehouse(spark, source))
+        monthly_revenue(Warehouse(spark, source))
         .dropna(subset=["year", "month"])
         .groupBy("year", "month")
         .agg(F.min("month_name").alias("month_name"), money_sum("total_revenue").alias("total_revenue"))
@@ -70,18 +70,22 @@ def top_products(spark: SparkSession, source: str, *, count: int = 20) -> DataFr
 
 
 def customer_segments(spark: SparkSession, source: str, *, bounds: Mapping[str, int] = SEGMENT_BOUNDS) -> DataFrame:
-    """The size and spend range of each spend segment, by the customers' stored lifetime value."""
-    customers = read_table(spark, source, CUSTOMERS)
-    spend = F.col("lifetime_value")
-    mean_spend = rounded_quotient(F.sum(spend), F.count(spend)).cast(customers.schema["lifetime_value"].dataType)
+    """The size and spend range of each spend segment, by the customers' stored lifetime value.
+
+    Spend has the twelve digits of the warehouse's amounts, or more if some customer's total needs them.
+    """
+    customers, spend = read_table(spark, source, CUSTOMERS), F.col("lifetime_value")
+    all_fit = customers.where((spend >= AMOUNT_BOUND) | (spend <= -AMOUNT_BOUND)).isEmpty()
+    money = COLUMNS[FACTS]["total_amount"] if all_fit else MONEY
     return (
         customers.groupBy(spend_segment(spend, bounds).alias("customer_segment"))
         .agg(
             F.count("*").alias("customer_count"),
-            mean_spend.alias("avg_spend"),
-            F.max(spend).alias("max_spend"),
-            F.min(spend).alias("min_spend"),
+            rounded_quotient(F.sum(spend), F.count(spend)).cast(money).alias("avg_spend"),
+            F.max(spend).cast(money).alias("max_spend"),
+            F.min(spend).cast(money).alias("min_spend"),
         )
+        .coalesce(1)
         .orderBy(F.desc_nulls_first("avg_spend"))
     )
 
@@ -129,6 +133,7 @@ def day_of_week_analysis(spark: SparkSession, source: str) -> DataFrame:
             _mean_amount(F.count("*")).alias("avg_transaction_value"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
+        .coalesce(1)
         .orderBy(weekday_number(F.col("day_of_week")).asc_nulls_last())
     )
 

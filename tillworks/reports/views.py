@@ -6,30 +6,37 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import day_name
 from tillworks.schemas import CUSTOMERS, DATES, FACTS, PRODUCTS
 from tillworks.sources.warehouse import Warehouse
+from tillworks.star.layout import facts_by_month
 from tillworks.star.monthly import current_monthly_metrics
+from tillworks.streaming.totals import CUSTOMER_CHANGES, customer_totals
+from tillworks.streaming.upgrades import EVENTS, standing_events
+
+# What the streams' logs of changes add up to.
+STANDING_VIEWS = {
+    "live_customer_totals": (CUSTOMER_CHANGES, customer_totals),
+    "standing_segment_upgrades": (EVENTS, standing_events),
+}
 
 
 def create_views(warehouse: Warehouse) -> list[str]:
     """Make the tables, as they are now, temporary views for ``spark.sql``, and return the views' names.
 
     Beside each table under its own name there are ``transactions``, ``products`` and ``customers``,
-    with the column names that analysts use, and ``mv_monthly_metrics``, which is never out of date.
+    with the column names that analysts use, and ``mv_monthly_metrics``, which is never out of date. A filter
+    on the ``year`` or ``month`` of ``transactions`` reads only those months' folders.
     """
-    sale_parts = {
-        "transaction_date": F.col("invoice_date"),
-        "year": F.year("invoice_date"),
-        "month": F.month("invoice_date"),
-        "day_of_week": day_name("invoice_date"),
-    }
     analyst_views = {
-        "transactions": (FACTS, sale_parts),
+        "transactions": (FACTS, {"transaction_date": F.col("invoice_date"), "day_of_week": day_name("invoice_date")}),
         "products": (PRODUCTS, {"product_name": F.col("description")}),
         "customers": (CUSTOMERS, {"total_spent": F.col("lifetime_value")}),
     }
     views = {table: warehouse.read(table) for table in warehouse.tables()}
     for name, (table, columns) in analyst_views.items():
         if table in views:
-            views[name] = views[table].withColumns(columns)
+            views[name] = (facts_by_month(warehouse) if table == FACTS else views[table]).withColumns(columns)
+    for name, (log, standing) in STANDING_VIEWS.items():
+        if log in views:
+            views[name] = standing(views[log])
     if FACTS in views and DATES in views:
         views["mv_monthly_metrics"] = current_monthly_metrics(warehouse)
     for name, rows in views.items():

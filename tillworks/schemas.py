@@ -49,8 +49,9 @@ COLUMNS = {
         "country": "string",
         "first_purchase_date": "date",
         "last_purchase_date": "date",
-        "total_orders": "int",
-        "lifetime_value": "decimal(12,2)",
+        # Wide enough for any total. Spark reads files with narrower columns as these types.
+        "total_orders": "bigint",
+        "lifetime_value": "decimal(38,2)",
         "created_at": "timestamp_ntz",
         "updated_at": "timestamp_ntz",
     },

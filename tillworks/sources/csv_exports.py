@@ -1,17 +1,28 @@
-"""Opening CSV exports of any size, from a folder of files or from a table that archives them."""
+"""Opening CSV exports, from a folder of files or from a table that archives them.
 
+The same bytes give the same records, digest and stored copy, whatever their size and wherever they come from.
+"""
+
+import codecs
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import as_latin1
+from tillworks.functions.text import as_latin1, latin1_bytes
 from tillworks.operators.frames import literal_frame, union_all
 from tillworks.operators.joins import lookup
+from tillworks.operators.ordered import accumulate
 from tillworks.schemas import FILES
-from tillworks.sources.csv_records import lines_of_files, numbered_lines, records_of_files, records_of_lines
+from tillworks.sources.csv_records import (
+    content_lines,
+    lines_of_files,
+    numbered_lines,
+    records_of_files,
+    records_of_lines,
+)
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 
@@ -19,105 +30,161 @@ from tillworks.sources.warehouse import Warehouse
 SINGLE_TASK_BYTES = 8 * 2**20
 _MIN_SPLITS = 8
 
-_LARGE_FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "path": "string", "size": "bigint"}
+# The copy of a file that is read line by line is kept in parts of about this size.
+PART_BYTES = 32 * 2**20
+
+# The suffixes by which Spark's text reader would unpack a file instead of giving its bytes.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+_DIGEST_SEEDS = (1, 2)
 
 
 @dataclass(frozen=True)
 class Exports:
     """A set of CSV files.
 
-    ``files``: file_id, file_name, size, digest (equal for equal bytes) and content (null for a file too
-    large for one task). ``records``: file_id, record_no and raw, see :mod:`tillworks.sources.csv_records`.
+    ``files``: file_id, file_name, size, digest (equal for equal bytes) and content. That is null for the files
+    which are held as ``lines`` instead. ``records``: see :mod:`tillworks.sources.csv_records`.
     """
 
     files: DataFrame
     records: DataFrame
+    lines: DataFrame | None = None
 
     def without(self, known: DataFrame, scratch: Scratch) -> "Exports":
         """The exports whose ``digest`` is not among the known ones. The others are hashed, but never parsed."""
         unknown = lookup(self.files, known.select("digest"), "digest", spread_by="file_id", how="left_anti")
         ids = scratch.stage(unknown.select("file_id"))
         records = lookup(self.records, ids, "file_id", spread_by="record_no", how="left_semi")
-        return Exports(self.files.join(ids, "file_id", "left_semi"), records)
+        return replace(self, files=self.files.join(ids, "file_id", "left_semi"), records=records)
 
+    def with_bytes(self, chosen: DataFrame) -> DataFrame:
+        """Rows that name a file_id, with the file's bytes as ``content``: one row for each ``part``, from 0."""
+        files = self.files.join(chosen, "file_id", "left_semi")
+        parts = files.where(F.isnotnull("content")).select("file_id", F.lit(0).cast("bigint").alias("part"), "content")
+        if self.lines is not None:
+            sized = lookup(self.lines, files.select("file_id", "size"), "file_id", spread_by="line_no", how="inner")
+            parts = parts.unionByName(_parts_of_lines(sized))
+        return chosen.join(parts, "file_id")
 
-def open_exports(spark: SparkSession, source: str) -> Exports:
+
+def open_exports(spark: SparkSession, source: str, scratch: Scratch) -> Exports:
     """The exports of a folder: those in its archive table if it has one, else its own files."""
     warehouse = Warehouse(spark, source)
     if warehouse.has(FILES):
-        return archived_exports(warehouse.read(FILES))
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return exports_at(spark, [unquote(url) for url in listing.inputFiles()])
+        return archived_exports(warehouse.read(FILES), scratch)
+    return exports_at(spark, [source], scratch)
 
 
-def archived_exports(archive: DataFrame, single_task_bytes: int = SINGLE_TASK_BYTES) -> Exports:
+def archived_exports(archive: DataFrame, scratch: Scratch) -> Exports:
     """Exports from rows of file_id, file_name and content."""
-    files = _described_by_content(archive)
-    records = records_of_files(files.where(F.col("size") <= single_task_bytes))
-    large = files.where(F.col("size") > single_task_bytes)
-    if large.count() == 0:
+    files, is_large = _described_by_content(archive), F.col("size") > SINGLE_TASK_BYTES
+    records = records_of_files(files.where(~is_large))
+    if files.where(is_large).count() == 0:
         return Exports(files, records)
-    lines = numbered_lines(lines_of_files(large, single_task_bytes // _MIN_SPLITS))
+    lines = numbered_lines(lines_of_files(files.where(is_large), SINGLE_TASK_BYTES // _MIN_SPLITS), scratch)
     return Exports(files, records.unionByName(records_of_lines(lines)))
 
 
-def exports_at(
-    spark: SparkSession, paths: list[str], first_id: int = 1, single_task_bytes: int = SINGLE_TASK_BYTES
-) -> Exports:
-    """Exports from files, given by their paths with scheme, and numbered from ``first_id`` in the order of those."""
-    numbered = [{"file_id": file_id, "file_name": path} for file_id, path in enumerate(sorted(paths), start=first_id)]
-    listing = literal_frame(spark, numbered, {"file_id": "bigint", "file_name": "string"})
-    listing = listing.withColumn("path", _comparable(F.col("file_name")))
-    scan = spark.read.format("binaryFile").load([_literal_path(path) for path in paths])
+def exports_at(spark: SparkSession, patterns: list[str], scratch: Scratch, first_id: int = 1) -> Exports:
+    """Exports from the files at or below some paths, numbered from ``first_id`` in the order of their names."""
+    scan = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    listing = _listing(scan, first_id)
     found = scan.select(_scanned_path(), F.col("length").alias("size"), "content").join(listing, "path")
-    small = found.where(F.col("size") <= single_task_bytes)
-    large = found.where(F.col("size") > single_task_bytes).select(*_LARGE_FILE_COLUMNS).collect()
-
-    # Spark's scan skips files of zero bytes, so they come from the listing alone.
-    empty = listing.join(found.select("file_id"), "file_id", "left_anti").withColumn("content", F.lit(b""))
-    files, records = _described_by_content(union_all([small, empty])), records_of_files(small)
-    if not large:
+    is_large = (F.col("size") > SINGLE_TASK_BYTES) & ~F.col("path").rlike(_COMPRESSED)
+    # Spark skips a file unread only for a condition on its size alone, hence the second scan for compressed ones.
+    whole = found.where(F.col("size") <= SINGLE_TASK_BYTES)
+    over_size = found.where(F.col("size") > SINGLE_TASK_BYTES)
+    has_large, has_compressed = over_size.agg(F.bool_or(is_large), F.bool_or(~is_large)).first()
+    if has_compressed:
+        compressed = scan.where(F.col("_metadata.file_name").rlike(_COMPRESSED) & (F.col("length") > SINGLE_TASK_BYTES))
+        whole = union_all([whole, compressed.select(_scanned_path(), "content").join(listing, "path")])
+
+    empty = _of_zero_bytes(listing, scan).withColumn("content", F.lit(b""))
+    files, records = _described_by_content(union_all([whole, empty])), records_of_files(whole)
+    if not has_large:
         return Exports(files, records)
-    shared = _shared_exports(spark, large)
-    return Exports(union_all([files, shared.files]), records.unionByName(shared.records))
+    large = scratch.stage(found.where(is_large).drop("content"))
+    lines = numbered_lines(_lines_at(spark, patterns, large), scratch)
+    files = union_all([files, _described_by_lines(large, lines)])
+    return Exports(files, records.unionByName(records_of_lines(lines)), lines)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file of zero bytes below a folder."""
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _of_zero_bytes(_listing(scan, 1), scan).select("file_name")
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _shared_exports(spark: SparkSession, large: list[Row]) -> Exports:
-    """Exports from large files, which are read split by split with one character per byte."""
-    files = literal_frame(spark, [file.asDict() for file in large], _LARGE_FILE_COLUMNS)
-    scanned = spark.read.text([_literal_path(file.file_name) for file in large], lineSep="\n").select(
+def _listing(scan: DataFrame, first_id: int) -> DataFrame:
+    """The files of a scan, from the listing that Spark made to plan it."""
+    names = sorted(unquote(url).replace(":///", ":/") for url in scan.inputFiles())
+    numbered = [{"file_id": file_id, "file_name": name} for file_id, name in enumerate(names, start=first_id)]
+    listing = literal_frame(scan.sparkSession, numbered, {"file_id": "bigint", "file_name": "string"})
+    return listing.withColumn("path", F.col("file_name"))
+
+
+def _of_zero_bytes(listing: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes, but its scan skips them."""
+    return listing.join(scan.select(_scanned_path()), "path", "left_anti")
+
+
+def _lines_at(spark: SparkSession, patterns: list[str], large: DataFrame) -> DataFrame:
+    """The lines of the large files, read split by split with one character per byte."""
+    scan = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+    is_large = (F.col("_metadata.file_size") > SINGLE_TASK_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    lines = scan.where(is_large).select(
         _scanned_path(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         as_latin1(F.col("value").cast("binary")).alias("text"),
     )
-    lines = numbered_lines(lookup(scanned, files.select("path", "file_id"), "path", spread_by="split", how="inner"))
-    return Exports(_described_by_lines(files, lines), records_of_lines(lines))
+    return lookup(lines, large.select("path", "file_id"), "path", spread_by="split", how="inner")
 
 
 def _described_by_content(files: DataFrame) -> DataFrame:
-    size, digest = F.length("content").cast("bigint"), F.sha2("content", 256)
-    return files.select("file_id", "file_name", size.alias("size"), digest.alias("digest"), "content")
+    def half(seed: int) -> Column:
+        hashes = F.transform("lines", lambda text, index: _line_hash(seed, index + 1, text))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, each: so_far.bitwiseXOR(each))
+
+    measured = files.withColumns({"size": F.length("content").cast("bigint"), "lines": content_lines()})
+    return measured.select("file_id", "file_name", "size", _digest(*map(half, _DIGEST_SEEDS)), "content")
 
 
 def _described_by_lines(large: DataFrame, lines: DataFrame) -> DataFrame:
-    """Large files with a digest that every split adds to: 128 bits over the numbered lines, and the size."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "text")) for seed in (1, 2))
-    digests = lines.groupBy("file_id").agg(F.concat_ws(":", *halves).alias("digest"))
-    digest = F.concat_ws(":", "size", "digest").alias("digest")
-    return large.join(digests, "file_id").select("file_id", "file_name", "size", digest)
+    halves = {f"half_{seed}": F.bit_xor(_line_hash(seed, F.col("line_no"), F.col("text"))) for seed in _DIGEST_SEEDS}
+    hashed = lines.groupBy("file_id").agg(*(half.alias(name) for name, half in halves.items()))
+    return large.join(hashed, "file_id").select("file_id", "file_name", "size", _digest(*map(F.col, halves)))
 
 
-def _scanned_path() -> Column:
-    """The path of the file that a row was read from. Spark gives it as a URL, in which a plus stands for itself."""
-    return _comparable(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("path")
+def _line_hash(seed: int, line_no: Column, text: Column) -> Column:
+    return F.xxhash64(F.lit(seed), line_no.cast("bigint"), text)
 
 
-def _comparable(path: Column) -> Column:
-    """Spark spells a path without a host as ``file:/`` in one place and as ``file:///`` in another."""
-    return F.replace(path, F.lit(":///"), F.lit(":/"))
+def _digest(*halves: Column) -> Column:
+    """128 bits over the numbered lines, to which every split can add. The size tells the bytes around them."""
+    return F.concat_ws(":", "size", *halves).alias("digest")
 
 
-def _literal_path(path: str) -> str:
-    """A path that Spark's readers will not take for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _parts_of_lines(lines: DataFrame) -> DataFrame:
+    """Put files together again. Their ``size`` shows a byte-order mark or a missing last line end, which lines hide."""
+    line_no, length = F.col("line_no"), F.length("text") + 1
+    block = F.shiftright(line_no, 16)
+    placed = accumulate(lines, ["file_id"], [line_no], sums={"before": length}, totals={"total": length}, block=block)
+    mark = F.when(F.col("size") > F.col("total"), codecs.BOM_UTF8.decode("latin-1")).otherwise("")
+    has_end = F.length(mark) + F.col("before") + length <= F.col("size")
+    restored = F.concat_ws("", F.when(line_no == 1, mark), "text", F.when(has_end, "\n")).alias("text")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, restored)))["text"], "")
+    part = F.floor(F.col("before") / PART_BYTES).alias("part")
+    return placed.groupBy("file_id", part).agg(latin1_bytes(in_order).alias("content"))
+
+
+def _scanned_path() -> Column:
+    """The name of the file that a row was read from. Spark gives it as a URL, in which a plus stands for itself."""
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path")

@@ -1,16 +1,22 @@
-"""Reading the eight fields of a CSV record.
+"""Reading the fields of a CSV record.
 
-Records are parsed with one character per byte, which no content can upset, and each field is decoded afterwards.
+One grammar holds for records of any length. A quote opens a field only at the field's start, so ``7" PLATE`` is
+plain text. In a quoted field a doubled quote stands for one, and whatever follows the closing quote is kept.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import as_latin1, as_utf8, latin1_bytes
+from tillworks.functions.fields import respelled_sale_time
+from tillworks.functions.text import UTF8_SEQUENCE, as_latin1, as_utf8
 from tillworks.operators.frames import named
-from tillworks.schemas import CSV_HEADER, RAW_FIELDS, RAW_TYPES, ddl
+from tillworks.operators.joins import lookup
+from tillworks.schemas import CSV_HEADER, RAW_FIELDS, RAW_TYPES
+from tillworks.sources.scratch import Scratch
 
 Encoding = Literal["utf-8", "latin-1"]
 
@@ -40,48 +46,79 @@ MISSING_MARKS = (
 # How the two numeric fields must be written.
 NUMBER_PATTERNS = {"quantity": r"\A-?[0-9]{1,9}\z", "unit_price": r"\A-?[0-9]{1,14}(\.[0-9]{1,4})?\z"}
 
-_PARSED_COLUMNS = (*RAW_FIELDS, "misshapen")
-_MAX_PARSED_FIELDS = 1000
-_PARSER_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "columnNameOfCorruptRecord": "misshapen",
-    "maxColumns": str(_MAX_PARSED_FIELDS),
-}
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{7}}\z"
+# The header name of each raw field.
+HEADER_NAMES = dict(zip(RAW_FIELDS, CSV_HEADER, strict=True))
 
+# In text with one character per byte: any bytes that a UTF-8 reading drops.
+BAD_BYTES = rf"(?:(?=[\x80-\xFF])(?!{UTF8_SEQUENCE})[\x80-\xFF])*+"
 
-def parse_records(records: DataFrame, encoding: Encoding = "utf-8") -> DataFrame:
-    """Records with their eight fields as text, missing values as null. As UTF-8, bad bytes are dropped.
 
-    ``is_header`` and ``is_malformed`` always judge the UTF-8 reading, so that a file's verdict does not
-    depend on the encoding. ``misshapen`` holds the whole record if it does not have exactly eight fields.
+@dataclass(frozen=True)
+class Dialect:
+    """How exports are written.
+
+    With ``by_name``, a header may give the columns in any order and among others. ``date_format`` is a Spark
+    datetime pattern; sale times that fit it are respelled month first, to the minute, and others stay as sent.
     """
-    if encoding not in get_args(Encoding):
-        raise ValueError(f"unknown encoding {encoding!r}: use one of {get_args(Encoding)}")
-    latin1 = {name: F.col("latin1")[name] for name in _PARSED_COLUMNS}
-    utf8 = {name: F.col("utf8")[position] for position, name in enumerate(_PARSED_COLUMNS)}
-    reading = latin1 if encoding == "latin-1" else utf8
-    quantity, price = utf8["quantity"], _present(utf8["unit_price"])
+
+    encoding: Encoding = "utf-8"
+    by_name: bool = False
+    date_format: str = ""
+
+    def __post_init__(self):
+        if self.encoding not in get_args(Encoding):
+            raise ValueError(f"unknown encoding {self.encoding!r}: use one of {get_args(Encoding)}")
+
+
+def record_pattern(skipped: str = "") -> str:
+    """A record whose quotes all close, up to its line's end. What is ``skipped`` does not count next to a quote."""
+    field = _field_pattern(skipped)
+    return rf'(?:[^"\n]*+|{field}(?:,{field})*+)(?=\n|\z)'
+
+
+def parse_records(
+    records: DataFrame, scratch: Scratch, dialect: Dialect = Dialect(), names: Mapping[str, str] = HEADER_NAMES
+) -> DataFrame:
+    """Records with a text column for each of the header ``names``, missing values as null.
+
+    As UTF-8, bad bytes are dropped. ``is_header`` and ``is_malformed`` always judge that reading, so that a file's
+    verdict does not depend on the encoding. ``misshapen`` holds the whole record if it has not as many fields as
+    the header should.
+    """
+    split = records.withColumn("text", _without_return(as_utf8(F.col("raw")))).withColumn("utf8", _fields("text"))
+    if dialect.by_name:
+        split = lookup(split, scratch.stage(_layouts(split, names)), "file_id", spread_by="record_no")
+        is_header, width, places = F.isnotnull("places"), F.col("width"), F.col("places")
+    else:
+        is_header, width, places = F.col("text") == ",".join(names.values()), len(names), range(len(names))
+    reading = "utf8"
+    if dialect.encoding == "latin-1":
+        reading = "latin1"
+        split = split.withColumn(reading, _without_return(as_latin1("raw")))
+        split = split.withColumn(reading, _fields(reading, BAD_BYTES))
+
+    def field(fields: str, name: str) -> Column:
+        value = F.get(fields, places[list(names).index(name)])
+        return F.when(~value.isin(*MISSING_MARKS), value)
+
+    has_shape = F.size("utf8").eqNullSafe(width)
+    quantity, price = field("utf8", "quantity"), field("utf8", "unit_price")
     is_well_formed = (
-        utf8["misshapen"].isNull()
+        has_shape
         & (quantity.isNotNull() & quantity.rlike(NUMBER_PATTERNS["quantity"]))
         & (price.isNull() | price.rlike(NUMBER_PATTERNS["unit_price"]))
     )
-    return (
-        records.withColumn("text", as_latin1("raw"))
-        .withColumn("latin1", _split_fields(F.col("text")))
-        .withColumn("utf8", _decoded(F.array(*latin1.values()), is_ascii=F.octet_length("text") == F.length("raw")))
-        .select(
-            "file_id",
-            "record_no",
-            ((F.col("record_no") == 0) & (as_utf8(F.col("raw")) == ",".join(CSV_HEADER))).alias("is_header"),
-            (~is_well_formed).alias("is_malformed"),
-            utf8["misshapen"].alias("misshapen"),
-            *(_present(reading[field]).alias(field) for field in RAW_FIELDS),
-        )
+    parsed = split.select(
+        "file_id",
+        "record_no",
+        ((F.col("record_no") == 0) & is_header).alias("is_header"),
+        (~is_well_formed).alias("is_malformed"),
+        F.when(~has_shape, F.col("text")).alias("misshapen"),
+        *(field(reading, name).alias(name) for name in names),
     )
+    if not dialect.date_format:
+        return parsed
+    return parsed.withColumn("invoice_date", F.coalesce(respelled_sale_time(dialect.date_format), "invoice_date"))
 
 
 def typed_fields() -> list[Column]:
@@ -93,17 +130,34 @@ def typed_fields() -> list[Column]:
     return named({field: numbers.get(field, F.col(field)) for field in RAW_FIELDS})
 
 
-def _split_fields(record: Column) -> Column:
-    """Spark's parser fails the whole job on a record with thousands of fields, so such a record never reaches it."""
-    is_safe = (F.octet_length(record) < _MAX_PARSED_FIELDS) | record.rlike(_EIGHT_FIELDS)
-    parsed = F.from_csv(record, ddl(dict.fromkeys(_PARSED_COLUMNS, "string")), _PARSER_OPTIONS)
-    unparsed = F.struct(*(F.lit(None).cast("string").alias(field) for field in RAW_FIELDS), record.alias("misshapen"))
-    return F.when(is_safe, parsed).otherwise(unparsed)
+def _layouts(split: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """For each file whose first record has all the names: its ``width`` and their ``places``, the first of each."""
+    places = F.array(*(F.array_position("utf8", name).cast("int") - 1 for name in names.values()))
+    headers = split.where((F.col("record_no") == 0) & (F.array_min(places) >= 0))
+    return headers.select("file_id", F.size("utf8").alias("width"), places.alias("places"))
+
+
+def _within_quotes(skipped: str) -> str:
+    return rf'(?:[^"]++|"{skipped}")*+'
+
+
+def _field_pattern(skipped: str) -> str:
+    return rf'(?:{skipped}"{_within_quotes(skipped)}"|(?!{skipped}"))[^,\n]*+'
+
+
+def _fields(column: str, skipped: str = "") -> Column:
+    """The fields of a record without their quotes; null if a quote stays open."""
+    record, quoted = F.col(column), rf'(?s)\A({skipped})"({_within_quotes(skipped)})"(.*)'
 
+    def unquoted(field: Column) -> Column:
+        before, within, after = (F.regexp_extract(field, quoted, group) for group in (1, 2, 3))
+        halved = F.regexp_replace(within, rf'"({skipped})"', '"$1')
+        return F.when(field.rlike(rf'\A{skipped}"'), F.concat(before, halved, after)).otherwise(field)
 
-def _decoded(fields: Column, is_ascii: Column) -> Column:
-    return F.when(is_ascii, fields).otherwise(F.transform(fields, lambda field: as_utf8(latin1_bytes(field))))
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_field_pattern(skipped)}),"), 1)
+    is_closed = record.rlike(rf"\A{record_pattern(skipped)}")
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_closed, F.transform(as_written, unquoted))
 
 
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_MARKS), field)
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

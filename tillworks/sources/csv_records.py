@@ -1,132 +1,147 @@
 """Cutting CSV files into numbered records.
 
 Spark's CSV reader cannot say which record of which file is at fault, cannot drop bad bytes, and gives
-a file with quoted line breaks to a single task. So records are cut out here, as bytes, and Spark's CSV
-parser is then applied to each. A line break ends a record unless an odd number of quotes precedes it.
+a file with quoted line breaks to a single task. So records are cut out here, as bytes. A line break ends a
+record unless it lies in a quoted field. A quote that never closes takes in the rest of its file; that last
+record is reported by its first line alone. Files that are held whole and files read line by line give the same.
 
 A record has a file_id, a record_no (0 where the header belongs; empty lines do not count) and its ``raw`` bytes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import UTF8_SEQUENCE, as_latin1, latin1_bytes
 from tillworks.operators.frames import spread
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import stage
-
-# A quote still open after this many lines is a broken one; what it swallowed is reported in pieces of this size.
-MAX_RECORD_LINES = 10_000
+from tillworks.sources.csv_fields import BAD_BYTES, record_pattern
+from tillworks.sources.scratch import Scratch
 
 _BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+_LINE = r"(?!\z)([^\n]*+)\n?"
+_CLOSED = record_pattern(BAD_BYTES)
+
+# The empty second group is set only for an unclosed record, and lets the match run on to the end of the file.
+_RECORD = rf"({_CLOSED}|[^\n]*+())(?:\2(?s:.*)|\n?)"
 
 # A line is empty if nothing but a final carriage return is left of it once its bad bytes are dropped.
 _HAS_TEXT = rf"[^\r\x80-\xFF]|\r(?![\x80-\xFF]*\z)|{UTF8_SEQUENCE}"
 
-_OUTSIDE_AND_INSIDE_QUOTES = (0, 1)
+_OUTSIDE, _INSIDE = _CASES = (0, 1)
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of files that are held whole, as file_id and content."""
-    records = F.filter(F.regexp_extract_all(_whole_text(), F.lit(_RECORD), 0), lambda record: record.rlike(_HAS_TEXT))
+    records = F.filter(F.regexp_extract_all(_whole_text(), F.lit(_RECORD), 1), lambda record: record.rlike(_HAS_TEXT))
     return _as_records(files.select("file_id", F.posexplode(records).alias("record_no", "text")))
 
 
+def content_lines() -> Column:
+    """The lines of ``content`` as Spark's text reader gives them, with one character per byte."""
+    return F.regexp_extract_all(_whole_text(), F.lit(_LINE), 1)
+
+
 def lines_of_files(files: DataFrame, split_bytes: int) -> DataFrame:
     """The lines of large files that are held whole. The task that reads a file only slices it, at line ends."""
-    slices = F.regexp_extract_all(F.concat(_whole_text(), F.lit("\n")), F.lit(rf"(?s).{{0,{split_bytes}}}[^\n]*+\n"), 0)
+    slices = F.regexp_extract_all(_whole_text(), F.lit(rf"(?s).{{0,{split_bytes}}}[^\n]*+\n?"), 0)
     splits = spread(files.select("file_id", F.posexplode(slices).alias("split", "slice")), "file_id", "split")
-    lines = F.regexp_extract_all("slice", F.lit(r"([^\n]*+)\n"), 1)
+    lines = F.regexp_extract_all("slice", F.lit(_LINE), 1)
     return splits.select("file_id", "split", F.posexplode(lines).alias("position", "text"))
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
+def numbered_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Place lines that were read split by split, as file_id, split, position and text, within their files.
 
-    Each gets its ``line_no``, its ``record_no``, the ``start_line`` of that record and whether it
-    ``continues`` one. A split cannot know whether it begins inside quotes, so it counts its records for
-    both cases. The totals of the earlier splits then settle the case, without a second shuffle.
+    Each gets its ``line_no`` and ``record_no``, whether it ``continues`` a record, ``ends_inside`` quotes, and is
+    part of a record that stays ``unclosed``. A split cannot know whether it begins inside quotes, so it counts
+    its records for both cases. The totals of the earlier splits then settle the case, without a second shuffle.
     """
-    counted = stage(_counted_within_splits(lines))
-    placed = lookup(counted, stage(_split_offsets(counted)), "place", spread_by="line_in_split", how="inner")
-    case = F.col("begins_inside")
+    counted = scratch.stage(_counted_within_splits(lines))
+    placed = lookup(counted, scratch.stage(_split_offsets(counted)), "place", spread_by="line_in_split", how="inner")
+    case = F.col("case")
+    record_no = F.col("records_before") + F.col("records")[case] - 1
     return placed.select(
         "place.file_id",
         "text",
-        "flips",
         (F.col("lines_before") + F.col("line_in_split")).alias("line_no"),
-        (F.col("records_before") + F.col("records")[case] - 1).alias("record_no"),
-        F.coalesce(F.col("lines_before") + F.col("last_start")[case], "last_start_before").alias("start_line"),
-        (F.col("flipped") != case).alias("continues"),
+        record_no.alias("record_no"),
+        (F.col("entries")[case] == _INSIDE).alias("continues"),
+        (_exit(case) == _INSIDE).alias("ends_inside"),
+        record_no.eqNullSafe(F.col("unclosed_record")).alias("unclosed"),
     )
 
 
 def records_of_lines(numbered: DataFrame) -> DataFrame:
     """The records of :func:`numbered_lines`. Only the few that span lines are regrouped."""
-    lines = numbered.where(F.col("continues") | F.col("text").rlike(_HAS_TEXT))
-    is_whole = ~F.col("continues") & (F.col("flips") == 0)
-    piece = F.floor((F.col("line_no") - F.col("start_line")) / MAX_RECORD_LINES)
+    continues = F.col("continues")
+    lines = numbered.where(F.when(continues, ~F.col("unclosed")).otherwise(F.col("text").rlike(_HAS_TEXT)))
+    spans_lines = continues | F.col("ends_inside")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    joined = lines.where(~is_whole).groupBy("file_id", "record_no", piece).agg(in_order.alias("text"))
-    return _as_records(lines.where(is_whole)).unionByName(_as_records(joined))
+    joined = lines.where(spans_lines).groupBy("file_id", "record_no").agg(in_order.alias("text"))
+    return _as_records(lines.where(~spans_lines)).unionByName(_as_records(joined))
 
 
 def _counted_within_splits(lines: DataFrame) -> DataFrame:
-    """Lines with what their own split shows; ``records`` and ``last_start`` hold one value for each case.
-
-    A line ``flips`` between outside and inside quotes if it has an odd number of them, and is
-    ``flipped`` if the earlier lines of its split together do.
-    """
-    so_far = Window.partitionBy("file_id", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    starts = [F.col("has_text") & (F.col("flipped") == case) for case in _OUTSIDE_AND_INSIDE_QUOTES]
-    start_lines = [F.when(starts_record, F.col("line_in_split")) for starts_record in starts]
-    return (
-        lines.withColumns({"flips": F.regexp_count("text", F.lit('"')) % 2, "has_text": F.col("text").rlike(_HAS_TEXT)})
-        .withColumn("flipped", (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-        .withColumn("line_in_split", F.row_number().over(so_far))
-        .select(
-            F.struct("file_id", "split").alias("place"),
-            "line_in_split",
-            "text",
-            "flips",
-            "flipped",
-            F.array(*(F.count(line).over(so_far) for line in start_lines)).alias("records"),
-            F.array(*(F.max(line).over(so_far) for line in start_lines)).alias("last_start"),
-        )
+    """Lines with what their own split shows. ``exits``, ``entries`` and ``records`` hold a value for each case."""
+    in_split, text = Window.partitionBy("file_id", "split").orderBy("position"), F.col("text")
+    exits = ((~begun.rlike(rf"\A{_CLOSED}")).cast("int") for begun in (text, F.concat(F.lit('"'), text)))
+    starts = (F.col("has_text") & (F.col("entries")[case] == _OUTSIDE) for case in _CASES)
+    judged = lines.withColumns({"exits": F.array(*exits), "has_text": text.rlike(_HAS_TEXT)})
+    return _with_entries(judged, in_split).select(
+        F.struct("file_id", "split").alias("place"),
+        F.row_number().over(in_split).alias("line_in_split"),
+        text,
+        "exits",
+        "entries",
+        F.array(*(F.count_if(starts_record).over(in_split) for starts_record in starts)).alias("records"),
     )
 
 
 def _split_offsets(counted: DataFrame) -> DataFrame:
-    """For each split: whether it ``begins_inside`` quotes, and the lines, records and last record start before it."""
-    earlier = Window.partitionBy("place.file_id").orderBy("place.split").rowsBetween(Window.unboundedPreceding, -1)
-    case = F.col("begins_inside")
+    """For each split: the ``case`` it begins in, the lines and records before it, and any unclosed record."""
+    in_file = Window.partitionBy("place.file_id").orderBy("place.split")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    splits = counted.groupBy("place").agg(
+        F.count("*").alias("lines"),
+        F.array(*(F.max_by(_exit(case), "line_in_split") for case in _CASES)).alias("exits"),
+        F.array(*(F.max(F.col("records")[case]) for case in _CASES)).alias("records"),
+    )
+    case = F.col("entries")[_OUTSIDE]
+    lines, records = F.col("lines"), F.col("records")[case]
+    ends_inside = F.last(_exit(_OUTSIDE)).over(whole_file) == _INSIDE
+    return _with_entries(splits, in_file).select(
+        "place",
+        case.alias("case"),
+        (F.sum(lines).over(in_file) - lines).alias("lines_before"),
+        (F.sum(records).over(in_file) - records).alias("records_before"),
+        F.when(ends_inside, F.sum(records).over(whole_file) - 1).alias("unclosed_record"),
+    )
 
-    def sum_before(measure: Column | str) -> Column:
-        return F.coalesce(F.sum(measure).over(earlier), F.lit(0))
 
-    def at_the_end(counter: str) -> Column:
-        return F.array(*(F.max(F.col(counter)[each]) for each in _OUTSIDE_AND_INSIDE_QUOTES)).alias(counter)
+def _with_entries(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the state in which each stretch begins, for either state in which the first one does.
 
+    ``exits`` gives a stretch's state at its end by that at its start. It keeps it, flips it, or settles it.
+    """
+    from_outside, from_inside = (F.col("exits")[case] for case in _CASES)
+    flips = (from_outside > from_inside).cast("int")
+    settles = F.when(from_outside == from_inside, from_outside + F.col("flips_before"))
+    settled = F.last(settles, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    entries = ((F.coalesce("settled", F.lit(case)) + F.col("flips_before")) % 2 for case in _CASES)
     return (
-        counted.groupBy("place")
-        .agg(F.count("*").alias("lines"), F.sum("flips").alias("flips"), *map(at_the_end, ["records", "last_start"]))
-        .withColumns({"begins_inside": sum_before("flips") % 2, "lines_before": sum_before("lines")})
-        .select(
-            "place",
-            case,
-            "lines_before",
-            sum_before(F.col("records")[case]).alias("records_before"),
-            F.max(F.col("lines_before") + F.col("last_start")[case]).over(earlier).alias("last_start_before"),
-        )
+        stretches.withColumn("flips_before", F.sum(flips).over(in_order) - flips)
+        .withColumn("settled", settled)
+        .withColumn("entries", F.array(*entries).cast("array<int>"))
     )
 
 
+def _exit(case: Column | int) -> Column:
+    return F.col("exits")[F.col("entries")[case]]
+
+
 def _whole_text() -> Column:
     return F.regexp_replace(as_latin1("content"), _BYTE_ORDER_MARK, "")
 
 
 def _as_records(texts: DataFrame) -> DataFrame:
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes(without_return).alias("raw"))
+    return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes("text").alias("raw"))

@@ -17,9 +17,10 @@ from contextlib import contextmanager
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillworks import schemas
+from tillworks.operators.frames import union_all
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import shared_folder
 
@@ -35,7 +36,8 @@ _INHERITED_TABLES = schemas.STAR_TABLES + schemas.OPTIONAL_TABLES
 class Warehouse:
     """The tables of one folder, as of its latest commit plus this object's own uncommitted changes.
 
-    ``marks`` holds small JSON values, such as the last id handed out, that commit with the tables.
+    ``marks`` holds small JSON values, such as the last id handed out, that commit with the tables. A mark
+    named ``<table>.<something>`` belongs to that table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,13 +57,14 @@ class Warehouse:
 
     @classmethod
     def working_copy(cls, spark: SparkSession, source: str, target: str | None) -> Self:
-        """The warehouse that a job changes. A new one starts with the tables of ``source``, copying no data."""
+        """The warehouse that a job changes.
+
+        Until it has written a star table of its own, it follows the tables of ``source``, copying no data.
+        """
         warehouse = cls.for_output(spark, target)
-        if not any(warehouse.has(table) for table in schemas.STAR_TABLES):
-            origin = cls(spark, source)
+        if not any(map(warehouse._owns, schemas.STAR_TABLES)):
             with warehouse.transaction():
-                for table in filter(origin.has, _INHERITED_TABLES):
-                    warehouse._set(table, origin.columns(table), origin.locations(table))
+                warehouse._inherit(cls(spark, source))
         return warehouse
 
     def has(self, table: str) -> bool:
@@ -98,10 +101,29 @@ class Warehouse:
         wanted = (self.columns(table), locations)
         opened, rows = self._latest_scans.get(table, (None, None))
         if opened != wanted:
-            rows = self._scan(table, *wanted)
+            rows = self._scan(*wanted)
             self._latest_scans[table] = (wanted, rows)
         return rows
 
+    def read_partitioned(self, table: str, partition_columns: dict[str, Column]) -> DataFrame:
+        """A table with the integer columns that name its folders, so that Spark prunes by any filter on them.
+
+        In folders that are not partitioned, they are computed from the given expressions.
+        """
+        by_base: dict[str, list[str]] = {}
+        for location in filter(_partition_values, self.locations(table)):
+            by_base.setdefault(_base_of(location), []).append(location)
+        columns = self.columns(table) | dict.fromkeys(partition_columns, "int")
+        scans = [self._scan(columns, locations) for locations in by_base.values()]
+        if not scans or not all(self.partitions(table)):
+            scans.append(self.read(table, lambda _: False).withColumns(partition_columns))
+        return union_all(scans)
+
+    def forget(self, *tables: str) -> None:
+        """Leave tables and their marks out of the next commit. Their files stay."""
+        self._tables = {name: entry for name, entry in self._tables.items() if name not in tables}
+        self.marks = {name: value for name, value in self.marks.items() if name.partition(".")[0] not in tables}
+
     def create(self, table: str, columns: dict[str, str] | None = None) -> None:
         """Make a table exist and be empty, whatever it held. A declared table needs no ``columns``."""
         self._set(table, columns or schemas.COLUMNS[table], [])
@@ -129,6 +151,16 @@ class Warehouse:
         if self.has(table) and len(self.locations(table)) >= MAX_APPENDED_FOLDERS:
             self.replace(table, self.read(table).hint("rebalance"))
 
+    def rewrite_latest(
+        self, table: str, writes: int, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Put what ``change`` makes of a table's latest writes in their place, as one write."""
+        locations = self.locations(table)
+        latest = list(dict.fromkeys(map(_write_of, locations)))[-writes:]
+        rows = self._scan(self.columns(table), [location for location in locations if _write_of(location) in latest])
+        kept = [location for location in locations if _write_of(location) not in latest]
+        self._write(table, change(rows), partition_by, kept)
+
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a transaction of its own."""
         with self.transaction():
@@ -159,6 +191,18 @@ class Warehouse:
         self._tables: dict[str, dict] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 
+    def _owns(self, table: str) -> bool:
+        return self.has(table) and not self._tables.get(table, {}).get("inherited")
+
+    def _inherit(self, origin: Self) -> None:
+        """Refer to the origin's current files, with what it knows of them. A summary of other files is void."""
+        for table in filter(origin.has, _INHERITED_TABLES):
+            if not self.has(table) or not self._owns(table) and self.locations(table) != origin.locations(table):
+                self.forget(table, *[schemas.MONTHLY_METRICS] * (table in schemas.STAR_TABLES))
+                self._set(table, origin.columns(table), origin.locations(table))
+                self._tables[table]["inherited"] = True
+                self.marks |= {name: value for name, value in origin.marks.items() if name.startswith(f"{table}.")}
+
     def _plain_location(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -172,13 +216,13 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(location)
         added = self.files.matching(location + "".join(f"/{column}=*" for column in partition_by))
         types = dict(rows.dtypes)
-        self._set(table, {name: types[name] for name in schemas.COLUMNS.get(table, types)}, kept + added)
-        return self._scan(table, types, added)
+        self._set(table, schemas.COLUMNS.get(table, types), kept + added)
+        return self._scan(types, added)
 
-    def _scan(self, table: str, columns: dict[str, str], locations: list[str]) -> DataFrame:
+    def _scan(self, columns: dict[str, str], locations: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(columns))
         if any(columns.keys() & _partition_values(location).keys() for location in locations):
-            return reader.option("basePath", f"{self.folder}/{table}").parquet(*locations).select(*columns)
+            return reader.option("basePath", _base_of(locations[0])).parquet(*locations).select(*columns)
         return reader.parquet(*locations)
 
 
@@ -187,6 +231,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return Warehouse(spark, folder).read(table)
 
 
+def _base_of(location: str) -> str:
+    return location.rpartition("/write=")[0]
+
+
+def _write_of(location: str) -> str:
+    return location.rpartition("/write=")[2].partition("/")[0]
+
+
 def _partition_values(location: str) -> dict[str, str]:
     _, is_write, below_table = location.rpartition("/write=")
     return dict(part.split("=", 1) for part in below_table.split("/")[1:]) if is_write else {}

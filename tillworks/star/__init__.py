@@ -1,5 +1,6 @@
 """Jobs that maintain the star schema: dimensions, facts, their layout and the monthly summary."""
 
+from tillworks.star.catch_up import monthly_metrics_incremental_refresh
 from tillworks.star.dimensions import (
     dim_customers_recompute,
     dim_customers_upsert,
@@ -8,7 +9,7 @@ from tillworks.star.dimensions import (
 )
 from tillworks.star.facts import fact_append, fact_merge_new_lines, fact_replace_month
 from tillworks.star.layout import fact_layout_health, fact_table_layout
-from tillworks.star.monthly import monthly_metrics, monthly_metrics_incremental_refresh
+from tillworks.star.monthly import monthly_metrics
 from tillworks.star.repairs import fact_derived_columns_repair, fact_double_load_repair
 
 __all__ = [

@@ -12,7 +12,7 @@ from tillworks.functions.dates import day_of, is_in_months, month_of
 from tillworks.functions.fields import sale_time
 from tillworks.functions.money import booked_amount, booked_price, money_sum, money_sum_if
 from tillworks.operators.frames import observed
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import HotKeys, lookup
 from tillworks.operators.upsert import with_new_ids
 from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLES, SURROGATE_KEYS
 from tillworks.session import concurrently
@@ -20,7 +20,7 @@ from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 from tillworks.star.dimensions import add_missing_members
 from tillworks.star.ids import last_id, note_id
-from tillworks.star.layout import FILE_ORDER, MONTH_FOLDERS, holding, rewrite_facts, sale_months, spread_by_month
+from tillworks.star.layout import MONTH_FOLDERS, file_order, holding, rewrite_facts, sale_months, spread_by_month
 from tillworks.star.monthly import mark_stale
 
 _NATURAL_KEYS = {PRODUCTS: "stock_code", DATES: "full_date"}
@@ -48,9 +48,10 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
     load rather than vanish from it.
     """
     warehouse.ensure(FACTS)
-    keyed = dated = lines.withColumn("full_date", day_of())
+    keyed = lines.withColumn("full_date", day_of())
+    hot_keys = HotKeys(keyed, *_NATURAL_KEYS.values())
     for table, natural_key in _NATURAL_KEYS.items():
-        keyed = lookup(keyed, member_ids(warehouse, table), natural_key, spread_by="line_id", keys_from=dated)
+        keyed = lookup(keyed, member_ids(warehouse, table), natural_key, spread_by="line_id", keys_from=hot_keys)
     values = {
         "transaction_id": F.lit(None),
         "unit_price": booked_price(),
@@ -62,14 +63,14 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
         "line_id",
     )
     facts, observation = observed(
-        with_new_ids(spread_by_month(facts, "line_id"), "transaction_id", last_id(warehouse, FACTS)),
+        with_new_ids(spread_by_month(warehouse, facts, "line_id"), "transaction_id", last_id(warehouse, FACTS)),
         count=F.count("*"),
         revenue=F.coalesce(money_sum(), F.lit(0)),
         last_id=F.max("transaction_id"),
         months=F.array_join(F.collect_set(month_of()).cast("array<string>"), " "),
         orphans=F.count_if(F.col("product_id").isNull() | F.col("date_id").isNull()),
     )
-    arranged = facts.sortWithinPartitions(*FILE_ORDER)
+    arranged = facts.sortWithinPartitions(*file_order(warehouse))
     if replacing:
         written = warehouse.replace(FACTS, arranged, MONTH_FOLDERS, replacing)
     else:
@@ -84,10 +85,10 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
 
 def with_natural_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Facts with the stock_code and full_date that their surrogate keys lead to."""
-    resolved = facts
+    resolved, hot_keys = facts, HotKeys(facts, *(SURROGATE_KEYS[table] for table in _NATURAL_KEYS))
     for table, natural_key in _NATURAL_KEYS.items():
         members = warehouse.read(table).select(SURROGATE_KEYS[table], natural_key)
-        resolved = lookup(resolved, members, SURROGATE_KEYS[table], spread_by="transaction_id", keys_from=facts)
+        resolved = lookup(resolved, members, SURROGATE_KEYS[table], spread_by="transaction_id", keys_from=hot_keys)
     return resolved
 
 

@@ -19,11 +19,6 @@ def note_id(warehouse: Warehouse, table: str, highest: int | None) -> None:
     warehouse.marks[_mark(table)] = max(last_id(warehouse, table), highest or 0)
 
 
-def restart_ids(warehouse: Warehouse, table: str) -> None:
-    """Let the ids of a table that was emptied start over."""
-    warehouse.marks.pop(_mark(table), None)
-
-
 def _highest_stored_id(warehouse: Warehouse, column: str) -> int | None:
     """References count too: a new member must not take over the facts that dangle from an unknown id."""
     holders = [table for table in COLUMNS if column in COLUMNS[table] and warehouse.has(table)]

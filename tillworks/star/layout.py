@@ -1,28 +1,47 @@
 """The fact table's physical layout, which does the work of a database's indexes.
 
-Facts lie in one folder per month, so a date range reads only its months. Within a month they are
-sorted by customer, so Parquet's statistics skip nearly everything when one customer is read.
+Facts lie in one folder per month, so a date range reads only its months. Within a month they are sorted by
+customer, or by product if the warehouse chooses so. Parquet's statistics then skip nearly everything when
+one of those is read.
 """
 
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import money_sum
-from tillworks.schemas import FACTS
-from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
+from tillworks.operators.joins import lookup
+from tillworks.schemas import DATES, FACTS
+from tillworks.sources.warehouse import PartitionFilter, Warehouse
 
 MONTH_FOLDERS = ("year", "month")
-FILE_ORDER = (*MONTH_FOLDERS, "customer_id", "invoice_date")
+SORT_KEYS = ("customer_id", "product_id")
 
+_SORT_KEY = f"{FACTS}.sort_key"
 
-def spread_by_month(facts: DataFrame, unique_column: str) -> DataFrame:
-    """Facts in even ranges of month and customer; the unique column lets a huge customer span several tasks."""
-    dated = facts.withColumns({"year": F.year("invoice_date"), "month": F.month("invoice_date")})
-    return dated.repartitionByRange(*FILE_ORDER, unique_column)
+# Pairs of months: the folders of the second hold facts whose date_id leads to a day of the first.
+_MISFILED = f"{FACTS}.misfiled"
+
+
+def sort_key(warehouse: Warehouse) -> str:
+    return warehouse.marks.get(_SORT_KEY, SORT_KEYS[0])
+
+
+def file_order(warehouse: Warehouse) -> tuple[str, ...]:
+    return *MONTH_FOLDERS, sort_key(warehouse), "invoice_date"
+
+
+def spread_by_month(warehouse: Warehouse, facts: DataFrame, unique_column: str) -> DataFrame:
+    """Facts in even ranges of the files' order; the unique column lets a huge customer span several tasks."""
+    return facts.withColumns(_folder_columns()).repartitionByRange(*file_order(warehouse), unique_column)
+
+
+def facts_by_month(warehouse: Warehouse) -> DataFrame:
+    """The facts with the ``year`` and ``month`` of their sale. A filter on those skips the other months' folders."""
+    return warehouse.read_partitioned(FACTS, _folder_columns())
 
 
 def folder_month(partition: dict[str, str]) -> date:
@@ -34,6 +53,12 @@ def holding(months: Collection[date]) -> PartitionFilter:
     return lambda partition: not partition or folder_month(partition) in months
 
 
+def filed_under(warehouse: Warehouse, months: Collection[date]) -> PartitionFilter:
+    """Selects the folders that may hold facts whose date_id leads into some months, wherever their sale lies."""
+    pairs = (map(date.fromisoformat, pair) for pair in warehouse.marks.get(_MISFILED, []))
+    return holding({*months, *(sold for filed, sold in pairs if filed in months)})
+
+
 def sale_months(rows: DataFrame) -> set[date]:
     """The first days of the months that some facts or clean lines fall into."""
     return {row[0] for row in rows.select(month_of()).distinct().collect()} - {None}
@@ -49,14 +74,22 @@ def facts_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
 
 def rewrite_facts(warehouse: Warehouse, facts: DataFrame, partitions: PartitionFilter | None = None) -> DataFrame:
     """Write stored facts again in the monthly layout, in place of the whole table or of some of its folders."""
-    arranged = spread_by_month(facts, "transaction_id").sortWithinPartitions(*FILE_ORDER)
-    return warehouse.replace(FACTS, arranged, MONTH_FOLDERS, partitions)
+    arranged = spread_by_month(warehouse, facts, "transaction_id").sortWithinPartitions(*file_order(warehouse))
+    written = warehouse.replace(FACTS, arranged, MONTH_FOLDERS, partitions)
+    _note_misfiled(warehouse, written)
+    return written
 
 
-def fact_table_layout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rewrite the fact table by month and customer, which also compacts it, and summarise each month written."""
+def fact_table_layout(spark: SparkSession, source: str, target: str | None = None, *, sort_by: str = "") -> DataFrame:
+    """Rewrite the fact table by month and customer, which also compacts it, and summarise each month written.
+
+    ``sort_by`` may name ``product_id`` instead, or ``customer_id`` again. Later loads and rewrites keep the choice.
+    """
+    if sort_by and sort_by not in SORT_KEYS:
+        raise ValueError(f"facts can be sorted by one of {SORT_KEYS}")
     warehouse = Warehouse.working_copy(spark, source, target)
     with warehouse.transaction():
+        warehouse.marks |= {_SORT_KEY: sort_by or sort_key(warehouse), _MISFILED: []}
         written = rewrite_facts(warehouse, warehouse.read(FACTS))
     return written.groupBy(*MONTH_FOLDERS).agg(
         F.count("*").alias("row_count"),
@@ -74,14 +107,17 @@ def fact_layout_health(spark: SparkSession, source: str, *, max_overlap: float =
     ``rows_in_files`` counts all rows of the files that hold the month; it exceeds ``row_count`` where
     months share files. ``customer_overlap`` is the mean number of the month's files whose range of
     customer ids covers a given id. It is about 1 after a rewrite, and grows by about 1 with each load.
+    In a warehouse that is sorted by product, it measures product ids instead.
     """
+    warehouse = Warehouse(spark, source)
+    key = sort_key(warehouse)
     width = F.col("highest").cast("double") - F.col("lowest") + 1
     whole_width = F.max("highest").cast("double") - F.min("lowest") + 1
     is_scattered = F.coalesce(F.col("customer_overlap") > max_overlap, F.lit(False))
     return (
-        read_table(spark, source, FACTS)
+        warehouse.read(FACTS)
         .groupBy(month_of().alias("sale_month"), "_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"), F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+        .agg(F.count("*").alias("rows"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
         .withColumn("file_rows", F.sum("rows").over(Window.partitionBy("file_path")))
         .groupBy("sale_month")
         .agg(
@@ -93,3 +129,17 @@ def fact_layout_health(spark: SparkSession, source: str, *, max_overlap: float =
         )
         .withColumn("needs_rewrite", (F.col("rows_in_files") > F.col("row_count")) | is_scattered)
     )
+
+
+def _folder_columns() -> dict[str, Column]:
+    return {"year": F.year("invoice_date"), "month": F.month("invoice_date")}
+
+
+def _note_misfiled(warehouse: Warehouse, written: DataFrame) -> None:
+    """Only facts from elsewhere can be misfiled: a load gives each fact the date_id of its own day."""
+    if warehouse.has(DATES):
+        days = warehouse.read(DATES).select("date_id", month_of("full_date").alias("filed"))
+        months = lookup(written, days, "date_id", spread_by="transaction_id").select("filed", month_of().alias("sold"))
+        found = months.where(F.col("filed") != F.col("sold")).distinct().collect()
+        known = map(tuple, warehouse.marks.get(_MISFILED, []))
+        warehouse.marks[_MISFILED] = sorted({*known, *((filed.isoformat(), sold.isoformat()) for filed, sold in found)})

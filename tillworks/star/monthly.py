@@ -9,17 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.cleaning import loadable_lines
 from tillworks.functions.dates import is_in_months
-from tillworks.functions.money import booked_amount, money_sum
+from tillworks.functions.money import money_sum
 from tillworks.operators.joins import lookup
-from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, MONTHLY_METRICS
-from tillworks.session import concurrently
-from tillworks.sources.scratch import Scratch
-from tillworks.sources.warehouse import Warehouse, read_table
+from tillworks.schemas import DATES, FACTS, MONTHLY_METRICS
+from tillworks.sources.warehouse import Warehouse
+from tillworks.star.layout import filed_under, sale_months
 
 MONTH_KEYS = ("year", "month", "month_name")
-RUNNING_METRICS = "monthly_metrics_with_feed"
 
 # The months whose facts changed since the last refresh. Without this mark any month may have.
 _STALE_MONTHS = f"{MONTHLY_METRICS}.stale_months"
@@ -55,12 +52,25 @@ def current_monthly_metrics(warehouse: Warehouse) -> DataFrame:
     stale_months = warehouse.marks.get(_STALE_MONTHS)
     if stale_months == []:
         return warehouse.read(MONTHLY_METRICS)
-    facts, dates = warehouse.read(FACTS), warehouse.read(DATES)
+    dates = warehouse.read(DATES)
     if stale_months is None:
-        return summarize_months(dated_facts(facts, dates, MONTH_KEYS), MONTH_KEYS)
-    touched = dates.where(is_in_months(map(date.fromisoformat, stale_months), "full_date"))
-    changed = _facts_of_months(facts, dates, touched, MONTH_KEYS)
-    return _with_months_replaced(warehouse.read(MONTHLY_METRICS), touched, changed, MONTH_KEYS)
+        return summarize_months(dated_facts(warehouse.read(FACTS), dates, MONTH_KEYS), MONTH_KEYS)
+    touched = same_month(dates.where(is_in_months(map(date.fromisoformat, stale_months), "full_date")), MONTH_KEYS)
+    days = dates.join(*touched, "left_semi")
+    folders = filed_under(warehouse, sale_months(days.select(F.col("full_date").alias("invoice_date"))))
+    recomputed = summarize_months(dated_facts(warehouse.read(FACTS, folders), days, MONTH_KEYS), MONTH_KEYS)
+    return warehouse.read(MONTHLY_METRICS).join(*touched, "left_anti").unionByName(recomputed)
+
+
+def monthly_revenue(warehouse: Warehouse) -> DataFrame:
+    """The ``total_revenue`` of each month, in one partition: there are no more rows than calendar days.
+
+    Without a stored summary it is one plain sum over the facts, which spares the distinct counts.
+    """
+    if _STALE_MONTHS in warehouse.marks:
+        return current_monthly_metrics(warehouse).select(*MONTH_KEYS, "total_revenue").coalesce(1)
+    dated = dated_facts(warehouse.read(FACTS), warehouse.read(DATES), MONTH_KEYS)
+    return dated.groupBy(*MONTH_KEYS).agg(F.sum("total_amount").alias("total_revenue")).coalesce(1)
 
 
 def refresh_monthly_metrics(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +81,10 @@ def refresh_monthly_metrics(warehouse: Warehouse) -> DataFrame:
 
 
 def monthly_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the monthly metrics table from all facts and return its rows in calendar order."""
+    """Rebuild the monthly metrics table from all facts and return its rows in calendar order.
+
+    The facts are those of ``source`` as it is now, unless loads have given ``target`` a star schema of its own.
+    """
     warehouse = Warehouse.working_copy(spark, source, target)
     with warehouse.transaction():
         mark_stale(warehouse)
@@ -79,55 +92,6 @@ def monthly_metrics(spark: SparkSession, source: str, target: str | None = None)
     return written.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
 
 
-def monthly_metrics_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Take the feed into the monthly summary by recomputing only the months that its lines touch.
-
-    The table ``monthly_metrics_with_feed`` starts as the summary of the stored facts. Each loadable
-    line then counts as a new fact of its sale month, however late it came, and the stored facts of
-    all other months are not read again. ``refreshed`` marks the months with such lines. A later run
-    replaces this run's feed with its own. Stored facts whose day has no year or no month are left out.
-    """
-    warehouse = Warehouse.working_copy(spark, source, target)
-    keys = ("year", "month")
-    facts, dates = warehouse.read(FACTS), warehouse.read(DATES).dropna(subset=keys)
-    built_from = f"{RUNNING_METRICS}.built_from"
-
-    def write_starting_table() -> None:
-        if warehouse.marks.get(built_from) != warehouse.locations(FACTS):
-            stored_months = summarize_months(dated_facts(facts, dates, keys), keys)
-            warehouse.replace(RUNNING_METRICS, stored_months.withColumn("refreshed", F.lit(False)))
-            warehouse.marks[built_from] = warehouse.locations(FACTS)
-
-    feed_facts = loadable_lines(read_table(spark, source, LINES)).select(
-        F.year("invoice_date").alias("year"),
-        F.month("invoice_date").alias("month"),
-        "customer_id",
-        "invoice_no",
-        "quantity",
-        booked_amount().cast(COLUMNS[FACTS]["total_amount"]).alias("total_amount"),
-    )
-    with Scratch(spark) as scratch, warehouse.transaction():
-        new_facts, _ = concurrently(spark, lambda: scratch.stage(feed_facts), write_starting_table)
-        previous = warehouse.read(RUNNING_METRICS)
-        touched = scratch.stage(new_facts.select(*keys).distinct())
-        stale = touched.union(previous.where("refreshed").select(*keys))
-        changed = _facts_of_months(facts, dates, stale, keys).select(*new_facts.columns).unionByName(new_facts)
-        metrics = _with_months_replaced(previous.drop("refreshed"), stale, changed, keys)
-        flagged = metrics.join(touched.withColumn("refreshed", F.lit(True)), list(keys), "left").fillna(False)
-        return warehouse.replace(RUNNING_METRICS, flagged)
-
-
-def _facts_of_months(facts: DataFrame, dates: DataFrame, months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The dated facts of some months. Their date ids, at most one per calendar day, are pushed into the scan."""
-    days = dates.join(*_same_month(months, keys), "left_semi")
-    date_ids = [row.date_id for row in days.select("date_id").collect()]
-    return dated_facts(facts.where(F.col("date_id").isin(date_ids)), dates, keys)
-
-
-def _with_months_replaced(metrics: DataFrame, months: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return metrics.join(*_same_month(months, keys), "left_anti").unionByName(summarize_months(facts, keys))
-
-
-def _same_month(months: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+def same_month(months: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     """The other side and the condition of a join on the month, in which null equals null."""
     return months.select(F.struct(*keys).alias("other_month")), F.struct(*keys) == F.col("other_month")

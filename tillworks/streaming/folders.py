@@ -1,17 +1,48 @@
-"""Splitting a live table into folders, so that a micro-batch reads and rewrites only those that it touches."""
+"""Keeping a live table so that a micro-batch writes in proportion to its changes."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from tillworks.session import shuffle_partitions
 from tillworks.sources.warehouse import PartitionFilter, Warehouse
 
 FOLDER = "folder"
-DEFAULT_BUCKETS = 16
 
+# This many writes of a log are merged into one, as many of those again, and so on.
+MERGED_WRITES = 8
+
+
+def append_to_log(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Append what ``merge`` makes of some rows, and return that as written.
+
+    Now and then the latest writes are merged too. Of n micro-batches about log n writes remain, and a row is
+    rewritten about log n times in all.
+    """
+    written = warehouse.append(table, merge(rows), partition_by)
+    appends = warehouse.marks[f"{table}.appends"] = warehouse.marks.get(f"{table}.appends", 0) + 1
+    due = 1
+    while appends % MERGED_WRITES == 0:
+        appends, due = appends // MERGED_WRITES, due + MERGED_WRITES - 1
+    if due > 1:
+        warehouse.rewrite_latest(table, due, merge, partition_by)
+    return written
+
+
+def append_by_folder(warehouse: Warehouse, table: str, rows: DataFrame, folder: Column, *order: str) -> None:
+    """Append rows to a log that is split into folders. A large folder is written by several tasks, by ``order``."""
+
+    def arranged(some: DataFrame) -> DataFrame:
+        ranged = some.repartitionByRange(shuffle_partitions(warehouse.spark), FOLDER, *order)
+        return ranged.sortWithinPartitions(FOLDER, *order)
 
-def customer_bucket(warehouse: Warehouse, table: str, buckets: int) -> Column:
-    """The folder of a row's customer. A table keeps the number of buckets that it started with."""
-    return F.pmod(F.xxhash64("customer_id"), F.lit(warehouse.marks.setdefault(f"{table}.buckets", buckets)))
+    append_to_log(warehouse, table, rows.withColumn(FOLDER, folder), arranged, [FOLDER])
 
 
 def touched_by(changes: DataFrame, folder: Column) -> PartitionFilter:
@@ -21,7 +52,7 @@ def touched_by(changes: DataFrame, folder: Column) -> PartitionFilter:
 
 
 def replace_folders(
-    warehouse: Warehouse, table: str, rows: DataFrame, folder: Column, touched: PartitionFilter | None = None
+    warehouse: Warehouse, table: str, rows: DataFrame, folder: Column, touched: PartitionFilter
 ) -> None:
-    """Put rows in place of the touched folders, or of the whole table."""
+    """Put rows in place of the touched folders."""
     warehouse.replace(table, rows.withColumn(FOLDER, folder).hint("rebalance", FOLDER), [FOLDER], touched)

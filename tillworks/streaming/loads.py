@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, tidied, with_reasons
-from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, CheckedExports, check_exports, refused_files
+from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, CheckedExports, check_exports
+from tillworks.feed.rules import any_of
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import union_all
 from tillworks.plans.loads import QUARANTINE
 from tillworks.schemas import FACTS, FILES, LINES, RAW_TYPES, STAR_TABLES
 from tillworks.session import concurrently
-from tillworks.sources.csv_exports import Exports, archived_exports, exports_at
+from tillworks.sources.csv_exports import Exports, archived_exports, empty_files, exports_at, literal_path
 from tillworks.sources.csv_fields import typed_fields
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
@@ -24,7 +25,10 @@ from tillworks.streaming.sightings import FINGERPRINT, sightings, with_fingerpri
 STAGED_FILES = "staged_files"
 
 _LAST_FILE_ID = f"{STAGED_FILES}.last_id"
-_ID_BEFORE_STREAM = "fact_stream.id_before"
+
+# The ids that the fact stream has used: for each stretch between other loads, the id before it and its last one.
+_STREAMED_IDS = "fact_stream.id_ranges"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -33,8 +37,7 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
 
     ``source`` is a landing folder of CSV files, or holds an ``invoice_files`` archive. A file whose
     bytes were staged before is skipped, whatever its name; unsound files go to ``refused_files``. Files must
-    land whole, and Spark's file source passes over those of zero bytes. Returns the staged files,
-    records and units per sale day.
+    land whole. Returns the staged files, records and units per sale day.
     """
     warehouse = Warehouse.for_output(spark, target)
     warehouse.ensure(STAGED_FILES, columns={"digest": "string", "file_id": "bigint"})
@@ -42,7 +45,10 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
     is_archive = Warehouse(spark, source).has(FILES)
 
     def apply(arrivals: DataFrame, scratch: Scratch) -> None:
-        exports = archived_exports(arrivals) if is_archive else _landed_exports(warehouse, arrivals)
+        if is_archive:
+            exports = archived_exports(arrivals, scratch)
+        else:
+            exports = _landed_exports(warehouse, arrivals.union(_new_empty_files(warehouse, source)), scratch)
         _stage_new_files(warehouse, check_exports(exports, scratch))
 
     arrivals = table_stream(spark, source, FILES, pace) if is_archive else _landed_paths(spark, source, pace)
@@ -62,12 +68,11 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
 def stream_fact_load(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Run the load continuously: clean arriving lines, extend the dimensions and append each fact exactly once.
 
-    Unloadable lines, repeats among them, go to ``unloadable_lines``. Returns the facts added since the
-    stream first started.
+    Unloadable lines, repeats among them, go to ``unloadable_lines``. Returns the facts that the stream
+    has added in all its runs, and none that other loads added in between.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     warehouse.ensure(*STAR_TABLES)
-    id_before = warehouse.marks.setdefault(_ID_BEFORE_STREAM, last_id(warehouse, FACTS))
     lines = table_stream(spark, source, LINES, pace)
     first_sightings = sightings(with_fingerprint(faultless(lines)), FINGERPRINT).where("is_new")
 
@@ -82,11 +87,18 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
             spark, lambda: scratch.stage(tidied(arrived.where("is_new"))), lambda: warehouse.append(QUARANTINE, rejects)
         )
         add_missing_members(warehouse, loadable)
+        id_before = last_id(warehouse, FACTS)
         load_facts(warehouse, loadable)
+        stretches = warehouse.marks.setdefault(_STREAMED_IDS, [])
+        if stretches and stretches[-1][1] == id_before:
+            id_before, _ = stretches.pop()
+        stretches.append([id_before, last_id(warehouse, FACTS)])
 
     both = union_all([lines, first_sightings.select("line_id", "is_new")])
     run_stream("fact_load", both, warehouse, apply, pace, flag_new_lines)
-    appended = warehouse.read(FACTS).where(F.col("transaction_id") > id_before)
+    stretches = warehouse.marks.get(_STREAMED_IDS, [[0, 0]])
+    is_streamed = any_of(F.col("transaction_id").between(before + 1, last) for before, last in stretches)
+    appended = warehouse.read(FACTS).where(is_streamed)
     return with_natural_keys(warehouse, appended).select(
         "invoice_no", "customer_id", "stock_code", "full_date", "invoice_date", "quantity", "unit_price", "total_amount"
     )
@@ -98,12 +110,20 @@ def _landed_paths(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True).load(folder).select("path")
 
 
-def _landed_exports(warehouse: Warehouse, arrivals: DataFrame) -> Exports:
+def _new_empty_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """A file of zero bytes starts a micro-batch but gives it no row, so such files are taken from a listing."""
+    empty = empty_files(warehouse.spark, folder)
+    if not warehouse.has(REFUSED_FILES):
+        return empty
+    return empty.join(warehouse.read(REFUSED_FILES), "file_name", "left_anti")
+
+
+def _landed_exports(warehouse: Warehouse, arrivals: DataFrame, scratch: Scratch) -> Exports:
     """A micro-batch of landed paths as exports, numbered on from the last file."""
-    paths = [row.path for row in arrivals.collect()]
+    paths = [literal_path(row.path) for row in arrivals.collect()]
     last_file_id = warehouse.marks.get(_LAST_FILE_ID, 0)
     warehouse.marks[_LAST_FILE_ID] = last_file_id + len(paths)
-    return exports_at(warehouse.spark, paths, last_file_id + 1)
+    return exports_at(warehouse.spark, paths, scratch, last_file_id + 1)
 
 
 def _stage_new_files(warehouse: Warehouse, checked: CheckedExports) -> None:
@@ -113,6 +133,6 @@ def _stage_new_files(warehouse: Warehouse, checked: CheckedExports) -> None:
     fresh, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.append(STAGED_FILES, originals.join(warehouse.read(STAGED_FILES), "digest", "left_anti")),
-        lambda: warehouse.append(REFUSED_FILES, refused_files(checked.exports, checked.verdicts)),
+        lambda: warehouse.append(REFUSED_FILES, checked.exports.with_bytes(checked.unsound_files())),
     )
     warehouse.append(STAGED_RECORDS, checked.records_of(fresh).select("file_id", "record_no", *typed_fields()))

@@ -1,8 +1,8 @@
 """Tables of running totals that follow the feed as it arrives.
 
-Each micro-batch is reduced to increments, which are merged into the table. Distinct counts become
-sums too, because the stream's state says whether a customer or an invoice is new. None of the results
-depends on the order of arrival, on how the stream is cut, or on restarts.
+Each micro-batch is reduced to increments, which are merged into the table or appended to it. Distinct counts
+become sums too, because the stream's state says whether a customer or an invoice is new. None of the
+results depends on the order of arrival, on how the stream is cut, or on restarts.
 """
 
 from collections.abc import Sequence
@@ -19,14 +19,15 @@ from tillworks.schemas import COLUMNS, FACTS, LINES
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.folders import DEFAULT_BUCKETS, FOLDER, customer_bucket, replace_folders, touched_by
+from tillworks.streaming.folders import FOLDER, append_by_folder, append_to_log, replace_folders, touched_by
 from tillworks.streaming.runner import Pace, run_stream, table_stream
 from tillworks.streaming.sightings import FINGERPRINT, arriving_lines, sightings
 
 DAILY_QUALITY = "live_feed_quality"
 MONTHLY = "live_monthly_metrics"
-CUSTOMER_TOTALS = "live_customer_totals"
+CUSTOMER_CHANGES = "customer_total_changes"
 HOURLY = "live_hourly_revenue"
+HOURLY_LINES = "hourly_counted_lines"
 LATE_LINES = "late_lines"
 
 # The monitor's column for each cleaning rule.
@@ -57,13 +58,12 @@ _TABLES = {
         "avg_transaction_value": "double",
         "total_quantity": "bigint",
     },
-    CUSTOMER_TOTALS: {
+    CUSTOMER_CHANGES: {
         "customer_id": "bigint",
         "country": "string",
         "first_purchase_date": "date",
         "last_purchase_date": "date",
         "total_orders": "bigint",
-        "lifetime_value": MONEY,
         "unrounded_value": UNROUNDED_MONEY,
         "country_line_id": "bigint",
     },
@@ -132,20 +132,19 @@ def stream_monthly_metrics(
 
 
 def stream_customer_totals(
-    spark: SparkSession, source: str, target: str | None = None, *, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each customer's purchase dates, orders and lifetime value current in ``live_customer_totals``.
+    """Keep each customer's purchase dates, orders and lifetime value current, as the view ``live_customer_totals``.
 
-    Unlike the dimension's upsert, totals accumulate over deliveries. The table also keeps the unrounded
-    value and the line that gave the country, so that neither depends on how the lines arrive. It is
-    split into ``buckets`` folders, of which only those with a changed customer are rewritten.
+    Unlike the dimension's upsert, totals accumulate over deliveries. A micro-batch upserts its customers by
+    appending one row for each to ``customer_total_changes``; rows are merged when read, and in storage now and
+    then. They keep the unrounded value and the line that gave the country, so neither depends on how lines arrive.
     """
-    warehouse = _with_table(spark, target, CUSTOMER_TOTALS)
+    warehouse = _with_table(spark, target, CUSTOMER_CHANGES)
     lines = arriving_lines(table_stream(spark, source, LINES, pace)).withColumn("day", day_of())
     seen = sightings(
         lines, ["customer_id", *FINGERPRINT, "country", "day", "quantity", "unit_price"], ["customer_id", "invoice_no"]
     )
-    first_country = {"country": F.min_by("country", "country_line_id"), "country_line_id": F.min("country_line_id")}
 
     def increments(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id", "country").agg(
@@ -157,20 +156,16 @@ def stream_customer_totals(
         )
 
     def apply(changes: DataFrame, _: Scratch) -> None:
-        _merge(
-            warehouse,
-            CUSTOMER_TOTALS,
-            changes,
-            ["customer_id"],
-            customer_bucket(warehouse, CUSTOMER_TOTALS, buckets),
-            first_purchase_date=F.min("first_purchase_date"),
-            last_purchase_date=F.max("last_purchase_date"),
-            lifetime_value=F.sum("unrounded_value"),
-            **first_country,
-        )
+        append_to_log(warehouse, CUSTOMER_CHANGES, changes, _per_customer)
+
+    run_stream(CUSTOMER_CHANGES, seen, warehouse, apply, pace, increments)
+    return customer_totals(warehouse.read(CUSTOMER_CHANGES))
+
 
-    run_stream(CUSTOMER_TOTALS, seen, warehouse, apply, pace, increments)
-    return warehouse.read(CUSTOMER_TOTALS).drop("unrounded_value", "country_line_id", FOLDER)
+def customer_totals(changes: DataFrame) -> DataFrame:
+    """What the rows of ``customer_total_changes`` add up to for each customer."""
+    totals = _per_customer(changes).withColumn("lifetime_value", F.col("unrounded_value").cast(MONEY))
+    return totals.drop("unrounded_value", "country_line_id")
 
 
 def stream_hourly_revenue(
@@ -182,25 +177,30 @@ def stream_hourly_revenue(
     arrivals pass its ``closes_at``. Lateness is judged by each line's own two times: a watermark would
     also drop punctual lines whenever files are read out of order. The table has a folder per month, and
     only months that get new lines are rewritten.
+
+    The stream holds no state. A repeat has the sale day of its original, so the fingerprints of counted lines
+    lie in a table with a folder per day, and a micro-batch opens only those of its own days.
     """
     warehouse = _with_table(spark, target, HOURLY)
-    lines = table_stream(spark, source, LINES, pace)
-    keys = ["hour_start", "country"]
-    punctual = _booked(arriving_lines(lines.where(~is_late(sale_time())))).withColumn("hour_start", hour_of())
-    counted = sightings(punctual, [*keys, *FINGERPRINT, "quantity", "amount"]).where("is_new")
+    warehouse.ensure(HOURLY_LINES, columns=dict.fromkeys(FINGERPRINT, "bigint"))
+    keys, sale_day = ["hour_start", "country"], F.unix_date(day_of("hour_start"))
     figures = {"lines": F.lit(1), "total_quantity": F.col("quantity"), "revenue": F.col("amount")}
-    late = lines.where(is_late(sale_time())).select(F.struct("*").alias("late"))
     closes_at = F.col("hour_start") + hours(1 + ALLOWED_DELAY_HOURS)
 
-    def apply(rows: DataFrame, _: Scratch) -> None:
-        changes = rows.where(F.isnull("late")).drop("late")
+    def apply(lines: DataFrame, scratch: Scratch) -> None:
+        punctual = _booked(arriving_lines(lines.where(~is_late(sale_time())))).withColumn("hour_start", hour_of())
+        counted = warehouse.read(HOURLY_LINES, touched_by(punctual, sale_day))
+        distinct = punctual.select(*keys, *FINGERPRINT, *named(figures)).distinct()
+        new = scratch.stage(distinct.join(counted, list(FINGERPRINT), "left_anti"))
+        fingerprints = new.select("hour_start", *FINGERPRINT)
         concurrently(
             spark,
-            lambda: _merge(warehouse, HOURLY, changes, keys, month_number("hour_start"), closes_at=closes_at),
-            lambda: warehouse.append(LATE_LINES, rows.where(F.isnotnull("late")).select("late.*")),
+            lambda: _merge(warehouse, HOURLY, new, keys, month_number("hour_start"), closes_at=closes_at),
+            lambda: append_by_folder(warehouse, HOURLY_LINES, fingerprints, sale_day, *FINGERPRINT),
+            lambda: warehouse.append(LATE_LINES, lines.where(is_late(sale_time()))),
         )
 
-    run_stream(HOURLY, union_all([counted.select(*keys, *named(figures)), late]), warehouse, apply, pace)
+    run_stream(HOURLY, table_stream(spark, source, LINES, pace), warehouse, apply, pace)
     return warehouse.read(HOURLY).drop("closes_at", FOLDER)
 
 
@@ -222,18 +222,29 @@ def _merge(
     folder: Column | None = None,
     **special: Column,
 ) -> None:
-    """Merge increments into a table by key. Columns are summed, unless ``special`` gives another aggregate.
+    """Merge increments into a table. Only a table of one row per day or month goes without a ``folder`` expression."""
+    touched = None if folder is None else touched_by(changes, folder)
+    merged = _summed(union_all([warehouse.read(table, touched), changes]), table, keys, **special)
+    if folder is None:
+        warehouse.replace(table, merged)
+    else:
+        replace_folders(warehouse, table, merged, folder, touched)
 
-    Only a table of one row per day or month goes without a ``folder`` expression.
-    """
+
+def _summed(rows: DataFrame, table: str, keys: Sequence[str], **special: Column) -> DataFrame:
+    """One row of a table for each key. Columns are summed, unless ``special`` gives another aggregate."""
     columns = _TABLES[table]
     measures = {name: special.get(name, F.sum(name)).cast(columns[name]) for name in columns if name not in keys}
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return union_all([stored, changes]).groupBy(*keys).agg(*named(measures)).select(*columns)
-
-    if folder is None:
-        warehouse.replace(table, merged(warehouse.read(table)))
-    else:
-        touched = touched_by(changes, folder)
-        replace_folders(warehouse, table, merged(warehouse.read(table, touched)), folder, touched)
+    return rows.groupBy(*keys).agg(*named(measures)).select(*columns)
+
+
+def _per_customer(changes: DataFrame) -> DataFrame:
+    return _summed(
+        changes,
+        CUSTOMER_CHANGES,
+        ["customer_id"],
+        country=F.min_by("country", "country_line_id"),
+        country_line_id=F.min("country_line_id"),
+        first_purchase_date=F.min("first_purchase_date"),
+        last_purchase_date=F.max("last_purchase_date"),
+    )

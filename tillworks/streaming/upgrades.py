@@ -14,7 +14,7 @@ from tillworks.schemas import CUSTOMERS, LINES
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
-from tillworks.streaming.folders import DEFAULT_BUCKETS, customer_bucket, replace_folders, touched_by
+from tillworks.streaming.folders import append_by_folder, append_to_log, touched_by
 from tillworks.streaming.runner import Pace, run_stream, table_stream
 from tillworks.streaming.sightings import FINGERPRINT, arriving_lines, sightings
 
@@ -22,6 +22,13 @@ EVENTS = "segment_upgrades"
 BALANCES = "segment_balances"
 LEDGER = "segment_ledger"
 
+DEFAULT_BUCKETS = 64
+
+# The ``change`` of a row of the events' log.
+RAISED, WITHDRAWN = 1, -1
+
+_LAST_ENTRY = f"{EVENTS}.last_entry_no"
+
 _EVENT_COLUMNS = {
     "line_id": "bigint",
     "customer_id": "bigint",
@@ -49,47 +56,58 @@ def stream_segment_upgrades(
     Customers start at the lifetime value that the dimension held when the stream first ran. Lines take
     effect in line_id order. Only the few customers who cross a bound within a micro-batch need their
     lines put in order. If a line arrives after a later one of its customer, that customer's events are
-    worked out again from a ledger of their lines, so the order of arrival never shows in the result.
-    The balances are split into ``buckets`` folders, of which only those with a buying customer are rewritten.
+    worked out again from a ledger of all lines, which is split by customer into ``buckets`` folders.
+
+    The table is a log in the order of ``entry_no``, and no row of it ever changes. An event that turns out
+    wrong is withdrawn by a row with ``change`` -1. Returns the events that stand.
     """
     warehouse = Warehouse.for_output(spark, target)
-    bucket = customer_bucket(warehouse, BALANCES, buckets)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(warehouse.marks.setdefault(f"{LEDGER}.buckets", buckets)))
     if not warehouse.has(EVENTS):
-        _open_balances(warehouse, read_table(spark, source, CUSTOMERS), bucket)
+        _open_balances(warehouse, read_table(spark, source, CUSTOMERS))
 
     # A loadable line's amount stays far below 10^14, which lets it be kept as a compact decimal.
     lines = arriving_lines(table_stream(spark, source, LINES, pace))
     amounts = lines.withColumn("amount", unrounded_amount().cast("decimal(18,4)"))
     seen = sightings(amounts, ["customer_id", *FINGERPRINT, "amount"])
     run_stream(EVENTS, seen, warehouse, partial(_take_in, warehouse, bucket), pace)
-    return warehouse.read(EVENTS)
+    return standing_events(warehouse.read(EVENTS))
 
 
-def _open_balances(warehouse: Warehouse, customers: DataFrame, bucket: Column) -> None:
+def standing_events(log: DataFrame) -> DataFrame:
+    """The events of the log that have not been withdrawn."""
+    return _net_changes(log).drop("change")
+
+
+def _open_balances(warehouse: Warehouse, customers: DataFrame) -> None:
     start = F.coalesce("lifetime_value", F.lit(0))
-    opening = customers.withColumns({"start": start, "value": start, "last_line_id": F.lit(None)})
+    opening = customers.withColumns({"start": start, "value": start, "last_line_id": F.lit(None).cast("bigint")})
     with warehouse.transaction():
-        warehouse.create(EVENTS, _EVENT_COLUMNS)
-        replace_folders(warehouse, BALANCES, _balances(opening), bucket)
+        warehouse.create(EVENTS, _EVENT_COLUMNS | {"change": "int", "entry_no": "bigint"})
+        warehouse.replace(BALANCES, _balances(opening))
 
 
 def _take_in(warehouse: Warehouse, bucket: Column, seen: DataFrame, scratch: Scratch) -> None:
-    """Add a micro-batch to the ledger and the balances, and append the events that it causes."""
-    touched = touched_by(seen, bucket)
-    accounts = scratch.stage(_accounts(warehouse.read(BALANCES, touched), seen))
+    """Add a micro-batch to the ledger and the balances, and log the events that it raises or withdraws."""
+    spent = F.when(F.col("is_new"), F.col("amount"))
+    increments = {"start": F.lit(None), "value": spent, "last_line_id": F.col("line_id")}
+    changes = scratch.stage(_balances(seen.withColumns(increments)))
+    accounts = scratch.stage(_accounts(warehouse.read(BALANCES).join(changes, "customer_id", "left_semi"), seen))
     crosses_a_bound = spend_segment(F.col("opening")) != spend_segment(F.col("value"))
     rising = accounts.where(crosses_a_bound & ~F.col("out_of_order")).select("customer_id", "opening")
     overtaken = accounts.where("out_of_order").select("customer_id", F.col("start").alias("opening"))
-    warehouse.compact(EVENTS)
-    all_in_order, *_ = concurrently(
+    all_in_order, entries, *_ = concurrently(
         warehouse.spark,
         overtaken.isEmpty,
-        lambda: warehouse.append(EVENTS, upgrade_events(seen.where("is_new"), rising, scratch)),
-        lambda: warehouse.append(LEDGER, seen.drop("is_new")),
-        lambda: replace_folders(warehouse, BALANCES, _balances(accounts), bucket, touched),
+        lambda: upgrade_events(seen.where("is_new"), rising, scratch).withColumn("change", F.lit(RAISED)),
+        lambda: append_by_folder(warehouse, LEDGER, seen.drop("is_new"), bucket, "customer_id", "line_id"),
+        lambda: append_to_log(warehouse, BALANCES, changes, _balances),
     )
     if not all_in_order:
-        _restate(warehouse, overtaken, scratch)
+        entries = entries.unionByName(_corrections(warehouse, overtaken, bucket, scratch))
+    entry_no = warehouse.marks[_LAST_ENTRY] = warehouse.marks.get(_LAST_ENTRY, 0) + 1
+    numbered = entries.withColumn("entry_no", F.lit(entry_no).cast("bigint"))
+    append_to_log(warehouse, EVENTS, numbered, lambda rows: rows.hint("rebalance"))
 
 
 def _accounts(balances: DataFrame, seen: DataFrame) -> DataFrame:
@@ -108,14 +126,22 @@ def _accounts(balances: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _balances(accounts: DataFrame) -> DataFrame:
-    amounts = (F.col(name).cast("decimal(30,4)") for name in ("start", "value"))
-    return accounts.select("customer_id", *amounts, F.col("last_line_id").cast("bigint"))
+def _balances(entries: DataFrame) -> DataFrame:
+    """Balances add up: a customer's rows give their starting value, what they spent, and their latest line."""
+    amounts = (F.sum(name).cast("decimal(30,4)").alias(name) for name in ("start", "value"))
+    return entries.groupBy("customer_id").agg(*amounts, F.max("last_line_id").alias("last_line_id"))
 
 
-def _restate(warehouse: Warehouse, customers: DataFrame, scratch: Scratch) -> None:
-    """Replace some customers' events by those that follow from all their lines so far."""
-    history = lookup(warehouse.read(LEDGER), customers, "customer_id", spread_by="line_id", how="left_semi")
+def _corrections(warehouse: Warehouse, customers: DataFrame, bucket: Column, scratch: Scratch) -> DataFrame:
+    """The changes that turn some customers' logged events into those that follow from all their lines so far."""
+    ledger = warehouse.read(LEDGER, touched_by(customers, bucket))
+    history = lookup(ledger, customers, "customer_id", spread_by="line_id", how="left_semi")
     lines = history.groupBy("customer_id", *FINGERPRINT, "amount").agg(F.min("line_id").alias("line_id"))
-    others = warehouse.read(EVENTS).join(customers, "customer_id", "left_anti")
-    warehouse.replace(EVENTS, upgrade_events(lines, customers, scratch).unionByName(others))
+    due = upgrade_events(lines, customers, scratch).withColumn("change", F.lit(RAISED))
+    logged = standing_events(warehouse.read(EVENTS).join(customers, "customer_id", "left_semi"))
+    return _net_changes(due.unionByName(logged.withColumn("change", F.lit(WITHDRAWN))))
+
+
+def _net_changes(log: DataFrame) -> DataFrame:
+    net = log.groupBy(*_EVENT_COLUMNS).agg(F.sum("change").cast("int").alias("change"))
+    return net.where(F.col("change") != 0)
