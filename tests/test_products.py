@@ -1,10 +1,14 @@
 """The product jobs that no SQL statement covers. The misspelt names are made up for the tests."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, fact, line, rows, stored_rows, write_tables
+from tests.support import assert_same_rows, fact, line, rows, stored_rows, total, write_tables
 from tillworks import products
+from tillworks.products.ledger import product_sales
 
 
 def test_frequent_itemsets(spark, sample):
@@ -34,6 +38,22 @@ def test_copurchase_rank(request, spark, tables):
     assert_same_rows(ranks, brute_force.pagerank(links))
 
 
+def test_the_ledger_answers_for_one_product_from_one_file(spark, awkward, target):
+    products.product_sales_ledger(spark, awkward, target)
+    bought = [row for row in stored_rows(awkward, "fact_transactions") if row["product_id"] == 2]
+    days = sorted({row["invoice_date"].date() for row in bought})
+    within = [row for row in bought if days[3] <= row["invoice_date"].date() <= days[20]]
+    answer = product_sales(spark, target, 2, first_day=days[3], last_day=days[20])
+    assert answer.first() == (len(within), total(within, "quantity"), total(within, "total_amount"))
+    assert product_sales(spark, target, 2).first().transaction_count == len(bought)
+    assert product_sales(spark, target, 2, last_day=date(1999, 1, 1)).first() == (0, 0, 0)
+
+    assert all("/product_sales_ledger/" in path for path in answer.inputFiles())
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in answer.inputFiles()]
+    ranges = [file.row_group(0).column(0).statistics for file in files]
+    assert len(ranges) > 4 and sum(ids.min <= 2 <= ids.max for ids in ranges) == 1
+
+
 # Stock code, name as sold, number of lines, and the entry and match that the name should get.
 NAMES = [
     ("A", "RED GLASS LANTERN", 9, "RED GLASS LANTERN", "same"),

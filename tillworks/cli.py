@@ -11,8 +11,10 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from tillworks.feed.deliveries import harmonize_deliveries
 from tillworks.jobs import JOBS
 from tillworks.plans.loads import LoadError
+from tillworks.products.ledger import product_sales
 from tillworks.quality.validation import format_validation, warehouse_validation_report
 from tillworks.reports.views import run_statement
 from tillworks.session import build_session
@@ -20,6 +22,8 @@ from tillworks.sources import upkeep
 from tillworks.streaming.runner import Pace
 
 _COMMANDS = JOBS | {
+    "harmonize_deliveries": harmonize_deliveries,
+    "product_sales": product_sales,
     "sql": run_statement,
     "tables": upkeep.table_folders,
     "superseded": upkeep.superseded_folders,
@@ -29,10 +33,10 @@ _COMMANDS = JOBS | {
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = _COMMANDS) -> None:
     """Run one job, and print its first rows or save all of them."""
-    options = vars(_parser().parse_args(arguments))
-    job = _COMMANDS[options.pop("job")]
+    options = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     rows, save_as, as_csv = options.pop("show"), options.pop("save_as"), options.pop("csv")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
@@ -53,10 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail invoice analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="folder to read")
@@ -68,18 +72,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
+    _session, _source, *parameters = inspect.signature(job).parameters.items()
+    for name, parameter in parameters:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "target":
             command.add_argument(flag, metavar="FOLDER", help="warehouse to write to (default: a new trial copy)")
-        elif name == "statement":
-            command.add_argument(name)
+        elif default is inspect.Parameter.empty:
+            command.add_argument(name, type=parameter.annotation)
         elif isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif default is not inspect.Parameter.empty:
+        else:
             command.add_argument(flag, type=_reader(default), default=default, help="default: %(default)s")
 
 

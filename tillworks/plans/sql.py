@@ -45,3 +45,33 @@ SELECT batch_id, rows_extracted, count(amount) AS transactions_loaded, coalesce(
     (SELECT count(*) FROM fact_transactions) + sum(count(amount)) OVER (ORDER BY batch_id)::BIGINT AS transaction_count
 FROM batches LEFT JOIN marked USING (batch_id) GROUP BY batch_id, rows_extracted
 """
+
+WAREHOUSE_DATABASE_EXPORT = """
+WITH customers AS (
+    SELECT customer_id, if(length(country) > 50, 'too_long', 'exported') AS outcome FROM dim_customers
+), products AS (
+    SELECT product_id, CASE WHEN length(stock_code) > 50 THEN 'too_long'
+        WHEN EXISTS (FROM dim_products o WHERE o.stock_code = p.stock_code AND o.product_id < p.product_id)
+        THEN 'duplicate_key' ELSE 'exported' END AS outcome
+    FROM dim_products p
+), dates AS (
+    SELECT date_id, CASE WHEN length(month_name) > 20 OR length(day_name) > 20 THEN 'too_long'
+        WHEN EXISTS (FROM dim_dates o WHERE o.full_date = d.full_date AND o.date_id < d.date_id)
+        THEN 'duplicate_key' ELSE 'exported' END AS outcome
+    FROM dim_dates d
+), facts AS (
+    SELECT quantity * unit_price::DECIMAL(24,2) AS amount, CASE WHEN length(invoice_no) > 50 THEN 'too_long'
+        WHEN quantity <= 0 THEN 'bad_quantity'
+        WHEN abs(amount) >= 10000000000 THEN 'amount_range'
+        WHEN customer_id IS NOT NULL
+             AND customer_id NOT IN (SELECT customer_id FROM customers WHERE outcome = 'exported')
+          OR product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE outcome = 'exported')
+          OR date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dates WHERE outcome = 'exported')
+        THEN 'bad_reference' ELSE 'exported' END AS outcome
+    FROM fact_transactions
+)
+SELECT 'fact_transactions' AS table_name, outcome, count(*) AS row_count, sum(amount) AS revenue FROM facts GROUP BY ALL
+UNION ALL SELECT 'dim_customers', outcome, count(*), NULL FROM customers GROUP BY outcome
+UNION ALL SELECT 'dim_products', outcome, count(*), NULL FROM products GROUP BY outcome
+UNION ALL SELECT 'dim_dates', outcome, count(*), NULL FROM dates GROUP BY outcome
+"""

@@ -2,6 +2,7 @@
 
 from tillworks.products.baskets import basket_pairs, frequent_itemsets, product_copurchase_rank
 from tillworks.products.identity import product_fuzzy_merge, product_identity_groups
+from tillworks.products.ledger import product_sales_ledger
 from tillworks.products.prices import price_elasticity, product_price_history
 from tillworks.products.ranking import product_abc_classes, top_products_per_country
 
@@ -14,5 +15,6 @@ __all__ = [
     "product_fuzzy_merge",
     "product_identity_groups",
     "product_price_history",
+    "product_sales_ledger",
     "top_products_per_country",
 ]

@@ -76,3 +76,12 @@ reach(stock_code, other) AS (
 )
 SELECT stock_code, min(other) AS group_code, count(*) AS group_size FROM reach GROUP BY stock_code
 """
+
+PRODUCT_SALES_LEDGER = """
+SELECT product_id, invoice_date::DATE AS sale_date,
+    count(*) AS transaction_count, sum(quantity) AS total_quantity, sum(total_amount) AS total_revenue,
+    sum(count(*)) OVER so_far AS running_count, sum(sum(quantity)) OVER so_far AS running_quantity,
+    sum(sum(total_amount)) OVER so_far AS running_revenue
+FROM fact_transactions WHERE product_id IS NOT NULL GROUP BY product_id, sale_date
+WINDOW so_far AS (PARTITION BY product_id ORDER BY sale_date)
+"""
