@@ -82,7 +82,7 @@ def awkward_documents() -> list[dict]:
     passage, original = prose(chance, 70), prose(chance, 200)
     labelled = [(prose(chance, chance.randint(1, 250), lang), lang) for lang in [*SYLLABLES] * 15]
     labelled += [(edited(chance, text, chance.randint(0, 3)), lang) for text, lang in labelled[:30]]
-    texts = [f"{prose(chance, chance.randint(0, 30))} {passage} {prose(chance, chance.randint(0, 9))}" for _ in range(80)]
+    texts = [f"{prose(chance, number % 31)} {passage} {prose(chance, number % 10)}" for number in range(80)]
     texts += [edited(chance, original, chance.randint(0, 7)) for _ in range(40)]
     for _ in range(12):
         texts.append(original := edited(chance, original, 2))

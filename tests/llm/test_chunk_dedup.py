@@ -1,8 +1,9 @@
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, docs_frame, document, prose
 from tests.support import assert_same_rows, rows
@@ -13,25 +14,34 @@ from tillworks.llm.chunk_dedup import Chunker, gear_hashes, remove_repeated_chun
 GEAR = [int(gear_hashes(np.array([byte]))[0]) for byte in range(256)]
 
 
-def chunks_of(*texts: str) -> list[bytes]:
+def chunks_of(*texts: str, chunker: Chunker = Chunker()) -> list[bytes]:
     data, bounds = flat_bytes(pa.array(texts))
-    return [data[start:end].tobytes() for start, end in pairwise(Chunker().chunks(data, bounds)[0])]
+    return [data[start:end].tobytes() for start, end in pairwise(chunker.chunks(data, bounds)[0])]
 
 
-def chunks_byte_by_byte(text: str) -> list[bytes]:
+def chunks_byte_by_byte(text: str, forced_size: int) -> list[bytes]:
     data = text.encode()
     hashes = list(accumulate(data, lambda state, byte: (2 * state + GEAR[byte]) % 2**32, initial=0))
     allowed = {at: hashes[at] for at in range(32, len(data) - 31) if data[at] >> 6 != 2}
-    rivals = {at: [(allowed[near], near) for near in range(at - 31, at + 32) if near in allowed] for at in allowed}
-    cuts = sorted({0, len(data), *(at for at in allowed if min(rivals[at])[1] == at)})
-    forced = [at for start, end in pairwise(cuts) for at in range(start + 256, end - 31, 256)]
+    cuts = [0]
+    for at, own in allowed.items():
+        if at - cuts[-1] >= 32 and all(own <= allowed.get(near, own) for near in range(at - 31, at + 32)):
+            cuts.append(at)
+    cuts = sorted({*cuts, len(data)})
+    forced = [at for start, end in pairwise(cuts) for at in range(start + forced_size, end - 31, forced_size)]
     cuts += [max(near for near in range(at - 3, at + 1) if data[near] >> 6 != 2) for at in forced]
     return [data[start:end] for start, end in pairwise(sorted(cuts))]
 
 
-def test_a_batch_is_cut_like_each_text_byte_by_byte():
+@pytest.mark.parametrize("forced_size", [64, 256])
+def test_a_batch_is_cut_like_each_text_byte_by_byte(forced_size):
     texts = [text or "" for text in ODD_TEXTS] + [prose(random.Random(n), 7 * n, "fr") for n in range(20)]
-    assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_byte_by_byte(text)]
+    expected = [chunk for text in texts for chunk in chunks_byte_by_byte(text, forced_size)]
+    assert chunks_of(*texts, chunker=Chunker(forced_size=forced_size)) == expected
+
+
+def test_a_run_of_one_word_is_cut_alike_wherever_it_starts():
+    assert set(chunks_of("buy " * 51)) & set(chunks_of("Do " + "buy " * 60))
 
 
 def test_an_insertion_changes_only_the_chunks_next_to_it():
@@ -46,7 +56,9 @@ def test_removal_equals_one_pass_in_order(docs, documents, large_scale):
     seen, expected = set(), []
     for row in sorted(documents, key=lambda row: row["doc_id"]):
         chunks = chunks_of(row["text"] or "")
-        expected.append({"doc_id": row["doc_id"], "kept": b"".join(c for c in chunks if c not in seen).decode()})
+        runs = [(repeats, b"".join(run)) for repeats, run in groupby(chunks, seen.__contains__)]
+        kept = b"".join(run for repeats, run in runs if not repeats or len(run) < 50 and len(runs) > 1)
+        expected.append({"doc_id": row["doc_id"], "kept": kept.decode()})
         seen.update(chunks)
     found = rows(remove_repeated_chunks(docs))
     assert_same_rows(found, expected)

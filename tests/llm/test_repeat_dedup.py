@@ -24,7 +24,8 @@ def by_brute_force(documents: list[dict], length: int) -> list[dict]:
         seen.update(windows)
         runs = [list(run) for kept, run in groupby(range(len(data)), stays.__getitem__) if not kept]
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
-        found.append({"doc_id": row["doc_id"], "n_bytes": len(data), "spans": spans, "kept": bytes(compress(data, stays))})
+        kept = bytes(compress(data, stays))
+        found.append({"doc_id": row["doc_id"], "n_bytes": len(data), "spans": spans, "kept": kept})
     return found
 
 
@@ -84,7 +85,8 @@ def test_matching_statistics_equal_those_of_plain_search(seed):
         return max(size for size in range(len(suffix) + 1) if any(suffix[:size] in text for text in own))
 
     patterns = zip(texts[1::2], groups[1::2], strict=True)
-    assert found.tolist() == [longest(text[at : at + cap], group) for text, group in patterns for at in range(len(text))]
+    expected = [longest(text[at : at + cap], group) for text, group in patterns for at in range(len(text))]
+    assert found.tolist() == expected
 
 
 def test_copies_add_hardly_any_runs():

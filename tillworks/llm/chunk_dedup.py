@@ -21,6 +21,8 @@ from tillworks.llm.documents import map_texts, precedence, ship_package, whole_t
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import Scratch, stage
 
+MIN_SPAN = 50
+
 _GEAR = arrays.hashed(np.arange(256)).astype(np.uint32)
 _GEAR_BYTES = 32
 _NO_CUT = np.iinfo(np.uint32).max
@@ -32,8 +34,8 @@ _BATCH_BYTES = 1 << 18
 class Chunker:
     """Cuts texts between characters, into chunks of about twice ``min_size`` bytes.
 
-    Only a text that is shorter than ``min_size`` gives a shorter chunk. Where the content offers no cut, as
-    in a long run of one pattern, one is made every ``forced_size`` bytes.
+    Only a text that is shorter than ``min_size`` gives a shorter chunk. Where the content offers no cut, one is
+    made every ``forced_size`` bytes.
     """
 
     min_size: int = 32
@@ -58,8 +60,12 @@ class Chunker:
         own = scores[reach:-reach]
         own[:-1][_inside_character(data)] = _NO_CUT
         scores[bounds[:, None] + np.arange(2 * reach + 1)] = _NO_CUT
-        least = arrays.sliding_min(scores, reach)
-        return np.flatnonzero((own < least[: len(own)]) & (own <= least[reach + 1 :]))
+        cuts = np.flatnonzero((own == arrays.sliding_min(scores, 2 * reach + 1)) & (own != _NO_CUT))
+        # In a run of one short pattern the least hash recurs. Of those, each that is far enough from the last cuts.
+        for crowded in (np.flatnonzero(np.diff(cuts) <= reach) + 1).tolist():
+            if cuts[crowded] - cuts[crowded - 1] <= reach:
+                cuts[crowded] = cuts[crowded - 1]
+        return cuts
 
     def _forced_cuts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         needed = np.maximum(np.diff(cuts) - self.min_size, 0) // self.forced_size
@@ -78,11 +84,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Remove each chunk whose digest also occurs in a document with a smaller id.
+def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_span: int = MIN_SPAN) -> DataFrame:
+    """Remove the chunks whose digests also occur in a document with a smaller id.
 
     Returns for every row ``doc_id``, the ``n_bytes`` of its text in UTF-8, the maximal removed ``spans`` (byte
-    offsets, the end excluded) and the ``kept`` text. A chunk that repeats only within one document stays.
+    offsets, the end excluded) and the ``kept`` text. A chunk that repeats only within one document stays. So do
+    repeated chunks that together span less than ``min_span`` bytes of a longer text, since that is a mere phrase.
 
     A null text is empty. Rows that share an id remove nothing from each other, and rows without one count as
     one document that comes last. Other columns are ignored, and no rows give no rows.
@@ -100,7 +107,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
         doomed = stage(later.groupBy("precedence").agg(F.collect_list("digest").alias("digests")))
     result = map_texts(
         spark,
-        lambda batch, digests: _without(batch, digests, chunker),
+        lambda batch, digests: _without(batch, digests, chunker, min_span),
         "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept string",
         F.coalesce("digests", F.array()),
         batch_bytes=_BATCH_BYTES,
@@ -117,7 +124,7 @@ def _digests(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa
             yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "precedence": holders})
 
 
-def _without(texts: pa.Array, doomed: pa.Array, chunker: Chunker) -> pa.StructArray:
+def _without(texts: pa.Array, doomed: pa.Array, chunker: Chunker, min_span: int) -> pa.StructArray:
     """Cut each text again and leave out the chunks that have one of its ``doomed`` digests."""
     data, bounds = arrays.flat_bytes(texts)
     cuts, digests = chunker.chunks(data, bounds)
@@ -126,8 +133,9 @@ def _without(texts: pa.Array, doomed: pa.Array, chunker: Chunker) -> pa.StructAr
     for (first, last), unwanted in zip(pairwise(own.tolist()), map(set, doomed.to_pylist()), strict=True):
         if unwanted:
             goes[first:last] = [digest in unwanted for digest in digests[first:last]]
-    runs = arrays.run_bounds(goes, np.searchsorted(bounds, cuts[:-1], "right"))
-    removed = goes[runs[:-1]]
+    holders = np.repeat(np.arange(len(texts)), np.diff(own))
+    runs = arrays.run_bounds(goes, holders)
+    removed = goes[runs[:-1]] & (np.diff(cuts[runs]) >= np.minimum(np.diff(bounds)[holders[runs[:-1]]], min_span))
     spans, kept = arrays.cut_out(data, bounds, cuts[runs[:-1][removed]], cuts[runs[1:][removed]])
     return arrays.struct_column(n_bytes=np.diff(bounds), spans=spans, kept=kept.cast(pa.string()))
 
