@@ -112,7 +112,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_single_machine_works_below_its_own_warehouse():
+def test_a_single_machine_works_below_its_own_warehouse_unless_told_otherwise(monkeypatch):
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/tables"}, sparkContext=context)
+    monkeypatch.setenv("TILLWORKS_WORK_DIR", "/data/work")
+    assert shared_folder(session) == "/data/work"
+    monkeypatch.delenv("TILLWORKS_WORK_DIR")
     assert shared_folder(session) == "file:/data/tables/tillworks"

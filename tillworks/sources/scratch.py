@@ -4,6 +4,7 @@ Writing a result out and reading it back computes it once, cuts its lineage, sur
 executor and tells the optimizer its true size.
 """
 
+import os
 from collections.abc import Sequence
 from typing import Self
 from uuid import uuid4
@@ -14,6 +15,7 @@ from tillworks.session import default_settings
 from tillworks.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_VARIABLE = "TILLWORKS_WORK_DIR"
 
 # Nothing reads the shuffles behind a staged table again, but their files would stay until a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -22,7 +24,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may leave it unset, and then works below its ``spark.sql.warehouse.dir``.
+    Only a single-machine session may leave it unset. It then works in the folder that the environment variable
+    ``TILLWORKS_WORK_DIR`` names, or else below its ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillworks"
+    return os.environ.get(SINGLE_MACHINE_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillworks"
 
 
 class Scratch:
