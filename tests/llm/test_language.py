@@ -72,6 +72,7 @@ def test_filtering_relabels_in_one_pass_without_a_shuffle(spark, model):
 def test_without_labels_nothing_is_identified(spark, labelled):
     model = fit_language_model(docs_frame(spark, labelled))
     assert model.classify(pa.array(["text"])).to_pylist() == [{"lang_pred": "und", "score": 0}]
+    assert rows(keep_identified(docs_frame(spark, [*labelled, document(2, "404", None)]), model)) == labelled
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):

@@ -106,7 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language is identified with at least ``min_score``, with it as their ``lang``."""
+    """The documents whose language is identified with at least ``min_score``, with it as their ``lang``.
+
+    A model that knows no language can reject only the texts without a letter, and leaves the others as they are.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("document")), model)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     relabelled = F.col("document").withField("lang", F.col("lang_pred"))
