@@ -22,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the documents' labels, and set ``lang`` to what each text is found to be.
 
     A document goes if its text is null or has no letter, or if no language reaches a probability of 0.65. If no
-    document has a label, no language can be found and all go.
+    document has a label, no language can be learned, and all that have a letter stay.
     """
     return keep_identified(docs, fit_language_model(docs))
 
