@@ -113,3 +113,8 @@ def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.n
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     spans = list_column(struct_column(start=starts - origins, end=ends - origins), own)
     return spans, binary_column(data[stays], bounds - bounds_of(ends - starts)[own])
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Arrow would keep them, and a worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()

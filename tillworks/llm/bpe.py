@@ -74,7 +74,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         packed = binary_column(ids.astype("<u4"), 4 * bounds)
         return struct_column(packed_ids=packed, text=_decode_column(encoded, definition.value, readable=False))
 
-    result = map_texts(docs.sparkSession, both_ways, "packed_ids binary, text string", batch_bytes=BATCH_BYTES // 2)
+    result = map_texts(docs.sparkSession, both_ways, "packed_ids binary, text string", batch_bytes=BATCH_BYTES)
     packed_ids = F.col("decoded.packed_ids")
     n_tokens = F.shiftright(F.octet_length(packed_ids), 2).cast("bigint")
     return docs.withColumn("decoded", result).withColumns(

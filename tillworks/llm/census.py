@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import flat_values, list_column, run_bounds
+from tillworks.llm.arrays import flat_values, list_column, release_memory, run_bounds
 from tillworks.llm.documents import ship_package, whole_text
 from tillworks.operators.frames import spread
 from tillworks.session import shuffle_partitions
@@ -69,6 +69,8 @@ class Blocks:
         ship_package(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+        # From some terabytes on, blocks grow with the root of the corpus, and so do a hot fingerprint's entries.
+        block_bytes = max(block_bytes, 2 * math.isqrt(n_bytes))
         count = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(spread(texts.withColumn("block", block), "block"), count, n_bytes)
@@ -96,6 +98,7 @@ class Blocks:
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
+    release_memory()
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 

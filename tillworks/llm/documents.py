@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillworks
-from tillworks.llm.arrays import flat_bytes, portions
+from tillworks.llm.arrays import flat_bytes, portions, release_memory
 from tillworks.sources.files import FileSystem
 from tillworks.sources.scratch import Scratch
 
 LAST_ID = 2**63 - 1
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+
 
 def read_table(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
@@ -48,21 +50,20 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for portion in portions(flat_bytes(columns[0])[1], batch_bytes):
                 yield function(*(column[portion] for column in columns))
+            release_memory()
 
     # The mark keeps the optimizer from running the function once more for a filter on its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(whole_text(), *more_columns)
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the tasks, also on executors that join later."""
-    _ship_once(spark.sparkContext, spark)
-
+    """Make this package importable in the tasks, also on executors that join later.
 
-@lru_cache(maxsize=1)
-def _ship_once(context: SparkContext, spark: SparkSession) -> None:
-    package = Path(tillworks.__file__).parent
-    if not package.is_dir():
-        return  # It was submitted as an archive, which Spark hands out itself.
+    If it was submitted as an archive, Spark hands it out itself.
+    """
+    context, package = spark.sparkContext, Path(tillworks.__file__).parent
+    if context in _SHIPPED_TO or not package.is_dir():
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -70,3 +71,4 @@ def _ship_once(context: SparkContext, spark: SparkSession) -> None:
     location = f"{Scratch(spark).new_location()}.zip"
     FileSystem(spark, location).create(location, content.getvalue())
     context.addPyFile(location)
+    _SHIPPED_TO.add(context)

@@ -12,20 +12,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tillworks.llm.arrays import flat_bytes, portions
+from tillworks.llm.arrays import flat_bytes, portions, release_memory
 from tillworks.llm.documents import map_texts
 from tillworks.sources.files import FileSystem
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Large batches repeat more of their words, which are encoded once each.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 
 type BatchEncoder = Callable[[pa.Array], pa.ListArray]
 type StringEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
 
 _IDS = pa.list_(pa.int32())
-_MEMO_BYTES = 80 << 20
+_MEMO_BYTES = 56 << 20
 _PYTHON_BYTES_AT_ONCE = 1 << 16
 _ASCII_SPACES = " \t\n\v\f\r"
 _PROBES = ("the", "Éa", "7", "?!", "'s", "\u0301x", "語")
@@ -102,19 +102,23 @@ class PieceMemo:
         if len(unknown := np.flatnonzero(entries < 0)):
             new_pieces = distinct.take(unknown)
             entries[unknown] = len(self._pieces) + np.arange(len(unknown))
-            self._pieces, self._ids, self._uses = (
-                pa.concat_arrays([self._pieces, new_pieces]),
-                pa.concat_arrays([self._ids, self._encode(new_pieces)]),
-                np.pad(self._uses, (0, len(unknown))),
-            )
+            self._ids = _extended(self._ids, self._encode(new_pieces))
+            self._pieces = _extended(self._pieces, new_pieces)
+            self._uses = np.pad(self._uses, (0, len(unknown)))
         self._uses[entries] += 1
         ids = self._ids.take(entries)
         while len(self._uses) and self._pieces.nbytes + self._ids.nbytes > self._capacity:
             stays = self._uses > np.median(self._uses)
             self._pieces, self._ids, self._uses = self._pieces.filter(stays), self._ids.filter(stays), self._uses[stays]
+        release_memory()
         return ids
 
 
+def _extended(column: pa.Array, more: pa.Array) -> pa.Array:
+    release_memory()
+    return pa.concat_arrays([column, more])
+
+
 def _library_strings(tokenizer: Tokenizer) -> StringEncoder:
     # Spark gives a task one core, but the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
