@@ -62,10 +62,11 @@ class Chunker:
         scores[bounds[:, None] + np.arange(2 * reach + 1)] = _NO_CUT
         cuts = np.flatnonzero((own == arrays.sliding_min(scores, 2 * reach + 1)) & (own != _NO_CUT))
         # In a run of one short pattern the least hash recurs. Of those, each that is far enough from the last cuts.
-        for crowded in (np.flatnonzero(np.diff(cuts) <= reach) + 1).tolist():
-            if cuts[crowded] - cuts[crowded - 1] <= reach:
-                cuts[crowded] = cuts[crowded - 1]
-        return cuts
+        stays, next_allowed = np.diff(cuts, prepend=0) > reach, np.searchsorted(cuts, cuts + self.min_size)
+        for at in np.flatnonzero(stays[:-1] & ~stays[1:]):
+            while (at := next_allowed[at]) < len(cuts) and not stays[at]:
+                stays[at] = True
+        return cuts[stays]
 
     def _forced_cuts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         needed = np.maximum(np.diff(cuts) - self.min_size, 0) // self.forced_size

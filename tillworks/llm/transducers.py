@@ -3,6 +3,7 @@
 import codecs
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 
 import numpy as np
@@ -51,18 +52,22 @@ class MergeTransducer:
 
     def merge(self, symbols: Sequence[int]) -> list[int]:
         """The tokens of symbols after which nothing follows: the lowest rank merges first, and of it the leftmost."""
-        rank_of, never = self._ranks.get, len(self._merged)
-        tokens = list(symbols)
-        ranks = [rank_of(pair, never) for pair in pairwise(tokens)]
-        while ranks and (rank := min(ranks)) < never:
-            at = ranks.index(rank)
-            tokens[at] = merged = self._merged[rank]
-            del tokens[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
-        return tokens
+        rank_of = self._ranks.get
+        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        heapify(queue)
+        # A linked list over the symbols' places. The extra last place lies both before the first and after the last.
+        tokens, before, after = [*symbols, None], [*range(-1, len(symbols))], [*range(1, len(symbols) + 1)]
+        while queue:
+            rank, at = heappop(queue)
+            right = after[at]
+            if rank_of((tokens[at], tokens[right])) == rank:
+                tokens[at], tokens[right], after[at] = self._merged[rank], None, after[right]
+                before[after[at]] = at
+                if (rank := rank_of((tokens[before[at]], tokens[at]))) is not None:
+                    heappush(queue, (rank, before[at]))
+                if (rank := rank_of((tokens[at], tokens[after[at]]))) is not None:
+                    heappush(queue, (rank, at))
+        return [token for token in tokens if token is not None]
 
     def _longest_reach(self, merges: Sequence[tuple[int, int, int]]) -> int:
         """A merge whose right side is in doubt puts its left side in doubt, and so every token that starts with it."""
