@@ -143,11 +143,9 @@ def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFr
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            location = Path(folder, f"{table}.parquet")
-            if location.exists():
-                files = location / "*.parquet" if location.is_dir() else location
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for location in Path(folder).glob("*.parquet"):
+            files = location / "*.parquet" if location.is_dir() else location
+            connection.execute(f"CREATE VIEW {location.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
