@@ -39,7 +39,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 _INDEX_BYTES = 2 << 20
 
 _SPANS = "shard bigint, is_piece boolean, precedence bigint, block int, start bigint, content binary"
-_MARKS = "block int, start bigint, end bigint, precedence bigint, claim binary"
+_MARKS = "block int, starts array<bigint>, size bigint, precedence bigint, claim binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -160,8 +160,39 @@ def _mark_bin(spans: pa.Table, length: int) -> pa.Table:
 def _marks(spans: pa.Table, length: int) -> Iterator[pa.Table]:
     """The byte ranges to remove and, for pieces of shards, each window that *claims* to be the first of its kind."""
     data, bounds = flat_bytes(spans["content"])
+    blocks, precedences = spans["block"].to_numpy(), spans["precedence"].to_numpy()
     is_window = np.ones(len(data), bool)
     is_window[bounds[1:, None] - np.arange(1, length)] = False
+    is_first = _first_windows(spans, is_window, length)
+
+    def table(starts: np.ndarray, rows: np.ndarray, sizes: np.ndarray, claims: pa.Array) -> pa.Table:
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        return pa.table(
+            {
+                "block": blocks[owners[rows[:-1]]],
+                "starts": arrays.list_column(spans["start"].to_numpy()[owners] + starts - bounds[owners], rows),
+                "size": sizes,
+                "precedence": precedences[owners[rows[:-1]]],
+                "claim": claims,
+            }
+        )
+
+    starts, counts = arrays.true_runs(is_window & ~is_first)
+    yield table(starts, np.arange(len(starts) + 1), counts + length - 1, pa.nulls(len(starts), pa.binary()))
+
+    # A document that repeats a window claims it once, with all its starts.
+    starts = np.flatnonzero(is_first & np.repeat(spans["is_piece"].to_numpy(), np.diff(bounds)))
+    windows = np.lib.stride_tricks.sliding_window_view(data, length)[starts].ravel()
+    claims = arrays.binary_column(windows, np.arange(len(starts) + 1) * length).dictionary_encode()
+    order = np.argsort(claims.indices.to_numpy(), kind="stable")
+    kinds, owners = claims.indices.to_numpy()[order], np.searchsorted(bounds, starts[order], "right") - 1
+    rows = run_bounds(kinds, blocks[owners], precedences[owners])
+    yield table(starts[order], rows, np.full(len(rows) - 1, length), claims.dictionary.take(kinds[rows[:-1]]))
+
+
+def _first_windows(spans: pa.Table, is_window: np.ndarray, length: int) -> np.ndarray:
+    """Those of the windows that no earlier document of their shard holds."""
+    data, bounds = flat_bytes(spans["content"])
     is_first = is_window.copy()
     for groups, indexed in _comparisons(spans["shard"].to_numpy(), spans["precedence"].to_numpy()):
         # Windows that are marked already need neither a second mark nor a place in an index.
@@ -173,19 +204,7 @@ def _marks(spans: pa.Table, length: int) -> Iterator[pa.Table]:
         if len(later.starts):
             statistics = RunLengthIndex(data, earlier, length).matching_statistics(later)
             is_first[ranges(later.starts, later.lengths)[statistics == length]] = False
-
-    def table(starts: np.ndarray, windows: np.ndarray | int, claims: pa.Array) -> pa.Table:
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        in_block = spans["start"].to_numpy()[owners] + starts - bounds[owners]
-        block, precedence = spans["block"].take(owners), spans["precedence"].take(owners)
-        ends = in_block + windows + length - 1
-        return pa.table({"block": block, "start": in_block, "end": ends, "precedence": precedence, "claim": claims})
-
-    starts, counts = arrays.true_runs(is_window & ~is_first)
-    yield table(starts, counts, pa.nulls(len(starts), pa.binary()))
-    starts = np.flatnonzero(is_first & np.repeat(spans["is_piece"].to_numpy(), np.diff(bounds)))
-    claims = np.lib.stride_tricks.sliding_window_view(data, length)[starts].ravel()
-    yield table(starts, 1, arrays.binary_column(claims, np.arange(len(starts) + 1) * length))
+    return is_first
 
 
 def _comparisons(shards: np.ndarray, precedences: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -209,16 +228,18 @@ def _numbered(bounds: np.ndarray) -> np.ndarray:
 def _settled(marks: DataFrame) -> DataFrame:
     """The marks, and the claims that an earlier document's claim refutes. Each piece makes a claim only once."""
     is_mark = F.col("claim").isNull()
-    rivals = Window.partitionBy("claim", F.when(is_mark, F.col("block")))
+    rivals = Window.partitionBy("claim", F.when(is_mark, F.xxhash64("block", "starts")))
     judged = marks.withColumn("first", F.min("precedence").over(rivals))
-    return judged.where(is_mark | (F.col("first") < F.col("precedence"))).select("block", "start", "end")
+    repeated = judged.where(is_mark | (F.col("first") < F.col("precedence")))
+    return repeated.select("block", F.explode("starts").alias("start"), "size")
 
 
 def _cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
     """Join a block's marks into maximal spans within each document, and take those out."""
     data, bounds = flat_bytes(docs["text"])
     marks = marks.sort_by("start")
-    starts, reach = marks["start"].to_numpy(), np.maximum.accumulate(marks["end"].to_numpy())
+    starts = marks["start"].to_numpy()
+    reach = np.maximum.accumulate(starts + marks["size"].to_numpy())
     gaps_before = np.cumsum(starts > np.roll(reach, 1))
     joined = run_bounds(gaps_before, np.searchsorted(bounds, starts, "right"))
     spans, kept = arrays.cut_out(data, bounds, starts[joined[:-1]], reach[joined[1:] - 1])
