@@ -44,7 +44,9 @@ class RunLengthIndex:
         ends = bounds_of(texts.lengths + 1)[1:] - 1
         symbols[ends] = _END_OF_TEXT
         symbols[ends[run_bounds(texts.groups)[1:] - 1]] = _END_OF_GROUP
-        self._text = np.pad(symbols, (0, longest_match + _WORD_SYMBOLS))
+        both = self._data, np.pad(symbols, (0, longest_match + _WORD_SYMBOLS))
+        self._data_words, self._text_words = map(overlapping_words, both)
+        self._data_windows, self._text_windows = (sliding_window_view(own, longest_match + 1) for own in both)
 
         groups = np.repeat(texts.groups.astype(np.int64), texts.lengths + 1)
         suffixes = _suffix_array(symbols, groups)
@@ -101,12 +103,11 @@ class RunLengthIndex:
 
     def _common_lengths(self, in_data: np.ndarray, samples: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """How far each pattern agrees with the text at its two samples, up to its limit. Most part within a word."""
-        differences = overlapping_words(self._data)[in_data] ^ overlapping_words(self._text)[samples]
+        differences = self._data_words[in_data] ^ self._text_words[samples]
         common = (np.bitwise_count(~differences & (differences - 1)) >> 4).astype(np.int64)
         sides, further = ((differences == 0) & (limits > _WORD_SYMBOLS)).nonzero()
         if len(further):
-            data, text = (sliding_window_view(symbols, self._longest_match + 1) for symbols in (self._data, self._text))
-            differs = data[in_data[further]] != text[samples[sides, further]]
+            differs = self._data_windows[in_data[further]] != self._text_windows[samples[sides, further]]
             differs[:, -1] = True
             common[sides, further] = differs.argmax(axis=1)
         return np.minimum(common, limits)
