@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import docs_frame, document
 from tests.support import assert_same_rows, rows
-from tillworks.llm import queries, sql
+from tillworks.llm import jaccard_join, queries, sql
 from tillworks.llm.arrays import bounds_of
 from tillworks.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tillworks.llm.set_index import SetIndex
@@ -64,6 +64,19 @@ def test_sets_that_share_all_their_shingles_with_others(spark):
     assert_same_rows(found, by_brute_force(documents, 1, 60))
 
 
+def test_the_pages_of_a_template_are_joined_as_one_set(spark, monkeypatch):
+    def page(template: str, own_words: int, number: int) -> str:
+        return " ".join([*(f"{template}{n}" for n in range(16)), *(f"{number}.{n}" for n in range(own_words))])
+
+    # Pages of a link each other, those of b only their bare template, and those of c nothing.
+    pages = [("a", 2), ("b", 4), ("c", 4)] * 50 + [("b", 0)]
+    documents = [document(number, page(*kind, number)) for number, kind in enumerate(pages)]
+    joined, cells = [], jaccard_join._cells
+    monkeypatch.setattr(jaccard_join, "_cells", lambda sets, *rest: joined.append(sets.count()) or cells(sets, *rest))
+    assert_same_rows(near_duplicates(docs_frame(spark, documents), 1), by_brute_force(documents, 1, 80))
+    assert joined == [4]
+
+
 def test_the_threshold_itself_links_and_odd_ids_stay(spark):
     pairs = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "b c d e"), (4, "a b c"), (None, "a b c d")]
     kept = rows(drop_near_duplicates(docs_frame(spark, [document(*pair) for pair in [*pairs, (5, ""), (6, "")]]), 1))

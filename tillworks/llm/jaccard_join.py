@@ -2,9 +2,11 @@
 
 1. A census counts the documents of every shingle, and each set is ordered from its rarest shingle on. A set
    whose prefix holds only shingles of its own is similar to no other, and is finished.
-2. Equal sets are collapsed into one. For each prefix shingle, one of the sets that have it becomes its *host*.
-   A set travels once to each of its hosts, and near copies mostly have a single one.
-3. A host's guests are joined by :class:`~tillworks.llm.set_index.SetIndex`. Too many for one task are cut into
+2. Sets of one size that differ only in shingles of their own, such as copies or the pages of a template, have
+   the same overlap with any other set. They are collapsed into one.
+3. For each prefix shingle, one of the sets that have it becomes its *host*. A set travels once to each of its
+   hosts, and near copies mostly have a single one.
+4. A host's guests are joined by :class:`~tillworks.llm.set_index.SetIndex`. Too many for one task are cut into
    tiles, of which each two meet. Tasks return a spanning forest and counts, never the pairs themselves.
 
 Shingles are compared by 64-bit hashes: two sets of n shingles confuse any with a chance of n^2 / 2^64.
@@ -69,12 +71,13 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.stage(ordered_sets)
         members = sets.where(F.col("digest").isNotNull())
-        classes = members.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-        distinct = members.where(F.size("tokens") > 0).drop("doc_id").dropDuplicates(["digest"]).join(classes, "digest")
-        cells = _cells(scratch.stage(distinct), min_percent, tile_sets, scratch)
+        counts = members.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+        distinct = members.where(F.size("tokens") > 0).drop("doc_id").dropDuplicates(["digest"])
+        classes = scratch.stage(distinct.withColumn("listed", F.size("tokens")).join(counts, "digest"))
+        cells = _cells(classes, min_percent, tile_sets, scratch)
         by_cell = spread(cells, "host", "low", "high").groupBy("host", "low", "high")
         links = scratch.stage(by_cell.applyInArrow(lambda cell: _join_cell(cell, min_percent), _LINKS))
-        groups = stage(_groups(classes, links))
+        groups = stage(_groups(classes, links, min_percent))
         rows = stage(sets.drop("tokens"))
     return lookup(rows, groups, "digest", spread_by="doc_id").select(
         "doc_id",
@@ -124,10 +127,10 @@ def shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.nda
 
 
 def _ordered_sets(docs: pa.Table, repeats: Repeats, words: int, percent: int) -> pa.Table:
-    """Each document's set size and, if it can be similar to another, the ``digest`` of its set.
+    """Each document's set size and, if it can be similar to another, the ``digest`` of that and its ``tokens``.
 
-    The first of a block with each digest also carries its ``tokens``: the shingles that other documents have
-    too, from the rarest on.
+    Those are the shingles that other documents have too, from the rarest on. Only the first of a block with
+    each digest carries them.
     """
     shingles, bounds = shingle_sets(docs["text"], words)
     frequencies, _ = repeats.look_up(shingles)
@@ -136,10 +139,11 @@ def _ordered_sets(docs: pa.Table, repeats: Repeats, words: int, percent: int) ->
     digests, tokens, seen = [None] * len(sizes), [shingles[:0]] * len(sizes), set()
     for row in np.flatnonzero(may_link).tolist():
         own = slice(bounds[row], bounds[row + 1])
-        digests[row] = digest = xxh3_128_digest(shingles[own])
+        shared = shingles[own][np.argsort(frequencies[own], kind="stable")[n_unique[row] :]]
+        digests[row] = digest = xxh3_128_digest(shared, seed=int(sizes[row]))
         if digest not in seen:
             seen.add(digest)
-            tokens[row] = shingles[own][np.argsort(frequencies[own], kind="stable")[n_unique[row] :]]
+            tokens[row] = shared
     return pa.table(
         {
             "doc_id": docs["doc_id"],
@@ -156,10 +160,9 @@ def _cells(sets: DataFrame, percent: int, tile_sets: int, scratch: Scratch) -> D
     The host of a shingle is the set with the fewest shingles of its own. Among near copies that is the one which
     the others were made from, and its prefix covers theirs.
     """
-    listed = F.size("tokens")
-    n_unique = F.col("n_shingles") - listed
+    n_unique = F.col("n_shingles") - F.col("listed")
     prefix = F.slice("tokens", 1, (F.expr(f"n_shingles * {100 - percent} div 100") + 1 - n_unique).cast("int"))
-    postings = sets.select("digest", n_unique.alias("n_unique"), listed.alias("listed"), prefix.alias("prefix")).select(
+    postings = sets.select("digest", n_unique.alias("n_unique"), "listed", prefix.alias("prefix")).select(
         "digest", "n_unique", "listed", F.posexplode("prefix").alias("place", "token")
     )
     lists = postings.groupBy("token").agg(F.min(F.struct("n_unique", "digest")).alias("first"), F.count("*").alias("n"))
@@ -170,11 +173,12 @@ def _cells(sets: DataFrame, percent: int, tile_sets: int, scratch: Scratch) -> D
         .agg(F.collect_list("place").alias("hosted"))
     )
     load = F.sum(F.greatest("listed", F.lit(_TILE_SET_TOKENS))) / (tile_sets * _TILE_SET_TOKENS)
-    crowded = scratch.stage(guests.groupBy("host").agg(F.ceil(load).alias("tiles")).where(F.col("tiles") > 1))
+    needed = guests.groupBy("host").agg(F.least(F.ceil(load), F.count("*")).alias("tiles"))
+    crowded = scratch.stage(needed.where(F.col("tiles") > 1))
     tiles = F.coalesce("tiles", F.lit(1))
     return (
         lookup(guests, crowded, "host", spread_by="digest")
-        .join(sets, "digest")
+        .join(sets.drop("listed"), "digest")
         .withColumn("tile", F.pmod(F.xxhash64("digest"), tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
@@ -212,11 +216,13 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the documents with each ``digest``, where they have any link."""
     roots = connected_components(links.select("set_id", "linked_id")).toDF("set_id", "root")
     to_others = links.groupBy("digest").agg(F.sum("n_links").alias("to_others"))
-    n_links = F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))
+    shared = F.col("listed").cast("bigint")
+    link_each_other = 100 * shared >= percent * (2 * F.col("n_shingles") - shared)
+    n_links = F.when(link_each_other, F.col("copies") - 1).otherwise(0) + F.coalesce("to_others", F.lit(0))
     return (
         classes.join(to_others, "digest", "left")
         .where(n_links > 0)
