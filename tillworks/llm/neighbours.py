@@ -25,7 +25,9 @@ SEARCH_BEAM = 128
 SHARD_BYTES = 48 << 20
 QUERY_BLOCK_BYTES = 16 << 20
 
-_NODES = "dimensions int, shard int, degree int, node int, vec_ids array<bigint>, vector array<double>, links array<int>"
+_NODES = (
+    "dimensions int, shard int, degree int, node int, vec_ids array<bigint>, vector array<double>, links array<int>"
+)
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _OTHER_ROW_BYTES = 256
 
@@ -47,7 +49,7 @@ def build_index(
     vectors = _usable(embeddings)
     n_rows, n_bytes = vectors.agg(F.count("*"), _bytes_held()).first()
     shards = max(math.ceil(math.sqrt(n_rows) / 20), math.ceil(n_bytes / shard_bytes))
-    dealt = spread(vectors.withColumn("shard", _dealt("vec_id", shards)), "dimensions", "shard")
+    dealt = vectors.withColumn("shard", _dealt("vec_id", shards)).repartitionById(shards, "shard")
     return dealt.groupBy("dimensions", "shard").applyInArrow(lambda rows: _nodes(rows, degree, beam_width), _NODES)
 
 
@@ -78,13 +80,8 @@ def search_index(
     cells = spread(graphs, *cell).groupBy(*cell).cogroup(spread(sent, *cell).groupBy(*cell))
     found = cells.applyInArrow(lambda nodes, block: _search(nodes, block, k, beam_width, skip_own_id), _FOUND)
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -142,21 +139,25 @@ def _nodes(rows: pa.Table, degree: int, beam_width: int) -> pa.Table:
 
 
 def _search(nodes: pa.Table, queries: pa.Table, k: int, beam_width: int, skip_own_id: bool) -> pa.Table:
-    """Each query's nearest rows in one shard, rescored in the order of the components."""
-    found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-    if nodes.num_rows and queries.num_rows:
-        nodes = nodes.sort_by("node")
-        (links, _), (ids, id_bounds) = flat_values(nodes["links"]), flat_values(nodes["vec_ids"])
-        slots, _ = _link_slots(nodes.num_rows, nodes["degree"][0].as_py())
-        graph, asked = Graph(_matrix(nodes), [links[own] for own in slots]), _matrix(queries)
-        beams = graph.search(asked, max(beam_width, k + 1))
-        for query_id, vector, beam in zip(queries["vec_id"].to_numpy(), asked, beams, strict=True):
-            beam = beam[beam != NO_NODE]
-            counts = np.minimum(id_bounds[beam + 1] - id_bounds[beam], k + 1)
-            candidates = ids[ranges(id_bounds[beam], counts)]
-            scores = np.repeat(np.sqrt(np.square(graph.vectors[beam] - vector).cumsum(axis=1)[:, -1]), counts)
-            order = np.lexsort((candidates, scores))
-            best = (order[candidates[order] != query_id] if skip_own_id else order)[:k]
-            for column, values in zip(found.values(), (np.full(len(best), query_id), candidates[best], scores[best])):
-                column.append(values)
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+    """Each query's nearest rows in one shard. All rows of one id lie in one shard, and all its queries in one block."""
+    if not nodes.num_rows or not queries.num_rows:
+        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+    nodes = nodes.sort_by("node")
+    (links, _), (ids, id_bounds) = flat_values(nodes["links"]), flat_values(nodes["vec_ids"])
+    slots, _ = _link_slots(nodes.num_rows, nodes["degree"][0].as_py())
+    graph, asked = Graph(_matrix(nodes), [links[own] for own in slots]), _matrix(queries)
+
+    def best_of(query_id: int, vector: np.ndarray, beam: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        beam = beam[beam != NO_NODE]
+        counts = np.minimum(id_bounds[beam + 1] - id_bounds[beam], k + 1)
+        candidates = ids[ranges(id_bounds[beam], counts)]
+        # A running sum adds the components in their order, so a score does not depend on how numpy groups them.
+        scores = np.repeat(np.sqrt(np.square(graph.vectors[beam] - vector).cumsum(axis=1)[:, -1]), counts)
+        order = np.lexsort((candidates, scores))
+        order = order[np.sort(np.unique(candidates[order], return_index=True)[1])]
+        best = (order[candidates[order] != query_id] if skip_own_id else order)[:k]
+        return np.full(len(best), query_id), candidates[best], scores[best]
+
+    answers = map(best_of, queries["vec_id"].to_numpy(), asked, graph.search(asked, max(beam_width, k + 1)))
+    found = pa.table(list(map(np.concatenate, zip(*answers, strict=True))), ["query_id", "vec_id", "score"])
+    return found.group_by(["query_id", "vec_id"]).aggregate([("score", "min")]).rename_columns({"score_min": "score"})
