@@ -33,6 +33,7 @@ from tillworks.sources import csv_exports
 from tillworks.sources.csv_exports import open_exports
 from tillworks.sources.csv_fields import parse_records
 from tillworks.sources.scratch import Scratch
+from tillworks.streaming.runner import Pace
 
 HEADER = awkward_data.HEADER + b"\n"
 RECORD = b"1,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland"
@@ -342,6 +343,7 @@ def test_ingest_resumes_and_skips_files_sent_again(spark, tmp_path, target):
     assert_same_rows(streaming.stream_csv_ingest(spark, inbox, target), staged_days(contents[:4]))
     write_exports(tmp_path / "inbox", [*contents[4:], contents[0]])
     assert_same_rows(streaming.stream_csv_ingest(spark, inbox, target), staged_days(contents))
-    streaming.stream_csv_ingest(spark, write_exports(tmp_path / "inbox", [b""]), target)
-    unsound = [content for content in [*contents, b""] if not brute_force.is_sound(content)]
+    write_exports(tmp_path / "inbox", [b"", b""])
+    streaming.stream_csv_ingest(spark, inbox, target, pace=Pace(files_per_batch=1))
+    unsound = [content for content in [*contents, b"", b""] if not brute_force.is_sound(content)]
     assert sorted(row["content"] for row in written_rows(spark, target, "refused_files")) == sorted(unsound)

@@ -38,14 +38,12 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int = 2) -> Colu
     """A quotient rounded half away from zero; null if the divisor is 0.
 
     Spark rounds a wide decimal quotient to six places, and rounding that again can be a cent off.
-    Taking the remainder away first leaves a division without any rounding.
+    Taking the remainder away first cuts the quotient exactly after one more place, which alone decides.
     """
     top, bottom = (side.cast("decimal(30,4)") for side in (dividend, divisor))
-    step = F.when(bottom != 0, F.abs(bottom) * 2)
-    raised = F.abs(top) * (2 * 10**places) + F.abs(bottom)
-    units = ((raised - raised % step) / step).cast("decimal(32,0)")
-    signed = F.when((top < 0) != (bottom < 0), -1).otherwise(1) * units
-    return (signed * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
+    scaled = top * 10 ** (places + 1)
+    digits = F.try_divide(scaled - F.try_mod(scaled, bottom), bottom).cast("decimal(32,0)")
+    return (digits * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(38,{places})")
 
 
 def growth_pct(value: Column, base: Column) -> Column:

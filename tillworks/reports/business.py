@@ -34,13 +34,18 @@ def revenue_yoy(spark: SparkSession, source: str, *, skip_gaps: bool = True) ->
     After a load or a refresh this reads the stored monthly metrics alone, and no fact.
     """
     same_month = Window.partitionBy("month").orderBy("year")
-    is_comparable = F.lit(skip_gaps) | (F.lag("year").over(same_month) == F.col("year") - 1)
+    earlier = F.lag(money_sum("total_revenue")).over(same_month)
+    if not skip_gaps:
+        earlier = F.when(F.lag("year").over(same_month) == F.col("year") - 1, earlier)
     return (
         monthly_revenue(Warehouse(spark, source))
-        .dropna(subset=["year", "month"])
+        .where("year IS NOT NULL AND month IS NOT NULL")
         .groupBy("year", "month")
-        .agg(F.min("month_name").alias("month_name"), money_sum("total_revenue").alias("total_revenue"))
-        .withColumn("prev_year_revenue", F.when(is_comparable, F.lag("total_revenue").over(same_month)))
+        .agg(
+            F.min("month_name").alias("month_name"),
+            money_sum("total_revenue").alias("total_revenue"),
+            earlier.alias("prev_year_revenue"),
+        )
         .withColumn("yoy_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_year_revenue")))
         .orderBy("year", "month")
     )
