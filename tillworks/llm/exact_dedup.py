@@ -62,8 +62,8 @@ def drop_exact_duplicates(docs: DataFrame, block_characters: int = BLOCK_CHARACT
 
 
 def _row_key(text_hash: Column) -> Column:
-    """Null ids match inside a struct."""
-    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
+    """One text, so that null ids match and the join's partitioning serves the step after it too."""
+    return F.concat_ws(":", "doc_id", text_hash).alias("key")
 
 
 def _blocks(docs: DataFrame, block_characters: int) -> DataFrame:
