@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillworks.llm.arrays import binary_column, flat_values, portions, struct_column
-from tillworks.llm.documents import map_texts, ship_package
-from tillworks.llm.tokenizing import BATCH_BYTES, StringEncoder, broadcast_tokenizer, worker_encoder
+from tillworks.llm.documents import BATCH_BYTES, map_texts, prepare_workers
+from tillworks.llm.tokenizing import StringEncoder, broadcast_tokenizer, worker_encoder
 from tillworks.llm.transducers import MergeTransducer, TextTransducer
 
 # The byte-level alphabet: a printable Latin-1 byte stands for itself, and the others follow from U+0100 on.
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        return worker_encoder(_streaming_strings, definition.value)(texts)
+        return worker_encoder(_streaming_strings, definition.value)(texts).cast(pa.list_(pa.int32()))
 
     return docs.withColumn("token_ids", map_texts(docs.sparkSession, ids_of, "array<int>", batch_bytes=BATCH_BYTES))
 
@@ -49,7 +49,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None, readable: bool
     Null and unknown ids are skipped, and a null list gives the empty text.
     """
     definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_file)
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.arrow_udf("string")
     def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +74,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         packed = binary_column(ids.astype("<u4"), 4 * bounds)
         return struct_column(packed_ids=packed, text=_decode_column(encoded, definition.value, readable=False))
 
-    result = map_texts(docs.sparkSession, both_ways, "packed_ids binary, text string", batch_bytes=BATCH_BYTES)
+    result = map_texts(docs.sparkSession, both_ways, "packed_ids binary, text string", batch_bytes=BATCH_BYTES // 2)
     packed_ids = F.col("decoded.packed_ids")
     n_tokens = F.shiftright(F.octet_length(packed_ids), 2).cast("bigint")
     return docs.withColumn("decoded", result).withColumns(

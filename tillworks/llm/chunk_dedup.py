@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.documents import map_texts, precedence, ship_package, whole_text
+from tillworks.llm.documents import map_texts, precedence, prepare_workers, whole_text
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import Scratch, stage
 
@@ -96,7 +96,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_sp
     one document that comes last. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select("doc_id", precedence().alias("precedence"), whole_text().alias("text"))
     with Scratch(spark) as scratch:
         digests = texts.mapInArrow(lambda batches: _digests(batches, chunker), "digest binary, precedence bigint")

@@ -18,6 +18,10 @@ from tillworks.sources.scratch import Scratch
 
 LAST_ID = 2**63 - 1
 
+# The most text that a worker is sent at a time, and the size for work that gains from repeated words.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
 
 
@@ -43,7 +47,7 @@ def map_texts(
     batch_bytes: int = 1 << 20,
 ) -> Column:
     """A column computed in the tasks from Arrow batches of whole texts, each of about ``batch_bytes``."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -56,6 +60,16 @@ def map_texts(
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(whole_text(), *more_columns)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and limit the session's Arrow batches unless it has chosen a size itself.
+
+    Spark's own limit suits short rows. A batch is held outside the heap twice, in the JVM and in Python.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the tasks, also on executors that join later.
 

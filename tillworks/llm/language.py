@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, bounds_of, flat_bytes, hashed, portions, struct_column
-from tillworks.llm.documents import map_texts, ship_package, whole_text
+from tillworks.llm.documents import map_texts, prepare_workers, whole_text
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.65
@@ -72,7 +72,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     Each task counts its own documents, so only counts are shuffled, whatever share one language has. Repeated
     rows count each time. Without a labelled document the model knows no language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(examples) > MAX_LANGUAGES:

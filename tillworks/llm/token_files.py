@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, flat_bytes, flat_values, list_column, portions, run_bounds
-from tillworks.llm.documents import ship_package, whole_text
-from tillworks.llm.tokenizing import BATCH_BYTES, broadcast_tokenizer, library_encoder, load_tokenizer
+from tillworks.llm.documents import BATCH_BYTES, prepare_workers, whole_text
+from tillworks.llm.tokenizing import broadcast_tokenizer, library_encoder, load_tokenizer, narrowest_id_type
 from tillworks.operators.frames import spread
 from tillworks.operators.ordered import accumulate
 from tillworks.sources.files import FileSystem
@@ -64,8 +64,7 @@ def write_token_files(
         raise FileExistsError(folder)
     folder = store.qualified(folder)
     definition = broadcast_tokenizer(spark, tokenizer_file)
-    largest_id = max(*load_tokenizer(definition.value).get_vocab().values(), layout.end_id, layout.pad_id)
-    id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+    id_type = narrowest_id_type(load_tokenizer(definition.value), layout.end_id, layout.pad_id)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -74,7 +73,7 @@ def write_token_files(
             counts = _write_shard(f"{folder}/{shard}", (piece[1:] for piece in pieces), layout, id_type)
             yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard} | counts])
 
-    ship_package(spark)
+    prepare_workers(spark)
     by_id = F.asc_nulls_last("doc_id")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
@@ -99,7 +98,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             for documents in _stored_documents(f"{folder}/{entry['shard']}", entry["first_token"]):
                 yield documents if with_ids else documents.drop_columns("token_ids")
 
-    ship_package(spark)
+    prepare_workers(spark)
     columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     manifest = spread(spark.read.parquet(f"{folder}/manifest").select("shard", "first_token"), "shard")
     return manifest.mapInArrow(read_shards, f"{columns}, token_ids array<int>" if with_ids else columns)
@@ -140,7 +139,7 @@ def _shard_pieces(
         for portion in portions(flat_bytes(batch["text"])[1], BATCH_BYTES):
             doc_ids = batch["doc_id"][portion]
             ids, bounds = flat_values(library_encoder(definition)(batch["text"][portion]))
-            ids, bounds = np.insert(ids, bounds[1:], layout.end_id), bounds + np.arange(len(bounds))
+            ids, bounds = np.insert(ids.astype("<u4"), bounds[1:], layout.end_id), bounds + np.arange(len(bounds))
             shards = (written + bounds[:-1]) // layout.shard_tokens
             for first, last in pairwise(run_bounds(shards)):
                 own = bounds[first : last + 1]

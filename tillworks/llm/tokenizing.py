@@ -13,19 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tillworks.llm.arrays import flat_bytes, portions, release_memory
-from tillworks.llm.documents import map_texts
+from tillworks.llm.documents import BATCH_BYTES, map_texts
 from tillworks.sources.files import FileSystem
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Large batches repeat more of their words, which are encoded once each.
-BATCH_BYTES = 4 << 20
-
 type BatchEncoder = Callable[[pa.Array], pa.ListArray]
 type StringEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
 
-_IDS = pa.list_(pa.int32())
-_MEMO_BYTES = 56 << 20
+_MEMO_BYTES = 48 << 20
 _PYTHON_BYTES_AT_ONCE = 1 << 16
 _ASCII_SPACES = " \t\n\v\f\r"
 _PROBES = ("the", "Éa", "7", "?!", "'s", "\u0301x", "語")
@@ -63,6 +59,10 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def narrowest_id_type(tokenizer: Tokenizer, *further_ids: int) -> np.dtype:
+    return np.dtype("<u2" if max(chain(tokenizer.get_vocab().values(), further_ids)) < 1 << 16 else "<u4")
+
+
 def library_encoder(definition: str) -> BatchEncoder:
     """Encodes texts through the library, without adding special tokens."""
     return worker_encoder(_library_strings, definition)
@@ -72,7 +72,8 @@ def library_encoder(definition: str) -> BatchEncoder:
 def worker_encoder(make_encoder: Callable[[Tokenizer], StringEncoder], definition: str) -> BatchEncoder:
     """The one encoder that a worker process keeps from task to task, with the words that it has met."""
     tokenizer = load_tokenizer(definition)
-    encode = partial(_encode_column, make_encoder(tokenizer))
+    id_type = pa.from_numpy_dtype(narrowest_id_type(tokenizer))
+    encode = partial(_encode_column, make_encoder(tokenizer), pa.list_(id_type))
     return PieceMemo(encode).encode if _splits_at_white_space(tokenizer) else encode
 
 
@@ -86,7 +87,7 @@ class PieceMemo:
         self._encode = encode
         self._capacity = capacity
         self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._ids = encode(self._pieces)
         self._uses = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -125,9 +126,10 @@ def _library_strings(tokenizer: Tokenizer) -> StringEncoder:
     return lambda strings: (found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
 
 
-def _encode_column(encode: StringEncoder, texts: pa.Array) -> pa.ListArray:
-    parts = (texts[portion].to_pylist() for portion in portions(flat_bytes(texts)[1], _PYTHON_BYTES_AT_ONCE))
-    return pa.chunked_array([pa.array(list(encode(part)), _IDS) for part in parts], _IDS).combine_chunks()
+def _encode_column(encode: StringEncoder, list_type: pa.DataType, texts: pa.Array) -> pa.ListArray:
+    slices = portions(flat_bytes(texts)[1], _PYTHON_BYTES_AT_ONCE)
+    parts = (texts[portion].to_numpy(zero_copy_only=False).tolist() for portion in slices)
+    return pa.chunked_array([pa.array(list(encode(part)), list_type) for part in parts], list_type).combine_chunks()
 
 
 def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
