@@ -309,6 +309,14 @@ def test_columns_by_name_and_another_date_spelling(spark, tmp_path, target):
     assert loaded["invoice_no"] == "1"
 
 
+def test_spark_numbers_the_files_of_a_folder_by_name(spark, tmp_path, monkeypatch, large_scale):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    folder = write_exports(tmp_path, [b"x" * size for size in range(30)])
+    with Scratch(spark) as scratch:
+        files = csv_exports.exports_at(spark, [folder], scratch, first_id=5).files
+        assert_same_rows(files, [{"file_id": 5 + size, "size": size} for size in range(30)])
+
+
 def test_a_single_file_is_a_source_too(spark, tmp_path):
     path = tmp_path / "sales.csv"
     path.write_bytes(awkward_data.HEADER + b"\n1,S1,tin jug,2,4/9/2024 8:05,1.5,7,Norland")

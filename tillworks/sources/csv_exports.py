@@ -6,13 +6,12 @@ The same bytes give the same records, digest and stored copy, whatever their siz
 import codecs
 import re
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import as_latin1, latin1_bytes
-from tillworks.operators.frames import literal_frame, union_all
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import accumulate
 from tillworks.schemas import FILES
@@ -23,6 +22,7 @@ from tillworks.sources.csv_records import (
     records_of_files,
     records_of_lines,
 )
+from tillworks.sources.files import listed_files
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 
@@ -89,7 +89,7 @@ def archived_exports(archive: DataFrame, scratch: Scratch) -> Exports:
 def exports_at(spark: SparkSession, patterns: list[str], scratch: Scratch, first_id: int = 1) -> Exports:
     """Exports from the files at or below some paths, numbered from ``first_id`` in the order of their names."""
     scan = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-    listing = _listing(scan, first_id)
+    listing = _numbered(_listing(scan), first_id, scratch)
     found = scan.select(_scanned_path(), F.col("length").alias("size"), "content").join(listing, "path")
     is_large = (F.col("size") > SINGLE_TASK_BYTES) & ~F.col("path").rlike(_COMPRESSED)
     # Spark skips a file unread only for a condition on its size alone, hence the second scan for compressed ones.
@@ -113,7 +113,7 @@ def exports_at(spark: SparkSession, patterns: list[str], scratch: Scratch, first
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each file of zero bytes below a folder."""
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _of_zero_bytes(_listing(scan, 1), scan).select("file_name")
+    return _of_zero_bytes(_listing(scan), scan).select("file_name")
 
 
 def literal_path(path: str) -> str:
@@ -121,12 +121,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _listing(scan: DataFrame, first_id: int) -> DataFrame:
-    """The files of a scan, from the listing that Spark made to plan it."""
-    names = sorted(unquote(url).replace(":///", ":/") for url in scan.inputFiles())
-    numbered = [{"file_id": file_id, "file_name": name} for file_id, name in enumerate(names, start=first_id)]
-    listing = literal_frame(scan.sparkSession, numbered, {"file_id": "bigint", "file_name": "string"})
-    return listing.withColumn("path", F.col("file_name"))
+def _listing(scan: DataFrame) -> DataFrame:
+    return listed_files(scan).select(_scanned_path("url")).withColumn("file_name", F.col("path"))
+
+
+def _numbered(listing: DataFrame, first_id: int, scratch: Scratch) -> DataFrame:
+    counted = accumulate(listing, [], ["path"], sums={"files_before": F.lit(1)}, scratch=scratch)
+    return scratch.stage(counted.select((F.col("files_before") + first_id).alias("file_id"), "file_name", "path"))
 
 
 def _of_zero_bytes(listing: DataFrame, scan: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def _parts_of_lines(lines: DataFrame) -> DataFrame:
     return placed.groupBy("file_id", part).agg(latin1_bytes(in_order).alias("content"))
 
 
-def _scanned_path() -> Column:
+def _scanned_path(url: str = "_metadata.file_path") -> Column:
     """The name of the file that a row was read from. Spark gives it as a URL, in which a plus stands for itself."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path")
