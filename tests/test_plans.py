@@ -8,6 +8,7 @@ from tests.support import plan_of
 from tillworks import Warehouse, products, reports
 from tillworks.feed.cleaning import loadable_lines
 from tillworks.plans.report_suite import REPORTS
+from tillworks.star.facts import keyed_by_month
 
 
 def scanned_columns(result) -> list[set[str]]:
@@ -55,3 +56,9 @@ def test_cleaning_takes_one_shuffle_ahead_of_which_copies_collapse(spark, sample
 
 def test_growth_takes_one_shuffle(spark, sample):
     assert len(re.findall(r"\bExchange", plan_of(reports.revenue_yoy(spark, sample)))) == 1
+
+
+def test_a_load_finds_its_ranges_without_running_the_key_lookups(spark, sample):
+    warehouse = Warehouse(spark, sample)
+    plan = plan_of(keyed_by_month(warehouse, loadable_lines(warehouse.read("invoice_lines"))))
+    assert re.findall("Join|rangepartitioning", plan) == ["Join", "Join", "rangepartitioning"]

@@ -36,7 +36,7 @@ def lookup(
     which the hot keys are salted. Finding those takes a pass over ``rows``, or over ``keys_from`` if
     that cheaper frame has the same keys. Several lookups share one pass through a :class:`HotKeys`.
     """
-    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if not isinstance(keys_from, HotKeys):
         keys_from = HotKeys(rows if keys_from is None else keys_from, key)
@@ -94,6 +94,10 @@ class Salt:
         return dealt.join(replicated, [self.key, PIECE], how).drop(PIECE)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

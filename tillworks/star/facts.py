@@ -12,7 +12,7 @@ from tillworks.functions.dates import day_of, is_in_months, month_of
 from tillworks.functions.fields import sale_time
 from tillworks.functions.money import booked_amount, booked_price, money_sum, money_sum_if
 from tillworks.operators.frames import observed
-from tillworks.operators.joins import HotKeys, lookup
+from tillworks.operators.joins import HotKeys, fits_broadcast, lookup
 from tillworks.operators.upsert import with_new_ids
 from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLES, SURROGATE_KEYS
 from tillworks.session import concurrently
@@ -20,7 +20,15 @@ from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 from tillworks.star.dimensions import add_missing_members
 from tillworks.star.ids import last_id, note_id
-from tillworks.star.layout import MONTH_FOLDERS, file_order, holding, rewrite_facts, sale_months, spread_by_month
+from tillworks.star.layout import (
+    MONTH_FOLDERS,
+    file_order,
+    holding,
+    rewrite_facts,
+    sale_months,
+    sort_key,
+    spread_by_month,
+)
 from tillworks.star.monthly import mark_stale
 
 _NATURAL_KEYS = {PRODUCTS: "stock_code", DATES: "full_date"}
@@ -41,6 +49,26 @@ def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
 
 
+def keyed_by_month(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Clean lines with their product_id and date_id, in even ranges of the fact files' order.
+
+    Finding the ranges runs the stage before them twice. So a lookup comes first only if it needs a shuffle of
+    its own, or gives the key that the files are sorted by.
+    """
+    keyed, postponed = lines.withColumn("full_date", day_of()), {}
+    hot_keys = HotKeys(keyed, *_NATURAL_KEYS.values())
+    for table, natural_key in _NATURAL_KEYS.items():
+        members = member_ids(warehouse, table)
+        if fits_broadcast(members) and SURROGATE_KEYS[table] != sort_key(warehouse):
+            postponed[natural_key] = members
+        else:
+            keyed = lookup(keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys)
+    keyed = spread_by_month(warehouse, keyed, "line_id")
+    for natural_key, members in postponed.items():
+        keyed = lookup(keyed, members, natural_key, spread_by="line_id")
+    return keyed
+
+
 def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilter | None = None) -> FactLoad:
     """Add one fact per loadable line, in place of the folders ``replacing`` if given.
 
@@ -48,22 +76,19 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
     load rather than vanish from it.
     """
     warehouse.ensure(FACTS)
-    keyed = lines.withColumn("full_date", day_of())
-    hot_keys = HotKeys(keyed, *_NATURAL_KEYS.values())
-    for table, natural_key in _NATURAL_KEYS.items():
-        keyed = lookup(keyed, member_ids(warehouse, table), natural_key, spread_by="line_id", keys_from=hot_keys)
     values = {
         "transaction_id": F.lit(None),
         "unit_price": booked_price(),
         "total_amount": booked_amount(),
         "created_at": F.localtimestamp(),
     }
-    facts = keyed.select(
+    facts = keyed_by_month(warehouse, lines).select(
         *(values.get(name, F.col(name)).cast(data_type).alias(name) for name, data_type in COLUMNS[FACTS].items()),
         "line_id",
+        *MONTH_FOLDERS,
     )
     facts, observation = observed(
-        with_new_ids(spread_by_month(warehouse, facts, "line_id"), "transaction_id", last_id(warehouse, FACTS)),
+        with_new_ids(facts, "transaction_id", last_id(warehouse, FACTS)),
         count=F.count("*"),
         revenue=F.coalesce(money_sum(), F.lit(0)),
         last_id=F.max("transaction_id"),
