@@ -3,6 +3,7 @@
 from tillworks.products.baskets import basket_pairs, frequent_itemsets, product_copurchase_rank
 from tillworks.products.identity import product_fuzzy_merge, product_identity_groups
 from tillworks.products.ledger import product_sales_ledger
+from tillworks.products.listings import product_listing_match
 from tillworks.products.prices import price_elasticity, product_price_history
 from tillworks.products.ranking import product_abc_classes, top_products_per_country
 
@@ -14,6 +15,7 @@ __all__ = [
     "product_copurchase_rank",
     "product_fuzzy_merge",
     "product_identity_groups",
+    "product_listing_match",
     "product_price_history",
     "product_sales_ledger",
     "top_products_per_country",

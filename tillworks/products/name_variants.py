@@ -25,7 +25,7 @@ _HASH_SUM = "decimal(38,0)"
 
 def word_bag(name: Column) -> Column:
     """A hash of a name's words and numbers, whatever their order; of the name itself if it has none."""
-    return F.xxhash64(F.coalesce(F.nullif(F.array_join(F.sort_array(_words(name)), " "), F.lit("")), name))
+    return F.xxhash64(F.coalesce(F.nullif(F.array_join(F.sort_array(words_of(name)), " "), F.lit("")), name))
 
 
 def variant_links(names: DataFrame, scratch: Scratch) -> DataFrame:
@@ -59,7 +59,7 @@ def _contested_slots(names: DataFrame, scratch: Scratch) -> DataFrame:
     cut_words = F.regexp_extract_all(name, F.lit(_WORD_BEFORE_FULL_STOP), 1)
     words = F.when(name.endswith("."), F.array_append("words", "")).otherwise(F.col("words"))
     slots = scratch.stage(
-        names.withColumn("words", _words(name))
+        names.withColumn("words", words_of(name))
         .withColumns({"all_hashes": all_hashes, "cut_words": cut_words})
         .withColumn("word", F.explode(F.array_distinct(words)))
         .select(
@@ -84,7 +84,7 @@ def _typos(full_words: DataFrame, scratch: Scratch) -> DataFrame:
     shared_keys = scratch.stage(_keys_of_several_words(filed, "key"))
     alike = scratch.stage(lookup(filed, shared_keys, "key", spread_by="stock_code", how="left_semi"))
     leaders = alike.groupBy("key").agg(F.max(F.struct("word_uses", "lines", "word", "bag")).alias("leader"))
-    is_one_slip = (F.levenshtein(word, leader["word"], 1) == 1) | (_letters(word) == _letters(leader["word"]))
+    is_one_slip = (F.levenshtein(word, leader["word"], 1) == 1) | (letters_of(word) == letters_of(leader["word"]))
     is_evident = F.isnotnull("scope") | (leader["word_uses"] >= F.col("word_uses") * TYPO_RARITY)
     return (
         lookup(alike, leaders, "key", spread_by="stock_code", how="inner")
@@ -124,9 +124,9 @@ def _keys_of_several_words(slots: DataFrame, key: str) -> DataFrame:
     return slots.groupBy(key).agg((F.min(word) < F.max(word)).alias("differs")).where("differs").select(key)
 
 
-def _words(name: Column) -> Column:
+def words_of(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit(_WORD), 0)
 
 
-def _letters(word: Column) -> Column:
+def letters_of(word: Column) -> Column:
     return F.sort_array(F.split(word, ""))

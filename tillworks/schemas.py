@@ -7,6 +7,7 @@ CUSTOMERS = "dim_customers"
 PRODUCTS = "dim_products"
 DATES = "dim_dates"
 CATEGORIES = "categories"
+LISTINGS = "product_listings"
 MONTHLY_METRICS = "monthly_metrics"
 TIMING_LOG = "query_performance_log"
 
@@ -78,6 +79,7 @@ COLUMNS = {
         "created_at": "timestamp_ntz",
     },
     CATEGORIES: {"category_id": "bigint", "category_name": "string"},
+    LISTINGS: {"listing_id": "bigint", "stock_code": "string", "description": "string"},
     TIMING_LOG: {"log_id": "bigint", "query_name": "string", "execution_time_ms": "int", "logged_at": "timestamp_ntz"},
 }
 
