@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import docs_frame, document, library_ids
 from tests.support import LARGE_SCALE, assert_same_rows, rows, settings
 from tillworks.llm import queries
-from tillworks.llm.token_files import Layout, TokenShard, read_token_files, write_token_files
+from tillworks.llm.token_files import Layout, TokenSequences, TokenShard, read_token_files, write_token_files
 
 SMALL = Layout(sequence_length=64, sequences_per_batch=5, shard_tokens=9000, pad_id=7)
 
@@ -65,6 +65,19 @@ def test_random_access_copies_nothing(written):
     assert np.shares_memory(ids, again) and pa.total_allocated_bytes() <= allocated
 
 
+def test_a_folder_gives_its_sequences_in_any_order(written, expected):
+    sequences = TokenSequences(written[0], open_shards=2)
+    drawn = {at: sequences[at] for at in np.random.default_rng(1).permutation(len(sequences))}
+    stream = [one for _, (ids, mask) in sorted(drawn.items()) for one in ids[np.asarray(mask)].tolist()]
+    assert stream == [one for row in expected for one in row["token_ids"]]
+    assert np.shares_memory(sequences[-1][0], sequences[len(sequences) - 1][0])
+
+
+def test_a_folder_without_documents_has_no_sequences(spark, target):
+    write_token_files(docs_frame(spark, []), target)
+    assert list(TokenSequences(target)) == []
+
+
 def test_repeated_and_missing_ids_are_written_with_wide_token_ids(spark, target):
     pairs = [(None, "c"), (2, "b"), (2, "a"), (2, "a"), (1, None)]
     write_token_files(docs_frame(spark, [document(*pair) for pair in pairs]), target, layout=Layout(end_id=70_000))

@@ -10,6 +10,7 @@ A folder holds shards and, written last, the Parquet table ``manifest`` that lis
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
@@ -17,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +132,28 @@ class TokenShard:
         return np.concatenate([batch["input_ids"].values for batch in batches])[start % size :][: end - start]
 
 
+class TokenSequences:
+    """Random access to the sequences of all shards of a folder, for a trainer. It needs no Spark session.
+
+    Shards are opened when they are first asked for, and the ``open_shards`` used last stay open.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 8):
+        store, path = _locate(f"{folder}/manifest")
+        manifest = pq.read_table(path, columns=["shard", "n_sequences"], filesystem=store).sort_by("shard")
+        self._bounds = bounds_of(manifest["n_sequences"].to_numpy())
+        self._shard = lru_cache(open_shards)(lambda number: TokenShard(f"{folder}/{manifest['shard'][number]}"))
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of a sequence. They stay valid after their shard has made room for another."""
+        sequence = range(len(self))[sequence]
+        number = int(np.searchsorted(self._bounds, sequence, "right")) - 1
+        return self._shard(number)[sequence - int(self._bounds[number])]
+
+
 def _shard_pieces(
     batches: Iterator[pa.RecordBatch], definition: str, layout: Layout
 ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
