@@ -7,9 +7,10 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, docs_frame, document, prose
 from tests.support import assert_same_rows, rows
-from tillworks.llm import queries
+from tillworks.llm import chunk_dedup, queries
 from tillworks.llm.arrays import flat_bytes
 from tillworks.llm.chunk_dedup import Chunker, gear_hashes, remove_repeated_chunks
+from tillworks.sources.scratch import stage
 
 GEAR = [int(gear_hashes(np.array([byte]))[0]) for byte in range(256)]
 
@@ -82,5 +83,15 @@ def test_repeated_rows_stay_and_rows_without_an_id_come_last(spark):
     assert sorted(((row["doc_id"], row["kept"]) for row in found), key=str) == [(3, text), (3, text), (None, "")]
 
 
+def test_rows_that_share_an_id_gather_only_their_own_digests(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(chunk_dedup, "stage", lambda lists: gathered.extend(rows(lists)) or stage(lists))
+    texts = [prose(random.Random(number), 60) for number in range(40)]
+    pairs = [*enumerate(texts), *((None, text) for text in texts), *[(99, texts[0])] * 40]
+    found = rows(remove_repeated_chunks(docs_frame(spark, [document(*pair) for pair in pairs])))
+    assert sorted(row["kept"] for row in found) == [""] * 80 + sorted(texts)
+    assert max(len(row["digests"]) for row in gathered) == max(len(chunks_of(text)) for text in texts)
+
+
 def test_no_rows(spark, empty_corpus):
     assert rows(queries.repeated_chunk_removal(spark, empty_corpus)) == []

@@ -28,6 +28,7 @@ _GEAR_BYTES = 32
 _NO_CUT = np.iinfo(np.uint32).max
 _DIGEST_BYTES = 16
 _BATCH_BYTES = 1 << 18
+_CHUNKS = "digest binary, precedence bigint, row bigint"
 
 
 @dataclass(frozen=True)
@@ -97,15 +98,9 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_sp
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    texts = docs.select("doc_id", precedence().alias("precedence"), whole_text().alias("text"))
-    with Scratch(spark) as scratch:
-        digests = texts.mapInArrow(lambda batches: _digests(batches, chunker), "digest binary, precedence bigint")
-        chunks = scratch.stage(digests)
-        holders = chunks.groupBy("digest").agg(F.min("precedence").alias("first"), F.max("precedence").alias("last"))
-        shared = scratch.stage(holders.where(F.col("first") < F.col("last")).drop("last"))
-        copies = lookup(chunks, shared, "digest", spread_by="precedence", how="inner")
-        later = copies.where(F.col("first") < F.col("precedence"))
-        doomed = stage(later.groupBy("precedence").agg(F.collect_list("digest").alias("digests")))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    texts = docs.select("doc_id", precedence().alias("precedence"), row, whole_text().alias("text"))
+    judged = texts.join(_doomed_chunks(texts, chunker), ["precedence", "row"], "left")
     result = map_texts(
         spark,
         lambda batch, digests: _without(batch, digests, chunker, min_span),
@@ -113,7 +108,18 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_sp
         F.coalesce("digests", F.array()),
         batch_bytes=_BATCH_BYTES,
     )
-    return texts.join(doomed, "precedence", "left").select("doc_id", result.alias("cut")).select("doc_id", "cut.*")
+    return judged.select("doc_id", result.alias("cut")).select("doc_id", "cut.*")
+
+
+def _doomed_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """The ``digests`` that each ``row`` loses: never more than its own text has, however many rows share its id."""
+    with Scratch(texts.sparkSession) as scratch:
+        chunks = scratch.stage(texts.mapInArrow(lambda batches: _digests(batches, chunker), _CHUNKS))
+        holders = chunks.groupBy("digest").agg(F.min("precedence").alias("first"), F.max("precedence").alias("last"))
+        shared = scratch.stage(holders.where(F.col("first") < F.col("last")).drop("last"))
+        copies = lookup(chunks, shared, "digest", spread_by="row", how="inner")
+        later = copies.where(F.col("first") < F.col("precedence"))
+        return stage(later.groupBy("precedence", "row").agg(F.collect_set("digest").alias("digests")))
 
 
 def _digests(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa.RecordBatch]:
@@ -121,8 +127,9 @@ def _digests(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa
         for portion in arrays.portions(arrays.flat_bytes(batch["text"])[1], _BATCH_BYTES):
             data, bounds = arrays.flat_bytes(batch["text"][portion])
             cuts, digests = chunker.chunks(data, bounds)
-            holders = np.repeat(batch["precedence"][portion].to_numpy(), np.diff(np.searchsorted(cuts, bounds)))
-            yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "precedence": holders})
+            counts = np.diff(np.searchsorted(cuts, bounds))
+            holders = {name: np.repeat(batch[name][portion].to_numpy(), counts) for name in ("precedence", "row")}
+            yield pa.record_batch({"digest": pa.array(digests, pa.binary())} | holders)
 
 
 def _without(texts: pa.Array, doomed: pa.Array, chunker: Chunker, min_span: int) -> pa.StructArray:
