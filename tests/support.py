@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -177,6 +179,32 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark, folder: Path):
+    """After the block: the ``bytes`` and ``rows`` that it shuffled and the most that one task read, by the event log."""
+    context, jvm, figures = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
+    (log := folder / "events").mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "block", jvm.scala.Option.empty(), jvm.java.net.URI(log.as_uri()), conf, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty(60_000)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield figures
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = (log / "block").read_bytes().splitlines()
+    ends = (json.loads(event) for event in events if event.startswith(b'{"Event":"SparkListenerTaskEnd"'))
+    tasks = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+    figures.bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    figures.rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    figures.most_rows_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     previous = {key: spark.conf.get(key) for key in values}
