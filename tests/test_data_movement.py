@@ -56,3 +56,13 @@ def test_listings_beyond_the_bounds_are_matched_too(spark, tmp_path, monkeypatch
     )
     found = products.product_listing_match(spark, source)
     assert_same_rows(found, [{"listing_id": n, "product_id": n} for n in range(4)])
+
+
+def test_ranking_shuffles_the_edges_only_once(spark, tmp_path, large_scale):
+    sales = [fact(n, invoice_no=f"F{n // 300}", product_id=n % 300) for n in range(600)]
+    source = write_tables(tmp_path / "in", fact_transactions=sales)
+    links = dict.fromkeys(combinations(range(300), 2), 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}), measured(spark, tmp_path) as shuffled:
+        found = rows(products.product_copurchase_rank(spark, source).withColumnRenamed("product_id", "node"))
+    assert_same_rows(found, brute_force.pagerank(links))
+    assert shuffled.rows < 7 * len(links)

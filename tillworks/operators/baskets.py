@@ -6,8 +6,8 @@ The input is a frame of distinct ``(basket, item)`` rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import spread, union_all
-from tillworks.operators.joins import lookup
+from tillworks.operators.frames import observed, spread, union_all
+from tillworks.operators.joins import HotKeys, fits_broadcast, lookup
 from tillworks.sources.scratch import stage
 
 # No task ever holds or pairs up much more than this many items of one basket.
@@ -16,6 +16,9 @@ TILE_ITEMS = 1024
 # An item holds back at most this many oversized baskets. Its others are paired up, so the counts stay exact.
 MAX_HELD_BASKETS = 500
 
+# A task counts about this many pairs in memory, at most.
+_PAIRS_PER_TASK = 2_000_000
+
 # Each side of a pair with the other one, as the suffixes of their columns.
 BOTH_SIDES = (("a", "b"), ("b", "a"))
 
@@ -33,14 +36,20 @@ def restricted_to(memberships: DataFrame, items: DataFrame) -> DataFrame:
 def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with the exact number.
 
-    Ordinary baskets have a bounded number of pairs, which are counted before the shuffle. An oversized
+    Ordinary baskets have a bounded number of pairs, which cross the shuffle as lists. An oversized
     basket is not expanded just for being large. A frequent pair must also meet outside of each item's
     ``min_baskets - 1`` largest baskets (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006), so
     those memberships are held back and only looked up for the pairs found elsewhere.
     """
-    sizes = stage(memberships.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items))
+    size = F.col("size")
+    all_sizes, small = observed(
+        memberships.groupBy("basket").agg(F.count("*").alias("size")),
+        pairs=F.sum(F.when(size <= tile_items, size * (size - 1) / 2)),
+    )
+    sizes = stage(all_sizes.where(size > tile_items))
+    tasks = int(small.get["pairs"] or 0) // _PAIRS_PER_TASK + 1
     if sizes.isEmpty():
-        return _counted(_pairs_in_small_baskets(memberships)).where(F.col("baskets") >= min_baskets)
+        return _counts_in_small_baskets(memberships, tasks).where(F.col("baskets") >= min_baskets)
 
     sized = lookup(memberships, sizes, "basket", spread_by="item")
     oversized = stage(sized.where(F.isnotnull("size")))
@@ -53,8 +62,17 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, tile_items: int = T
     )
     is_held = F.coalesce(F.array_contains("held", F.col("basket")), F.lit(False))
     expanded = stage(lookup(oversized, held, "item", spread_by="basket").where(~is_held).drop("held"))
-    met = _pairs_in_small_baskets(sized.where(F.isnull("size"))).unionByName(_pairs_by_tiles(expanded, tile_items))
-    return _with_held_baskets(stage(_counted(met)), held, expanded, min_baskets)
+    in_small = _counts_in_small_baskets(sized.where(F.isnull("size")), tasks)
+    in_oversized = stage(oversized.groupBy("item").agg(F.lit(True).alias("may_grow")))
+    if fits_broadcast(in_oversized):
+        for side, _ in BOTH_SIDES:
+            of_side = in_oversized.toDF(f"item_{side}", f"may_grow_{side}")
+            in_small = in_small.join(F.broadcast(of_side), f"item_{side}", "left")
+        has_chance = (F.col("baskets") >= min_baskets) | (F.col("may_grow_a") & F.col("may_grow_b"))
+        in_small = in_small.where(has_chance).select("item_a", "item_b", "baskets")
+    met = in_small.unionByName(_pairs_by_tiles(expanded, tile_items).withColumn("baskets", F.lit(1)))
+    counted = met.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    return _with_held_baskets(stage(counted), held, expanded, min_baskets)
 
 
 def frequent_sets(memberships: DataFrame, min_baskets: int) -> DataFrame:
@@ -118,8 +136,16 @@ def _as_pairs(firsts: DataFrame) -> DataFrame:
     return firsts.withColumn("item_b", F.explode("items")).drop("items")
 
 
-def _pairs_in_small_baskets(memberships: DataFrame) -> DataFrame:
-    return _as_pairs(_with_later_items(_item_lists(spread(memberships, "basket"))))
+def _counts_in_small_baskets(memberships: DataFrame, tasks: int) -> DataFrame:
+    """Every pair with its number of ``baskets``.
+
+    Most pairs occur once, so counting ahead of the shuffle would save little. Each item is sent the lists of its
+    later partners instead, and counts them where they arrive. Only the pairs of hot items are counted first.
+    """
+    firsts = _with_later_items(_item_lists(spread(memberships, "basket"))).where(F.size("items") > 0)
+    firsts, is_hot = firsts.withColumn("item", F.col("item_a")), HotKeys(memberships, "item").is_hot("item")
+    gathered = spread(firsts.where(~is_hot), "item_a", at_least=tasks)
+    return _counted(_as_pairs(gathered)).unionByName(_counted(_as_pairs(firsts.where(is_hot))))
 
 
 def _pairs_by_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:

@@ -5,13 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import cached, observed, rows_of, spread
-from tillworks.operators.joins import PIECE, HotKeys, broadcast_limit, lookup
+from tillworks.operators.frames import cached, observed, rows_of
+from tillworks.operators.joins import broadcast_limit, lookup
 from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import Scratch, stage
 
 _SCORE_ROW_BYTES = 32
 _MIN_EDGES_PER_TASK = 100_000
+_MAX_EDGES_PER_CELL = 50_000_000
+_MAX_NODES_PER_STRIP = 2_000_000
 _PASSES_PER_STAGE = 5
 
 
@@ -54,7 +56,9 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Returns each ``node`` with its number of ``neighbours`` and its ``score``. The edges are partitioned
     and cached once, and the scores travel to them. While the counted number of nodes allows it, the
-    scores are broadcast and a pass needs no shuffle; beyond that they are joined with the hubs salted.
+    scores are broadcast and a pass needs no shuffle; beyond that the edges lie in a square grid, by strips of
+    their two ends, with about one cell for each core. A pass then moves one share and one partial sum per
+    node and strip, however many edges there are, and a hub is shared by a whole row and column of cells.
     """
     spark = links.sparkSession
     one, other, weight = map(F.col, links.columns)
@@ -66,10 +70,11 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         size, edge_count = (figure or 1 for figure in nodes.agg(F.count("*"), F.sum("neighbours")).first())
         if size * _SCORE_ROW_BYTES <= broadcast_limit(spark):
             tasks = min(shuffle_partitions(spark), math.ceil(edge_count / _MIN_EDGES_PER_TASK))
-            salt, placed = None, edges.repartition(tasks, "target")
+            strips, placed = 0, edges.repartition(tasks, "target")
         else:
-            salt = HotKeys(edges, "node").salt("node")
-            placed = spread(salt.deal(edges, "target"), "node", PIECE)
+            needed = max(size / _MAX_NODES_PER_STRIP, math.sqrt(edge_count / _MAX_EDGES_PER_CELL))
+            strips = max(2, math.isqrt(spark.sparkContext.defaultParallelism), math.ceil(needed))
+            placed = _in_cells(edges, strips, _strip("target", strips))
 
         with cached(placed) as edges:
             scores = nodes.withColumn("score", F.lit(1 / size))
@@ -77,7 +82,21 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
                 if done and done % _PASSES_PER_STAGE == 0:
                     scores = scratch.stage(scores)
                 shares = scores.select("node", (F.col("score") / F.col("strength")).alias("share"))
-                sent = salt.join(edges, shares, "inner") if salt else edges.join(F.broadcast(shares), "node")
+                if strips:
+                    copies = _in_cells(shares, strips, F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+                    sent = edges.join(copies.hint("shuffle_hash"), ["cell", "node"])
+                else:
+                    sent = edges.join(F.broadcast(shares), "node")
                 score = (1 - damping) / size + damping * F.sum(F.col("share") * F.col("weight"))
                 scores = sent.groupBy(F.col("target").alias("node")).agg(*degrees, score.alias("score"))
             return stage(scores.drop("strength"))
+
+
+def _strip(node: str, strips: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(strips)).cast("int")
+
+
+def _in_cells(rows: DataFrame, strips: int, column: Column) -> DataFrame:
+    """Rows in one partition per ``cell`` of the grid: in the row of their ``node``, and the given column."""
+    placed = rows.withColumn("column", column).withColumn("cell", _strip("node", strips) * strips + F.col("column"))
+    return placed.drop("column").repartitionById(strips**2, "cell")
