@@ -66,3 +66,14 @@ def test_ranking_shuffles_the_edges_only_once(spark, tmp_path, large_scale):
         found = rows(products.product_copurchase_rank(spark, source).withColumnRenamed("product_id", "node"))
     assert_same_rows(found, brute_force.pagerank(links))
     assert shuffled.rows < 7 * len(links)
+
+
+def test_more_facts_make_more_dashboard_tasks_not_larger_ones(spark, tmp_path):
+    source = write_tables(tmp_path / "in", dim_customers=[], dim_products=[], dim_dates=[], categories=[])
+    ids = {"transaction_id": F.col("id"), "customer_id": F.col("id"), "invoice_no": F.col("id").cast("string")}
+    sales = spark.range(600_000).withColumns(ids | {"total_amount": F.lit(2).cast("decimal(12,2)")})
+    sales.write.parquet(f"{source}/fact_transactions.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), measured(spark, tmp_path) as shuffled:
+        found = rows(reports.dashboard_page_datasets(spark, source).where("dataset = 'headline'"))
+    assert_same_rows(found, [{"total_orders": 600_000, "unique_customers": 600_000, "total_revenue": 1_200_000}])
+    assert shuffled.most_rows_read < 250_000

@@ -29,6 +29,9 @@ PAGES = {
 _SALE_COLUMNS = ("transaction_id", "invoice_no", "invoice_date", "customer_id", "quantity", "total_amount")
 _DAY_COLUMNS = ("year", "quarter", "month", "day_name", "is_weekend")
 
+# A task counts the orders and customers of about this many facts in memory, at most.
+_FACTS_PER_TASK = 100_000
+
 
 def flat_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact once, with its customer, product, category and calendar attributes; null where one is unknown."""
@@ -53,24 +56,33 @@ def dashboard_extract(spark: SparkSession, source: str, target: str | None = Non
     return Warehouse.for_output(spark, target).publish("dashboard_extract", extract)
 
 
-def headline_figures(facts: DataFrame, attributes: Sequence[str], cells: Sequence[dict[str, Any]]) -> DataFrame:
+def headline_figures(
+    facts: DataFrame, attributes: Sequence[str], cells: Sequence[dict[str, Any]], stored: DataFrame
+) -> DataFrame:
     """Transactions, exact distinct orders and customers, revenue and mean order value, for overlapping groups.
 
     Each of ``cells`` files every fact in one group, by deriving the group's keys from the fact's
-    ``attributes``. Facts are first reduced to orders and customers, and each of those is brought into
-    one task. Only then are they repeated per cell, so the repeated rows are never shuffled.
+    ``attributes``. The facts of each order and of each customer are brought into one task, of which there are
+    more the more facts are ``stored``. Only then are they repeated per cell, so the repeated rows are never
+    shuffled. Few facts agree in all attributes, so only those of hot orders and customers are summed beforehand.
     """
     identity, keys = ["invoice_no", "customer_id"], list(cells[0])
-    is_customer_row = F.grouping("customer_id") == 0
-    members = facts.groupingSets([[*attributes, member] for member in identity], *attributes, *identity).agg(
-        F.when(is_customer_row, F.count("*")).alias("facts"),
-        F.when(is_customer_row, F.sum("total_amount")).alias("total_amount"),
-    )
+    hot_keys, is_hot = HotKeys(stored, *identity), F.col("is_hot")
+    amounts = {"facts": 1, "total_amount": F.col("total_amount")}
+    sums = [F.sum(name).alias(name) for name in amounts]
+
+    def member(key: str) -> dict[str, Any]:
+        return dict.fromkeys([*identity, *amounts]) | {key: F.col(key), "is_hot": hot_keys.is_hot(key)}
+
+    members = facts.select(*attributes, rows_of(member("invoice_no"), member("customer_id") | amounts))
+    if hot_keys.found_any():
+        summed = members.where(is_hot).groupBy(*attributes, *identity).agg(*sums)
+        members = members.where(~is_hot).drop("is_hot").unionByName(summed)
     return (
-        spread(members, *identity)
-        .select(rows_of(*cells), *identity, "facts", "total_amount")
+        spread(members, *identity, at_least=stored.count() // _FACTS_PER_TASK + 1)
+        .select(rows_of(*cells), *identity, *amounts)
         .groupBy(*keys, *identity)
-        .agg(F.sum("facts").alias("facts"), F.sum("total_amount").alias("total_amount"))
+        .agg(*sums)
         .groupBy(*keys)
         .agg(
             F.sum("facts").alias("transaction_count"),
@@ -92,7 +104,7 @@ def revenue_cube(spark: SparkSession, source: str, target: str | None = None) ->
     axes = {"by_year": "year", "by_country": "country", "by_category": "category_name"}
     subsets = (dict(zip(axes, flags, strict=True)) for flags in product([True, False], repeat=len(axes)))
     cells = [kept | {axis: F.when(F.lit(kept[flag]), F.col(axis)) for flag, axis in axes.items()} for kept in subsets]
-    cube = headline_figures(facts, list(axes.values()), cells)
+    cube = headline_figures(facts, list(axes.values()), cells, warehouse.read(FACTS))
     return Warehouse.for_output(spark, target).publish("revenue_cube", cube)
 
 
@@ -122,7 +134,7 @@ def dashboard_page_datasets(
     }
     cells = [{"dataset": name, "label": F.coalesce(label, F.lit(UNKNOWN))} for name, label in labels.items()]
     cells.append({"dataset": "top_products", "label": F.col("best_seller")})
-    figures = headline_figures(flat, attributes, cells).where(F.isnotnull("label"))
+    figures = headline_figures(flat, attributes, cells, warehouse.read(FACTS)).where(F.isnotnull("label"))
     with Scratch(spark) as scratch:
         return Warehouse.for_output(spark, target).publish("dashboard_pages", _arranged(scratch.stage(figures)))
 
