@@ -77,3 +77,29 @@ def test_more_facts_make_more_dashboard_tasks_not_larger_ones(spark, tmp_path):
         found = rows(reports.dashboard_page_datasets(spark, source).where("dataset = 'headline'"))
     assert_same_rows(found, [{"total_orders": 600_000, "unique_customers": 600_000, "total_revenue": 1_200_000}])
     assert shuffled.most_rows_read < 250_000
+
+
+@pytest.fixture(scope="module")
+def wordy_feed(tmp_path_factory) -> str:
+    """Lines with long descriptions, a few of them faulty or repeated, for an empty warehouse."""
+    names = texts(40, TEXT_LENGTH)
+    lines = [line(n, stock_code=f"S{n % 40}", description=names[n % 40], quantity=n % 7) for n in range(LINE_COUNT)]
+    lines += [lines[n] | {"line_id": LINE_COUNT + n, "batch_id": 1 + n % 2} for n in range(20)]
+    return write_tables(tmp_path_factory.mktemp("wordy"), invoice_lines=lines, **dict.fromkeys(STAR_TABLES, []))
+
+
+@pytest.fixture
+def assert_text_stays(spark, tmp_path):
+    """Checks a job against its statement, and that most of the source's text never enters a shuffle."""
+
+    def check(job, source: str, statement: str) -> None:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}), measured(spark, tmp_path) as shuffled:
+            found = rows(job(spark, source))
+        assert_same_rows(found, run_sql(source, statement))
+        assert shuffled.bytes < TEXT_BYTES / 4
+
+    return check
+
+
+def test_a_restartable_load_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
+    assert_text_stays(plans.warehouse_load_restartable, wordy_feed, plans_sql.WAREHOUSE_LOAD_RESTARTABLE)

@@ -18,19 +18,32 @@ from tillworks.functions.fields import customer_number, sale_time
 from tillworks.functions.money import UNROUNDED_MONEY, rounded_quotient, unrounded_amount
 from tillworks.functions.text import tidy_name, trimmed
 from tillworks.operators.frames import rows_of
+from tillworks.operators.sieves import flag_members, split_repeats
 from tillworks.schemas import LINES, RAW_FIELDS
+from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 
 
 def first_copies(lines: DataFrame, within: Sequence[str] = (), carried: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Of the lines that are equal in all raw fields and in ``within``, the one with the lowest line_id.
 
-    It keeps its raw fields and the ``carried`` columns. This is an aggregation rather than a window, so
-    that a flood of copies collapses before the shuffle.
+    It keeps its raw fields and the ``carried`` columns. Only lines that may have a copy are shuffled, for an
+    aggregation rather than a window, so that a flood of copies collapses beforehand.
     """
-    of_first = (F.min_by(name, "line_id").alias(name) for name in carried if name not in within)
-    firsts = lines.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"), *of_first)
-    return firsts.select("line_id", *carried, *RAW_FIELDS)
+    single, alike = split_repeats(lines, [*within, *RAW_FIELDS])
+    taken = [name for name in carried if name not in within]
+    of_first = (F.min_by(name, "line_id").alias(name) for name in taken)
+    firsts = alike.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"), *of_first)
+    # As in the aggregation, a line without an id carries nothing.
+    single = single.withColumns({name: F.when(F.isnotnull("line_id"), F.col(name)) for name in taken})
+    columns = ["line_id", *carried, *RAW_FIELDS]
+    return firsts.select(*columns).union(single.select(*columns))
+
+
+def counted_copies(lines: DataFrame) -> DataFrame:
+    """Each combination of the raw fields once, with its number of ``copies``."""
+    single, alike = split_repeats(lines.select(*RAW_FIELDS), RAW_FIELDS)
+    return alike.groupBy(*RAW_FIELDS).agg(F.count("*").alias("copies")).union(single.withColumn("copies", F.lit(1)))
 
 
 def tidied(lines: DataFrame) -> DataFrame:
@@ -60,9 +73,16 @@ def loadable_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return tidied(first_copies(faultless(lines), within))
 
 
-def unloadable_lines(lines: DataFrame, loadable: DataFrame) -> DataFrame:
+def unloadable_lines(lines: DataFrame, loadable: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The raw lines that are not among the loadable ones, each with its reason."""
-    return with_reasons(lines.join(loadable.select("line_id"), "line_id", "left_anti"))
+    flagged = flag_loaded(lines, loadable.select("line_id").dropna(), scratch)
+    return with_reasons(flagged.where(~F.col("is_loaded")))
+
+
+def flag_loaded(lines: DataFrame, loaded: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Raw lines with ``is_loaded``: whether their line_id is among the loaded, as most faultless lines' is."""
+    is_faultless = ~any_of(load_faults().values())
+    return flag_members(lines, loaded, "line_id", "is_loaded", likely=is_faultless, scratch=scratch)
 
 
 def with_reasons(unloadable: DataFrame) -> DataFrame:

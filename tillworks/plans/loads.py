@@ -25,7 +25,7 @@ from tillworks.plans.run_log import (
 )
 from tillworks.quality.validation import format_validation, row_count, validation_summary
 from tillworks.schemas import DATES, FACTS, LINES, MONTHLY_METRICS, STAR_TABLES
-from tillworks.session import concurrently
+from tillworks.session import concurrently, small_splits
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.dimensions import DIMENSIONS, upsert_dimension
@@ -99,7 +99,7 @@ def load_feed(run: Run, lines: DataFrame, scratch: Scratch, strict: bool = False
     loadable, stored_facts = concurrently(
         lines.sparkSession, lambda: scratch.stage(loadable_lines(lines)), lambda: _stored_facts(run.warehouse)
     )
-    load_lines(run, loadable, unloadable_lines(lines, loadable), strict)
+    load_lines(run, loadable, unloadable_lines(lines, loadable, scratch), strict)
     finish_load(run, stored_facts + run.figures["transactions_loaded"])
 
 
@@ -130,13 +130,14 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     batch, finished = F.col("batch_id"), finished_batches(warehouse).select("batch_id")
     lines = lookup(read_table(spark, source, LINES), finished, "batch_id", spread_by="line_id", how="left_anti")
     with Scratch(spark) as scratch:
-        loadable, pending, fact_count = concurrently(
-            spark,
-            lambda: scratch.stage(loadable_lines(lines, ["batch_id"]).hint("rebalance", "batch_id"), ["batch_id"]),
-            lambda: _batch_ids(lines),
-            lambda: _stored_facts(warehouse),
-        )
-        unloadable = scratch.stage(unloadable_lines(lines, loadable), ["batch_id"])
+        with small_splits(spark):
+            loadable, pending, fact_count = concurrently(
+                spark,
+                lambda: scratch.stage(loadable_lines(lines, ["batch_id"]), ["batch_id"]),
+                lambda: _batch_ids(lines),
+                lambda: _stored_facts(warehouse),
+            )
+            unloadable = scratch.stage(unloadable_lines(lines, loadable, scratch), ["batch_id"])
         for batch_id in pending:
             with logged_run(warehouse, "delivery load", batch_id) as run:
                 load_lines(run, loadable.where(batch == batch_id), unloadable.where(batch == batch_id))
