@@ -103,3 +103,10 @@ def assert_text_stays(spark, tmp_path):
 
 def test_a_restartable_load_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
     assert_text_stays(plans.warehouse_load_restartable, wordy_feed, plans_sql.WAREHOUSE_LOAD_RESTARTABLE)
+
+
+def test_the_grain_check_groups_only_facts_that_may_repeat(assert_text_stays, tmp_path):
+    invoices = texts(LINE_COUNT, TEXT_LENGTH)
+    sales = [fact(n, invoice_no=invoices[n % LINE_COUNT]) for n in range(LINE_COUNT + 20)]
+    source = write_tables(tmp_path / "in", fact_transactions=sales)
+    assert_text_stays(quality.fact_grain_violations, source, quality_sql.FACT_GRAIN_VIOLATIONS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import time_text
 from tillworks.functions.money import money_sum
 from tillworks.operators.frames import rows_of, union_all
+from tillworks.operators.sieves import split_repeats
 from tillworks.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -114,16 +115,13 @@ def fact_grain_violations(spark: SparkSession, source: str) -> DataFrame:
 
     More than one of ``loads`` points to a repeated load rather than to the invoice itself.
     """
-    per_load = (
-        read_table(spark, source, FACTS)
-        .where(F.col("product_id").isNotNull())
-        .groupBy("invoice_no", "product_id", "created_at")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("total_amount").alias("total_amount"),
-            F.min("transaction_id").alias("transaction_id"),
-        )
+    facts = read_table(spark, source, FACTS).where(F.col("product_id").isNotNull())
+    _, alike = split_repeats(facts, ["invoice_no", "product_id"])
+    per_load = alike.groupBy("invoice_no", "product_id", "created_at").agg(
+        F.count("*").alias("facts"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_amount").alias("total_amount"),
+        F.min("transaction_id").alias("transaction_id"),
     )
     return (
         per_load.groupBy("invoice_no", "product_id")
