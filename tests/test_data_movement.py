@@ -110,3 +110,17 @@ def test_the_grain_check_groups_only_facts_that_may_repeat(assert_text_stays, tm
     sales = [fact(n, invoice_no=invoices[n % LINE_COUNT]) for n in range(LINE_COUNT + 20)]
     source = write_tables(tmp_path / "in", fact_transactions=sales)
     assert_text_stays(quality.fact_grain_violations, source, quality_sql.FACT_GRAIN_VIOLATIONS)
+
+
+def test_a_streamed_load_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
+    assert_text_stays(streaming.stream_fact_load, wordy_feed, streaming_sql.STREAM_FACT_LOAD)
+
+
+def test_rows_with_common_keys_are_looked_up_without_a_shuffle(spark, tmp_path):
+    keys = [(n, n if n % 20 == 0 else n % 30 or None) for n in range(40_000)]
+    sales = frame(spark, keys, id="bigint", key="bigint")
+    table = frame(spark, [(key, f"name {key}") for key in (None, 5, *range(5, 2000))], key="bigint", name="string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), measured(spark, tmp_path) as shuffled:
+        found = rows(joins.lookup_common_first(sales, table, "key", spread_by="id"))
+    assert_same_rows(found, rows(sales.join(table, "key", "left")))
+    assert shuffled.rows < len(keys) / 4

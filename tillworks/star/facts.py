@@ -12,7 +12,7 @@ from tillworks.functions.dates import day_of, is_in_months, month_of
 from tillworks.functions.fields import sale_time
 from tillworks.functions.money import booked_amount, booked_price, money_sum, money_sum_if
 from tillworks.operators.frames import observed
-from tillworks.operators.joins import HotKeys, fits_broadcast, lookup
+from tillworks.operators.joins import HotKeys, fits_broadcast, lookup, lookup_common_first
 from tillworks.operators.upsert import with_new_ids
 from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLES, SURROGATE_KEYS
 from tillworks.session import concurrently
@@ -49,7 +49,7 @@ def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
 
 
-def keyed_by_month(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def keyed_by_month(warehouse: Warehouse, lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Clean lines with their product_id and date_id, in even ranges of the fact files' order.
 
     Finding the ranges runs the stage before them twice. So a lookup comes first only if it needs a shuffle of
@@ -62,7 +62,9 @@ def keyed_by_month(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         if fits_broadcast(members) and SURROGATE_KEYS[table] != sort_key(warehouse):
             postponed[natural_key] = members
         else:
-            keyed = lookup(keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys)
+            keyed = lookup_common_first(
+                keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys, scratch=scratch
+            )
     keyed = spread_by_month(warehouse, keyed, "line_id")
     for natural_key, members in postponed.items():
         keyed = lookup(keyed, members, natural_key, spread_by="line_id")
@@ -76,13 +78,18 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
     load rather than vanish from it.
     """
     warehouse.ensure(FACTS)
+    with Scratch(warehouse.spark) as scratch:
+        return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch), replacing)
+
+
+def _write_facts(warehouse: Warehouse, keyed: DataFrame, replacing: PartitionFilter | None) -> FactLoad:
     values = {
         "transaction_id": F.lit(None),
         "unit_price": booked_price(),
         "total_amount": booked_amount(),
         "created_at": F.localtimestamp(),
     }
-    facts = keyed_by_month(warehouse, lines).select(
+    facts = keyed.select(
         *(values.get(name, F.col(name)).cast(data_type).alias(name) for name, data_type in COLUMNS[FACTS].items()),
         "line_id",
         *MONTH_FOLDERS,
@@ -112,8 +119,9 @@ def with_natural_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Facts with the stock_code and full_date that their surrogate keys lead to."""
     resolved, hot_keys = facts, HotKeys(facts, *(SURROGATE_KEYS[table] for table in _NATURAL_KEYS))
     for table, natural_key in _NATURAL_KEYS.items():
-        members = warehouse.read(table).select(SURROGATE_KEYS[table], natural_key)
-        resolved = lookup(resolved, members, SURROGATE_KEYS[table], spread_by="transaction_id", keys_from=hot_keys)
+        key = SURROGATE_KEYS[table]
+        members = warehouse.read(table).select(key, natural_key)
+        resolved = lookup_common_first(resolved, members, key, spread_by="transaction_id", keys_from=hot_keys)
     return resolved
 
 

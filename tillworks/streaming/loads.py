@@ -1,9 +1,9 @@
 """Loading continuously: CSV exports into a staging table, and invoice lines into the star schema."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.cleaning import faultless, tidied, with_reasons
+from tillworks.feed.cleaning import faultless, flag_loaded, tidied, with_reasons
 from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, CheckedExports, check_exports
 from tillworks.feed.rules import any_of
 from tillworks.functions.dates import day_of
@@ -76,15 +76,13 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
     lines = table_stream(spark, source, LINES, pace)
     first_sightings = sightings(with_fingerprint(faultless(lines)), FINGERPRINT).where("is_new")
 
-    def flag_new_lines(lines_and_sightings: DataFrame) -> DataFrame:
+    def apply(lines_and_sightings: DataFrame, scratch: Scratch) -> None:
         """A stream cannot be joined to its own aggregate, so the two are matched within each micro-batch."""
-        is_new = F.count("is_new").over(Window.partitionBy("line_id")) > 0
-        return lines_and_sightings.withColumn("is_new", is_new).where(F.isnotnull("batch_id"))
-
-    def apply(arrived: DataFrame, scratch: Scratch) -> None:
-        rejects = with_reasons(arrived.where(~F.col("is_new"))).withColumn("run_id", F.lit("stream"))
+        new, is_new = lines_and_sightings.where("is_new"), F.col("is_loaded")
+        arrived = flag_loaded(lines_and_sightings.where(F.isnotnull("batch_id")).drop("is_new"), new, scratch)
+        rejects = with_reasons(arrived.where(~is_new)).withColumn("run_id", F.lit("stream"))
         loadable, _ = concurrently(
-            spark, lambda: scratch.stage(tidied(arrived.where("is_new"))), lambda: warehouse.append(QUARANTINE, rejects)
+            spark, lambda: scratch.stage(tidied(arrived.where(is_new))), lambda: warehouse.append(QUARANTINE, rejects)
         )
         add_missing_members(warehouse, loadable)
         id_before = last_id(warehouse, FACTS)
@@ -95,7 +93,7 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
         stretches.append([id_before, last_id(warehouse, FACTS)])
 
     both = union_all([lines, first_sightings.select("line_id", "is_new")])
-    run_stream("fact_load", both, warehouse, apply, pace, flag_new_lines)
+    run_stream("fact_load", both, warehouse, apply, pace)
     stretches = warehouse.marks.get(_STREAMED_IDS, [[0, 0]])
     is_streamed = any_of(F.col("transaction_id").between(before + 1, last) for before, last in stretches)
     appended = warehouse.read(FACTS).where(is_streamed)
