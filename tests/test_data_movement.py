@@ -124,3 +124,7 @@ def test_rows_with_common_keys_are_looked_up_without_a_shuffle(spark, tmp_path):
         found = rows(joins.lookup_common_first(sales, table, "key", spread_by="id"))
     assert_same_rows(found, rows(sales.join(table, "key", "left")))
     assert shuffled.rows < len(keys) / 4
+
+
+def test_retention_groups_only_lines_that_may_repeat(assert_text_stays, wordy_feed):
+    assert_text_stays(feed.clean_retention, wordy_feed, feed_sql.CLEAN_RETENTION)

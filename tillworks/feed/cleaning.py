@@ -109,7 +109,7 @@ def clean_transactions(
 def clean_retention(spark: SparkSession, source: str, *, max_quantity: int = MAX_QUANTITY) -> DataFrame:
     """The lines entering, lost at and leaving each cleaning stage, and the share of the feed still retained."""
     faults = cleaning_faults(max_quantity)
-    distinct = read_table(spark, source, LINES).groupBy(*RAW_FIELDS).agg(F.count("*").alias("copies"))
+    distinct = counted_copies(read_table(spark, source, LINES))
     losses = distinct.select("copies", first_fault(faults).alias("reason")).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias(DUPLICATE),
