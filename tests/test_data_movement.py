@@ -128,3 +128,7 @@ def test_rows_with_common_keys_are_looked_up_without_a_shuffle(spark, tmp_path):
 
 def test_retention_groups_only_lines_that_may_repeat(assert_text_stays, wordy_feed):
     assert_text_stays(feed.clean_retention, wordy_feed, feed_sql.CLEAN_RETENTION)
+
+
+def test_the_profile_groups_only_lines_that_may_repeat(assert_text_stays, wordy_feed):
+    assert_text_stays(feed.feed_profile, wordy_feed, feed_sql.FEED_PROFILE)

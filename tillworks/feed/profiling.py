@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.feed.cleaning import counted_copies
 from tillworks.feed.rules import delay_seconds, is_late
 from tillworks.functions.dates import SECONDS_PER_HOUR, month_of
 from tillworks.functions.fields import sale_time
@@ -25,8 +26,7 @@ def feed_profile(spark: SparkSession, source: str) -> DataFrame:
     nulls = {f"null_{field}": F.when(F.col(field).isNull(), copies) for field in RAW_FIELDS}
     line_counts = {"row_count": copies, "duplicate_rows": copies - 1} | nulls
     keys = {f"unique_{name}": lines.agg(F.count_distinct(column)).scalar() for name, column in _KEY_COLUMNS.items()}
-    distinct = lines.groupBy(*RAW_FIELDS).agg(F.count("*").alias("copies"))
-    return distinct.withColumn("sold_at", sale_time()).agg(
+    return counted_copies(lines).withColumn("sold_at", sale_time()).agg(
         *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in line_counts.items()),
         *named(keys),
         F.min("sold_at").alias("first_invoice"),
