@@ -132,3 +132,7 @@ def test_retention_groups_only_lines_that_may_repeat(assert_text_stays, wordy_fe
 
 def test_the_profile_groups_only_lines_that_may_repeat(assert_text_stays, wordy_feed):
     assert_text_stays(feed.feed_profile, wordy_feed, feed_sql.FEED_PROFILE)
+
+
+def test_the_quarantine_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
+    assert_text_stays(feed.rejected_lines, wordy_feed, feed_sql.REJECTED_LINES)

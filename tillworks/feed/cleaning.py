@@ -134,9 +134,10 @@ def rejected_lines(
     first rule that it breaks, and being a later copy of another line comes first.
     """
     lines = read_table(spark, source, LINES)
-    firsts = first_copies(lines).select("line_id", F.lit(True).alias("is_first"))
-    reason = first_fault({DUPLICATE: F.col("is_first").isNull()} | cleaning_faults(max_quantity))
-    judged = lines.join(firsts, "line_id", "left").select(*lines.columns, reason.alias("reason"))
+    firsts = first_copies(lines).select("line_id").dropna()
+    reason = first_fault({DUPLICATE: ~F.col("is_first")} | cleaning_faults(max_quantity))
+    flagged = flag_members(lines, firsts, "line_id", "is_first", likely=F.lit(True))
+    judged = flagged.select(*lines.columns, reason.alias("reason"))
     rejected = judged.where(F.col("reason").isNotNull())
     written = Warehouse.for_output(spark, target).publish("rejected_lines", rejected, ["reason"])
     return written.select("line_id", "batch_id", "invoice_no", "stock_code", "reason")
