@@ -136,3 +136,7 @@ def test_the_profile_groups_only_lines_that_may_repeat(assert_text_stays, wordy_
 
 def test_the_quarantine_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
     assert_text_stays(feed.rejected_lines, wordy_feed, feed_sql.REJECTED_LINES)
+
+
+def test_an_incremental_load_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
+    assert_text_stays(plans.warehouse_load_incremental, wordy_feed, plans_sql.WAREHOUSE_LOAD_INCREMENTAL)
