@@ -136,7 +136,8 @@ def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFr
 
     One small job leaves most cores idle, so several run at once. A failure is raised in its own test.
     """
-    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    in_module = (test for test in request.session.items if test.module is request.module)
+    tests = (test for test in in_module if request.fixturename in test.fixturenames)
     jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         return {job: pool.submit(lambda name: rows(run(name)), job) for job in jobs}
