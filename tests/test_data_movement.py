@@ -140,3 +140,7 @@ def test_the_quarantine_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
 
 def test_an_incremental_load_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
     assert_text_stays(plans.warehouse_load_incremental, wordy_feed, plans_sql.WAREHOUSE_LOAD_INCREMENTAL)
+
+
+def test_appending_facts_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
+    assert_text_stays(star.fact_append, wordy_feed, star_sql.FACT_APPEND)
