@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, fact, frame, line, measured, rows, run_sql, settings, write_tables
-from tillworks import feed, plans, products, quality, reports, star, streaming
+from tillworks import Warehouse, feed, plans, products, quality, reports, star, streaming
 from tillworks.feed import sql as feed_sql
 from tillworks.operators import joins
 from tillworks.plans import sql as plans_sql
 from tillworks.products import listings
 from tillworks.quality import sql as quality_sql
-from tillworks.schemas import STAR_TABLES
+from tillworks.schemas import FACTS, STAR_TABLES
+from tillworks.star import facts
 from tillworks.star import sql as star_sql
 from tillworks.streaming import sql as streaming_sql
 
@@ -142,5 +143,15 @@ def test_an_incremental_load_shuffles_few_whole_lines(assert_text_stays, wordy_f
     assert_text_stays(plans.warehouse_load_incremental, wordy_feed, plans_sql.WAREHOUSE_LOAD_INCREMENTAL)
 
 
+def test_more_lines_make_more_sorting_tasks_not_larger_ones(spark, wordy_feed, target, monkeypatch):
+    monkeypatch.setattr(facts, "_FACTS_PER_TASK", 300, raising=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        summary = rows(plans.warehouse_load_incremental(spark, wordy_feed, target))
+    assert_same_rows(summary, run_sql(wordy_feed, plans_sql.WAREHOUSE_LOAD_INCREMENTAL))
+    written = Warehouse(spark, target).read(FACTS)
+    assert written.select("transaction_id").distinct().count() == summary[0]["transactions_loaded"]
+    assert written.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 600
+
+
 def test_appending_facts_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
     assert_text_stays(star.fact_append, wordy_feed, star_sql.FACT_APPEND)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, measured
 from tillworks.operators import sieves
 
 KEYS = [*range(300), None, None, 3, 3, 4, 200]
@@ -27,3 +27,20 @@ def test_members_are_flagged_whatever_the_guess(spark, keyed, nulls):
     table = frame(spark, [(key,) for key in members], key="bigint")
     flagged = sieves.flag_members(keyed, table, "key", "is_member", likely=F.col("id") % 2 == 0)
     assert_same_rows(flagged, [{"id": n, "key": key, "is_member": key in members} for n, key in enumerate(KEYS)])
+
+
+@pytest.mark.parametrize("guess", [True, False])
+def test_keys_of_any_sign_and_size_are_told_apart(spark, large_scale, guess):
+    keys = [None, -(2**63), 1 - 2**63, -65, -64, -63, -1, 0, 1, 63, 64, 2**32, 2**63 - 2, 2**63 - 1]
+    every, members = (frame(spark, [(key,) for key in chosen], key="bigint") for chosen in (keys, keys[1::2]))
+    flagged = sieves.flag_members(every, members, "key", "is_member", likely=F.lit(guess))
+    assert_same_rows(flagged, [{"key": key, "is_member": key in keys[1::2]} for key in keys])
+
+
+def test_neighbouring_keys_cross_the_shuffle_together(spark, tmp_path, large_scale):
+    every = spark.range(100_000)
+    with measured(spark, tmp_path) as shuffled:
+        flagged = sieves.flag_members(every, every.where("id % 1000 != 0"), "id", "is_member", likely=F.lit(True))
+        strangers = flagged.where(~F.col("is_member")).collect()
+    assert sorted(row.id for row in strangers) == list(range(0, 100_000, 1000))
+    assert shuffled.rows < 10_000

@@ -32,10 +32,10 @@ def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 def flag_members(
     rows: DataFrame, members: DataFrame, key: str, flag: str, *, likely: Column, scratch: Scratch | None = None
 ) -> DataFrame:
-    """Rows with a ``flag`` that tells whether their key is among those of ``members``, null equal to null.
+    """Rows with a ``flag`` that tells whether their integer key is among those of ``members``, null equal to null.
 
-    ``likely`` is a guess at the flag that is never null. Only the keys are shuffled to test it, and only the
-    rows for which it may be wrong are joined.
+    ``likely`` is a guess at the flag that is never null. Only bitmaps of the keys are shuffled to test it, and
+    only the rows for which it may be wrong are joined.
     """
     found = members.select(key, F.lit(True).alias("_found"))
 
@@ -46,16 +46,31 @@ def flag_members(
     if fits_broadcast(rows):
         return corrected(rows.withColumn(flag, F.lit(False)), found.distinct())
     scratch, guessed = scratch or Scratch(rows.sparkSession), rows.withColumn(flag, likely)
-    is_found = F.bool_or("_found").isNotNull()
-    is_surprise = F.when(is_found, ~F.bool_and(flag)).otherwise(F.bool_or(flag))
-    by_key = union_all([guessed.select(key, flag), found]).groupBy(key)
-    tested = by_key.agg(is_found.alias("_found"), is_surprise.alias("is_surprise"))
     with small_splits(rows.sparkSession):
-        surprises = scratch.stage(tested.where("is_surprise").drop("is_surprise"))
+        surprises = scratch.stage(_wrong_guesses(guessed.select(key, flag), found, key, flag))
     certain, doubtful = _sift(guessed, [key], surprises.select(F.xxhash64(key).alias("_hash")), scratch)
     return certain.unionByName(corrected(doubtful, surprises))
 
 
+def _wrong_guesses(guessed: DataFrame, found: DataFrame, key: str, flag: str) -> DataFrame:
+    """Each key for which some row's ``flag`` is wrong, with the right answer as ``_found``.
+
+    Keys that differ only in their last six bits travel in one row, as the bits of a word. Null has its own word.
+    """
+    bit = F.expr(f"shiftleft(1L, int(coalesce(`{key}`, 0) & 63))")
+    kinds = {"_members": F.col("_found"), "_expected": F.col(flag), "_unexpected": ~F.col(flag)}
+    words = (
+        union_all([guessed, found])
+        .groupBy(F.shiftright(key, 6).alias("_block"))
+        .agg(*(F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in kinds.items()))
+        .withColumn("_wrong", F.expr("(_members & _unexpected) | (~_members & _expected)"))
+    )
+    places = words.where("_wrong != 0").withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return places.where(F.getbit("_wrong", "_place") == 1).select(
+        (F.shiftleft("_block", 6) + F.col("_place")).alias(key), (F.getbit("_members", "_place") == 1).alias("_found")
+    )
+
+
 def _sift(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys certainly have none of the ``wanted`` hashes, and all other rows."""
     address = F.shiftrightunsigned("_hash", 64 - _ADDRESS_BITS)

@@ -32,13 +32,14 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, replace: Collection
     return both.select(*map(merged, stored.columns), action.alias("action"), is_incoming.alias("offered"))
 
 
-def with_new_ids(shuffled: DataFrame, column: str, last_id: int) -> DataFrame:
+def with_new_ids(shuffled: DataFrame, column: str, last_id: int, partitions: int = 1) -> DataFrame:
     """Give each row that lacks one a unique id above ``last_id``, without counting or sorting anything.
 
     With P shuffle partitions, partition p hands out p, p + P, p + 2P and so on; ids may have gaps.
     Apply it between the last shuffle and the write, so that a retried task renumbers only its own file.
+    If that shuffle has more ``partitions`` than the session's, pass their number.
     """
-    stride = shuffle_partitions(shuffled.sparkSession)
+    stride = max(shuffle_partitions(shuffled.sparkSession), partitions)
     partition = F.spark_partition_id()
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     fresh = F.when(partition < stride, position * stride + partition + last_id + 1).otherwise(

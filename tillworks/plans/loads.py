@@ -25,7 +25,7 @@ from tillworks.plans.run_log import (
 )
 from tillworks.quality.validation import format_validation, row_count, validation_summary
 from tillworks.schemas import DATES, FACTS, LINES, MONTHLY_METRICS, STAR_TABLES
-from tillworks.session import concurrently, small_splits
+from tillworks.session import concurrently, packed_files, small_splits
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.dimensions import DIMENSIONS, upsert_dimension
@@ -96,10 +96,11 @@ def load_feed(run: Run, lines: DataFrame, scratch: Scratch, strict: bool = False
     """Take raw lines through every stage from cleaning to validation, as one batch."""
     run.enter("clean")
     run.warehouse.ensure(*STAR_TABLES)
-    loadable, stored_facts = concurrently(
-        lines.sparkSession, lambda: scratch.stage(loadable_lines(lines)), lambda: _stored_facts(run.warehouse)
-    )
-    load_lines(run, loadable, unloadable_lines(lines, loadable, scratch), strict)
+    with packed_files(lines.sparkSession):
+        loadable, stored_facts = concurrently(
+            lines.sparkSession, lambda: scratch.stage(loadable_lines(lines)), lambda: _stored_facts(run.warehouse)
+        )
+        load_lines(run, loadable, unloadable_lines(lines, loadable, scratch), strict)
     finish_load(run, stored_facts + run.figures["transactions_loaded"])
 
 
@@ -129,7 +130,7 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     warehouse.ensure(*STAR_TABLES)
     batch, finished = F.col("batch_id"), finished_batches(warehouse).select("batch_id")
     lines = lookup(read_table(spark, source, LINES), finished, "batch_id", spread_by="line_id", how="left_anti")
-    with Scratch(spark) as scratch:
+    with packed_files(spark), Scratch(spark) as scratch:
         with small_splits(spark):
             loadable, pending, fact_count = concurrently(
                 spark,

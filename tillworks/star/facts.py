@@ -1,5 +1,6 @@
 """Loading and restating the fact table."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -15,7 +16,7 @@ from tillworks.operators.frames import observed
 from tillworks.operators.joins import HotKeys, fits_broadcast, lookup, lookup_common_first
 from tillworks.operators.upsert import with_new_ids
 from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLES, SURROGATE_KEYS
-from tillworks.session import concurrently
+from tillworks.session import concurrently, packed_files
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
 from tillworks.star.dimensions import add_missing_members
@@ -33,6 +34,9 @@ from tillworks.star.monthly import mark_stale
 
 _NATURAL_KEYS = {PRODUCTS: "stock_code", DATES: "full_date"}
 
+# A task sorts about this many facts at most, so more lines make more tasks rather than sorts that spill.
+_FACTS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class FactLoad:
@@ -49,7 +53,9 @@ def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
 
 
-def keyed_by_month(warehouse: Warehouse, lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def keyed_by_month(
+    warehouse: Warehouse, lines: DataFrame, scratch: Scratch | None = None, ranges: int = 1
+) -> DataFrame:
     """Clean lines with their product_id and date_id, in even ranges of the fact files' order.
 
     Finding the ranges runs the stage before them twice. So a lookup comes first only if it needs a shuffle of
@@ -65,7 +71,7 @@ def keyed_by_month(warehouse: Warehouse, lines: DataFrame, scratch: Scratch | No
             keyed = lookup_common_first(
                 keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys, scratch=scratch
             )
-    keyed = spread_by_month(warehouse, keyed, "line_id")
+    keyed = spread_by_month(warehouse, keyed.drop("full_date"), "line_id", ranges).withColumn("full_date", day_of())
     for natural_key, members in postponed.items():
         keyed = lookup(keyed, members, natural_key, spread_by="line_id")
     return keyed
@@ -78,11 +84,12 @@ def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilte
     load rather than vanish from it.
     """
     warehouse.ensure(FACTS)
-    with Scratch(warehouse.spark) as scratch:
-        return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch), replacing)
+    ranges = math.ceil(lines.count() / _FACTS_PER_TASK)
+    with packed_files(warehouse.spark), Scratch(warehouse.spark) as scratch:
+        return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch, ranges), ranges, replacing)
 
 
-def _write_facts(warehouse: Warehouse, keyed: DataFrame, replacing: PartitionFilter | None) -> FactLoad:
+def _write_facts(warehouse: Warehouse, keyed: DataFrame, ranges: int, replacing: PartitionFilter | None) -> FactLoad:
     values = {
         "transaction_id": F.lit(None),
         "unit_price": booked_price(),
@@ -95,7 +102,7 @@ def _write_facts(warehouse: Warehouse, keyed: DataFrame, replacing: PartitionFil
         *MONTH_FOLDERS,
     )
     facts, observation = observed(
-        with_new_ids(facts, "transaction_id", last_id(warehouse, FACTS)),
+        with_new_ids(facts, "transaction_id", last_id(warehouse, FACTS), ranges),
         count=F.count("*"),
         revenue=F.coalesce(money_sum(), F.lit(0)),
         last_id=F.max("transaction_id"),

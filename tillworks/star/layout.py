@@ -15,6 +15,7 @@ from tillworks.functions.dates import month_of
 from tillworks.functions.money import money_sum
 from tillworks.operators.joins import lookup
 from tillworks.schemas import DATES, FACTS
+from tillworks.session import shuffle_partitions
 from tillworks.sources.warehouse import PartitionFilter, Warehouse
 
 MONTH_FOLDERS = ("year", "month")
@@ -34,9 +35,15 @@ def file_order(warehouse: Warehouse) -> tuple[str, ...]:
     return *MONTH_FOLDERS, sort_key(warehouse), "invoice_date"
 
 
-def spread_by_month(warehouse: Warehouse, facts: DataFrame, unique_column: str) -> DataFrame:
-    """Facts in even ranges of the files' order; the unique column lets a huge customer span several tasks."""
-    return facts.withColumns(_folder_columns()).repartitionByRange(*file_order(warehouse), unique_column)
+def spread_by_month(warehouse: Warehouse, facts: DataFrame, unique_column: str, ranges: int = 1) -> DataFrame:
+    """Facts in even ranges of the files' order; the unique column lets a huge customer span several tasks.
+
+    The session chooses their number, unless ``ranges`` exceeds its shuffle partitions.
+    """
+    folders = _folder_columns()
+    order = [*(folders.get(name, name) for name in file_order(warehouse)), unique_column]
+    count = [ranges] if ranges > shuffle_partitions(warehouse.spark) else []
+    return facts.repartitionByRange(*count, *order).withColumns(folders)
 
 
 def facts_by_month(warehouse: Warehouse) -> DataFrame:
