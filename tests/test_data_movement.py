@@ -1,6 +1,7 @@
 """Jobs shuffle no more than they must, and still return the right rows. All names and texts are made up."""
 
 import random
+from functools import partial
 from itertools import combinations, product
 from string import ascii_uppercase
 
@@ -15,7 +16,7 @@ from tillworks.operators import joins
 from tillworks.plans import sql as plans_sql
 from tillworks.products import listings
 from tillworks.quality import sql as quality_sql
-from tillworks.schemas import FACTS, STAR_TABLES
+from tillworks.schemas import CUSTOMERS, FACTS, PRODUCTS, STAR_TABLES
 from tillworks.star import facts
 from tillworks.star import sql as star_sql
 from tillworks.streaming import sql as streaming_sql
@@ -155,3 +156,27 @@ def test_more_lines_make_more_sorting_tasks_not_larger_ones(spark, wordy_feed, t
 
 def test_appending_facts_shuffles_few_whole_lines(assert_text_stays, wordy_feed):
     assert_text_stays(star.fact_append, wordy_feed, star_sql.FACT_APPEND)
+
+
+def test_appending_facts_summarises_only_unknown_members(spark, assert_text_stays, tmp_path, target):
+    names = texts(LINE_COUNT, TEXT_LENGTH)
+    source = write_tables(
+        tmp_path / "in",
+        invoice_lines=[
+            line(n, stock_code=f"S{n // 2}", description=name, customer_id=str(n % 100)) for n, name in enumerate(names)
+        ],
+        dim_products=[{"product_id": n, "stock_code": f"S{n}"} for n in range(5, 20_000)],
+        dim_customers=[{"customer_id": n} for n in range(3, 100)],
+        dim_dates=[],
+        fact_transactions=[],
+    )
+    assert_text_stays(partial(star.fact_append, target=target), source, star_sql.FACT_APPEND)
+    warehouse = Warehouse(spark, target)
+    assert_same_rows(
+        warehouse.read(PRODUCTS).dropna(subset="description"),
+        [{"stock_code": f"S{n}", "description": names[2 * n]} for n in range(5)],
+    )
+    assert_same_rows(
+        warehouse.read(CUSTOMERS).dropna(subset="total_orders"),
+        [{"customer_id": n, "total_orders": 40, "lifetime_value": 120} for n in range(3)],
+    )

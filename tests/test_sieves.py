@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, measured
 from tillworks.operators import sieves
+from tillworks.sources.scratch import Scratch
 
 KEYS = [*range(300), None, None, 3, 3, 4, 200]
 
@@ -44,3 +45,11 @@ def test_neighbouring_keys_cross_the_shuffle_together(spark, tmp_path, large_sca
         strangers = flagged.where(~F.col("is_member")).collect()
     assert sorted(row.id for row in strangers) == list(range(0, 100_000, 1000))
     assert shuffled.rows < 10_000
+
+
+def test_unknown_keys_keep_all_their_rows(spark, keyed):
+    known = frame(spark, [(key,) for key in (None, 4, *range(4, 290))], key="bigint")
+    with Scratch(spark) as scratch:
+        caught = [row.key for row in sieves.possibly_unknown(keyed, known, "key", scratch).collect()]
+    assert {None, *range(4), *range(290, 300)} <= set(caught)
+    assert len(caught) < 50 and all(caught.count(key) == KEYS.count(key) for key in caught)

@@ -11,9 +11,11 @@ from tillworks.feed.cleaning import faultless, loadable_lines, tidied
 from tillworks.functions.dates import calendar_attributes, day_of
 from tillworks.functions.money import MONEY, money_sum, rounded_quotient, unrounded_amount
 from tillworks.operators.frames import observed
+from tillworks.operators.sieves import possibly_unknown
 from tillworks.operators.upsert import upsert, with_new_ids
 from tillworks.schemas import COLUMNS, CUSTOMERS, DATES, FACTS, LINES, PRODUCTS, SURROGATE_KEYS
-from tillworks.session import concurrently
+from tillworks.session import concurrently, small_splits
+from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.ids import last_id, note_id
 
@@ -90,19 +92,27 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
 
 
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DimensionLoad:
-    """Append the members of clean lines that a dimension lacks, changing none that it has."""
+    """Append the members of clean lines that a dimension lacks, changing none that it has.
+
+    The lines of known customers and products are sifted out before any are summarised. Days are too few for that.
+    """
     warehouse.ensure(dimension.table)
     warehouse.compact(dimension.table)
     stored = warehouse.read(dimension.table)
-    missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
-    inserted = upsert(stored.where(F.lit(False)), missing, dimension.key)
-    return _write(warehouse, dimension, inserted.repartition(dimension.key), warehouse.append)
+    with Scratch(warehouse.spark) as scratch:
+        if dimension.table != DATES:
+            lines = possibly_unknown(lines, stored, dimension.key, scratch)
+        missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
+        inserted = upsert(stored.where(F.lit(False)), missing, dimension.key)
+        return _write(warehouse, dimension, inserted.repartition(dimension.key), warehouse.append)
 
 
 def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
     """Extend all three dimensions by the customers, products and days of some clean lines."""
     extensions = (partial(extend_dimension, warehouse, dimension, lines) for dimension in DIMENSIONS.values())
-    concurrently(warehouse.spark, *extensions)
+    # Set once for all three, which would otherwise set and restore the split size over each other.
+    with small_splits(warehouse.spark):
+        concurrently(warehouse.spark, *extensions)
 
 
 def assign_categories(warehouse: Warehouse, assignments: DataFrame) -> None:

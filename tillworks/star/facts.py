@@ -159,7 +159,7 @@ def fact_append(spark: SparkSession, source: str, target: str | None = None) ->
     equal fact is stored; :func:`fact_merge_new_lines` is the load that is safe to repeat.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
-    with Scratch(spark) as scratch, warehouse.transaction():
+    with packed_files(spark), Scratch(spark) as scratch, warehouse.transaction():
         lines = scratch.stage(loadable_lines(read_table(spark, source, LINES)))
         add_missing_members(warehouse, lines)
         appended = load_facts(warehouse, lines).rows
