@@ -182,7 +182,10 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def measured(spark, folder: Path):
-    """After the block: the ``bytes`` and ``rows`` that it shuffled and the most that one task read, by the event log."""
+    """After the block: the ``bytes`` and ``rows`` that it shuffled and the most that one task read, by the event log.
+
+    ``rows_scanned`` and ``bytes_scanned`` tell what it read from files.
+    """
     context, jvm, figures = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
     (log := folder / "events").mkdir()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -203,6 +206,8 @@ def measured(spark, folder: Path):
     tasks = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
     figures.bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     figures.rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    figures.rows_scanned = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    figures.bytes_scanned = sum(task["Input Metrics"]["Bytes Read"] for task in tasks)
     figures.most_rows_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import observed, union_all
 from tillworks.operators.joins import fits_broadcast
 from tillworks.session import small_splits
 from tillworks.sources.scratch import Scratch
@@ -43,8 +43,8 @@ def flag_members(
 ) -> DataFrame:
     """Rows with a ``flag`` that tells whether their integer key is among those of ``members``, null equal to null.
 
-    ``likely`` is a guess at the flag that is never null. Only bitmaps of the keys are shuffled to test it, and
-    only the rows for which it may be wrong are joined.
+    ``likely`` is a guess at the flag that is never null. Only bitmaps of the keys are shuffled to test it. A few
+    wrong guesses are corrected in a single pass over the rows; for many, the rows that a sieve catches are joined.
     """
     found = members.select(key, F.lit(True).alias("_found"))
 
@@ -55,8 +55,17 @@ def flag_members(
     if fits_broadcast(rows):
         return corrected(rows.withColumn(flag, F.lit(False)), found.distinct())
     scratch, guessed = scratch or Scratch(rows.sparkSession), rows.withColumn(flag, likely)
+    wrong, seen = observed(
+        _wrong_guesses(guessed.select(key, flag), found, key, flag),
+        keys=F.count("*"),
+        null_found=F.bool_or(F.when(F.isnull(key), F.col("_found"))),
+    )
     with small_splits(rows.sparkSession):
-        surprises = scratch.stage(_wrong_guesses(guessed.select(key, flag), found, key, flag))
+        surprises = scratch.stage(wrong)
+    # So few keys would take about a word of the sieve each: they may as well be broadcast in its place.
+    if seen.get["keys"] <= 2**_ADDRESS_BITS // 2:
+        settled = F.coalesce("_found", F.when(F.isnull(key), F.lit(seen.get["null_found"])), flag)
+        return guessed.join(F.broadcast(surprises), key, "left").select(*rows.columns, settled.alias(flag))
     certain, doubtful = _sift(guessed, [key], surprises.select(F.xxhash64(key).alias("_hash")), scratch)
     return certain.unionByName(corrected(doubtful, surprises))
 

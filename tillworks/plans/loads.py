@@ -30,6 +30,7 @@ from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.dimensions import DIMENSIONS, upsert_dimension
 from tillworks.star.facts import load_facts
+from tillworks.star.ids import find_last_ids
 from tillworks.star.monthly import refresh_monthly_metrics
 
 logger = logging.getLogger(__name__)
@@ -44,11 +45,13 @@ class LoadError(Exception):
     """The data of a load, or its outcome, is not acceptable."""
 
 
-def load_lines(run: Run, loadable: DataFrame, unloadable: DataFrame, strict: bool = False) -> None:
+def load_lines(
+    run: Run, loadable: DataFrame, unloadable: DataFrame, strict: bool = False, size_hint: int | None = None
+) -> None:
     """Quarantine the unloadable lines, merge the loadable ones into the dimensions, and append their facts.
 
     ``strict`` fails the load on lines that cannot be typed or stored, as opposed to those that cleaning
-    removes as a matter of course.
+    removes as a matter of course. ``size_hint`` is that of :func:`~tillworks.star.facts.load_facts`.
     """
     warehouse = run.warehouse
     is_corrupt = F.col("reason").isin("bad_date", "bad_customer", *constraint_faults())
@@ -67,7 +70,7 @@ def load_lines(run: Run, loadable: DataFrame, unloadable: DataFrame, strict: boo
         raise LoadError(f"{rejections['corrupt']} lines cannot be typed or do not fit the warehouse")
 
     run.enter("facts")
-    facts = load_facts(warehouse, loadable)
+    facts = load_facts(warehouse, loadable, size_hint=size_hint)
     run.figures |= {
         "rows_extracted": facts.count + rejections["lines"],
         "rows_rejected": rejections["lines"],
@@ -132,16 +135,19 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     lines = lookup(read_table(spark, source, LINES), finished, "batch_id", spread_by="line_id", how="left_anti")
     with packed_files(spark), Scratch(spark) as scratch:
         with small_splits(spark):
-            loadable, pending, fact_count = concurrently(
+            loadable, pending = concurrently(
                 spark,
                 lambda: scratch.stage(loadable_lines(lines, ["batch_id"]), ["batch_id"]),
                 lambda: _batch_ids(lines),
-                lambda: _stored_facts(warehouse),
             )
-            unloadable = scratch.stage(unloadable_lines(lines, loadable, scratch), ["batch_id"])
-        for batch_id in pending:
+            unloadable, fact_count = concurrently(
+                spark,
+                lambda: scratch.stage(unloadable_lines(lines, loadable, scratch), ["batch_id"]),
+                lambda: _stored_facts(warehouse, will_load=bool(pending)),
+            )
+        for batch_id, line_count in pending.items():
             with logged_run(warehouse, "delivery load", batch_id) as run:
-                load_lines(run, loadable.where(batch == batch_id), unloadable.where(batch == batch_id))
+                load_lines(run, loadable.where(batch == batch_id), unloadable.where(batch == batch_id), False, line_count)
                 fact_count += run.figures["transactions_loaded"]
                 run.figures["transaction_count"] = fact_count
     with logged_run(warehouse, "close of deliveries") as run:
@@ -151,13 +157,19 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     )
 
 
-def _batch_ids(rows: DataFrame) -> list[int]:
-    return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
+def _batch_ids(rows: DataFrame) -> dict[int, int]:
+    """The batch ids in order, each with its number of rows."""
+    return dict(sorted(rows.groupBy("batch_id").count().collect()))
 
 
-def _stored_facts(warehouse: Warehouse) -> int:
-    """The number of facts. They are counted only if another job has changed them since the last load."""
+def _stored_facts(warehouse: Warehouse, will_load: bool = True) -> int:
+    """The number of facts. They are counted only if another job has changed them since the last load.
+
+    A first load has to search them for their highest ids as well, and does both in one pass.
+    """
     known = warehouse.marks.get(_COUNTED_FACTS, {}).get(_fact_folders(warehouse))
+    if known is None and will_load:
+        known = find_last_ids(warehouse)
     return warehouse.read(FACTS).count() if known is None else known
 
 

@@ -77,14 +77,17 @@ def keyed_by_month(
     return keyed
 
 
-def load_facts(warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilter | None = None) -> FactLoad:
+def load_facts(
+    warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilter | None = None, *, size_hint: int | None = None
+) -> FactLoad:
     """Add one fact per loadable line, in place of the folders ``replacing`` if given.
 
     The lines' products and days must be in the dimensions already: a line that finds no key fails the
-    load rather than vanish from it.
+    load rather than vanish from it. The lines are counted to choose the number of tasks, unless
+    ``size_hint`` gives their number or a bound on it.
     """
     warehouse.ensure(FACTS)
-    ranges = math.ceil(lines.count() / _FACTS_PER_TASK)
+    ranges = math.ceil((lines.count() if size_hint is None else size_hint) / _FACTS_PER_TASK)
     with packed_files(warehouse.spark), Scratch(warehouse.spark) as scratch:
         return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch, ranges), ranges, replacing)
 

@@ -1,29 +1,49 @@
 """The highest surrogate id of each table. It is committed with the rows, so no id is ever handed out twice."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.schemas import COLUMNS, SURROGATE_KEYS
+from tillworks.schemas import COLUMNS, DATES, FACTS, PRODUCTS, SURROGATE_KEYS
 from tillworks.sources.warehouse import Warehouse
 
 
 def last_id(warehouse: Warehouse, table: str) -> int:
     """The highest id used so far. It is searched for only once, before the first load into the table."""
-    if _mark(table) not in warehouse.marks:
-        warehouse.marks[_mark(table)] = _highest_stored_id(warehouse, SURROGATE_KEYS[table]) or 0
+    find_last_ids(warehouse, [table])
     return warehouse.marks[_mark(table)]
 
 
+def find_last_ids(warehouse: Warehouse, tables: Iterable[str] = (FACTS, PRODUCTS, DATES)) -> int | None:
+    """Ahead of a load into some tables, search in one pass for those of their highest ids that are not known yet.
+
+    For star tables that pass meets every fact. Their number is returned, or None if no search was needed.
+    """
+    columns = {table: SURROGATE_KEYS[table] for table in tables if _mark(table) not in warehouse.marks}
+    if not columns:
+        return None
+    found = _highest_stored_id(warehouse, *columns.values())
+    for table, column in columns.items():
+        warehouse.marks[_mark(table)] = found.get(column) or 0
+    return found.get("facts", 0)
+
+
 def note_id(warehouse: Warehouse, table: str, highest: int | None) -> None:
     """Remember the highest id of a write, which is None if it had no rows."""
     warehouse.marks[_mark(table)] = max(last_id(warehouse, table), highest or 0)
 
 
-def _highest_stored_id(warehouse: Warehouse, column: str) -> int | None:
-    """References count too: a new member must not take over the facts that dangle from an unknown id."""
-    holders = [table for table in COLUMNS if column in COLUMNS[table] and warehouse.has(table)]
-    ids = [warehouse.read(table).select(column) for table in holders if warehouse.locations(table)]
-    return union_all(ids).agg(F.max(column)).first()[0] if ids else None
+def _highest_stored_id(warehouse: Warehouse, *columns: str) -> dict[str, int | None]:
+    """The highest id in each column, and the number of ``facts``.
+
+    References count too: a new member must not take over the facts that dangle from an unknown id.
+    """
+    held = {table: [column for column in columns if column in COLUMNS[table]] for table in COLUMNS}
+    holders = [table for table in COLUMNS if held[table] and warehouse.has(table) and warehouse.locations(table)]
+    ids = [warehouse.read(table).select(*held[table], F.lit(table == FACTS).alias("is_fact")) for table in holders]
+    highest = (F.max(column).alias(column) for column in columns)
+    return union_all(ids).agg(*highest, F.count_if("is_fact").alias("facts")).first().asDict() if ids else {}
 
 
 def _mark(table: str) -> str:
