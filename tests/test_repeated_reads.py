@@ -11,6 +11,7 @@ from tests.support import (
     fact,
     line,
     measured,
+    plan_of,
     rows,
     run_sql,
     settings,
@@ -18,12 +19,13 @@ from tests.support import (
     write_tables,
     written_rows,
 )
-from tillworks import Warehouse, plans
+from tillworks import Warehouse, plans, streaming
 from tillworks.operators import joins, sieves
 from tillworks.plans.loads import QUARANTINE
 from tillworks.plans.sql import WAREHOUSE_LOAD_RESTARTABLE
 from tillworks.schemas import FACTS, LINES, STAR_TABLES
-from tillworks.sources.scratch import stage
+from tillworks.sources.scratch import Scratch, stage
+from tillworks.streaming.sql import STREAM_FACT_LOAD
 
 ROW_COUNT = 5000
 FEED_BEYOND_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
@@ -93,3 +95,28 @@ def test_hot_keys_are_searched_for_only_if_one_is_shuffled(spark, tmp_path, hot_
     assert_same_rows(found, rows(sales.withColumn("double", F.col("key") * 2)))
     assert work.rows_scanned < (passes + 0.5) * count
     assert work.most_rows_read < count / 4
+
+
+def test_a_streamed_load_shares_its_passes(spark, stocked_shop, tmp_path, target, monkeypatch):
+    staged_plans, write = [], Scratch.stage
+
+    def noting_plan(scratch, frame, *arguments):
+        staged_plans.append(plan_of(frame))
+        return write(scratch, frame, *arguments)
+
+    monkeypatch.setattr(Scratch, "stage", noting_plan)
+    with settings(spark, FEED_BEYOND_BROADCAST), measured(spark, tmp_path) as work:
+        found = rows(streaming.stream_fact_load(spark, stocked_shop, target))
+    assert_same_rows(found, run_sql(stocked_shop, STREAM_FACT_LOAD))
+    assert_ids_are_new(spark, target)
+    passes = {"feed": 2, "staged lines": 3, "sightings": 1, "clean lines": 7, "stored facts": 1, "new facts": 1}
+    assert work.rows_scanned <= sum(passes.values()) * ROW_COUNT
+    cancellation_rule = "StartsWith(invoice_no"
+    assert not any(cancellation_rule in plan for plan in staged_plans[1:])
+
+
+def test_a_streamed_load_accounts_for_odd_lines(spark, odd_feed, target):
+    loaded = streaming.stream_fact_load(spark, odd_feed, target)
+    assert sorted(row.invoice_no for row in loaded.collect()) == ["I1", "I1", "I4", "I4"]
+    reasons = {2: "duplicate", 3: "null_description", None: "duplicate", 5: "bad_date"}
+    assert_same_rows(written_rows(spark, target, QUARANTINE), [{"line_id": n, "reason": reasons[n]} for n in reasons])

@@ -79,15 +79,23 @@ def unloadable_lines(lines: DataFrame, loadable: DataFrame, scratch: Scratch | N
     return with_reasons(flagged.where(~F.col("is_loaded")))
 
 
-def flag_loaded(lines: DataFrame, loaded: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Raw lines with ``is_loaded``: whether their line_id is among the loaded, as most faultless lines' is."""
-    is_faultless = ~any_of(load_faults().values())
+def flag_loaded(
+    lines: DataFrame, loaded: DataFrame, scratch: Scratch | None = None, fault: str | None = None
+) -> DataFrame:
+    """Raw lines with ``is_loaded``: whether their line_id is among the loaded, as most faultless lines' is.
+
+    ``fault`` may name a column that holds each line's first load fault, which spares applying the rules again.
+    """
+    is_faultless = F.isnull(fault) if fault else ~any_of(load_faults().values())
     return flag_members(lines, loaded, "line_id", "is_loaded", likely=is_faultless, scratch=scratch)
 
 
-def with_reasons(unloadable: DataFrame) -> DataFrame:
-    """Unloadable raw lines as they are quarantined. One that breaks no rule can only be a repeat."""
-    reason = F.coalesce(first_fault(load_faults()), F.lit(DUPLICATE))
+def with_reasons(unloadable: DataFrame, fault: str | None = None) -> DataFrame:
+    """Unloadable raw lines as they are quarantined. One that breaks no rule can only be a repeat.
+
+    ``fault`` is that of :func:`flag_loaded`.
+    """
+    reason = F.coalesce(fault or first_fault(load_faults()), F.lit(DUPLICATE))
     return unloadable.select("line_id", "batch_id", *RAW_FIELDS, reason.alias("reason"))
 
 

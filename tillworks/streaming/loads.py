@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillworks.feed.cleaning import faultless, flag_loaded, tidied, with_reasons
 from tillworks.feed.exports import REFUSED_FILES, STAGED_RECORDS, CheckedExports, check_exports
-from tillworks.feed.rules import any_of
+from tillworks.feed.rules import any_of, first_fault, load_faults
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import observed, union_all
 from tillworks.plans.loads import QUARANTINE
 from tillworks.schemas import FACTS, FILES, LINES, RAW_TYPES, STAR_TABLES
 from tillworks.session import concurrently
@@ -18,7 +18,7 @@ from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
 from tillworks.star.dimensions import add_missing_members
 from tillworks.star.facts import load_facts, with_natural_keys
-from tillworks.star.ids import last_id
+from tillworks.star.ids import find_last_ids, last_id
 from tillworks.streaming.runner import Pace, run_stream, table_stream
 from tillworks.streaming.sightings import FINGERPRINT, sightings, with_fingerprint
 
@@ -79,20 +79,25 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
     def apply(lines_and_sightings: DataFrame, scratch: Scratch) -> None:
         """A stream cannot be joined to its own aggregate, so the two are matched within each micro-batch."""
         new, is_new = lines_and_sightings.where("is_new"), F.col("is_loaded")
-        arrived = flag_loaded(lines_and_sightings.where(F.isnotnull("batch_id")).drop("is_new"), new, scratch)
-        rejects = with_reasons(arrived.where(~is_new)).withColumn("run_id", F.lit("stream"))
-        loadable, _ = concurrently(
-            spark, lambda: scratch.stage(tidied(arrived.where(is_new))), lambda: warehouse.append(QUARANTINE, rejects)
+        arrived = flag_loaded(lines_and_sightings.where(F.isnotnull("batch_id")).drop("is_new"), new, scratch, "fault")
+        rejects = with_reasons(arrived.where(~is_new), "fault").withColumn("run_id", F.lit("stream"))
+        clean, staged = observed(tidied(arrived.where(is_new)).select("line_id", *RAW_TYPES), lines=F.count("*"))
+        loadable, *_ = concurrently(
+            spark,
+            lambda: scratch.stage(clean),
+            lambda: warehouse.append(QUARANTINE, rejects),
+            lambda: find_last_ids(warehouse),
         )
         add_missing_members(warehouse, loadable)
         id_before = last_id(warehouse, FACTS)
-        load_facts(warehouse, loadable)
+        load_facts(warehouse, loadable, size_hint=staged.get["lines"])
         stretches = warehouse.marks.setdefault(_STREAMED_IDS, [])
         if stretches and stretches[-1][1] == id_before:
             id_before, _ = stretches.pop()
         stretches.append([id_before, last_id(warehouse, FACTS)])
 
-    both = union_all([lines, first_sightings.select("line_id", "is_new")])
+    judged = lines.withColumn("fault", first_fault(load_faults()))
+    both = union_all([judged, first_sightings.select("line_id", "is_new")])
     run_stream("fact_load", both, warehouse, apply, pace)
     stretches = warehouse.marks.get(_STREAMED_IDS, [[0, 0]])
     is_streamed = any_of(F.col("transaction_id").between(before + 1, last) for before, last in stretches)
