@@ -1,6 +1,6 @@
 """Jobs read their files no more often than they must, and still return the right rows. All data is made up."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,20 +15,25 @@ from tests.support import (
     rows,
     run_sql,
     settings,
+    write_exports,
     write_part,
     write_tables,
     written_rows,
 )
 from tillworks import Warehouse, plans, streaming
+from tillworks.feed.deliveries import harmonize_deliveries
+from tillworks.feed.exports import REFUSED_FILES
 from tillworks.operators import joins, sieves
 from tillworks.plans.loads import QUARANTINE
 from tillworks.plans.sql import WAREHOUSE_LOAD_RESTARTABLE
-from tillworks.schemas import FACTS, LINES, STAR_TABLES
+from tillworks.schemas import CSV_HEADER, FACTS, LINES, STAR_TABLES
+from tillworks.sources import csv_exports
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.streaming.sql import STREAM_FACT_LOAD
 
 ROW_COUNT = 5000
 FEED_BEYOND_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+DELIVERY_HEADER = ",".join([*CSV_HEADER, "LineId"]).encode() + b"\n"
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +64,46 @@ def assert_ids_are_new(spark, target: str) -> None:
         assert min(distinct_values(loaded, column)) > highest
 
 
+def csv_record(line_id: int | str, sold_at: str = "4/9/2024 8:05") -> bytes:
+    return f"I1,S1,tin jug,2,{sold_at},1.5,7,Norland,{line_id}\n".encode()
+
+
+def test_deliveries_are_read_once(spark, tmp_path, target):
+    count = 10 * ROW_COUNT
+    content = DELIVERY_HEADER + csv_record(1) * count
+    write_exports(tmp_path / "in" / "batch_id=1", [content])
+    with measured(spark, tmp_path) as work:
+        harmonized = harmonize_deliveries(spark, str(tmp_path / "in"), target)
+    assert harmonized.count() == count
+    assert work.bytes_scanned < 1.5 * len(content)
+    assert work.rows_scanned < 2.5 * count
+
+
+@pytest.mark.parametrize("single_task_bytes", [200, 2**20], ids=["some files split", "whole files"])
+def test_harmonizing_accounts_for_odd_files_and_records(spark, tmp_path, target, monkeypatch, single_task_bytes):
+    monkeypatch.setattr(csv_exports, "SINGLE_TASK_BYTES", single_task_bytes)
+    # The broken files and records are made up for the test.
+    by_year, too_wide, headless = "2024-04-09 08:05", csv_record("9,surplus"), [b"", b"\n\n", csv_record(8) * 5]
+    mixed = [b"\n" + DELIVERY_HEADER + csv_record(1, by_year) * 2, DELIVERY_HEADER + csv_record("") + too_wide * 2]
+    write_exports(tmp_path / "in" / "batch_id=1", [*mixed, *headless])
+    write_exports(tmp_path / "in" / "unnumbered", [DELIVERY_HEADER, DELIVERY_HEADER + csv_record(2, "")])
+    source = str(tmp_path / "in")
+
+    expected = [(1, 1, "year_first", datetime(2024, 4, 9, 8, 5))] * 2
+    expected += [(None, 1, "year_first", None), (2, None, "month_first", None)]
+    columns = ("line_id", "batch_id", "date_format", "invoice_date")
+    found = harmonize_deliveries(spark, source, target)
+    assert_same_rows(found, [dict(zip(columns, row, strict=True)) for row in expected])
+    assert_same_rows(written_rows(spark, target, "misshapen_records"), [{"file_id": 2, "record_no": n} for n in (2, 3)])
+    with Scratch(spark) as scratch:
+        digests = dict(csv_exports.exports_at(spark, [source], scratch).files.select("file_id", "digest").collect())
+    refused = [
+        {"file_id": n, "digest": digests[n], "verdict": "bad_header" if content else "empty", "content": content}
+        for n, content in enumerate(headless, start=3)
+    ]
+    assert_same_rows(written_rows(spark, target, REFUSED_FILES), refused)
+
+
 def test_a_restartable_load_shares_its_passes(spark, stocked_shop, tmp_path, target):
     with settings(spark, FEED_BEYOND_BROADCAST), measured(spark, tmp_path) as work:
         found = rows(plans.warehouse_load_restartable(spark, stocked_shop, target))

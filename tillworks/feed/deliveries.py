@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feed.exports import check_exports, stage_leniently
-from tillworks.functions.fields import sale_time, year_first_time
+from tillworks.functions.fields import is_sale_time, sale_time, year_first_time
 from tillworks.operators.frames import named
 from tillworks.operators.joins import lookup
 from tillworks.schemas import RAW_TYPES
@@ -17,6 +17,8 @@ from tillworks.sources.warehouse import Warehouse
 HARMONIZED_LINES = "harmonized_lines"
 MONTH_FIRST, YEAR_FIRST = "month_first", "year_first"
 
+_NAMES = HEADER_NAMES | {"line_id": "LineId"}
+
 # All text is written twice, as parsed and as typed, so it pays to pack it tightly.
 _PACKED = {"spark.sql.parquet.compression.codec": "zstd"}
 
@@ -36,20 +38,27 @@ def harmonize_deliveries(
     """
     warehouse = Warehouse.for_output(spark, target)
     with default_settings(spark, _PACKED), Scratch(spark) as scratch, warehouse.transaction():
-        exports = exports_at(spark, [source], scratch)
-        checked = check_exports(exports, scratch, Dialect(encoding, by_name=True), HEADER_NAMES | {"line_id": "LineId"})
-        delivery = F.regexp_extract("file_name", "(.*)/", 1).alias("delivery")
-        files = checked.files_with_header().select("file_id", delivery)
-        records = checked.records_of(files).where(F.isnull("misshapen"))
-        spelling = F.when(F.count(year_first_time()) > F.count(sale_time()), YEAR_FIRST).otherwise(MONTH_FIRST)
-        spellings = scratch.stage(records.groupBy("delivery").agg(spelling.alias("date_format")))
+        exports = exports_at(spark, [source], scratch, names=_NAMES)
+        has_shape = F.isnull("misshapen")
+        fits = {YEAR_FIRST: has_shape & year_first_time().isNotNull(), MONTH_FIRST: has_shape & is_sale_time()}
+        checked = check_exports(exports, scratch, Dialect(encoding, by_name=True), _NAMES, tallies=fits, digests=False)
+        files = scratch.stage(_with_deliveries(checked.files_with_header()))
 
         columns = {
             "line_id": F.col("line_id").try_cast("bigint"),
-            "batch_id": F.regexp_extract("delivery", r"(?:(?<=[=/])-)?[0-9]+\z", 0).try_cast("bigint"),
+            "batch_id": F.col("batch_id"),
             "date_format": F.col("date_format"),
             **{name: F.col(name).try_cast(data_type) for name, data_type in RAW_TYPES.items()},
             "invoice_date": F.when(F.col("date_format") == YEAR_FIRST, year_first_time()).otherwise(sale_time()),
         }
-        lines = lookup(records, spellings, "delivery", spread_by="record_no").select(*named(columns))
+        lines = checked.records_of(files).where(has_shape).select(*named(columns))
         return stage_leniently(warehouse, HARMONIZED_LINES, lines, checked)
+
+
+def _with_deliveries(verdicts: DataFrame) -> DataFrame:
+    """Each file with its delivery's batch_id and date_format, given how many of its records fit either format."""
+    files = verdicts.withColumn("delivery", F.regexp_extract("file_name", "(.*)/", 1))
+    spelling = F.when(F.sum(YEAR_FIRST) > F.sum(MONTH_FIRST), YEAR_FIRST).otherwise(MONTH_FIRST)
+    spellings = files.groupBy("delivery").agg(spelling.alias("date_format"))
+    batch_id = F.regexp_extract("delivery", r"(?:(?<=[=/])-)?[0-9]+\z", 0).try_cast("bigint").alias("batch_id")
+    return lookup(files, spellings, "delivery", spread_by="file_id").select("file_id", batch_id, "date_format")

@@ -5,6 +5,7 @@ The same bytes give the same records, digest and stored copy, whatever their siz
 
 import codecs
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import accumulate
 from tillworks.schemas import FILES
+from tillworks.sources.csv_fields import joined_to_layouts
 from tillworks.sources.csv_records import (
     content_lines,
     lines_of_files,
@@ -78,7 +80,8 @@ def open_exports(spark: SparkSession, source: str, scratch: Scratch) -> Exports:
 
 def archived_exports(archive: DataFrame, scratch: Scratch) -> Exports:
     """Exports from rows of file_id, file_name and content."""
-    files, is_large = _described_by_content(archive), F.col("size") > SINGLE_TASK_BYTES
+    sized = archive.withColumn("size", F.length("content").cast("bigint"))
+    files, is_large = _described_by_content(sized), F.col("size") > SINGLE_TASK_BYTES
     records = records_of_files(files.where(~is_large))
     if files.where(is_large).count() == 0:
         return Exports(files, records)
@@ -86,11 +89,21 @@ def archived_exports(archive: DataFrame, scratch: Scratch) -> Exports:
     return Exports(files, records.unionByName(records_of_lines(lines)))
 
 
-def exports_at(spark: SparkSession, patterns: list[str], scratch: Scratch, first_id: int = 1) -> Exports:
-    """Exports from the files at or below some paths, numbered from ``first_id`` in the order of their names."""
+def exports_at(
+    spark: SparkSession,
+    patterns: list[str],
+    scratch: Scratch,
+    first_id: int = 1,
+    names: Mapping[str, str] | None = None,
+) -> Exports:
+    """Exports from the files at or below some paths, numbered from ``first_id`` in the order of their names.
+
+    Given the header ``names`` by which they will be parsed, the records carry their file's layout.
+    """
     scan = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
     listing = _numbered(_listing(scan), first_id, scratch)
-    found = scan.select(_scanned_path(), F.col("length").alias("size"), "content").join(listing, "path")
+    described = (_scanned_path(), F.col("length").alias("size"), "content")
+    found = scan.select(*described).join(listing, "path")
     is_large = (F.col("size") > SINGLE_TASK_BYTES) & ~F.col("path").rlike(_COMPRESSED)
     # Spark skips a file unread only for a condition on its size alone, hence the second scan for compressed ones.
     whole = found.where(F.col("size") <= SINGLE_TASK_BYTES)
@@ -98,16 +111,17 @@ def exports_at(spark: SparkSession, patterns: list[str], scratch: Scratch, first
     has_large, has_compressed = over_size.agg(F.bool_or(is_large), F.bool_or(~is_large)).first()
     if has_compressed:
         compressed = scan.where(F.col("_metadata.file_name").rlike(_COMPRESSED) & (F.col("length") > SINGLE_TASK_BYTES))
-        whole = union_all([whole, compressed.select(_scanned_path(), "content").join(listing, "path")])
+        whole = union_all([whole, compressed.select(*described).join(listing, "path")])
 
-    empty = _of_zero_bytes(listing, scan).withColumn("content", F.lit(b""))
-    files, records = _described_by_content(union_all([whole, empty])), records_of_files(whole)
+    empty = _of_zero_bytes(listing, scan).withColumns({"size": F.lit(0), "content": F.lit(b"")})
+    files, records = _described_by_content(union_all([whole, empty])), records_of_files(whole, names)
     if not has_large:
         return Exports(files, records)
     large = scratch.stage(found.where(is_large).drop("content"))
     lines = numbered_lines(_lines_at(spark, patterns, large), scratch)
     files = union_all([files, _described_by_lines(large, lines)])
-    return Exports(files, records.unionByName(records_of_lines(lines)), lines)
+    of_lines = joined_to_layouts(records_of_lines(lines), scratch, names) if names else records_of_lines(lines)
+    return Exports(files, records.unionByName(of_lines), lines)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +167,8 @@ def _described_by_content(files: DataFrame) -> DataFrame:
         hashes = F.transform("lines", lambda text, index: _line_hash(seed, index + 1, text))
         return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, each: so_far.bitwiseXOR(each))
 
-    measured = files.withColumns({"size": F.length("content").cast("bigint"), "lines": content_lines()})
-    return measured.select("file_id", "file_name", "size", _digest(*map(half, _DIGEST_SEEDS)), "content")
+    with_lines = files.withColumn("lines", content_lines())
+    return with_lines.select("file_id", "file_name", "size", _digest(*map(half, _DIGEST_SEEDS)), "content")
 
 
 def _described_by_lines(large: DataFrame, lines: DataFrame) -> DataFrame:

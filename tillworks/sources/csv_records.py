@@ -8,13 +8,15 @@ record is reported by its first line alone. Files that are held whole and files
 A record has a file_id, a record_no (0 where the header belongs; empty lines do not count) and its ``raw`` bytes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import UTF8_SEQUENCE, as_latin1, latin1_bytes
 from tillworks.operators.frames import spread
 from tillworks.operators.joins import lookup
-from tillworks.sources.csv_fields import BAD_BYTES, record_pattern
+from tillworks.sources.csv_fields import BAD_BYTES, LAYOUT, record_pattern, with_layouts
 from tillworks.sources.scratch import Scratch
 
 _BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
@@ -30,10 +32,15 @@ _HAS_TEXT = rf"[^\r\x80-\xFF]|\r(?![\x80-\xFF]*\z)|{UTF8_SEQUENCE}"
 _OUTSIDE, _INSIDE = _CASES = (0, 1)
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of files that are held whole, as file_id and content."""
+def records_of_files(files: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """The records of files that are held whole, as file_id and content. Given header ``names``, with their layout."""
     records = F.filter(F.regexp_extract_all(_whole_text(), F.lit(_RECORD), 1), lambda record: record.rlike(_HAS_TEXT))
-    return _as_records(files.select("file_id", F.posexplode(records).alias("record_no", "text")))
+    if not names:
+        return _as_records(files.select("file_id", F.posexplode(records).alias("record_no", "text")))
+    cut = files.select("file_id", records.alias("records")).withColumn("raw", latin1_bytes(F.get("records", 0)))
+    # For an inner explode of a column, Spark would cut each file again just to see whether it has records.
+    texts = with_layouts(cut, names).select("*", F.posexplode_outer("records").alias("record_no", "text"))
+    return _as_records(texts.where(F.isnotnull("record_no")), *LAYOUT)
 
 
 def content_lines() -> Column:
@@ -143,5 +150,5 @@ def _whole_text() -> Column:
     return F.regexp_replace(as_latin1("content"), _BYTE_ORDER_MARK, "")
 
 
-def _as_records(texts: DataFrame) -> DataFrame:
-    return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes("text").alias("raw"))
+def _as_records(texts: DataFrame, *carried: str) -> DataFrame:
+    return texts.select("file_id", F.col("record_no").cast("bigint"), latin1_bytes("text").alias("raw"), *carried)
