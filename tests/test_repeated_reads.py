@@ -9,6 +9,7 @@ from tests.support import (
     assert_same_rows,
     distinct_values,
     fact,
+    frame,
     line,
     measured,
     plan_of,
@@ -29,6 +30,7 @@ from tillworks.plans.sql import WAREHOUSE_LOAD_RESTARTABLE
 from tillworks.schemas import CSV_HEADER, FACTS, LINES, STAR_TABLES
 from tillworks.sources import csv_exports
 from tillworks.sources.scratch import Scratch, stage
+from tillworks.star.dimensions import member_uses
 from tillworks.streaming.sql import STREAM_FACT_LOAD
 
 ROW_COUNT = 5000
@@ -142,6 +144,27 @@ def test_hot_keys_are_searched_for_only_if_one_is_shuffled(spark, tmp_path, hot_
     assert work.most_rows_read < count / 4
 
 
+def test_members_are_counted_apart_null_included(spark):
+    noon, types = datetime(2024, 4, 9, 12), {"customer_id": "bigint", "stock_code": "string"}
+    lines = frame(spark, [(7, "S1", noon)] * 2 + [(None, "", None)], **types, invoice_date="timestamp_ntz")
+    expected = {"customer_id": {7: 2, None: 1}, "stock_code": {"S1": 2, "": 1}, "full_date": {noon.date(): 2, None: 1}}
+    with Scratch(spark) as scratch:
+        uses = member_uses(lines, list(expected), scratch)
+        assert {key: dict(counts.collect()) for key, counts in uses.items()} == expected
+        assert all(counts.isEmpty() for counts in member_uses(lines.limit(0), list(expected), scratch).values())
+
+
+def test_a_lookup_takes_the_common_keys_from_given_counts(spark, tmp_path):
+    count, number = 60_000, F.col("id")
+    sales = stage(spark.range(count).withColumn("key", F.when(number % 3 == 0, 7).otherwise(number % 1000)))
+    table = stage(spark.range(1000).select(number.alias("key"), (number * 2).alias("double")))
+    ranked = stage(sales.groupBy("key").agg(F.count("*").alias("uses")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), measured(spark, tmp_path) as work:
+        found = rows(joins.lookup_common_first(sales, table, "key", spread_by="id", ranked=ranked))
+    assert_same_rows(found, rows(sales.withColumn("double", F.col("key") * 2)))
+    assert work.rows_scanned < 2.5 * count
+
+
 def test_a_streamed_load_shares_its_passes(spark, stocked_shop, tmp_path, target, monkeypatch):
     staged_plans, write = [], Scratch.stage
 
@@ -154,7 +177,7 @@ def test_a_streamed_load_shares_its_passes(spark, stocked_shop, tmp_path, target
         found = rows(streaming.stream_fact_load(spark, stocked_shop, target))
     assert_same_rows(found, run_sql(stocked_shop, STREAM_FACT_LOAD))
     assert_ids_are_new(spark, target)
-    passes = {"feed": 2, "staged lines": 3, "sightings": 1, "clean lines": 7, "stored facts": 1, "new facts": 1}
+    passes = {"feed": 2, "staged lines": 3, "sightings": 1, "clean lines": 5, "stored facts": 1, "new facts": 1}
     assert work.rows_scanned <= sum(passes.values()) * ROW_COUNT
     cancellation_rule = "StartsWith(invoice_no"
     assert not any(cancellation_rule in plan for plan in staged_plans[1:])

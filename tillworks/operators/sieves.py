@@ -29,11 +29,17 @@ def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return _sift(rows, keys, counted.where(F.col("count") > 1), Scratch(rows.sparkSession))
 
 
-def possibly_unknown(rows: DataFrame, known: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """All rows whose key is not among those of ``known``, and some others. A key keeps all its rows or none."""
+def possibly_unknown(
+    rows: DataFrame, known: DataFrame, key: str, scratch: Scratch, keys: DataFrame | None = None
+) -> DataFrame:
+    """All rows whose key is not among those of ``known``, and some others. A key keeps all its rows or none.
+
+    ``keys`` may list the rows' distinct keys, which spares the pass that finds them.
+    """
     if fits_broadcast(rows):
         return rows
-    unknown = rows.select(key).distinct().join(known.select(key), key, "left_anti")
+    keys = rows.select(key).distinct() if keys is None else keys.select(key)
+    unknown = keys.join(known.select(key), key, "left_anti")
     _, caught = _sift(rows, [key], unknown.select(F.xxhash64(key).alias("_hash")), scratch)
     return caught
 

@@ -1,6 +1,6 @@
 """Keeping the date, customer and product dimensions in step with the feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,9 @@ from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 from tillworks.star.ids import last_id, note_id
 
+# By the key column of a dimension: each value that some clean lines have in it, with its number of ``uses``.
+MemberUses = Mapping[str, DataFrame]
+
 
 def date_rows(lines: DataFrame) -> DataFrame:
     """The sale days of some clean lines, with their calendar attributes."""
@@ -62,7 +65,10 @@ class Dimension:
     summarize: Callable[[DataFrame], DataFrame]
     replaced: tuple[str, ...] = ()
 
-    def incoming(self, lines: DataFrame) -> DataFrame:
+    def incoming(self, lines: DataFrame, uses: MemberUses | None = None) -> DataFrame:
+        """A row for each member that the lines name. Days need nothing but themselves, so ``uses`` will do for them."""
+        if self.table == DATES and uses and self.key in uses:
+            lines = uses[self.key].withColumnRenamed(self.key, "invoice_date")
         stamps = [name for name in ("created_at", "updated_at") if name in COLUMNS[self.table]]
         return self.summarize(lines).withColumns(dict.fromkeys(stamps, F.localtimestamp()))
 
@@ -84,6 +90,15 @@ class DimensionLoad:
     inserted: int
 
 
+def member_uses(lines: DataFrame, keys: Sequence[str], scratch: Scratch) -> MemberUses:
+    """Count clean lines by the keys of several dimensions in one pass, for all steps that need no more than that."""
+    counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("counted_by")
+    by_each = lines.withColumn("full_date", day_of()).groupingSets([[key] for key in keys], *keys)
+    with small_splits(lines.sparkSession):
+        counts = scratch.stage(by_each.agg(F.count("*").alias("uses"), counted_by), ["counted_by"])
+    return {key: counts.where(F.col("counted_by") == key).select(key, "uses") for key in keys}
+
+
 def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DimensionLoad:
     """Merge clean lines into a dimension and write it anew."""
     warehouse.ensure(dimension.table)
@@ -91,7 +106,9 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
     return _write(warehouse, dimension, merged, warehouse.replace)
 
 
-def extend_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DimensionLoad:
+def extend_dimension(
+    warehouse: Warehouse, dimension: Dimension, lines: DataFrame, uses: MemberUses | None = None
+) -> DimensionLoad:
     """Append the members of clean lines that a dimension lacks, changing none that it has.
 
     The lines of known customers and products are sifted out before any are summarised. Days are too few for that.
@@ -101,15 +118,15 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
     stored = warehouse.read(dimension.table)
     with Scratch(warehouse.spark) as scratch:
         if dimension.table != DATES:
-            lines = possibly_unknown(lines, stored, dimension.key, scratch)
-        missing = dimension.incoming(lines).join(stored, dimension.key, "left_anti")
+            lines = possibly_unknown(lines, stored, dimension.key, scratch, (uses or {}).get(dimension.key))
+        missing = dimension.incoming(lines, uses).join(stored, dimension.key, "left_anti")
         inserted = upsert(stored.where(F.lit(False)), missing, dimension.key)
         return _write(warehouse, dimension, inserted.repartition(dimension.key), warehouse.append)
 
 
-def add_missing_members(warehouse: Warehouse, lines: DataFrame) -> None:
+def add_missing_members(warehouse: Warehouse, lines: DataFrame, uses: MemberUses | None = None) -> None:
     """Extend all three dimensions by the customers, products and days of some clean lines."""
-    extensions = (partial(extend_dimension, warehouse, dimension, lines) for dimension in DIMENSIONS.values())
+    extensions = (partial(extend_dimension, warehouse, dimension, lines, uses) for dimension in DIMENSIONS.values())
     # Set once for all three, which would otherwise set and restore the split size over each other.
     with small_splits(warehouse.spark):
         concurrently(warehouse.spark, *extensions)

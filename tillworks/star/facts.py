@@ -19,7 +19,7 @@ from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLE
 from tillworks.session import concurrently, packed_files
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
-from tillworks.star.dimensions import add_missing_members
+from tillworks.star.dimensions import MemberUses, add_missing_members
 from tillworks.star.ids import last_id, note_id
 from tillworks.star.layout import (
     MONTH_FOLDERS,
@@ -54,7 +54,11 @@ def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def keyed_by_month(
-    warehouse: Warehouse, lines: DataFrame, scratch: Scratch | None = None, ranges: int = 1
+    warehouse: Warehouse,
+    lines: DataFrame,
+    scratch: Scratch | None = None,
+    ranges: int = 1,
+    uses: MemberUses | None = None,
 ) -> DataFrame:
     """Clean lines with their product_id and date_id, in even ranges of the fact files' order.
 
@@ -68,8 +72,9 @@ def keyed_by_month(
         if fits_broadcast(members) and SURROGATE_KEYS[table] != sort_key(warehouse):
             postponed[natural_key] = members
         else:
+            ranked = (uses or {}).get(natural_key)
             keyed = lookup_common_first(
-                keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys, scratch=scratch
+                keyed, members, natural_key, spread_by="line_id", keys_from=hot_keys, scratch=scratch, ranked=ranked
             )
     keyed = spread_by_month(warehouse, keyed.drop("full_date"), "line_id", ranges).withColumn("full_date", day_of())
     for natural_key, members in postponed.items():
@@ -78,18 +83,23 @@ def keyed_by_month(
 
 
 def load_facts(
-    warehouse: Warehouse, lines: DataFrame, replacing: PartitionFilter | None = None, *, size_hint: int | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    replacing: PartitionFilter | None = None,
+    *,
+    size_hint: int | None = None,
+    uses: MemberUses | None = None,
 ) -> FactLoad:
     """Add one fact per loadable line, in place of the folders ``replacing`` if given.
 
     The lines' products and days must be in the dimensions already: a line that finds no key fails the
     load rather than vanish from it. The lines are counted to choose the number of tasks, unless
-    ``size_hint`` gives their number or a bound on it.
+    ``size_hint`` gives their number or a bound on it. Their ``uses`` spare the search for the commonest keys.
     """
     warehouse.ensure(FACTS)
     ranges = math.ceil((lines.count() if size_hint is None else size_hint) / _FACTS_PER_TASK)
     with packed_files(warehouse.spark), Scratch(warehouse.spark) as scratch:
-        return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch, ranges), ranges, replacing)
+        return _write_facts(warehouse, keyed_by_month(warehouse, lines, scratch, ranges, uses), ranges, replacing)
 
 
 def _write_facts(warehouse: Warehouse, keyed: DataFrame, ranges: int, replacing: PartitionFilter | None) -> FactLoad:

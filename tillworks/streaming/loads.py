@@ -9,6 +9,7 @@ from tillworks.feed.rules import any_of, first_fault, load_faults
 from tillworks.functions.dates import day_of
 from tillworks.functions.fields import sale_time
 from tillworks.operators.frames import observed, union_all
+from tillworks.operators.joins import fits_broadcast
 from tillworks.plans.loads import QUARANTINE
 from tillworks.schemas import FACTS, FILES, LINES, RAW_TYPES, STAR_TABLES
 from tillworks.session import concurrently
@@ -16,7 +17,7 @@ from tillworks.sources.csv_exports import Exports, archived_exports, empty_files
 from tillworks.sources.csv_fields import typed_fields
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse
-from tillworks.star.dimensions import add_missing_members
+from tillworks.star.dimensions import DIMENSIONS, add_missing_members, member_uses
 from tillworks.star.facts import load_facts, with_natural_keys
 from tillworks.star.ids import find_last_ids, last_id
 from tillworks.streaming.runner import Pace, run_stream, table_stream
@@ -88,9 +89,11 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
             lambda: warehouse.append(QUARANTINE, rejects),
             lambda: find_last_ids(warehouse),
         )
-        add_missing_members(warehouse, loadable)
+        keys = [dimension.key for dimension in DIMENSIONS.values()]
+        uses = None if fits_broadcast(loadable) else member_uses(loadable, keys, scratch)
+        add_missing_members(warehouse, loadable, uses)
         id_before = last_id(warehouse, FACTS)
-        load_facts(warehouse, loadable, size_hint=staged.get["lines"])
+        load_facts(warehouse, loadable, size_hint=staged.get["lines"], uses=uses)
         stretches = warehouse.marks.setdefault(_STREAMED_IDS, [])
         if stretches and stretches[-1][1] == id_before:
             id_before, _ = stretches.pop()
