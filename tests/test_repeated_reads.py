@@ -111,7 +111,7 @@ def test_a_restartable_load_shares_its_passes(spark, stocked_shop, tmp_path, tar
         found = rows(plans.warehouse_load_restartable(spark, stocked_shop, target))
     assert_same_rows(found, run_sql(stocked_shop, WAREHOUSE_LOAD_RESTARTABLE))
     assert_ids_are_new(spark, target)
-    passes = {"feed": 6, "clean lines": 6, "stored facts": 3, "new facts": 2}
+    passes = {"feed": 3, "doubtful lines": 0.5, "clean lines": 6, "stored facts": 3, "new facts": 2}
     assert work.rows_scanned <= sum(passes.values()) * ROW_COUNT
 
 
@@ -122,6 +122,13 @@ def test_a_restartable_load_accounts_for_odd_lines(spark, odd_feed, target):
     assert_same_rows(written_rows(spark, target, QUARANTINE), [{"line_id": n, "reason": reasons[n]} for n in reasons])
 
 
+def test_a_restartable_load_logs_deliveries_without_a_loadable_line(spark, large_scale, tmp_path, target):
+    lines = [line(1), line(None, invoice_no="I1"), line(2, batch_id=2, stock_code=None)]
+    log = plans.warehouse_load_restartable(spark, write_tables(tmp_path / "in", invoice_lines=lines), target)
+    figures = log.select("batch_id", "rows_extracted", "transactions_loaded", "dates_inserted")
+    assert sorted(figures.collect()) == [(1, 2, 1, 1), (2, 1, 0, 0)]
+
+
 def test_a_run_without_deliveries_fixes_no_ids(spark, stocked_shop, tmp_path, target):
     source = write_tables(tmp_path / "in", invoice_lines=[], **dict.fromkeys(STAR_TABLES, []))
     assert not rows(plans.warehouse_load_restartable(spark, source, target))

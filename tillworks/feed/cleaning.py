@@ -24,13 +24,19 @@ from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
 
 
-def first_copies(lines: DataFrame, within: Sequence[str] = (), carried: Sequence[str] = ("batch_id",)) -> DataFrame:
+def first_copies(
+    lines: DataFrame,
+    within: Sequence[str] = (),
+    carried: Sequence[str] = ("batch_id",),
+    single: DataFrame | None = None,
+) -> DataFrame:
     """Of the lines that are equal in all raw fields and in ``within``, the one with the lowest line_id.
 
     It keeps its raw fields and the ``carried`` columns. Only lines that may have a copy are shuffled, for an
-    aggregation rather than a window, so that a flood of copies collapses beforehand.
+    aggregation rather than a window, so that a flood of copies collapses beforehand. If the lines without a
+    copy are split off already, pass them as ``single`` and the others as ``lines``.
     """
-    single, alike = split_repeats(lines, [*within, *RAW_FIELDS])
+    single, alike = split_repeats(lines, [*within, *RAW_FIELDS]) if single is None else (single, lines)
     taken = [name for name in carried if name not in within]
     of_first = (F.min_by(name, "line_id").alias(name) for name in taken)
     firsts = alike.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"), *of_first)
@@ -68,9 +74,18 @@ def faultless(lines: DataFrame) -> DataFrame:
     return lines.where(~any_of(load_faults().values()))
 
 
-def loadable_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The clean lines that also fit the warehouse: exactly those that a load turns into facts."""
-    return tidied(first_copies(faultless(lines), within))
+def split_doubtful(lines: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The raw lines that have an id, no fault and no copy, and all others. Only the others can be unloadable."""
+    is_odd = any_of(load_faults().values()) | F.isnull("line_id")
+    return split_repeats(lines, [*within, *RAW_FIELDS], among=faultless(lines), unless=is_odd)
+
+
+def loadable_lines(lines: DataFrame, within: Sequence[str] = (), certain: DataFrame | None = None) -> DataFrame:
+    """The clean lines that also fit the warehouse: exactly those that a load turns into facts.
+
+    After :func:`split_doubtful`, pass its first part as ``certain`` and its second as ``lines``.
+    """
+    return tidied(first_copies(faultless(lines), within, single=certain))
 
 
 def unloadable_lines(lines: DataFrame, loadable: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -21,12 +21,18 @@ from tillworks.sources.scratch import Scratch
 _ADDRESS_BITS = 20
 
 
-def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose ``keys`` certainly occur once, and all other rows. A small table is not worth sifting."""
+def split_repeats(
+    rows: DataFrame, keys: Sequence[str], *, among: DataFrame | None = None, unless: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``keys`` certainly occur once, and all other rows. A small table is not worth sifting.
+
+    Rows that meet ``unless``, which is never null, always go to the others. ``among`` may narrow the search for
+    repeats to a part of the rows, if all that it leaves out are of that kind.
+    """
     if fits_broadcast(rows):
         return rows.limit(0), rows
-    counted = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
-    return _sift(rows, keys, counted.where(F.col("count") > 1), Scratch(rows.sparkSession))
+    counted = (rows if among is None else among).groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    return _sift(rows, keys, counted.where(F.col("count") > 1), Scratch(rows.sparkSession), unless)
 
 
 def possibly_unknown(
@@ -58,7 +64,7 @@ def flag_members(
         joined = guessed.join(verdicts.toDF("_key", "_found"), F.col(key).eqNullSafe(F.col("_key")), "left")
         return joined.select(*rows.columns, F.coalesce("_found", flag).alias(flag))
 
-    if fits_broadcast(rows):
+    if fits_broadcast(rows) and fits_broadcast(found):
         return corrected(rows.withColumn(flag, F.lit(False)), found.distinct())
     scratch, guessed = scratch or Scratch(rows.sparkSession), rows.withColumn(flag, likely)
     wrong, seen = observed(
@@ -95,12 +101,16 @@ def _wrong_guesses(guessed: DataFrame, found: DataFrame, key: str, flag: str) ->
     )
 
 
-def _sift(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys certainly have none of the ``wanted`` hashes, and all other rows."""
+def _sift(
+    rows: DataFrame, keys: Sequence[str], wanted: DataFrame, scratch: Scratch, unless: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys certainly have none of the ``wanted`` hashes, ``unless`` that holds, and all other rows."""
     address = F.shiftrightunsigned("_hash", 64 - _ADDRESS_BITS)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
     with small_splits(rows.sparkSession):
         sieve = scratch.stage(wanted.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word")))
     tried = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(sieve), address == F.col("_address"), "left")
     is_caught = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    if unless is not None:
+        is_caught |= unless
     return tried.where(~is_caught).select(*rows.columns), tried.where(is_caught).select(*rows.columns)

@@ -10,9 +10,10 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feed.cleaning import loadable_lines, unloadable_lines
+from tillworks.feed.cleaning import loadable_lines, split_doubtful, unloadable_lines
 from tillworks.feed.rules import constraint_faults
-from tillworks.operators.frames import observed
+from tillworks.functions.dates import day_of
+from tillworks.operators.frames import observed, union_all
 from tillworks.operators.joins import lookup
 from tillworks.plans.run_log import (
     FACT_CHECKS,
@@ -28,7 +29,7 @@ from tillworks.schemas import DATES, FACTS, LINES, MONTHLY_METRICS, STAR_TABLES
 from tillworks.session import concurrently, packed_files, small_splits
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.warehouse import Warehouse, read_table
-from tillworks.star.dimensions import DIMENSIONS, upsert_dimension
+from tillworks.star.dimensions import DIMENSIONS, MemberUses, upsert_dimension
 from tillworks.star.facts import load_facts
 from tillworks.star.ids import find_last_ids
 from tillworks.star.monthly import refresh_monthly_metrics
@@ -46,12 +47,17 @@ class LoadError(Exception):
 
 
 def load_lines(
-    run: Run, loadable: DataFrame, unloadable: DataFrame, strict: bool = False, size_hint: int | None = None
+    run: Run,
+    loadable: DataFrame,
+    unloadable: DataFrame,
+    strict: bool = False,
+    size_hint: int | None = None,
+    uses: MemberUses | None = None,
 ) -> None:
     """Quarantine the unloadable lines, merge the loadable ones into the dimensions, and append their facts.
 
     ``strict`` fails the load on lines that cannot be typed or stored, as opposed to those that cleaning
-    removes as a matter of course. ``size_hint`` is that of :func:`~tillworks.star.facts.load_facts`.
+    removes as a matter of course. ``size_hint`` and ``uses`` are those of :func:`~tillworks.star.facts.load_facts`.
     """
     warehouse = run.warehouse
     is_corrupt = F.col("reason").isin("bad_date", "bad_customer", *constraint_faults())
@@ -61,7 +67,7 @@ def load_lines(
     _, *merged = concurrently(
         warehouse.spark,
         partial(warehouse.append, QUARANTINE, rejects.withColumn("run_id", F.lit(run.id))),
-        *(partial(upsert_dimension, warehouse, dimension, loadable) for dimension in DIMENSIONS.values()),
+        *(partial(upsert_dimension, warehouse, dimension, loadable, uses) for dimension in DIMENSIONS.values()),
     )
     for name, load in zip(DIMENSIONS, merged, strict=True):
         run.figures |= {f"{name}_loaded": load.loaded, f"{name}_inserted": load.inserted}
@@ -70,7 +76,7 @@ def load_lines(
         raise LoadError(f"{rejections['corrupt']} lines cannot be typed or do not fit the warehouse")
 
     run.enter("facts")
-    facts = load_facts(warehouse, loadable, size_hint=size_hint)
+    facts = load_facts(warehouse, loadable, size_hint=size_hint, uses=uses)
     run.figures |= {
         "rows_extracted": facts.count + rejections["lines"],
         "rows_rejected": rejections["lines"],
@@ -127,7 +133,8 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
 
     A delivery commits together with its log row. After a stop at any point, running again skips the
     finished deliveries and loads the interrupted one from its start, so no fact is lost or doubled.
-    The feed is cleaned in one pass for all pending deliveries, repeats counting within each.
+    The feed is cleaned in one pass for all pending deliveries, repeats counting within each. Lines with a fault
+    or a possible copy are set aside first, so that repeats and quarantine are settled without the rest of the feed.
     """
     warehouse = Warehouse.working_copy(spark, source, target)
     warehouse.ensure(*STAR_TABLES)
@@ -135,19 +142,22 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     lines = lookup(read_table(spark, source, LINES), finished, "batch_id", spread_by="line_id", how="left_anti")
     with packed_files(spark), Scratch(spark) as scratch:
         with small_splits(spark):
-            loadable, pending = concurrently(
-                spark,
-                lambda: scratch.stage(loadable_lines(lines, ["batch_id"]), ["batch_id"]),
-                lambda: _batch_ids(lines),
-            )
+            certain, doubtful = split_doubtful(lines, ["batch_id"])
+            doubtful = scratch.stage(doubtful.drop("received_at"))
+            loadable = scratch.stage(loadable_lines(doubtful, ["batch_id"], certain), ["batch_id"])
+            by_day = loadable.groupBy("batch_id", day_of().alias("full_date"))
+            days = scratch.stage(by_day.agg(F.count("*").alias("uses")), ["batch_id"])
+            pending = _batch_ids(days, doubtful)
             unloadable, fact_count = concurrently(
                 spark,
-                lambda: scratch.stage(unloadable_lines(lines, loadable, scratch), ["batch_id"]),
+                lambda: scratch.stage(unloadable_lines(doubtful, loadable, scratch), ["batch_id"]),
                 lambda: _stored_facts(warehouse, will_load=bool(pending)),
             )
         for batch_id, line_count in pending.items():
             with logged_run(warehouse, "delivery load", batch_id) as run:
-                load_lines(run, loadable.where(batch == batch_id), unloadable.where(batch == batch_id), False, line_count)
+                is_due = batch == batch_id
+                uses = {"full_date": days.where(is_due).drop("batch_id").coalesce(1)}
+                load_lines(run, loadable.where(is_due), unloadable.where(is_due), False, line_count, uses)
                 fact_count += run.figures["transactions_loaded"]
                 run.figures["transaction_count"] = fact_count
     with logged_run(warehouse, "close of deliveries") as run:
@@ -157,9 +167,10 @@ def warehouse_load_restartable(spark: SparkSession, source: str, target: str | N
     )
 
 
-def _batch_ids(rows: DataFrame) -> dict[int, int]:
-    """The batch ids in order, each with its number of rows."""
-    return dict(sorted(rows.groupBy("batch_id").count().collect()))
+def _batch_ids(days: DataFrame, doubtful: DataFrame) -> dict[int, int]:
+    """The batch ids in order, each with its number of loadable lines. A batch without any has only doubtful ones."""
+    counts = union_all([days.select("batch_id", "uses"), doubtful.select("batch_id", F.lit(0).alias("uses"))])
+    return dict(sorted(counts.groupBy("batch_id").sum("uses").collect()))
 
 
 def _stored_facts(warehouse: Warehouse, will_load: bool = True) -> int:

@@ -99,10 +99,19 @@ def member_uses(lines: DataFrame, keys: Sequence[str], scratch: Scratch) -> Memb
     return {key: counts.where(F.col("counted_by") == key).select(key, "uses") for key in keys}
 
 
-def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DimensionLoad:
+def stored_members(warehouse: Warehouse, table: str) -> DataFrame:
+    """A dimension's rows. The calendar bounds the days, so they come in one partition, which needs no shuffle."""
+    stored = warehouse.read(table)
+    return stored.coalesce(1) if table == DATES else stored
+
+
+def upsert_dimension(
+    warehouse: Warehouse, dimension: Dimension, lines: DataFrame, uses: MemberUses | None = None
+) -> DimensionLoad:
     """Merge clean lines into a dimension and write it anew."""
     warehouse.ensure(dimension.table)
-    merged = upsert(warehouse.read(dimension.table), dimension.incoming(lines), dimension.key, dimension.replaced)
+    stored = stored_members(warehouse, dimension.table)
+    merged = upsert(stored, dimension.incoming(lines, uses), dimension.key, dimension.replaced)
     return _write(warehouse, dimension, merged, warehouse.replace)
 
 

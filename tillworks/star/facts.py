@@ -19,7 +19,7 @@ from tillworks.schemas import COLUMNS, DATES, FACTS, LINES, PRODUCTS, STAR_TABLE
 from tillworks.session import concurrently, packed_files
 from tillworks.sources.scratch import Scratch, stage
 from tillworks.sources.warehouse import PartitionFilter, Warehouse, read_table
-from tillworks.star.dimensions import MemberUses, add_missing_members
+from tillworks.star.dimensions import MemberUses, add_missing_members, stored_members
 from tillworks.star.ids import last_id, note_id
 from tillworks.star.layout import (
     MONTH_FOLDERS,
@@ -50,7 +50,7 @@ class FactLoad:
 def member_ids(warehouse: Warehouse, table: str) -> DataFrame:
     """The surrogate id of each stock code or day. Should one be stored twice, its lines still load once."""
     id_column = SURROGATE_KEYS[table]
-    return warehouse.read(table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
+    return stored_members(warehouse, table).groupBy(_NATURAL_KEYS[table]).agg(F.min(id_column).alias(id_column))
 
 
 def keyed_by_month(
